@@ -1,0 +1,29 @@
+"""Handling webhook deliveries as they arrive. Neither job keeps state beyond its checkpoint."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from callyield.operators.documents import log_records, parse_documents
+from callyield.operators.enrich import FACT_COLUMNS, booking_facts
+from callyield.sources.event_log import is_written_by_stream
+from callyield.sources.filesystem import Location
+from callyield.sources.partitions import sized_for_writing
+from callyield.streaming.runtime import start
+
+
+def start_webhook_ingest(
+    deliveries: DataFrame, log_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each delivery of a stream to the event log exactly once."""
+    spark = deliveries.sparkSession
+    if not is_written_by_stream(spark, log_path) and Location(spark, log_path).find("ingest_date=*"):
+        raise ValueError(f"Batches wrote the log at {log_path}; a stream would hide their files")
+    records = sized_for_writing(log_records(deliveries), "ingest_date")
+    writer = records.writeStream.format("json").partitionBy("ingest_date").option("path", log_path)
+    return start(spark, writer, checkpoint, every)
+
+
+def delivery_facts(deliveries: DataFrame, channel_map: DataFrame, spend: DataFrame) -> DataFrame:
+    """The fact rows of a stream of deliveries, for `start_appending`. The other two are static."""
+    facts = booking_facts(parse_documents(deliveries, "body"), channel_map, spend)
+    return facts.select("delivery_id", *FACT_COLUMNS)
