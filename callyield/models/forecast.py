@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.operators.spend import spend_days
+from callyield.operators.trends import fill_days
 
 # The part of a day's spend that still works on the next day, and for how many days it is followed.
 CARRY_OVER = 0.5
@@ -23,19 +24,18 @@ SPIKE_LIMIT = 3.0
 def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int) -> DataFrame:
     """Every day from a channel's first booking to the snapshot's date, with `actual` and `spend`."""
     keys = ["channel", "created_date"]
-    last_training_day = F.date_sub("last_day", horizon)
+    day, last_day = F.col("created_date"), snapshot.agg(F.max("snapshot_date")).scalar()
     return (
-        daily.groupBy("channel")
-        .agg(F.min("created_date").alias("first_day"))
-        .withColumn("last_day", snapshot.agg(F.max("snapshot_date")).scalar())
-        .where(F.col("first_day") <= last_training_day)
-        .withColumn("created_date", F.explode(F.sequence("first_day", "last_day")))
-        .join(daily, keys, "left")
+        fill_days(daily, last_day)
+        .where(day <= last_day)
+        .withColumn("is_training", day <= F.date_sub(last_day, horizon))
+        .withColumn("has_history", F.bool_or("is_training").over(Window.partitionBy("channel")))
+        .where("has_history")
         .join(spend_days(snapshot).withColumnRenamed("spend_date", "created_date"), keys, "left")
         .select(
             *keys,
-            (F.col("created_date") <= last_training_day).alias("is_training"),
-            F.zeroifnull("bookings").alias("actual"),
+            "is_training",
+            F.col("bookings").alias("actual"),
             # A refund says nothing about how much advertising ran that day.
             F.when(F.col("spend") >= 0, F.col("spend").cast("double")).alias("spend"),
         )

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.functions.memberships import host_accounts
@@ -43,23 +43,30 @@ def _badness(model: KMeansModel) -> tuple[int, float]:
     return -used, model.summary.trainingCost
 
 
+def _centres(hosts: DataFrame, clusters: int) -> list[list[float]]:
+    different = hosts.select("profile").distinct().take(clusters + 1)
+    if len(different) <= clusters:
+        return sorted(row.profile for row in different)
+    points = hosts.select(array_to_vector("profile").alias("features"))
+    settings = {"k": clusters, "initSteps": clusters, "maxIter": MAX_ITERATIONS, "tol": 0.0}
+    fits = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(RESTARTS))
+    best = min(run_together(hosts.sparkSession, fits), key=_badness)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def cluster_hosts(events: DataFrame, clusters: int = 4) -> DataFrame:
-    """(user_uri, bookings, cluster_id, distance) by k-means on `hour_profiles`, run to a standstill.
+    """(user_uri, bookings, cluster_id, distance) by k-means on `hour_profiles`, run until it rests.
 
     Every host weighs the same, and `distance` is Euclidean, to the mean profile of the cluster.
     """
-    profiles = hour_profiles(events).sortWithinPartitions("user_uri")
-    hosts = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if hosts.isEmpty():
-        return hosts.selectExpr("user_uri", "bookings", "0 AS cluster_id", "0D AS distance")
 
-    settings = {"k": clusters, "initSteps": clusters, "maxIter": MAX_ITERATIONS, "tol": 0.0}
-    fits = (partial(KMeans(seed=seed, **settings).fit, hosts) for seed in range(RESTARTS))
-    model = min(run_together(events.sparkSession, fits), key=_badness)
+    def candidate(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda a, b: (a - b) ** 2)
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+        return F.struct(distance.alias("distance"), number.alias("cluster_id"))
 
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    squares = F.zip_with("profile", centres[F.col("prediction")], lambda a, b: (a - b) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-    return model.transform(hosts).select(
-        "user_uri", "bookings", F.col("prediction").alias("cluster_id"), distance.alias("distance")
+    hosts = materialize(hour_profiles(events).sortWithinPartitions("user_uri"))
+    centres = F.lit(_centres(hosts, clusters)).cast("array<array<double>>")
+    return hosts.withColumn("nearest", F.array_min(F.transform(centres, candidate))).select(
+        "user_uri", "bookings", "nearest.cluster_id", "nearest.distance"
     )

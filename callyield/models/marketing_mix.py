@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The curve shapes tried: daily carry-over, and half saturation as a multiple of the mean spend.
 SHAPES = tuple(product((0.0, 0.2, 0.4, 0.6, 0.8), (0.5, 1.0, 2.0, 4.0)))
 SWEEPS = 25
+HISTORY_DAYS = 730
 
 # A channel that reports on this share of days is always on: its gaps are lost reports, not pauses.
 ALWAYS_ON = 0.75
@@ -54,39 +55,57 @@ def _saturated(spend: pd.Series) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def _fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """One replicate: refit each channel in turn to what the others leave unexplained."""
-    calendar = pd.date_range(rows["day"].min(), rows["day"].max())
+def _daily_table(rows: pd.DataFrame) -> tuple[pd.Series, pd.DataFrame]:
+    """The bookings, and one column of spend per paying channel, for every day without gaps."""
     rows = rows.assign(day=pd.to_datetime(rows["day"]))
-    bookings = rows.groupby("day")["bookings"].max().reindex(calendar).fillna(0).to_numpy()
+    calendar = pd.date_range(rows["day"].min(), rows["day"].max())
+    bookings = rows.groupby("day")["bookings"].sum().reindex(calendar, fill_value=0)
     spend = rows.dropna(subset="channel").pivot(index="day", columns="channel", values="spend")
     spend = spend.reindex(calendar)
     spend = spend.fillna(spend.mean().where(spend.notna().mean() >= ALWAYS_ON, 0.0))
-    spend = spend.loc[:, spend.mean() > 0]
+    return bookings, spend.loc[:, spend.mean() > 0]
 
-    weeks = np.arange(len(calendar)) // 7
-    root_weight = np.sqrt(np.random.default_rng(key[0]).exponential(size=weeks[-1] + 1))[weeks, None]
-    weekdays, _ = np.linalg.qr(pd.get_dummies(calendar.weekday).to_numpy() * root_weight)
 
-    def beyond_weekday(columns: np.ndarray) -> np.ndarray:
-        weighted = columns * root_weight
-        return weighted - weekdays @ (weekdays.T @ weighted)
+def _backfit(target: np.ndarray, candidates: dict, prior_ceilings: dict) -> tuple[dict, float]:
+    """Each channel's (shape, ceiling), and the share of `target`'s variation that they explain.
 
-    candidates = {channel: beyond_weekday(_saturated(spend[channel])) for channel in spend}
-    residual = beyond_weekday(bookings[:, None])[:, 0]
-    variation = residual @ residual
+    Channels are refitted in turn to what the others leave over. A ceiling is never negative, and
+    has a half-normal prior with the scale in `prior_ceilings`.
+    """
     chosen = dict.fromkeys(candidates, (0, 0.0))
+    if np.allclose(target, 0):
+        return chosen, 0.0
+    residual = target
     for _, (channel, shapes) in product(range(SWEEPS), candidates.items()):
+        precision = (shapes**2).sum(axis=0) + np.mean(residual**2) / prior_ceilings[channel] ** 2
         shape, ceiling = chosen[channel]
         residual = residual + ceiling * shapes[:, shape]
-        norms = (shapes**2).sum(axis=0)
-        ceilings = np.maximum(residual @ shapes, 0) / np.where(norms > 1e-12, norms, np.inf)
-        shape = int(np.argmax(ceilings**2 * norms))
+        ceilings = np.maximum(residual @ shapes, 0) / precision
+        shape = int(np.argmax(ceilings**2 * precision))
         chosen[channel] = shape, ceilings[shape]
         residual = residual - ceilings[shape] * shapes[:, shape]
+    return chosen, 1 - (residual @ residual) / (target @ target)
+
 
-    explained = 1 - residual @ residual / variation if variation > 1e-12 else 0.0
+def _fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The curves of the replicate whose number is in `key`."""
+    bookings, spend = _daily_table(rows)
+    week = np.arange(len(bookings)) // 7
+    root_weight = np.sqrt(np.random.default_rng(key[0]).exponential(size=week[-1] + 1))[week, None]
+    weekdays, _ = np.linalg.qr(pd.get_dummies(bookings.index.weekday).to_numpy() * root_weight)
+
+    def beyond_weekday(columns: np.ndarray) -> np.ndarray:
+        weighted = columns * root_weight
+        return weighted - weekdays @ (weekdays.T @ weighted)
+
+    # Before seeing data, a channel is expected to bring about its budget's share of the bookings.
     means = spend.mean()
+    fair_ceilings = bookings.mean() / means.sum() * np.array([1 + half for _, half in SHAPES])
+    chosen, explained = _backfit(
+        beyond_weekday(bookings.to_numpy()[:, None])[:, 0],
+        {channel: beyond_weekday(_saturated(spend[channel])) for channel in spend},
+        {channel: means[channel] * fair_ceilings for channel in spend},
+    )
     return pd.DataFrame(
         (key[0], name, means[name], SHAPES[n][0], SHAPES[n][1] * means[name], ceiling, explained)
         for name, (n, ceiling) in chosen.items()
@@ -94,12 +113,14 @@ def _fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def response_curves(events: DataFrame, spend: DataFrame, replicates: int = 32) -> DataFrame:
-    """One fitted curve per replicate and channel, over the days that the spend feed spans.
+    """One fitted curve per replicate and channel, over the last days of a spend snapshot.
 
     Channel labels are matched without regard to case and outer spaces, and refunds are ignored.
     `r_squared` is the part of the variation beyond the weekday pattern that spend explains.
     """
-    tidy = spend.where(F.col("spend") >= 0).withColumn("channel", ascii_lower(F.trim("channel")))
+    is_recent = F.datediff("snapshot_date", "spend_date").between(0, HISTORY_DAYS)
+    usable = spend.where(is_recent & (F.col("spend") >= 0))
+    tidy = usable.withColumn("channel", ascii_lower(F.trim("channel")))
     paid = spend_days(tidy).selectExpr("spend_date AS day", "channel", "double(spend) AS spend")
     first_day, last_day = (paid.agg(edge("day")).scalar() for edge in (F.min, F.max))
     booked = (

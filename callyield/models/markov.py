@@ -1,6 +1,7 @@
 """Channel credit by removal effect in a first-order Markov chain of bookers' journeys."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +9,9 @@ from callyield.operators.journeys import touches
 from callyield.operators.lifecycle import ARRIVAL, is_cancellation
 from callyield.operators.ordered import with_next
 
-_RESULT = "channel string, removal_effect double, credit_share double"
+_RESULT = pa.schema(
+    {"channel": pa.string(), "removal_effect": pa.float64(), "credit_share": pa.float64()}
+)
 
 
 def journey_steps(events: DataFrame) -> DataFrame:
@@ -50,4 +53,4 @@ def markov_attribution(events: DataFrame) -> DataFrame:
         # Removing a channel loses exactly the journeys that enter it and would go on to be kept.
         removal = ever_entered * kept_from / (starts @ kept_from)
         effects, shares = removal.tolist(), (removal / removal.sum()).tolist()
-    return events.sparkSession.createDataFrame(list(zip(channels, effects, shares)), _RESULT)
+    return events.sparkSession.createDataFrame(pa.table([channels, effects, shares], schema=_RESULT))

@@ -83,9 +83,10 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected (a, b) edges as (id, component). Edges with a = b are ignored.
 
-    `component` is one member of the component. Every pass merges each node into the neighbour that
-    comes first in a fresh pseudo-random order. That shrinks any graph, long paths included, by a
-    constant factor on average (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    `component` is one member of the component. In every pass each node chooses the neighbour that
+    comes first in a fresh pseudo-random order, and merges into that neighbour's choice. This shrinks
+    any graph, long paths included, by a constant factor on average (randomised contraction;
+    Bögeholz, Brand and Todor, 2020).
     """
     a, b = F.col("a"), F.col("b")
     both_ways = F.inline(
@@ -106,11 +107,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
             for name in ("id", "other")
         )
-        merged = materialize(
+        chosen = (
             edges.select(both_ways)
             .groupBy("id")
             .agg(F.min(F.least(own, other))["node"].alias("component"))
         )
+        merged = materialize(_relabel(chosen, "component", chosen))
         merges.append(merged)
         edges = _relabel(_relabel(edges, "a", merged), "b", merged)
 

@@ -1,4 +1,4 @@
-"""What people do over repeated bookings: channel credit and cohorts.
+"""What people do over repeated bookings: channel credit, cohorts and the cost of a new booker.
 
 One address may book without limit, so no step holds all touches of a booker. Windows by booker run
 only after the touches are reduced to one row per channel or month.
@@ -7,7 +7,7 @@ only after the touches are reduced to one row per channel or month.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callyield.functions.numbers import ratio
+from callyield.functions.numbers import ratio, total_amount
 from callyield.functions.text import booker_key
 from callyield.functions.times import month_start, utc_date
 from callyield.operators.enrich import label_unmapped
@@ -74,3 +74,25 @@ def booker_cohorts(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("bookers"))
         .withColumn("retention", ratio(F.col("bookers"), cohort_size))
     )
+
+
+def cost_per_new_booker(events: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per channel and month: the people whose very first meeting it brought, and the spend on each.
+
+    Unlike cost per booking, this gives no credit for people who were already customers.
+    """
+    keys = ["channel", "month"]
+    acquired = (
+        touches(events)
+        .groupBy("booker")
+        .agg(F.min(by_arrival("channel")).alias("first"))
+        .groupBy("first.channel", month_start(utc_date("first.received_at")).alias("month"))
+        .agg(F.count("*").alias("new_bookers"))
+    )
+    paid = (
+        drop_missing(spend.withColumn("month", month_start("spend_date")), *keys)
+        .groupBy(*keys)
+        .agg(total_amount("spend").alias("spend"))
+    )
+    cost = ratio(F.col("spend"), F.col("new_bookers"))
+    return acquired.join(paid, keys, "full").fillna(0).withColumn("cost_per_new_booker", cost)

@@ -23,8 +23,10 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _with_summary(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
-    # One row per shuffle partition, whatever the size of the data.
-    return sliced.join(F.broadcast(summaries), _SLICE)
+    """Give each slice a task of its own, which hashing would not, and add its summary row."""
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # There is one summary per shuffle partition, whatever the size of the data.
+    return sliced.repartitionById(slices, _SLICE).join(F.broadcast(summaries), _SLICE)
 
 
 def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:

@@ -1,19 +1,22 @@
-"""Checks on the event log: what its rows look like, which are unusable, and how late they come."""
+"""Checks on the event log: what its rows look like, and which are unusable, late or lost."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.memberships import host_names
-from callyield.functions.numbers import floor_div
+from callyield.functions.numbers import floor_div, ratio
 from callyield.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     micros_between,
     utc_date,
 )
 from callyield.operators.enrich import canonical_events
-from callyield.operators.lifecycle import first_deliveries
+from callyield.operators.lifecycle import first_deliveries, is_cancellation, is_creation
 from callyield.operators.selection import drop_missing
 
 
@@ -61,3 +64,54 @@ def late_arrival_audit(events: DataFrame) -> DataFrame:
             F.max("received_at").alias("complete_at"),
         )
     )
+
+
+def missing_event_audit(events: DataFrame) -> DataFrame:
+    """Per day on which meetings were first heard of: the events that must exist but never came.
+
+    A meeting that is canceled or replaced must have been created, and one that is replaced must
+    have been canceled. `loss_rate` is the share of those implied events that is missing, which
+    estimates how much of the whole feed is lost.
+    """
+    created, canceled, replaced = F.col("created"), F.col("canceled"), F.col("replaced")
+    no = F.lit(False)
+    own = (F.col("meeting_id"), is_creation(), is_cancellation(), no)
+    predecessor = (F.col("payload.old_invitee"), no, no, F.lit(True))
+    signs = events.where(is_creation() | is_cancellation()).select(
+        "received_at",
+        F.stack(F.lit(2), *own, *predecessor).alias("meeting", "created", "canceled", "replaced"),
+    )
+    lost_creations, lost_cancellations = F.count_if(~created), F.count_if(replaced & ~canceled)
+    implied = F.count_if(canceled | replaced) + F.count_if(replaced)
+    return (
+        drop_missing(signs, "meeting")
+        .groupBy("meeting")
+        .agg(
+            utc_date(F.min("received_at")).alias("ingest_date"),
+            *(F.bool_or(sign).alias(sign) for sign in ("created", "canceled", "replaced")),
+        )
+        .groupBy("ingest_date")
+        .agg(
+            F.count("*").alias("meetings"),
+            lost_creations.alias("lost_creations"),
+            lost_cancellations.alias("lost_cancellations"),
+            ratio(lost_creations + lost_cancellations, implied).alias("loss_rate"),
+        )
+    )
+
+
+def delivery_gaps(deliveries: DataFrame, longer_than: timedelta = timedelta(hours=1)) -> DataFrame:
+    """(silent_from, silent_until, minutes): the spells in which no delivery arrived at all.
+
+    Time is cut into periods of the given length. No such spell fits inside one, so only the first
+    and last arrival of each period need to be put in order.
+    """
+    limit = longer_than // timedelta(microseconds=1)
+    silence = micros_between("silent_from", "silent_until")
+    return (
+        deliveries.groupBy(floor_div(F.unix_micros("received_at"), limit).alias("period"))
+        .agg(F.min("received_at").alias("silent_until"), F.max("received_at").alias("last"))
+        .select(F.lag("last").over(Window.orderBy("period")).alias("silent_from"), "silent_until")
+        .where(silence > limit)
+        .withColumn("minutes", silence / MICROS_PER_MINUTE)
+    )

@@ -20,23 +20,29 @@ def daily_new_bookings(events: DataFrame) -> DataFrame:
     )
 
 
+def fill_days(daily: DataFrame, last_day: Column | None = None) -> DataFrame:
+    """`daily_new_bookings` with 0 for the days missing after a channel's first, up to `last_day`."""
+    day = F.col("created_date")
+    next_day = F.lead(day).over(Window.partitionBy("channel").orderBy(day))
+    until = F.coalesce(F.date_sub(next_day, 1), F.greatest(day, F.lit(last_day)))
+    return (
+        daily.withColumn("until", until)
+        .select("*", F.explode(F.sequence(day, "until")).alias("filled_day"))
+        .select(
+            "channel",
+            F.col("filled_day").alias("created_date"),
+            F.when(F.col("filled_day") == day, F.col("bookings")).otherwise(0).alias("bookings"),
+        )
+    )
+
+
 def booking_anomalies(daily: DataFrame, factor: float = 2.0, margin: float = 5.0) -> DataFrame:
     """The days of `daily_new_bookings` that spike or drop against the same weekday of recent weeks.
 
     `expected` is the median of those weeks. A day is flagged when it or `expected` exceeds `factor`
     times the other plus `margin`. Days without bookings count as 0 within a channel's series.
     """
-    series = Window.partitionBy("channel").orderBy("created_date")
     day, bookings, expected = F.col("created_date"), F.col("bookings"), F.col("expected")
-    every_day = (
-        daily.withColumn("until", F.coalesce(F.date_sub(F.lead(day).over(series), 1), day))
-        .select("channel", bookings, F.posexplode(F.sequence(day, "until")))
-        .select(
-            "channel",
-            F.col("col").alias("created_date"),
-            F.when(F.col("pos") == 0, bookings).otherwise(0).alias("bookings"),
-        )
-    )
     recent_weeks = (
         Window.partitionBy("channel", F.weekday(day)).orderBy(day).rowsBetween(-BASELINE_WEEKS, -1)
     )
@@ -44,7 +50,7 @@ def booking_anomalies(daily: DataFrame, factor: float = 2.0, margin: float = 5.0
     direction = F.when(bookings > factor * expected + margin, "spike").when(
         expected > factor * bookings + margin, "drop"
     )
-    compared = every_day.withColumn(
+    compared = fill_days(daily).withColumn(
         "expected", F.when(has_baseline, F.percentile(bookings, 0.5).over(recent_weeks))
     )
     return drop_missing(compared.withColumn("direction", direction), "direction")

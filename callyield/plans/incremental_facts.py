@@ -35,7 +35,7 @@ def fact_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def _mispriced(stored: DataFrame, spend: DataFrame) -> DataFrame:
     was = stored.select(*_UNPRICED, F.struct(*_PRICE).alias("was"))
-    return price_events(was, spend).where(F.col("was") != F.struct(*_PRICE))
+    return price_events(was, spend).where(F.col("was") != F.struct(*_PRICE)).select(*_UNPRICED)
 
 
 def load_batch(
@@ -50,43 +50,40 @@ def load_batch(
     Only the weeks that gain rows, or hold a price that was restated or withdrawn, are rewritten.
     Prices never go back to an older snapshot, so replaying an earlier run changes nothing.
     """
-    recorded = table.progress()
+    recorded, loaded = table.progress(), loaded_until(table)
     priced_by = max(recorded.get("snapshot_date", ""), str(snapshot_date or ""))
-    is_new = loaded_until(table) is None or batch.received_until > loaded_until(table)
+    is_new = loaded is None or batch.received_until > loaded
     progress = {**(batch.progress() if is_new else recorded), "snapshot_date": priced_by}
     if progress == recorded:
         return
 
     spend = snapshot_on(snapshots, date.fromisoformat(priced_by) if priced_by else None)
-    arrivals = (
+    rows = (
         attribute_channels(canonical_events(batch.events), channel_map)
         .withColumn("ingest_week", week_start(utc_date("received_at")))
         .select(*_UNPRICED)
     )
-    stored = table.read_for_update()
-    weeks = partitions_of(arrivals.union(_mispriced(stored, spend).select(*_UNPRICED)), "ingest_week")
-    rows = (
-        stored.where(in_partitions("ingest_week", weeks))
-        .join(batch.events, "delivery_id", "left_anti")
-        .select(*_UNPRICED)
-        .union(arrivals)
-    )
-    table.replace_partitions(price_events(rows, spend), weeks, progress)
+    if table.exists():
+        stored = table.read_for_update()
+        weeks = partitions_of(rows.union(_mispriced(stored, spend)), "ingest_week")
+        neighbours = stored.where(in_partitions("ingest_week", weeks)).select(*_UNPRICED)
+        rows = rows.union(neighbours.join(batch.events, "delivery_id", "left_anti"))
+    table.replace_partitions(price_events(rows, spend), progress)
 
 
 def update_facts(
-    events: DataFrame, channel_map: DataFrame, snapshots: DataFrame, path: str, batches: int = 1
+    events: DataFrame, channel_map: DataFrame, snapshots: DataFrame, output: str, batches: int = 1
 ) -> DataFrame:
-    """Bring the table at `path` up to date with the log and the newest snapshot, and return it.
+    """Bring the fact table up to date with the log and the newest snapshot, and return it.
 
     A backlog is loaded in `batches` runs, so that a stop loses at most one of them. Each run but the
     last is priced by the snapshot that was the newest when its batch ended.
     """
-    table = fact_table(events.sparkSession, path)
+    table = fact_table(events.sparkSession, output)
     days = snapshot_dates(snapshots)
     runs = pending_batches(events, table, batches)
-    if not runs and loaded_until(table):
-        runs = [Batch(events.limit(0), loaded_until(table))]
+    if not runs and (loaded := loaded_until(table)):
+        runs = [Batch(events.limit(0), loaded)]
     for batch in runs:
         horizon = date.max if batch is runs[-1] else snapshot_date_for(batch.received_until)
         newest = max((day for day in days if day <= horizon), default=None)

@@ -15,10 +15,10 @@ from callyield.sources.event_log import append_to_log, read_log, read_logged_eve
 from callyield.sources.parquet import publish
 
 
-def ingest_webhooks(deliveries: DataFrame, log_path: str) -> DataFrame:
+def ingest_webhooks(deliveries: DataFrame, output: str) -> DataFrame:
     """Append a batch of deliveries to the log, each at most once, and return the whole log."""
-    append_to_log(log_records(deliveries), log_path)
-    return read_log(deliveries.sparkSession, log_path)
+    append_to_log(log_records(deliveries), output)
+    return read_log(deliveries.sparkSession, output)
 
 
 def webhooks_to_leaderboard(

@@ -55,10 +55,10 @@ def upsert_meetings(
 
 
 def update_meetings(
-    events: DataFrame, channel_map: DataFrame, path: str, batches: int = 1
+    events: DataFrame, channel_map: DataFrame, output: str, batches: int = 1
 ) -> DataFrame:
-    """Merge the events that arrived since the last run, in `batches` steps, and return the table."""
-    table = meeting_table(events.sparkSession, path)
+    """Merge the events that are new since the last run into the meeting table, and return it."""
+    table = meeting_table(events.sparkSession, output)
     for batch in pending_batches(events, table, batches):
         upsert_meetings(table, batch.events, channel_map, batch.progress())
     return table.read().drop("received_at", "stored_week")

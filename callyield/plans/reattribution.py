@@ -1,5 +1,7 @@
 """Bringing stored history in line with a changed channel map."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -11,6 +13,8 @@ from callyield.session import materialize
 from callyield.sources.partitions import in_partitions, partitions_of
 from callyield.sources.upsert_table import UpsertTable
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = StructType(INVITEE_EVENTS.fields + record(channel=TEXT, ingest_week=DateType()).fields)
 
 
@@ -24,17 +28,19 @@ def _attributed(events: DataFrame, channel_map: DataFrame) -> DataFrame:
     return attribute_channels(typed, channel_map)
 
 
-def store_attributed(table: UpsertTable, events: DataFrame, channel_map: DataFrame) -> None:
+def store_attributed(events: DataFrame, channel_map: DataFrame, output: str) -> None:
     """Store whole weeks of events with their channel, replacing what those weeks held."""
     dated = events.withColumn("ingest_week", week_start(utc_date("received_at")))
-    table.replace_partitions(_attributed(dated, channel_map), partitions_of(dated, "ingest_week"))
+    table = attributed_table(events.sparkSession, output)
+    table.replace_partitions(_attributed(dated, channel_map))
 
 
-def reattribute(table: UpsertTable, channel_map: DataFrame) -> DataFrame:
+def reattribute(channel_map: DataFrame, output: str) -> DataFrame:
     """Give every stored row the channel of a new map, rewriting only the weeks in which one changes.
 
     Returns, per day of arrival, the rows, those mapped before and after, and the bookings changed.
     """
+    table = attributed_table(channel_map.sparkSession, output)
     stored = table.read_for_update().withColumnRenamed("channel", "old_channel")
     compared = _attributed(stored, channel_map)
     changed = ~F.col("channel").eqNullSafe(F.col("old_channel"))
@@ -49,6 +55,7 @@ def reattribute(table: UpsertTable, channel_map: DataFrame) -> DataFrame:
             F.bool_or(changed).alias("is_stale"),
         )
     )
-    weeks = partitions_of(report.where("is_stale"), "ingest_week")
-    table.replace_partitions(compared.where(in_partitions("ingest_week", weeks)), weeks)
+    if weeks := partitions_of(report.where("is_stale"), "ingest_week"):
+        table.replace_partitions(compared.where(in_partitions("ingest_week", weeks)))
+    log.info("Channels changed in %d weeks", len(weeks))
     return report.drop("ingest_week", "is_stale")

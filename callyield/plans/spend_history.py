@@ -63,13 +63,13 @@ def merge_snapshots(snapshots: DataFrame, folder: str, progress: Progress | None
     history_table(spark, folder).upsert(changes, keys, combine, progress)
 
 
-def update_spend_history(snapshots: DataFrame, folder: str, batches: int = 1) -> DataFrame:
-    """Merge the snapshots not merged yet, late ones too, in `batches` steps. Returns the history."""
-    table = history_table(snapshots.sparkSession, folder)
+def update_spend_history(snapshots: DataFrame, output: str, batches: int = 1) -> DataFrame:
+    """Merge the snapshots not merged yet, late ones too, into the spend history and return it."""
+    table = history_table(snapshots.sparkSession, output)
     merged = list(table.progress().get("merged", []))
     waiting = [day for day in snapshot_dates(snapshots) if day.isoformat() not in merged]
     for days in batched(waiting, max(1, math.ceil(len(waiting) / batches))):
         merged += [day.isoformat() for day in days]
         batch = snapshots.where(in_partitions("snapshot_date", days))
-        merge_snapshots(batch, folder, {"merged": merged})
+        merge_snapshots(batch, output, {"merged": merged})
     return table.read().drop("spend_month")

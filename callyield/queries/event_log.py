@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callyield.functions.text import flat_column
-from callyield.operators import documents, event_types, fields, quality, selection
+from callyield.operators import documents, event_types, fields, flatten, quality, selection
 from callyield.plans.cleaning import quarantine_events, remove_redeliveries
 from callyield.plans.event_files import compact_event_files, load_event_files
 from callyield.plans.ingest import ingest_webhooks
@@ -111,3 +111,18 @@ def redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events reach the log, which tells when its figures can be trusted."""
     return quality.late_arrival_audit(Tables(spark, data_dir).events())
+
+
+def missing_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that other events prove to exist but that never arrived, day by day."""
+    return quality.missing_event_audit(Tables(spark, data_dir).events())
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of more than an hour in which no webhook arrived: likely outages."""
+    return quality.delivery_gaps(Tables(spark, data_dir).read("invitee_events"))
+
+
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole event log with one column per field, under its dotted path."""
+    return flatten.flatten_structs(Tables(spark, data_dir).read("invitee_events"))

@@ -25,6 +25,12 @@ def booker_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.booker_cohorts(Tables(spark, data_dir).attributed_events())
 
 
+def cost_per_new_booker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel pays per month for a person who has never booked before."""
+    tables = Tables(spark, data_dir)
+    return journeys.cost_per_new_booker(tables.attributed_events(), tables.spend())
+
+
 def approx_rolling_bookers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's distinct bookers over trailing 28 days, from stored daily sketches."""
     sketches = estimates.daily_booker_sketches(Tables(spark, data_dir).attributed_events())

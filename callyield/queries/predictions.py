@@ -11,6 +11,7 @@ from callyield.models import (
     host_patterns,
     marketing_mix,
     spend_response,
+    survival,
 )
 from callyield.operators.trends import daily_new_bookings
 from callyield.session import new_work_folder
@@ -52,6 +53,11 @@ def cancellation_risk(
     return cancellation.score_cancellation_risk(events, cutoff, model_path)
 
 
+def cancellation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each channel's meetings that is still booked, by days since booking."""
+    return survival.cancellation_survival(Tables(spark, data_dir).attributed_events())
+
+
 def unmapped_channel_inference(
     spark: SparkSession, data_dir: str, cutoff: datetime = CHANNEL_CUTOFF
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from callyield.session import new_work_folder
 from callyield.sources.event_log import read_log
 from callyield.sources.tables import Tables
-from callyield.streaming import ingest, matching, totals
-from callyield.streaming.runtime import start_appending
+from callyield.streaming import matching, totals
+from callyield.streaming.deliveries import start_booking_facts, start_webhook_ingest
 
 
 def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -14,27 +14,21 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{folder}/table", f"{folder}/checkpoint"
 
 
-def _appended(stream: DataFrame, job: str) -> DataFrame:
-    path, checkpoint = _locations(stream.sparkSession, job)
-    start_appending(stream, path, checkpoint).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
 def stream_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON event log, with each delivery landed exactly once as it arrives."""
     deliveries = Tables(spark, data_dir).stream("webhook_deliveries")
     path, checkpoint = _locations(spark, "live-event-log")
-    ingest.start_webhook_ingest(deliveries, path, checkpoint).awaitTermination()
+    start_webhook_ingest(deliveries, path, checkpoint).awaitTermination()
     return read_log(spark, path)
 
 
 def stream_booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, with each delivery parsed, attributed and priced as it arrives."""
     tables = Tables(spark, data_dir)
-    facts = ingest.delivery_facts(
-        tables.stream("webhook_deliveries"), tables.read("channel_map"), tables.spend()
-    )
-    return _appended(facts, "live-facts").select(
+    deliveries, channel_map = tables.stream("webhook_deliveries"), tables.read("channel_map")
+    path, checkpoint = _locations(spark, "live-facts")
+    start_booking_facts(deliveries, channel_map, tables.spend(), path, checkpoint).awaitTermination()
+    return spark.read.parquet(path).select(
         "delivery_id",
         "booking_id",
         "meeting_id",
@@ -47,15 +41,18 @@ def stream_booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event passed on once, however often and however late it is redelivered."""
-    events = matching.unique_events(Tables(spark, data_dir).stream("invitee_events"))
-    stored = _appended(events, "live-unique-events")
-    return stored.select("meeting_id", "event_kind", "created_at", "delivery_id")
+    events = Tables(spark, data_dir).stream("invitee_events")
+    path, checkpoint = _locations(spark, "live-unique-events")
+    matching.start_redelivery_dedup(events, path, checkpoint).awaitTermination()
+    return spark.read.parquet(path).select("meeting_id", "event_kind", "created_at", "delivery_id")
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meetings that are canceled within a day of being booked, matched on the stream."""
-    matches = matching.quick_cancellations(Tables(spark, data_dir).stream("invitee_events"))
-    return _appended(matches, "live-quick-cancellations")
+    events = Tables(spark, data_dir).stream("invitee_events")
+    path, checkpoint = _locations(spark, "live-quick-cancellations")
+    matching.start_quick_cancellations(events, path, checkpoint).awaitTermination()
+    return spark.read.parquet(path)
 
 
 def stream_daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +71,7 @@ def stream_channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     totals.start_channel_leaderboard(
         tables.stream("invitee_events"), tables.read("channel_map"), tables.spend(), path, checkpoint
     ).awaitTermination()
-    return spark.read.parquet(f"{path}/leaderboard")
+    return totals.read_leaderboard(spark, path)
 
 
 def stream_host_weekly_meetings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from callyield.schemas import TEXT
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this makes the NUL character an escape, which is then lost from the text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

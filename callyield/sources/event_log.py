@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType
 from callyield.operators.documents import WRAPPED, with_event_fields
 from callyield.schemas import TEXT, record
 from callyield.sources.filesystem import Location
-from callyield.sources.partitions import not_yet_stored, sized_for_writing
+from callyield.sources.partitions import append_partitioned, in_partitions, partitions_of
 
 LOG_RECORD = record(object_key=TEXT, outcome=TEXT, document=TEXT, ingest_date=DateType())
 
@@ -28,9 +28,9 @@ def append_to_log(records: DataFrame, path: str) -> None:
     if is_written_by_stream(spark, path):
         raise ValueError(f"A stream keeps the log at {path}; readers would not see a batch in it")
     if Location(spark, path).exists():
-        records = not_yet_stored(records, read_log(spark, path), "ingest_date", "object_key")
-    writer = sized_for_writing(records, "ingest_date").write.mode("append")
-    writer.partitionBy("ingest_date").json(path)
+        same_days = in_partitions("ingest_date", partitions_of(records, "ingest_date"))
+        records = records.join(read_log(spark, path).where(same_days), "object_key", "left_anti")
+    append_partitioned(records, path, "ingest_date", "json")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

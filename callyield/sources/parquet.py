@@ -1,4 +1,4 @@
-"""Parquet as the hand-off between stages."""
+"""Parquet tables, always read with a declared schema. They are the hand-off between stages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,23 @@ from pyspark.sql.types import StructType
 
 from callyield.sources.filesystem import Location
 
+# A stream works off a backlog in steps of about this size, and a failure repeats only one step.
+MICRO_BATCH_BYTES = 256 * 1024**3
 
-def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the whole table at `path` with `rows`, and return it as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder or file."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MICRO_BATCH_BYTES
+) -> DataFrame:
+    """A Parquet folder or file as a stream."""
+    # Given as a glob, the path may be a file. Given plainly, it would have to be a folder.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -22,5 +33,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`, or no rows if nothing has been written there yet."""
     if Location(spark, path).exists():
-        return spark.read.schema(schema).parquet(path)
+        return read_table(spark, path, schema)
     return empty_table(spark, schema)
+
+
+def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the whole table at `path` with `rows`, and return it as read back."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)

@@ -1,4 +1,4 @@
-"""Working on only those partitions of a date-partitioned table that a batch concerns."""
+"""Reading and writing only those partitions of a date-partitioned table that a batch concerns."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,6 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callyield.session import default_settings
+
+# Creating a file is slow on any storage, so even a small write to many partitions uses all cores.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def partitions_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates in a partition column, which is never null. The calendar bounds them."""
@@ -18,12 +23,12 @@ def in_partitions(column: str, days: Collection[date]) -> Column:
     return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str, key: str) -> DataFrame:
-    """The rows whose `key` is missing from their own partition of `stored`."""
-    nearby = stored.where(in_partitions(partition, partitions_of(rows, partition)))
-    return rows.join(nearby.select(key), key, "left_anti")
-
-
 def sized_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     """Gather each partition's rows into full files. A large partition is spread over many tasks."""
     return rows.hint("rebalance", partition)
+
+
+def append_partitioned(rows: DataFrame, path: str, partition: str, file_format: str) -> None:
+    """Add rows to a partitioned table in few, full files. Stored files are not touched."""
+    with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+        sized_for_writing(rows, partition).write.save(path, file_format, "append", partition)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from callyield.operators.spend import SPEND_ZONE, snapshot_date_for
 from callyield.schemas import SPEND_FILE, SPEND_SNAPSHOTS
+from callyield.session import default_settings
 from callyield.sources.filesystem import Location
 from callyield.sources.parquet import empty_table
+from callyield.sources.partitions import SPREAD_SMALL_WRITES
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,8 @@ def write_spend_files(snapshots: DataFrame, folder: str) -> None:
         .select("snapshot_date", "line")
     )
     staging = f"_staging/{uuid.uuid4().hex}"
-    lines.write.partitionBy("snapshot_date").text(f"{folder}/{staging}")
+    with default_settings(snapshots.sparkSession, SPREAD_SMALL_WRITES):
+        lines.write.partitionBy("snapshot_date").text(f"{folder}/{staging}")
 
     feed = Location(snapshots.sparkSession, folder)
     published = set(feed.find("*.json"))

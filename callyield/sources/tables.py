@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from callyield import schemas
 from callyield.operators.enrich import attribute_channels, canonical_events, price_events
 from callyield.operators.spend import latest_snapshot
+from callyield.sources.parquet import read_stream, read_table
 
 TABLE_SCHEMAS = {
     "invitee_events": schemas.INVITEE_EVENTS,
@@ -18,19 +18,6 @@ TABLE_SCHEMAS = {
     "channel_map": schemas.CHANNEL_MAP,
 }
 
-# A stream works off a backlog in steps of about this size, and a failure repeats only one step.
-MICRO_BATCH_BYTES = 256 * 1024**3
-
-
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MICRO_BATCH_BYTES
-) -> DataFrame:
-    """A Parquet folder, or a single Parquet file, as a stream."""
-    # Given as a glob, the path may be a file. Given plainly, it would have to be a folder.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -41,7 +28,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return read_table(self.spark, self._path(name), TABLE_SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream, with its declared schema."""

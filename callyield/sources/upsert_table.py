@@ -1,19 +1,25 @@
-"""A Parquet table that takes upserts, rewrites only the partitions they touch, and survives a stop."""
+"""A Parquet table that takes upserts, rewrites only what they touch, and survives a stop."""
 
 import json
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callyield.session import default_settings
 from callyield.sources.filesystem import Location
 from callyield.sources.parquet import empty_table
-from callyield.sources.partitions import in_partitions, partitions_of, sized_for_writing
+from callyield.sources.partitions import (
+    SPREAD_SMALL_WRITES,
+    in_partitions,
+    partitions_of,
+    sized_for_writing,
+)
 
 # Any JSON values with which a job notes how far it has come.
 Progress = Mapping[str, Any]
@@ -21,14 +27,20 @@ Progress = Mapping[str, Any]
 _IS_CHANGE = "_is_change"
 
 
+class _Commit(NamedTuple):
+    number: int
+    progress: Progress
+    in_journal: bool
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table at `path`, partitioned by a date column that is never null. One writer at a time.
+    """Rows in `<path>/rows`, partitioned by a date column that is never null. One writer at a time.
 
-    Spark swaps partitions by removing the old folder and then moving the new one in, so a stop in
-    between would lose rows. New partitions therefore go to a journal first. A small commit record
-    marks the journal as complete and holds the caller's progress, so both change in one step. After
-    a stop, readers see the journal in place of its partitions, and the next write finishes the swap.
+    Spark swaps a partition by removing the old folder and then moving the new one in, so a stop in
+    between would lose rows. New partitions therefore go to `<path>/journal` first. A small commit
+    record marks the journal as complete and holds the caller's progress, so both change in one
+    step. After a stop, `read` shows the journal's rows and the next write finishes the swap.
     """
 
     spark: SparkSession
@@ -36,21 +48,24 @@ class UpsertTable:
     schema: StructType
     partition: str
 
+    def exists(self) -> bool:
+        """Whether a write has ever succeeded."""
+        return self._last_commit().number > 0
+
     def progress(self) -> Progress:
         """What the last successful write recorded. Empty for a new table."""
-        return self._last_commit()["progress"]
+        return self._last_commit().progress
 
     def read(self) -> DataFrame:
         """The rows as of the last successful write."""
         commit = self._last_commit()
-        if commit["number"] == 0:
+        if commit.number == 0:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(self.path)
-        if not commit["in_journal"]:
-            return rows
-        replaced = [date.fromisoformat(day) for day in commit["in_journal"]]
-        kept = rows.where(~in_partitions(self.partition, replaced))
-        return kept.unionByName(self._scan(self._journal))
+        if not commit.in_journal:
+            return self._scan("rows")
+        journal = self._scan("journal")
+        replaced = in_partitions(self.partition, partitions_of(journal, self.partition))
+        return self._scan("rows").where(~replaced).union(journal)
 
     def read_for_update(self) -> DataFrame:
         """`read` for the writer: the rows do not depend on the journal, which a write reuses."""
@@ -66,75 +81,69 @@ class UpsertTable:
     ) -> None:
         """Merge `changes` into the table, leaving one row for each value of `keys`.
 
-        `combine` gives columns an aggregate over a key's stored and changed rows. Other columns take
-        the changed value. A key stays in the partition where it was first stored.
+        `combine` gives columns an aggregate over a key's stored and changed rows. Other columns
+        take the changed value. A key stays in the partition where it was first stored; unless the
+        partition is one of `keys`, finding it there takes a scan of the stored keys.
         """
-        stored = self.read_for_update()
-        days = changes.select(self.partition)
-        if self.partition not in keys:
-            days = stored.join(changes, list(keys), "left_semi").select(self.partition).union(days)
-        touched = partitions_of(days, self.partition)
+        rows = self.read_for_update()
+        if self.exists():
+            days = changes.select(self.partition)
+            if self.partition not in keys:
+                homes = rows.join(changes.select(*keys).distinct(), list(keys), "left_semi")
+                days = homes.select(self.partition).union(days)
+            rows = rows.where(in_partitions(self.partition, partitions_of(days, self.partition)))
 
         merged = {name: F.max_by(name, _IS_CHANGE) for name in self.schema.names}
         merged |= {self.partition: F.min_by(self.partition, _IS_CHANGE), **(combine or {})}
-        rows = (
-            stored.where(in_partitions(self.partition, touched))
-            .withColumn(_IS_CHANGE, F.lit(False))
-            .unionByName(changes.select(*self.schema.names, F.lit(True).alias(_IS_CHANGE)))
+        self.replace_partitions(
+            rows.withColumn(_IS_CHANGE, F.lit(False))
+            .union(changes.select(*self.schema.names, F.lit(True)))
             .groupBy(*keys)
-            .agg(*(merged[name].alias(name) for name in self.schema.names if name not in keys))
+            .agg(*(merged[name].alias(name) for name in self.schema.names if name not in keys)),
+            progress,
         )
-        self.replace_partitions(rows, touched, progress)
 
-    def replace_partitions(
-        self, rows: DataFrame, days: Sequence[date], progress: Progress | None = None
-    ) -> None:
-        """Make `rows` the whole content of the partitions `days`, each of which they must fill."""
+    def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Make `rows` the whole content of the partitions that they fall into."""
         self._finish_swap()
-        last = self._last_commit()
-        progress = last["progress"] if progress is None else progress
+        progress = self.progress() if progress is None else progress
         rows = sized_for_writing(rows.to(self.schema), self.partition)
-        if last["number"] == 0:
-            # There is nothing to lose yet, and this also clears what a stopped first write left.
-            self._write(rows, "static")
-            self._commit(progress)
-        elif days:
-            rows.write.mode("overwrite").parquet(self._journal)
-            self._commit(progress, days)
-            self._finish_swap()
-        elif progress != last["progress"]:
-            self._commit(progress)
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rows"
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition).parquet(self.path)
+        with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+            if self.exists():
+                rows.write.parquet(f"{self.path}/journal", "overwrite")
+                self._commit(progress, in_journal=True)
+                self._finish_swap()
+            else:
+                # There is nothing to lose yet, and this replaces what a stopped first write left.
+                self._write_rows(rows, "static")
+                self._commit(progress, in_journal=False)
+
+    def _scan(self, folder: str) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        return rows.selectExpr(*self.schema.names)
+
+    def _write_rows(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(f"{self.path}/rows", "overwrite", self.partition)
 
     def _finish_swap(self) -> None:
         commit = self._last_commit()
-        if commit["in_journal"]:
-            self._write(self._scan(self._journal), "dynamic")
-            self._commit(commit["progress"])
+        if commit.in_journal:
+            self._write_rows(self._scan("journal"), "dynamic")
+            self._commit(commit.progress, in_journal=False)
 
-    def _commit_file(self, number: int) -> Location:
+    @cached_property
+    def _commit_files(self) -> list[Location]:
         # Commits alternate between two files, so a torn write leaves the one before intact.
-        return Location(self.spark, f"{self.path}/_commits/{number % 2}.json")
+        return [Location(self.spark, f"{self.path}/commits/{slot}.json") for slot in range(2)]
 
-    def _last_commit(self) -> dict:
-        commits = [{"number": 0, "progress": {}, "in_journal": []}]
-        for file in filter(Location.exists, map(self._commit_file, (0, 1))):
+    def _last_commit(self) -> _Commit:
+        commits = [_Commit(number=0, progress={}, in_journal=False)]
+        for file in filter(Location.exists, self._commit_files):
             with suppress(json.JSONDecodeError):
-                commits.append(json.loads(file.read_text()))
-        return max(commits, key=lambda commit: commit["number"])
-
-    def _commit(self, progress: Progress, in_journal: Sequence[date] = ()) -> None:
-        number = self._last_commit()["number"] + 1
-        days = [day.isoformat() for day in in_journal]
-        commit = {"number": number, "progress": dict(progress), "in_journal": days}
-        self._commit_file(number).write_text(json.dumps(commit))
+                commits.append(_Commit(**json.loads(file.read_text())))
+        return max(commits, key=lambda commit: commit.number)
+
+    def _commit(self, progress: Progress, in_journal: bool) -> None:
+        commit = _Commit(self._last_commit().number + 1, dict(progress), in_journal)
+        self._commit_files[commit.number % 2].write_text(json.dumps(commit._asdict()))

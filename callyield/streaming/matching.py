@@ -1,18 +1,17 @@
-"""Recognizing events on a stream that belong to earlier ones, however long ago those came.
-
-Both results are append-only streams, to be written with `runtime.start_appending`.
-"""
+"""Recognizing events on a stream that belong to earlier ones, however long ago those came."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from callyield.functions.numbers import floor_div
 from callyield.functions.times import MICROS_PER_MINUTE, micros_between
 from callyield.operators.enrich import canonical_events
 from callyield.operators.lifecycle import is_cancellation, is_creation
 from callyield.operators.selection import drop_missing
+from callyield.streaming.runtime import start_appending
 
 # Over how many tasks the copies of one event are spread.
 _SALTS = 1_024
@@ -32,16 +31,25 @@ def _drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
     return thinned.drop("_salt", "_now").dropDuplicates(list(keys))
 
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """One whole delivery of each event: each meeting, kind and `created_at` text."""
+def start_redelivery_dedup(
+    events: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append one whole delivery of each event: of each meeting, kind and `created_at` text."""
     keyed = drop_missing(events.withColumn("meeting_id", F.col("payload.uri")), "meeting_id")
-    return _drop_repeats(keyed, "meeting_id", "event_kind", "created_at")
+    unique = _drop_repeats(keyed, "meeting_id", "event_kind", "created_at")
+    return start_appending(unique, output, checkpoint, every)
 
 
-def quick_cancellations(events: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
-    """(meeting_id, booked_at, canceled_at, minutes_held) for meetings canceled `within` a time.
+def start_quick_cancellations(
+    events: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    within: timedelta = timedelta(hours=24),
+) -> StreamingQuery:
+    """Append (meeting_id, booked_at, canceled_at, minutes_held) for meetings that are soon canceled.
 
-    Either event may arrive first. Time is cut into periods of that length, and a booking is compared
+    Either event may arrive first. Time is cut into periods of length `within`, and a booking is compared
     only with its meeting's cancellations in the same period and the next.
     """
     limit = within // timedelta(microseconds=1)
@@ -55,13 +63,14 @@ def quick_cancellations(events: DataFrame, within: timedelta = timedelta(hours=2
             floor_div(F.unix_micros("created_timestamp"), limit).alias("period"),
         )
 
-    this_and_next = F.explode(F.array("period", F.col("period") + 1))
+    this_and_previous = F.explode(F.array("period", F.col("period") - 1))
+    cancellations = moments(is_cancellation(), "canceled_at").withColumn("period", this_and_previous)
     held = micros_between("booked_at", "canceled_at")
-    return (
+    matches = (
         moments(is_creation(), "booked_at")
-        .withColumn("period", this_and_next)
-        .join(moments(is_cancellation(), "canceled_at"), ["meeting_id", "period"])
+        .join(cancellations, ["meeting_id", "period"])
         .where(held.between(0, limit))
         .withColumn("minutes_held", floor_div(held, MICROS_PER_MINUTE).cast("int"))
         .drop("period")
     )
+    return start_appending(matches, output, checkpoint, every)

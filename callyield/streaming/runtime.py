@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callyield.session import default_settings
+from callyield.sources.partitions import SPREAD_SMALL_WRITES
 from callyield.sources.upsert_table import UpsertTable
 
 STREAM_SETTINGS = {
@@ -17,6 +18,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No output waits for a watermark, so a batch without new rows would have nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    **SPREAD_SMALL_WRITES,
 }
 
 
@@ -49,7 +51,7 @@ def start_updating(
 class RunningTotals:
     """A sink that adds each micro-batch's `summarize`d figures to a table, exactly once.
 
-    The table commits the batch number together with the rows, and so recognizes a replay.
+    The table commits the stream's position together with the rows, and so recognizes a replay.
     """
 
     table: UpsertTable
@@ -58,18 +60,20 @@ class RunningTotals:
     summarize: Callable[[DataFrame], DataFrame]
 
     def __call__(self, batch: DataFrame, number: int) -> None:
-        last = self.table.progress().get("batch", -1)
-        if number == last:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        position = {"stream": stream, "batch": number}
+        stored = self.table.progress() or {"stream": stream, "batch": -1}
+        if stored == position:
             # The table has this batch, but the stream's state only advances if the rows are read.
             batch.write.format("noop").mode("append").save()
             return
-        if number != last + 1:
+        if stored != {"stream": stream, "batch": number - 1}:
             raise RuntimeError(
-                f"{self.table.path} is at batch {last} but the stream is at batch {number}: "
+                f"{self.table.path} is at {stored} but the stream is at {position}: "
                 "the table and the checkpoint do not belong together"
             )
         changes = self.summarize(batch).persist()
         try:
-            self.table.upsert(changes, self.keys, self.combine, {"batch": number})
+            self.table.upsert(changes, self.keys, self.combine, position)
         finally:
             changes.unpersist()

@@ -11,7 +11,7 @@ Every job takes a stream, the path of its table, its checkpoint folder and a tri
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, TimestampType
 
 from callyield.functions.numbers import total_amount
 from callyield.functions.times import month_start, utc_date, week_label, week_start
@@ -22,7 +22,7 @@ from callyield.operators.hosts import explode_hosts
 from callyield.operators.lifecycle import is_cancellation, is_creation
 from callyield.operators.selection import drop_missing
 from callyield.schemas import TEXT, TOTAL_AMOUNT, record
-from callyield.sources.parquet import publish
+from callyield.sources.parquet import publish, read_if_present
 from callyield.sources.upsert_table import UpsertTable
 from callyield.streaming.runtime import RunningTotals, start_updating
 
@@ -59,7 +59,7 @@ def daily_bookings_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def start_daily_bookings(
-    events: DataFrame, channel_map: DataFrame, path: str, checkpoint: str, every: str | None = None
+    events: DataFrame, channel_map: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the distinct bookings per start date and channel."""
 
@@ -70,7 +70,7 @@ def start_daily_bookings(
 
     facts = attribute_channels(canonical_events(events), channel_map)
     seen = _newly_seen(facts, ["booking_date", "channel"], "booking_id", "bookings")
-    table = daily_bookings_table(events.sparkSession, path)
+    table = daily_bookings_table(events.sparkSession, output)
     sink = RunningTotals(table, ["month", "booking_date", "source"], _sums("bookings"), summarize)
     return start_updating(seen, sink, checkpoint, every)
 
@@ -84,7 +84,7 @@ def host_weekly_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def start_host_weekly_meetings(
-    events: DataFrame, path: str, checkpoint: str, every: str | None = None
+    events: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the distinct meetings per host name and week."""
 
@@ -97,21 +97,33 @@ def start_host_weekly_meetings(
 
     host_facts = explode_hosts(canonical_events(events))
     seen = _newly_seen(host_facts, ["user_name", "week"], "meeting_id", "meetings")
-    table = host_weekly_table(events.sparkSession, path)
+    table = host_weekly_table(events.sparkSession, output)
     keys = ["month", "week", "week_label", "user_name"]
     sink = RunningTotals(table, keys, _sums("meetings"), summarize)
     return start_updating(seen, sink, checkpoint, every)
 
 
+def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    """The leaderboard that `start_channel_leaderboard` keeps."""
+    schema = record(
+        channel=TEXT,
+        place=IntegerType(),
+        total_bookings=LongType(),
+        total_spend=TOTAL_AMOUNT,
+        cpb=DoubleType(),
+    )
+    return read_if_present(spark, f"{path}/leaderboard", schema)
+
+
 def start_channel_leaderboard(
     events: DataFrame,
     channel_map: DataFrame,
     spend: DataFrame,
-    path: str,
+    output: str,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each channel's sums in `<path>/totals`, and rank them in `<path>/leaderboard`."""
+    """Keep each channel's sums in `<output>/totals`, and rank them in `<output>/leaderboard`."""
 
     def summarize(batch: DataFrame) -> DataFrame:
         return batch.groupBy("channel").agg(
@@ -123,12 +135,12 @@ def start_channel_leaderboard(
     schema = record(
         channel=TEXT, total_bookings=LongType(), total_spend=TOTAL_AMOUNT, since=DateType()
     )
-    totals = UpsertTable(events.sparkSession, f"{path}/totals", schema, "since")
+    totals = UpsertTable(events.sparkSession, f"{output}/totals", schema, "since")
     add = RunningTotals(totals, ["channel"], _sums("total_bookings", "total_spend"), summarize)
 
     def add_and_rank(batch: DataFrame, number: int) -> None:
         add(batch, number)
-        publish(channel_leaderboard(with_cpb(totals.read().drop("since"))), f"{path}/leaderboard")
+        publish(channel_leaderboard(with_cpb(totals.read().drop("since"))), f"{output}/leaderboard")
 
     facts = drop_missing(attribute_channels(canonical_events(events), channel_map), "channel")
     # Every row adds its day's spend, so that half of the stream needs no state.
@@ -146,14 +158,14 @@ def delivery_health_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def start_delivery_health(
-    deliveries: DataFrame, path: str, checkpoint: str, every: str | None = None
+    deliveries: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `delivery_health` hour by hour. All figures add up, so the table is the only state."""
 
     def summarize(batch: DataFrame) -> DataFrame:
         return delivery_health(batch).withColumn("month", month_start(utc_date("window_start")))
 
-    table = delivery_health_table(deliveries.sparkSession, path)
+    table = delivery_health_table(deliveries.sparkSession, output)
     sink = RunningTotals(table, ["month", "window_start"], _sums(*_HEALTH_COUNTS), summarize)
     return start_updating(deliveries, sink, checkpoint, every)
 
@@ -168,7 +180,7 @@ def booking_seats_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def start_booking_seats(
-    events: DataFrame, path: str, checkpoint: str, every: str | None = None
+    events: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each booking's seats. A cancellation is final, even if it comes first or alone."""
     combine = {**_sums(*_SEAT_COUNTS), "last_received_at": F.max("last_received_at")}
@@ -191,6 +203,6 @@ def start_booking_seats(
             F.max("received_at").alias("last_received_at"),
         )
     )
-    table = booking_seats_table(events.sparkSession, path)
+    table = booking_seats_table(events.sparkSession, output)
     sink = RunningTotals(table, ["booking_id"], combine, summarize)
     return start_updating(seats, sink, checkpoint, every)
