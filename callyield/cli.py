@@ -153,7 +153,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = (BATCH_JOBS | STREAMING_JOBS)[options.command]
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in parameters}
-    inputs = {name: _read_input(spark, name, options) for name in parameters & _INPUT_OPTIONS.keys()}
+    inputs = {
+        name: _read_input(spark, name, options) for name in parameters if name in _INPUT_OPTIONS
+    }
     result = job(**(given | inputs))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -3,6 +3,7 @@
 import ast
 import json
 import warnings
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def host_names_from_literal(text: Column) -> Column:
     @F.udf("array<string>", useArrow=True)
     def read_names(literal: str | None) -> list[str]:
         entries = None
-        for parse in (json.loads, ast.literal_eval):
+        # NaN and Infinity are not JSON, and `int` rejects them.
+        for parse in (partial(json.loads, parse_constant=int), ast.literal_eval):
             try:
                 with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
                     entries = parse((literal or "").strip())

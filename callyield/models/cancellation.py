@@ -39,7 +39,8 @@ def train_cancellation_model(events: DataFrame, until: datetime, model_path: str
     """Fit a logistic regression to the attributed events received before `until`, and save it.
 
     Calls that start after `until` are left out, since they may yet be canceled. Meetings with equal
-    features become one weighted row, so the solver iterates over a few thousand rows at any scale.
+    features become one weighted row, which leaves the solver about a thousand rows per channel at
+    most, whatever the size of the log.
     """
     names = list(_features())
     meetings = _meetings(events.where(F.col("received_at") < until), "booking_timestamp")
@@ -47,7 +48,9 @@ def train_cancellation_model(events: DataFrame, until: datetime, model_path: str
     cells = settled.groupBy(*names, F.col("canceled").cast("double").alias("label")).count()
     # One meeting of each outcome, without features, keeps the fit defined on any history.
     prior = events.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS count")
-    training = materialize(cells.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    # A fixed order fixes the order of the solver's sums, so the same history gives the same model.
+    training = cells.unionByName(prior, allowMissingColumns=True).repartition(1)
+    training = materialize(training.sortWithinPartitions(*training.columns))
     stages = [
         FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="count", regParam=PENALTY),
@@ -56,7 +59,7 @@ def train_cancellation_model(events: DataFrame, until: datetime, model_path: str
 
 
 def score_cancellation_risk(events: DataFrame, since: datetime, model_path: str) -> DataFrame:
-    """(meeting_id, canceled, risk) by the saved model, for meetings first created from `since` on."""
+    """(meeting_id, canceled, risk) by the saved model, for meetings created from `since` on."""
     meetings = _meetings(events).where(F.col("received_at") >= since)
     scored = PipelineModel.load(model_path).transform(meetings)
     return scored.select("meeting_id", "canceled", vector_to_array("probability")[1].alias("risk"))

@@ -22,7 +22,7 @@ SPIKE_LIMIT = 3.0
 
 
 def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int) -> DataFrame:
-    """Every day from a channel's first booking to the snapshot's date, with `actual` and `spend`."""
+    """Each day from a channel's first booking to the snapshot's date, with `actual` and spend."""
     keys = ["channel", "created_date"]
     day, last_day = F.col("created_date"), snapshot.agg(F.max("snapshot_date")).scalar()
     return (
@@ -43,7 +43,7 @@ def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int) -> DataFrame:
 
 
 def bookings_forecast(daily: DataFrame, snapshot: DataFrame, horizon: int = 28) -> DataFrame:
-    """(channel, created_date, actual, forecast) for the last `horizon` days up to a snapshot's date.
+    """(channel, created_date, actual, forecast) for the `horizon` days up to a snapshot's date.
 
     `daily` is `daily_new_bookings`. Its counts on those days are reported but never used.
     """

@@ -1,9 +1,10 @@
 """A marketing mix model, and the budget split that it recommends.
 
-    new bookings of a day = weekday baseline + sum over channels of ceiling * a / (a + half_saturation)
+    a day's new bookings = weekday baseline + sum over channels of ceiling * a / (a + h)
 
-Here `a` is a moving average of the channel's spend, which carries over into the following days (Jin,
-Wang, Sun, Chan and Koehler, 2017). All bookings count, so a channel needs no event type of its own.
+Here `a` is a moving average of the channel's spend, which carries over into the following days, and
+`h` is the spend at half saturation (Jin, Wang, Sun, Chan and Koehler, 2017). All bookings count, so
+a channel needs no event type of its own.
 
 Spark reduces the log to one row per day. The model is then fitted many times in parallel, each time
 to randomly reweighted weeks. The fits' spread shows the uncertainty, and their mean response curves

@@ -29,7 +29,7 @@ def journey_steps(events: DataFrame) -> DataFrame:
 
 
 def markov_attribution(events: DataFrame) -> DataFrame:
-    """Per channel: the part of kept journeys that is lost without it, and its share of all such parts.
+    """Per channel: the part of kept journeys lost without it, and its share of all such parts.
 
     The chain has one state per channel, so its size is bounded by the channel map.
     """
@@ -53,4 +53,5 @@ def markov_attribution(events: DataFrame) -> DataFrame:
         # Removing a channel loses exactly the journeys that enter it and would go on to be kept.
         removal = ever_entered * kept_from / (starts @ kept_from)
         effects, shares = removal.tolist(), (removal / removal.sum()).tolist()
-    return events.sparkSession.createDataFrame(pa.table([channels, effects, shares], schema=_RESULT))
+    result = pa.table([channels, effects, shares], schema=_RESULT)
+    return events.sparkSession.createDataFrame(result)

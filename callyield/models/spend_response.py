@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callyield.functions.numbers import ratio
 from callyield.functions.times import day_number
 from callyield.operators.selection import distinct_values
 from callyield.operators.spend import spend_days
@@ -12,11 +13,11 @@ _SATURDAY = 6
 
 
 def spend_response_fit(daily: DataFrame, spend: DataFrame, channel_map: DataFrame) -> DataFrame:
-    """Per mapped channel, least squares for bookings = intercept + per_spend * spend + weekend_effect.
+    """Per mapped channel, the least squares fit of bookings to spend and to being on a weekend.
 
-    The observations are the days with an amount. Weekdays and weekends each have their own level, so
-    the slope is that of the data centred within those two groups, and all channels are solved in one
-    plan. The fit is null unless both groups occur and spend varies within one of them.
+    The observations are the days with an amount. Weekdays and weekends each have their own level,
+    so the slope is that of the data centred within those two groups, and all channels are solved in
+    one plan. The fit is null unless both groups occur and spend varies within one of them.
     """
     x, y, weekend = F.col("spend").cast("double"), F.col("bookings"), F.col("weekend")
     channel, group = Window.partitionBy("channel"), Window.partitionBy("channel", "weekend")
@@ -34,9 +35,10 @@ def spend_response_fit(daily: DataFrame, spend: DataFrame, channel_map: DataFram
                 "spend_varies": F.min("spend").over(group) < F.max("spend").over(group),
             }
         )
-        .withColumn("slope", F.try_divide(F.sum(dx * dy).over(channel), F.sum(dx * dx).over(channel)))
+        .withColumn("slope", ratio(F.sum(dx * dy).over(channel), F.sum(dx * dx).over(channel)))
     )
-    weekday_level, weekend_level = (F.avg(F.when(part, y - slope * x)) for part in (~weekend, weekend))
+    weekday_level = F.avg(F.when(~weekend, y - slope * x))
+    weekend_level = F.avg(F.when(weekend, y - slope * x))
     fit = {
         "intercept": weekday_level,
         "per_spend": F.max(slope),
@@ -48,4 +50,5 @@ def spend_response_fit(daily: DataFrame, spend: DataFrame, channel_map: DataFram
         F.count("*").alias("n_days"),
         *(F.when(is_unique, value).alias(name) for name, value in fit.items()),
     )
-    return distinct_values(channel_map, "channel").join(fits, "channel", "left").fillna(0, ["n_days"])
+    channels = distinct_values(channel_map, "channel")
+    return channels.join(fits, "channel", "left").fillna(0, ["n_days"])

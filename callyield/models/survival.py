@@ -43,5 +43,5 @@ def cancellation_survival(events: DataFrame) -> DataFrame:
             F.count_if(F.col("canceled_at") == F.col("followed_until")).alias("canceled"),
         )
         .select("channel", "day", at_risk.alias("at_risk"), "canceled")
-        .withColumn("still_booked", F.product(1 - F.col("canceled") / F.col("at_risk")).over(by_day))
+        .withColumn("still_booked", F.product(F.expr("1 - canceled / at_risk")).over(by_day))
     )

@@ -16,8 +16,8 @@ HOSTS_PER_BLOCK = 256
 def _shared_bookings(seats: DataFrame, hosts_per_block: int) -> DataFrame:
     """(host_a, host_b, shared_bookings) from distinct (booking_id, host) rows.
 
-    The hosts of a large booking are dealt into blocks, and every two blocks meet under a join key of
-    their own. No task therefore handles a large booking alone, and no pair is left out.
+    The hosts of a large booking are dealt into blocks, and every two blocks meet under a join key
+    of their own. No task therefore handles a large booking alone, and no pair is left out.
     """
     block_counts = (
         seats.groupBy("booking_id")
@@ -65,7 +65,7 @@ def cohost_teams(events: DataFrame) -> DataFrame:
     """
     rosters = events.select("meeting_id", host_accounts(F.col("memberships")).alias("accounts"))
     lead = F.array_min("accounts")
-    links = materialize(rosters.select(lead.alias("a"), F.explode("accounts").alias("b")).distinct())
+    links = materialize(rosters.select(lead, F.explode("accounts")).toDF("a", "b").distinct())
     members = materialize(
         links.select(F.col("b").alias("id"))
         .distinct()

@@ -30,15 +30,14 @@ def _beside_spend(per_day: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def rolling_cost_per_booking(events: DataFrame, spend: DataFrame, days: int = 7) -> DataFrame:
-    """Each channel's daily spend and new bookings, and their sums and ratio over trailing `days`."""
+    """Each channel's daily spend and new bookings, with their sums and ratio over `days` days."""
     per_day = (
         new_bookings(events, "channel", "created_date")
         .groupBy("channel", "created_date")
         .agg(F.count("*").alias("bookings"))
     )
-    trailing = (
-        Window.partitionBy("channel").orderBy(F.unix_date("activity_date")).rangeBetween(1 - days, 0)
-    )
+    calendar = Window.partitionBy("channel").orderBy(F.unix_date("activity_date"))
+    trailing = calendar.rangeBetween(1 - days, 0)
     paid, booked = F.sum("spend").over(trailing), F.sum("bookings").over(trailing)
     return (
         _beside_spend(per_day, spend)

@@ -17,35 +17,44 @@ from callyield.operators.selection import drop_missing
 # A sketch keeps 2**14 hashes: 128 KiB at most, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Every scan task yields a sketch of a busy group. This many tasks share the work of merging them.
+_MERGE_BRANCHES = 256
 
-def _sketch(column: str) -> Column:
+
+def _sketch_by(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """`keys` and a `sketch` of each group's non-null values in `column`."""
     # Sketches skip empty text, so they are fed hashes.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.theta_sketch_agg(hashed, SKETCH_BITS)
+    return (
+        rows.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(*keys, "branch")
+        .agg(F.theta_sketch_agg(hashed, SKETCH_BITS).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )
 
 
 def approx_daily_bookings(facts: DataFrame) -> DataFrame:
     """(booking_date, source, approx_bookings). Only sketches are shuffled, not identifiers."""
-    return (
-        drop_missing(facts, "channel", "booking_date")
-        .groupBy("booking_date", F.col("channel").alias("source"))
-        .agg(F.theta_sketch_estimate(_sketch("booking_id")).alias("approx_bookings"))
+    keys = ["booking_date", "channel"]
+    return _sketch_by(drop_missing(facts, *keys), keys, "booking_id").select(
+        "booking_date",
+        F.col("channel").alias("source"),
+        F.theta_sketch_estimate("sketch").alias("approx_bookings"),
     )
 
 
 def daily_booker_sketches(events: DataFrame) -> DataFrame:
-    """(channel, ingest_date, bookers): a sketch of who booked, for each day of arrival."""
-    creations = label_unmapped(events.where(is_creation()))
-    return (
-        drop_missing(creations.withColumn("booker", booker_key(F.col("payload.email"))), "booker")
-        .groupBy("channel", utc_date("received_at").alias("ingest_date"))
-        .agg(_sketch("booker").alias("bookers"))
+    """(channel, ingest_date, sketch): a summary of who booked, for each day of arrival."""
+    creations = label_unmapped(events.where(is_creation())).withColumns(
+        {"booker": booker_key(F.col("payload.email")), "ingest_date": utc_date("received_at")}
     )
+    return _sketch_by(drop_missing(creations, "booker"), ["channel", "ingest_date"], "booker")
 
 
 def distinct_bookers() -> Column:
     """Aggregate: the estimated number of different people in any set of `daily_booker_sketches`."""
-    return F.theta_sketch_estimate(F.theta_union_agg("bookers", SKETCH_BITS))
+    return F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
 
 
 def rolling_bookers(sketches: DataFrame, days: int = 28) -> DataFrame:

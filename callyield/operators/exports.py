@@ -21,7 +21,7 @@ def export_rows(files: DataFrame, channel_map: DataFrame, spend: DataFrame) -> D
     There is one row per event and matching spend row. Apostrophes in the host list are written as
     JSON escapes, so that the dashboard's reading of the list loses no host.
     """
-    added = ("event_type", "created_date", "channel", "spend_date", "date", "spend")
+    added = ("event_type", "created_date", "channel", "spend_date", "date", "spend", "well_formed")
     flat = flatten_documents(files, reserved=added).withColumns(
         {
             _HOSTS: F.replace(flat_column(_HOSTS), F.lit("'"), F.lit(r"\u0027")),

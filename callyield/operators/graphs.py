@@ -7,14 +7,23 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callyield.operators.joins import join_skewed
-from callyield.session import materialize
+from callyield.session import materialize, materialize_table
 
 
-def _materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict]:
-    """Materialize rows, and in the same job count those that meet each condition."""
+def _store_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store one pass's rows, and in the same job count those that meet each condition."""
     counts = Observation()
     counters = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return materialize(rows.observe(counts, *counters)), counts.get
+    return materialize_table(rows.observe(counts, *counters)), counts.get
+
+
+def _jump_to_node(depth: int, done: Column) -> Column:
+    return F.struct(
+        F.col("id").alias("root"),
+        F.lit(depth).cast("bigint").alias("depth"),
+        F.col("label").alias("root_label"),
+        done.alias("done"),
+    )
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -26,53 +35,38 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     Every pass doubles the distance that each unfinished node has jumped. A pass that finishes no
     node proves that the rest never reach a root.
     """
-    nodes = materialize(nodes)
-    parents = nodes.select(
-        F.col("id").alias("parent"),
-        F.struct(
-            F.col("id").alias("root"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.col("label").alias("root_label"),
-            F.col("parent").isNull().alias("done"),
-        ).alias("jump"),
-    )
-    stay = F.struct(
-        F.col("id").alias("root"),
-        F.lit(0).cast("bigint").alias("depth"),
-        F.col("label").alias("root_label"),
-        F.lit(True).alias("done"),
-    )
-    unlinked = nodes.where(F.col("parent").isNull()).withColumn("jump", stay)
+    nodes = materialize_table(nodes)
+    has_parent, done = F.col("parent").isNotNull(), F.col("done")
+    stay = _jump_to_node(0, done=F.lit(True))
+    parents = nodes.select("id", _jump_to_node(1, done=~has_parent)).toDF("parent", "jump")
+    unlinked = nodes.where(~has_parent).withColumn("jump", stay).select("id", "jump.*")
     moving = (
-        join_skewed(nodes.where(F.col("parent").isNotNull()), parents, "parent", "left")
+        join_skewed(nodes.where(has_parent), parents, "parent", "left")
         .withColumn("jump", F.coalesce("jump", stay))
         .select("id", "jump.*")
     )
 
-    done = F.col("done")
     finished = []
     while True:
-        moving, counts = _materialize_counting(moving, finished=done, unfinished=~done)
+        moving, counts = _store_counting(moving, finished=done, unfinished=~done)
         linked = reduce(DataFrame.unionByName, finished, moving)
         if not (counts["finished"] and counts["unfinished"]):
             break
         finished.append(moving.where(done))
-        reached = moving.where(~done).select(
-            "id", F.col("root").alias("via"), F.col("depth").alias("so_far")
-        )
+        reached = moving.where(~done).selectExpr("id", "root AS via", "depth AS so_far")
         moving = (
-            reached.join(linked.withColumnRenamed("id", "via"), "via")
+            join_skewed(reached, linked.withColumnRenamed("id", "via"), "via")
             .withColumn("depth", F.col("so_far") + F.col("depth"))
             .drop("via", "so_far")
         )
 
     found = [F.when(done, F.col(name)).alias(name) for name in ("root", "depth", "root_label")]
-    return unlinked.select("id", "jump.*").unionByName(linked).select("id", *found)
+    return unlinked.unionByName(linked).select("id", *found)
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace each node in `column` by the one it was merged into, if any."""
-    targets = merged.select(F.col("id").alias(column), F.col("component").alias("_target"))
+    targets = merged.select("id", "component").toDF(column, "_target")
     return (
         join_skewed(rows, targets, column, "left")
         .withColumn(column, F.coalesce("_target", column))
@@ -80,38 +74,32 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     )
 
 
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """(id, component): of each node and its neighbours, the first in a pseudo-random order."""
+    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("id"), F.least(a, b).alias("first"))
+        .groupBy("id")
+        .agg(F.min("first")["node"].alias("component"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected (a, b) edges as (id, component). Edges with a = b are ignored.
 
-    `component` is one member of the component. In every pass each node chooses the neighbour that
-    comes first in a fresh pseudo-random order, and merges into that neighbour's choice. This shrinks
-    any graph, long paths included, by a constant factor on average (randomised contraction;
-    Bögeholz, Brand and Todor, 2020).
+    `component` is one member of the component. In every pass each node chooses a neighbour by a
+    fresh pseudo-random order, and merges into that neighbour's choice. This shrinks any graph, long
+    paths included, by a constant factor on average (randomised contraction; Bögeholz, Brand and
+    Todor, 2020).
     """
-    a, b = F.col("a"), F.col("b")
-    both_ways = F.inline(
-        F.array(F.struct(a.alias("id"), b.alias("other")), F.struct(b.alias("id"), a.alias("other")))
-    )
-    components = edges.select(a.alias("id"), b.alias("component")).limit(0)
+    components = edges.select("a", "b").toDF("id", "component").limit(0)
     merges = []
     for seed in count():
-        edges, counts = _materialize_counting(
-            edges.where(a != b)
-            .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-            .distinct(),
-            edges=F.lit(True),
-        )
+        simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, counts = _store_counting(simple.distinct(), edges=F.lit(True))
         if not counts["edges"]:
             break
-        own, other = (
-            F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
-            for name in ("id", "other")
-        )
-        chosen = (
-            edges.select(both_ways)
-            .groupBy("id")
-            .agg(F.min(F.least(own, other))["node"].alias("component"))
-        )
+        chosen = _first_neighbours(edges, seed)
         merged = materialize(_relabel(chosen, "component", chosen))
         merges.append(merged)
         edges = _relabel(_relabel(edges, "a", merged), "b", merged)

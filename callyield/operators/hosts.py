@@ -1,4 +1,4 @@
-"""Meeting load per host. Hosts go by their exact display name, and each co-host gets full credit."""
+"""Meeting load per host. Hosts go by exact display name, and each co-host gets full credit."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 1_000
 def booking_leads(events: DataFrame) -> DataFrame:
     """(channel, created_date, booking_date, lead) for each booking with both times readable.
 
-    `lead` is the time from the booking's creation to its start in microseconds, and may be negative.
+    `lead` is the time from the booking's creation to its start in microseconds. It may be negative.
     """
     bookings = new_bookings(events, "channel", "created_timestamp", "booking_timestamp")
     leads = label_unmapped(bookings).select(

@@ -26,7 +26,7 @@ def is_cancellation() -> Column:
 
 
 def by_arrival(*columns: Column | str) -> Column:
-    """A struct of `columns` that sorts by arrival: its `min` is the first row, its `max` the last."""
+    """A struct of `columns` that sorts by arrival, so that its `min` is the first row."""
     return F.struct(*ARRIVAL, *columns)
 
 

@@ -79,7 +79,7 @@ def double_bookings(calls: DataFrame) -> DataFrame:
 
 
 def busy_time(calls: DataFrame) -> DataFrame:
-    """Per host and start date: calls, their summed length, the length of their union and the peak."""
+    """Per host and start date: calls, their summed length, the length of their union, the peak."""
     is_start = F.col("is_start")
     running = F.col("started") - F.col("ended")
     # Lengths are sums of end instants minus start instants, which would overflow a bigint.

@@ -21,7 +21,7 @@ def daily_new_bookings(events: DataFrame) -> DataFrame:
 
 
 def fill_days(daily: DataFrame, last_day: Column | None = None) -> DataFrame:
-    """`daily_new_bookings` with 0 for the days missing after a channel's first, up to `last_day`."""
+    """`daily_new_bookings` with 0 for missing days after a channel's first, up to `last_day`."""
     day = F.col("created_date")
     next_day = F.lead(day).over(Window.partitionBy("channel").orderBy(day))
     until = F.coalesce(F.date_sub(next_day, 1), F.greatest(day, F.lit(last_day)))

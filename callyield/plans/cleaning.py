@@ -44,7 +44,7 @@ def quarantine_events(events: DataFrame, output: str) -> QuarantineResult:
 
 
 def remove_redeliveries(events: DataFrame, output: str) -> DataFrame:
-    """Write each event's first delivery with all its fields, and how often and until when it came."""
+    """Write each event's first delivery whole, with how often and until when it came."""
     other_fields = [name for name in events.columns if name not in (*ARRIVAL, "event_kind")]
     keyed = events.withColumn("meeting_id", F.col("payload.uri"))
     return publish(first_deliveries(keyed, *other_fields), output)

@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 
 
 def export_bookings(
-    objects: DataFrame, channel_map: DataFrame, snapshots: DataFrame, run_time: datetime, output: str
+    objects: DataFrame,
+    channel_map: DataFrame,
+    snapshots: DataFrame,
+    run_time: datetime,
+    output: str,
 ) -> DataFrame:
     """Replace the CSV export with all stored events, priced by the day before `run_time`.
 

@@ -76,8 +76,8 @@ def update_facts(
 ) -> DataFrame:
     """Bring the fact table up to date with the log and the newest snapshot, and return it.
 
-    A backlog is loaded in `batches` runs, so that a stop loses at most one of them. Each run but the
-    last is priced by the snapshot that was the newest when its batch ended.
+    A backlog is loaded in `batches` runs, so that a stop loses at most one of them. Each run but
+    the last is priced by the snapshot that was the newest when its batch ended.
     """
     table = fact_table(events.sparkSession, output)
     days = snapshot_dates(snapshots)

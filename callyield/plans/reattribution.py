@@ -36,7 +36,7 @@ def store_attributed(events: DataFrame, channel_map: DataFrame, output: str) ->
 
 
 def reattribute(channel_map: DataFrame, output: str) -> DataFrame:
-    """Give every stored row the channel of a new map, rewriting only the weeks in which one changes.
+    """Give every stored row the channel of a new map, rewriting only the weeks that change.
 
     Returns, per day of arrival, the rows, those mapped before and after, and the bookings changed.
     """

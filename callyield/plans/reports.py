@@ -33,7 +33,9 @@ _HEADLINES = {
 }
 
 
-def _write_together(spark: SparkSession, output: str, **reports: Callable[[], DataFrame]) -> Reports:
+def _write_together(
+    spark: SparkSession, output: str, **reports: Callable[[], DataFrame]
+) -> Reports:
     def write(name: str) -> DataFrame:
         return publish(reports[name](), f"{output}/{name}")
 
@@ -48,7 +50,7 @@ def write_dashboard(
 ) -> Reports:
     """Write each report of the dashboard to `<output>/<name>`, and return them as read back.
 
-    The channel selection limits only `daily_bookings`, and the host selection only the host reports.
+    The channel selection limits only `daily_bookings`; the host selection, only the host reports.
     """
     base = _write_together(
         facts.sparkSession,

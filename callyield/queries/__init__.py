@@ -1,7 +1,7 @@
 """Named queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
-Those that store something do so in a new folder under `spark.checkpoint.dir`. To write to a place of
-your own, call the job in `callyield.plans` or `callyield.streaming`, or use the command line.
+Those that store something do so in a new folder under `spark.checkpoint.dir`. To write to a place
+of your own, call the job in `callyield.plans` or `callyield.streaming`, or use the command line.
 """
 
 import inspect

@@ -91,7 +91,7 @@ def spend_history_merge(spark: SparkSession, data_dir: str, batches: int = 2) ->
 def spend_snapshot_load(
     spark: SparkSession, data_dir: str, run_times: Sequence[str] = AUDITED_RUN_TIMES
 ) -> DataFrame:
-    """The snapshots laid out as dated files, and the one file that each run time loads from them."""
+    """The snapshots laid out as dated files, and the one file that each run time loads."""
     folder = new_work_folder(spark, "spend-files")
     write_spend_files(Tables(spark, data_dir).read("spend_snapshots"), folder)
     loads = (

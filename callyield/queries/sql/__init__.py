@@ -1,7 +1,7 @@
 """The results of the named queries, stated in plain DuckDB SQL.
 
-These statements are written to be obviously right, not fast, and the tests compare every exact query
-with one. They expect the input tables as views. The library itself never runs them.
+These statements are written to be obviously right, not fast, and the tests compare every exact
+query with one. They expect the input tables as views. The library itself never runs them.
 """
 
 from importlib.resources import files

@@ -4,6 +4,8 @@ SELECT channel_label AS channel, activity_date,
        count(*) FILTER (booking_date = activity_date) AS due,
        count(*) FILTER (created_date <= activity_date AND activity_date < booking_date)
            AS open_bookings
-FROM (SELECT DISTINCT channel_label, unnest([created_date, booking_date]) AS activity_date FROM calls)
+FROM (
+    SELECT DISTINCT channel_label, unnest([created_date, booking_date]) AS activity_date FROM calls
+)
 JOIN calls USING (channel_label)
 GROUP BY ALL

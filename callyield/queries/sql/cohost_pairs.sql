@@ -1,7 +1,9 @@
 WITH seats AS (
     SELECT *, count(*) OVER (PARTITION BY host) AS bookings
     FROM (
-        SELECT DISTINCT booking_id, unnest(accounts) AS host FROM logged WHERE booking_id IS NOT NULL
+        SELECT DISTINCT booking_id, unnest(accounts) AS host
+        FROM logged
+        WHERE booking_id IS NOT NULL
     )
 )
 SELECT a.host AS host_a, b.host AS host_b, count(*) AS shared_bookings,

@@ -3,7 +3,8 @@ SELECT event_type, count(*) AS n_rows, count(DISTINCT booking_id) AS bookings,
        (
            SELECT min(m.channel) FROM channel_map m
            WHERE list_unique([
-               translate(rtrim(uri, ' /'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               translate(rtrim(uri, ' /'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                         'abcdefghijklmnopqrstuvwxyz')
                FOR uri IN [type_uri, event_type]
            ]) = 1
        ) AS likely_channel

@@ -27,7 +27,8 @@ def stream_booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     deliveries, channel_map = tables.stream("webhook_deliveries"), tables.read("channel_map")
     path, checkpoint = _locations(spark, "live-facts")
-    start_booking_facts(deliveries, channel_map, tables.spend(), path, checkpoint).awaitTermination()
+    query = start_booking_facts(deliveries, channel_map, tables.spend(), path, checkpoint)
+    query.awaitTermination()
     return spark.read.parquet(path).select(
         "delivery_id",
         "booking_id",
@@ -67,10 +68,10 @@ def stream_daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel leaderboard with cost per booking, kept current as events arrive."""
     tables = Tables(spark, data_dir)
+    events, channel_map = tables.stream("invitee_events"), tables.read("channel_map")
     path, checkpoint = _locations(spark, "live-leaderboard")
-    totals.start_channel_leaderboard(
-        tables.stream("invitee_events"), tables.read("channel_map"), tables.spend(), path, checkpoint
-    ).awaitTermination()
+    query = totals.start_channel_leaderboard(events, channel_map, tables.spend(), path, checkpoint)
+    query.awaitTermination()
     return totals.read_leaderboard(spark, path)
 
 

@@ -51,7 +51,7 @@ def write_spend_files(snapshots: DataFrame, folder: str) -> None:
 
 
 def read_spend_file(spark: SparkSession, folder: str, day: date) -> DataFrame:
-    """One day's snapshot. A missing file is logged and gives no rows; a broken one fails the job."""
+    """One day's snapshot. A missing file is logged and gives no rows; a broken one is an error."""
     path = f"{folder}/{spend_file_name(day)}"
     if not Location(spark, path).exists():
         log.warning("The spend file %s is missing", path)

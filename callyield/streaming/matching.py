@@ -21,8 +21,8 @@ def _drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
     """Pass on one row for each value of `keys`.
 
     Deduplication on a stream has no partial step before its shuffle, so a storm of copies would all
-    go to one task. A salted pass thins them out first. Only the second pass has to remember keys for
-    good; the first forgets them after an hour of wall-clock time, by which no row is ever late.
+    go to one task. A salted pass thins them out first. Only the second pass has to remember keys
+    for good; the first forgets them after an hour of wall-clock time, by which no row is ever late.
     """
     salted = stream.withColumns(
         {"_salt": F.pmod(F.xxhash64("delivery_id"), _SALTS), "_now": F.current_timestamp()}
@@ -47,10 +47,10 @@ def start_quick_cancellations(
     every: str | None = None,
     within: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
-    """Append (meeting_id, booked_at, canceled_at, minutes_held) for meetings that are soon canceled.
+    """Append (meeting_id, booked_at, canceled_at, minutes_held) for meetings canceled soon.
 
-    Either event may arrive first. Time is cut into periods of length `within`, and a booking is compared
-    only with its meeting's cancellations in the same period and the next.
+    Either event may arrive first. Time is cut into periods of length `within`, and a booking is
+    compared only with its meeting's cancellations in the same period and the next.
     """
     limit = within // timedelta(microseconds=1)
     timed = drop_missing(canonical_events(events), "meeting_id", "created_timestamp")
@@ -64,11 +64,11 @@ def start_quick_cancellations(
         )
 
     this_and_previous = F.explode(F.array("period", F.col("period") - 1))
-    cancellations = moments(is_cancellation(), "canceled_at").withColumn("period", this_and_previous)
+    cancellations = moments(is_cancellation(), "canceled_at")
     held = micros_between("booked_at", "canceled_at")
     matches = (
         moments(is_creation(), "booked_at")
-        .join(cancellations, ["meeting_id", "period"])
+        .join(cancellations.withColumn("period", this_and_previous), ["meeting_id", "period"])
         .where(held.between(0, limit))
         .withColumn("minutes_held", floor_div(held, MICROS_PER_MINUTE).cast("int"))
         .drop("period")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callyield.session import default_settings
+from callyield.session import default_settings, is_single_machine
 from callyield.sources.partitions import SPREAD_SMALL_WRITES
 from callyield.sources.upsert_table import UpsertTable
 
@@ -21,13 +21,23 @@ STREAM_SETTINGS = {
     **SPREAD_SMALL_WRITES,
 }
 
+# A cluster that grows on demand may have hardly any cores when a stream first starts.
+_MIN_CLUSTER_STATE_PARTITIONS = 200
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One state store per core. A checkpoint keeps the number that it was started with."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, _MIN_CLUSTER_STATE_PARTITIONS)
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Start or resume a stream. It runs `every` interval, or if None, until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, STREAM_SETTINGS):
+    settings = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

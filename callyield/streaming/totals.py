@@ -31,12 +31,12 @@ _SEAT_COUNTS = ("seats", "canceled_seats", "active_seats")
 
 
 def _stamped(stream: DataFrame) -> DataFrame:
-    """Add `batch_time`: the start of the micro-batch. A replayed batch gets the same value again."""
+    """Add `batch_time`: the start of the micro-batch. A replay of it gets the same value."""
     return stream.withColumn("batch_time", F.current_timestamp())
 
 
 def _first_time(condition: Column) -> Column:
-    """Aggregate: 1 in the first micro-batch in which a row of the group meets `condition`, else 0."""
+    """Aggregate: 1 in the first micro-batch where a row of the group meets `condition`, else 0."""
     batch_time = F.col("batch_time")
     return F.min(F.when(condition, batch_time)).eqNullSafe(F.max(batch_time)).cast("bigint")
 
@@ -59,7 +59,11 @@ def daily_bookings_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def start_daily_bookings(
-    events: DataFrame, channel_map: DataFrame, output: str, checkpoint: str, every: str | None = None
+    events: DataFrame,
+    channel_map: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the distinct bookings per start date and channel."""
 

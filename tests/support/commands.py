@@ -7,7 +7,7 @@ from callyield import cli
 
 
 def command_line(command: str, data: Path | str, work: Path) -> list[str]:
-    """Arguments that make a job read from `data`, and write to `output` and `checkpoint` in `work`."""
+    """Arguments that make a job read `data`, and write `output` and `checkpoint` in `work`."""
     options = {
         "events": f"--events={data}/invitee_events.parquet",
         "deliveries": f"--deliveries={data}/webhook_deliveries.parquet",
@@ -20,4 +20,5 @@ def command_line(command: str, data: Path | str, work: Path) -> list[str]:
         "checkpoint": f"--checkpoint={work}/checkpoint",
     }
     job = (cli.BATCH_JOBS | cli.STREAMING_JOBS)[command]
-    return [command, *(options[name] for name in inspect.signature(job).parameters if name in options)]
+    parameters = inspect.signature(job).parameters
+    return [command, *(options[name] for name in parameters if name in options)]

@@ -8,7 +8,7 @@ import csv
 import io
 import json
 import random
-from datetime import date, timedelta
+from datetime import timedelta
 
 from callyield.schemas import CANCELED, CREATED
 from tests.support.builders import CHANNEL_MAP, instant, spend_row
@@ -32,7 +32,12 @@ NAMES = ("Ana", "ana", "Ana ", "", "Intake Desk", "D'Arcy", 'Lee, "J"', "Zoë",
 TYPES = ("type/social", "type/video", "type/clip", "type/all", "TYPE/Social/ ", "type/é", "", None)
 CHANNELS = ("social_ads", "video_ads", "clip_ads", "print_ads", "Social_Ads", None)
 TEXTS = (None, "", " a ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "#1", "予約")
-NON_EVENTS = ("", " \n", "null", "7", '"hi"', "[1]", "{}", "a=1&b=2", "{'a': 1}", '{"a":', "1] [", "1,2")
+NON_EVENTS = ("", " \n", "null", "7", '"hi"', "[1]", "{}", "a=1", "{'a':1}", '{"a":', "1] [", "1,2")
+EMAILS = (None, " ", "É@x.example", "é@x.example", " A@X.example")
+ZONES = ("Asia/Kolkata", "America/St_Johns", "asia/tokyo", "UTC", "No/Where", None)
+DATES = ("2025-01-05", "2025-01-06", "2025-02-30", "2025-1-5", "2025-01-05T10:00:00Z", "")
+NO_HOST_LISTS = ("{'user_name': 'Ana'}", "[{'user_name': 5}]", "junk")
+CREATION_DAYS = (0, 1, 10, 11, 12, 38, 40)
 
 
 class OddTables:
@@ -65,7 +70,8 @@ class OddTables:
         return [{**self._arrival(), "body": self._or_null(self._body())} for _ in range(size)]
 
     def event_objects(self, size: int = 150) -> list[dict]:
-        keys = ["events/{}.json"] * 9 + ["events/a b/{}.json", "events/{}.JSON", "events_old/{}.json"]
+        keys = ["events/{}.json"] * 9
+        keys += ["events/a b/{}.json", "events/{}.JSON", "events_old/{}.json"]
         return [
             {
                 "object_key": self.random.choice(keys).format(number),
@@ -84,9 +90,9 @@ class OddTables:
                 self._or_null(str(FIRST_DAY.date() + timedelta(self.random.randrange(50)))),
                 self.random.choice(CHANNELS),
                 self._or_null(self.random.randrange(-2_000, 50_000) / 100),
-                str(snapshot),
+                snapshot,
             )
-            for snapshot in (date(2024, 12, 1), date(2024, 12, 31), date(2025, 3, 9), date(2025, 3, 31))
+            for snapshot in ("2024-12-01", "2024-12-31", "2025-03-09", "2025-03-31")
             for _ in range(150)
         ]
         return rows + self.random.choices(rows, k=40)
@@ -140,8 +146,8 @@ class OddTables:
         tags = {"utm_source": self._id("source", 4), "utm_campaign": self._id("campaign", 4)}
         payload = {
             "uri": self._id("meeting", 250),
-            "email": pick((None, " ", "É@x.example", "é@x.example", " A@X.example", self._id("a", 40))),
-            "timezone": pick(("Asia/Kolkata", "America/St_Johns", "asia/tokyo", "UTC", "No/Where", None)),
+            "email": pick((*EMAILS, self._id("a", 40))),
+            "timezone": pick(ZONES),
             "old_invitee": self._or_null(self._id("meeting", 300), 0.4),
             "tracking": self._or_null(tags),
             "form_entries": pick((None, [], [{"question": "Why?", "reply": pick(TEXTS)}])),
@@ -149,7 +155,7 @@ class OddTables:
         }
         return {
             "event_kind": pick([CREATED] * 9 + [CANCELED] * 2 + ["ping", None]),
-            "created_at": self._time(pick((0, 1, 10, 11, 12, 38, 40)) * 1_440 + pick((0, 1, 1_439))),
+            "created_at": self._time(pick(CREATION_DAYS) * 1_440 + pick((0, 1, 1_439))),
             "created_by": self._id("user", 5),
             "payload": self._or_null(payload),
             "raw_body": self._or_null(pick(TEXTS), 0.8),
@@ -178,14 +184,14 @@ class OddTables:
         fields = [
             number,
             CREATED,
-            pick(("2025-01-05", "2025-01-06", "2025-02-30", "2025-1-5", "2025-01-05T10:00:00Z", "")),
+            pick(DATES),
             self._id("user", 5),
             self._id("meeting", 80),
             [{"reply": pick(TEXTS)}],
             self._id("booking", 60),
             pick(TYPES),
             self._time(self.random.randrange(20_000)),
-            pick((hosts, hosts, json.dumps(hosts), "{'user_name': 'Ana'}", "[{'user_name': 5}]", "junk")),
+            pick((hosts, hosts, json.dumps(hosts), *NO_HOST_LISTS)),
             pick(TEXTS),
             pick(CHANNELS),
             "2025-01-05",

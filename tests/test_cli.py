@@ -21,7 +21,8 @@ def test_a_query_is_printed_or_saved(spark, odd_dir, output, capsys):
     cli.main(["query", "cost_per_booking", "--data", odd_dir], spark)
     assert "social_ads" in capsys.readouterr().out
     cli.main(["query", "cost_per_booking", "--data", odd_dir, "--output", output], spark)
-    assert_rows(spark.read.parquet(output), rows(run_sql(expected_sql("cost_per_booking"), odd_dir)))
+    expected = run_sql(expected_sql("cost_per_booking"), odd_dir)
+    assert_rows(spark.read.parquet(output), rows(expected))
 
 
 @pytest.mark.parametrize("command", cli.BATCH_JOBS)
@@ -51,7 +52,8 @@ def test_the_daily_run_from_plain_files_to_the_dashboard(spark, tmp_path):
     ]
     cli.main(export, spark)
     tabs = tmp_path / "tabs"
-    cli.main(["dashboard", f"--csv={tmp_path}/export", f"--output={tabs}", "--selected-hosts=Ben"], spark)
+    dashboard = ["dashboard", f"--csv={tmp_path}/export", f"--output={tabs}"]
+    cli.main([*dashboard, "--selected-hosts=Ben"], spark)
     assert rows(spark.read.parquet(f"{tabs}/cost_per_booking")) == [("social_ads", 25, 2, 12.5)]
     assert rows(spark.read.parquet(f"{tabs}/host_load_kpis"), "user_name") == [("Ben",)]
 

@@ -5,9 +5,9 @@ from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from callyield.operators import estimates
+from callyield.operators.selection import distinct_values
 from callyield.queries import catalog
 from callyield.queries.sql import expected_sql, with_shared_views
 from callyield.sources.tables import Tables
@@ -73,8 +73,9 @@ def test_the_sample_takes_whole_bookings_whatever_else_the_table_holds(spark, sa
     sample = estimates.booking_sample(events).drop("weight")
     assert_rows(sample, events.join(sample, "booking_id", "left_semi").select(*sample.columns))
 
-    chosen, total = (table.agg(F.count_distinct("booking_id")).first()[0] for table in (sample, events))
+    chosen, total = (distinct_values(table, "booking_id").count() for table in (sample, events))
     assert abs(chosen - 0.05 * total) <= 4 * math.sqrt(0.0475 * total)
 
     some_rows = "delivery_id < '4'"
-    assert_rows(estimates.booking_sample(events.where(some_rows)).drop("weight"), sample.where(some_rows))
+    sample_of_some = estimates.booking_sample(events.where(some_rows)).drop("weight")
+    assert_rows(sample_of_some, sample.where(some_rows))

@@ -97,7 +97,8 @@ def _strictly_parsed(candidate: str):
 
 def test_json_checks_agree_with_a_strict_parser(spark):
     dice = random.Random(1)
-    seeds = ['{"a": [1, -2.5e3, "x\\n\\u00e9", null], "a": {"b": true}}', "[{}, 0]", '"s"', "1", "{}"]
+    seeds = ['{"a": [1, -2.5e3, "x\\n\\u00e9", null], "a": {"b": true}}']
+    seeds += ["[{}, 0]", '"s"', "1", "{}"]
     junk = [*"{}[]\",:'\\ \t\n0-.e/\x00\ufeff", "NaN", "Infinity", ',{"__seal__":1}]', ",1]", ""]
     texts = list(seeds)
     for _ in range(6_000):
@@ -127,7 +128,8 @@ def _decoded(record):
 
 def test_csv_records_round_trip(spark):
     dice = random.Random(2)
-    records = [["".join(dice.choices('a,"\n\r\\ é', k=dice.randrange(5))) for _ in range(3)] for _ in range(500)]
+    texts = ["".join(dice.choices('a,"\n\r\\ é', k=dice.randrange(5))) for _ in range(1_500)]
+    records = [texts[start : start + 3] for start in range(0, len(texts), 3)]
     records.append(["a", '"x,' * 100_000, "c"])
     cases = {}
     for fields in records:
@@ -138,7 +140,8 @@ def test_csv_records_round_trip(spark):
 
 
 def test_malformed_csv_records_are_null(spark):
-    malformed = ("a,b", "a,b,c,d", 'a,b,"c', 'a,b"x,c', 'a,"b"x,c', 'a, "b",c', "a,b\n,c", "a,b,c\n")
+    wrong_width = ("a,b", "a,b,c,d", "a,b\n,c", "a,b,c\n")
+    malformed = (*wrong_width, 'a,b,"c', 'a,b"x,c', 'a,"b"x,c', 'a, "b",c')
     assert_gives(spark, _decoded, dict.fromkeys(malformed))
 
 

@@ -95,7 +95,7 @@ def test_spend_history_takes_late_and_replayed_snapshots(spark, odd_dir, output)
 
 
 def test_reattribution_changes_the_channel_and_nothing_else(spark, output):
-    moved = [event(booking=f"b{n}", event_type=row["type_uri"]) for n, row in enumerate(CHANNEL_MAP)]
+    moved = [event(booking=row["channel"], event_type=row["type_uri"]) for row in CHANNEL_MAP]
     events = frame(spark, "invitee_events", [*moved, WEEKLY_EVENTS[1]])
     old_map = frame(spark, "channel_map", CHANNEL_MAP[:2])
     new_map = frame(spark, "channel_map", CHANNEL_MAP[::2])
@@ -107,7 +107,7 @@ def test_reattribution_changes_the_channel_and_nothing_else(spark, output):
     assert_rows(report, [(date(2024, 1, 1), 3, 2, 2, 2), (date(2024, 1, 8), 1, 1, 1, 0)])
     stored = reattribution.attributed_table(spark, output).read()
     assert_rows(stored.select(*events.columns), events)
-    assert_rows(stored.select("channel"), [("social_ads",), ("social_ads",), (None,), ("clip_ads",)])
+    assert_rows(stored.groupBy("channel").count(), [("social_ads", 2), (None, 1), ("clip_ads", 1)])
     assert untouched and data_files(second_week) == untouched
 
     before = data_files(output)

@@ -17,7 +17,7 @@ from callyield.operators.hosts import host_weekly_meetings
 from callyield.plans import cleaning, event_files, exports, ingest, reports
 from callyield.queries import catalog
 from callyield.queries.sql import expected_sql, with_shared_views
-from callyield.schemas import EXPORT_FIELDS
+from callyield.schemas import EVENT_DOCUMENT, EXPORT_FIELDS
 from callyield.sources.csv_files import read_csv
 from callyield.sources.tables import Tables
 from tests.support.builders import CHANNEL_MAP, event, frame, instant, spend_row, stored_file
@@ -27,7 +27,7 @@ RUN_TIME = instant("2024-02-01T12:00:00")
 
 
 def as_file(row: dict, **more_fields) -> dict:
-    document = {key: value for key, value in row.items() if key not in ("delivery_id", "received_at")}
+    document = {key: value for key, value in row.items() if key in EVENT_DOCUMENT.names}
     return stored_file(json.dumps(document | more_fields, indent=1))
 
 
@@ -55,7 +55,10 @@ def test_the_flat_table_has_every_field_and_counts_the_files(inputs, output):
 
 
 def test_fields_with_clashing_names_or_types_each_keep_a_column(spark):
-    texts = ['{"v": 1, "a": 1, "A": 2, "object_key": "x", "p.q": 3, "p": {"q": 4}}', '{"v": {"w": 5}}']
+    texts = [
+        '{"v": 1, "a": 1, "A": 2, "object_key": "x", "p.q": 3, "p": {"q": 4}}',
+        '{"v": {"w": 5}}',
+    ]
     flat = flatten_documents(frame(spark, "event_objects", [stored_file(text) for text in texts]))
     assert_rows(
         rows(flat, "A", "a#2", "object_key#2", "p.q", "p.q#2", "v", "v.w"),
@@ -89,7 +92,8 @@ def test_compaction_adds_only_new_objects(spark, output):
 
 
 def test_compaction_fails_if_objects_are_not_stored(inputs, output):
-    with patch.object(event_files, "append_partitioned"), pytest.raises(RuntimeError, match="3 listed"):
+    lost_write = patch.object(event_files, "append_partitioned")
+    with lost_write, pytest.raises(RuntimeError, match="3 listed"):
         event_files.compact_event_files(inputs[0], output)
 
 
@@ -121,7 +125,8 @@ def test_each_selection_limits_only_its_own_tab(inputs, tmp_path):
     assert rows(tabs["daily_bookings"], "source") == [("video_ads",)]
     assert rows(tabs["host_load_kpis"], "user_name") == [("Ana",)]
     assert tabs["booking_trend"].count() == tabs["channel_leaderboard"].count() == 2
-    assert rows(tabs["cumulative_bookings"], "bookings") == rows(tabs["time_slots"], "bookings") == [(2,)]
+    for unfiltered in ("cumulative_bookings", "time_slots"):
+        assert rows(tabs[unfiltered], "bookings") == [(2,)]
 
 
 def test_an_older_export_file_is_imported_and_its_malformed_records_counted(spark, tmp_path):

@@ -89,7 +89,10 @@ def test_spend_response_agrees_with_least_squares(spark, data_dir):
 
 
 def test_spend_response_is_null_without_a_unique_minimum(spark):
-    amounts = {"weekdays only": {1: 5, 2: 6, 3: 8}, "tied to the weekend": {1: 0.1, 2: 0.1, 3: 0.1, 6: 7}}
+    amounts = {
+        "weekdays only": {1: 5, 2: 6, 3: 8},
+        "tied to the weekend": {1: 0.1, 2: 0.1, 3: 0.1, 6: 7},
+    }
     spend = [
         spend_row(f"2024-01-0{day}", channel, amount)
         for channel, by_day in amounts.items()
@@ -130,7 +133,8 @@ def test_the_forecast_never_sees_the_held_out_days(spark, sample_dir):
 def test_one_training_day_is_enough_for_a_forecast(spark):
     daily = tuples(spark, DAILY, [("old", date(2024, 1, 3), 4), ("new", date(2024, 1, 4), 9)])
     snapshot = frame(spark, "spend_snapshots", [spend_row("2024-01-03", "old", 0, "2024-01-31")])
-    assert_rows(bookings_forecast(daily, snapshot).select("channel", "forecast"), [("old", 4.0)] * 28)
+    forecasts = bookings_forecast(daily, snapshot).select("channel", "forecast")
+    assert_rows(forecasts, [("old", 4.0)] * 28)
 
 
 def test_cancellation_risk_ranks_new_meetings_without_seeing_their_fate(spark, sample_dir, output):
@@ -140,7 +144,8 @@ def test_cancellation_risk_ranks_new_meetings_without_seeing_their_fate(spark, s
     blind_scores = cancellation.score_cancellation_risk(blind, CANCELLATION_CUTOFF, output)
 
     scores = result_of(spark, "cancellation_risk", sample_dir).set_index("meeting_id")
-    assert dict(rows(blind_scores, "meeting_id", "risk")) == pytest.approx(dict(scores["risk"]), abs=1e-4)
+    blind_risks = dict(rows(blind_scores, "meeting_id", "risk"))
+    assert blind_risks == pytest.approx(dict(scores["risk"]), abs=1e-12)
     new = table_of("FROM first_meetings WHERE received_at >= '2025-02-01'", sample_dir)
     assert dict(scores["canceled"]) == dict(zip(new["meeting_id"], new["canceled"]))
     ranks, canceled = scores["risk"].rank(), scores["canceled"]
@@ -197,7 +202,7 @@ def test_channel_inference_on_missing_and_unseen_tags(spark):
 
 
 def clusters_with_distances(spark, folder):
-    """The query's result, and each host's distance to every cluster's mean and to the overall mean."""
+    """The query's result, and each host's distances to the cluster means and the overall mean."""
     calls = table_of(
         """SELECT DISTINCT unnest(accounts) AS user_uri, hour(start_ts) AS hour, booking_id
            FROM logged WHERE booking_id IS NOT NULL AND start_ts IS NOT NULL""",
@@ -225,7 +230,10 @@ def test_four_patterns_explain_most_of_the_hosts_differences(spark, sample_dir):
 
 @pytest.mark.parametrize("hours", [[9], [9, 9, 10], [9] * 60 + [10, 11, 12]])
 def test_as_many_clusters_are_used_as_profiles_differ(spark, hours):
-    events = [event(start=f"2024-01-03T{h:02d}:00:00Z", hosts=[f"h{n}"]) for n, h in enumerate(hours)]
+    events = [
+        event(start=f"2024-01-03T{hour:02d}:00:00Z", hosts=[f"host {n}"])
+        for n, hour in enumerate(hours)
+    ]
     result = rows(cluster_hosts(attributed(spark, events)), "cluster_id", "distance")
     assert len({cluster for cluster, _ in result}) == len(set(hours))
     assert max(distance for _, distance in result) < 1e-9
@@ -261,7 +269,8 @@ def test_the_mix_model_recovers_a_planted_effect(planted_curves):
 @pytest.mark.parametrize("change", [-0.5, 0.0, 0.2])
 def test_the_recommendation_spends_exactly_the_budget(planted_curves, change):
     plan = marketing_mix.recommend_budget(planted_curves, change).toArrow().to_pandas()
-    assert plan["recommended_spend"].sum() == pytest.approx((1 + change) * plan["daily_spend"].sum())
+    budget = (1 + change) * plan["daily_spend"].sum()
+    assert plan["recommended_spend"].sum() == pytest.approx(budget)
     assert (plan["recommended_spend"] / plan["daily_spend"]).between(0.499, 1.501).all()
 
 

@@ -73,8 +73,8 @@ def test_event_type_counts(facts):
 
 def test_daily_and_cumulative_bookings_go_by_the_start_date(facts):
     daily = channels.daily_bookings(facts)
-    expected = [(3, "social_ads", 2), (7, "social_ads", 1), (8, "video_ads", 1), (24, "clip_ads", 1)]
-    assert_rows(daily, [(january(day), *rest) for day, *rest in expected])
+    expected = [(3, "social", 2), (7, "social", 1), (8, "video", 1), (24, "clip", 1)]
+    assert_rows(daily, [(january(day), f"{medium}_ads", n) for day, medium, n in expected])
     running = [(january(3), 2, 2), (january(7), 1, 3), (january(8), 1, 4), (january(24), 1, 5)]
     assert_rows(channels.cumulative_bookings(daily), running)
 
@@ -82,7 +82,8 @@ def test_daily_and_cumulative_bookings_go_by_the_start_date(facts):
 def test_selections(facts):
     video_only = [(january(8), "video_ads", 1)]
     assert_rows(channels.daily_bookings(facts, ["video_ads", "print_ads"]), video_only)
-    assert_rows(selection.series_slice(channels.daily_bookings(facts), "source", "video_ads"), video_only)
+    everything = channels.daily_bookings(facts)
+    assert_rows(selection.series_slice(everything, "source", "video_ads"), video_only)
     assert_rows(channels.daily_bookings(facts, []), [])
     assert rows(hosts.host_weekly_meetings(facts, ["D'Arcy"]), "user_name") == [("D'Arcy",)]
     assert_rows(hosts.host_load_kpis(hosts.host_weekly_meetings(facts, [])), [])
@@ -101,7 +102,8 @@ def test_the_dashboard_counts_a_days_spend_once_per_event(facts):
 
 def test_spend_counted_once(spark, facts):
     costs = channels.cost_per_booking_spend_once(facts, frame(spark, "spend_snapshots", SPEND))
-    assert_rows(costs, [("social_ads", 150, 3, 50), ("video_ads", 120, 1, 120), ("clip_ads", 30, 1, 30)])
+    expected = [("social_ads", 150, 3, 50), ("video_ads", 120, 1, 120), ("clip_ads", 30, 1, 30)]
+    assert_rows(costs, expected)
 
 
 def test_heatmap_of_the_observed_hours_has_all_weekdays_in_order(facts):

@@ -12,7 +12,7 @@ from callyield.operators import joins, ordered
 from callyield.operators.cohosts import cohost_pairs
 from callyield.operators.graphs import connected_components, trace_roots
 from callyield.queries import catalog
-from callyield.session import default_settings, new_work_folder, shared_folder
+from callyield.session import default_settings, materialize_table, new_work_folder, shared_folder
 from tests.support.builders import attributed, event, tuples
 from tests.support.compare import assert_rows, rows
 
@@ -40,7 +40,7 @@ def largest_task_share(result) -> float:
 
 def with_hot_key(session, size=60_000):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return session.range(size, numPartitions=16).select(F.xxhash64("id").alias("id"), key.alias("key"))
+    return session.range(size, numPartitions=16).select(F.xxhash64("id"), key).toDF("id", "key")
 
 
 def test_ordered_operators_agree_with_one_sorted_list(cluster):
@@ -49,7 +49,8 @@ def test_ordered_operators_agree_with_one_sorted_list(cluster):
     table = tuples(cluster, "key string, n int, amount int", dice.sample(data, len(data)))
 
     totals = ordered.running_totals(table, ["key", "n"], {"total": F.col("amount")})
-    assert_rows(totals, [(*row, so_far) for row, so_far in zip(data, accumulate(r[2] for r in data))])
+    sums = accumulate(amount for _, _, amount in data)
+    assert_rows(totals, [(*row, so_far) for row, so_far in zip(data, sums)])
     numbered = ordered.number_rows(table, [F.desc("key"), F.desc("n")])
     assert_rows(numbered, [(*row, place) for place, row in enumerate(reversed(data), 1)])
     following = ordered.with_next(table, ["key", "n"], ["n"])
@@ -76,10 +77,11 @@ def test_only_a_small_dimension_is_broadcast(cluster, capsys):
     assert "Broadcast" not in plan_of(large, capsys)
 
 
-def test_cost_per_booking_reads_three_fields_once_and_shuffles_no_events(cluster, sample_dir, capsys):
+def test_cost_per_booking_reads_three_fields_once_and_joins_in_place(cluster, sample_dir, capsys):
     plan = plan_of(catalog()["cost_per_booking"](cluster, sample_dir), capsys)
     assert re.findall(r"ReadSchema: (.*payload.*)", plan) == [
-        "struct<created_at:string,payload:struct<scheduled_event:struct<uri:string,event_type:string>>>"
+        "struct<created_at:string,"
+        "payload:struct<scheduled_event:struct<uri:string,event_type:string>>>"
     ]
     assert "SortMergeJoin" not in plan
 
@@ -112,17 +114,26 @@ def test_trace_roots_follows_long_chains_and_gives_up_on_cycles(cluster):
     chain = [(f"c{n}", f"c{n - 1}", f"label{n}") for n in range(200)]
     ring = [(f"r{n}", f"r{(n + 1) % 4}", None) for n in range(4)]
     lost = [*ring, ("into ring", "r0", None), ("self", "self", "x")]
-    nodes = tuples(cluster, "id string, parent string, label string", [*chain, *lost, ("alone", None, "y")])
+    schema = "id string, parent string, label string"
+    nodes = tuples(cluster, schema, [*chain, *lost, ("alone", None, "y")])
     expected = [(f"c{n}", "c0", n, "label0") for n in range(200)] + [("alone", "alone", 0, "y")]
     assert_rows(trace_roots(nodes), expected + [(node, None, None, None) for node, _, _ in lost])
 
 
+def test_a_stored_pass_has_its_true_size_whatever_was_estimated(cluster):
+    numbers = cluster.range(1_000)
+    joined = numbers.join(numbers, "id").join(numbers, "id")
+    assert joins.estimated_bytes(joined) > 100_000
+    assert joins.estimated_bytes(materialize_table(joined)) < 100_000
+
+
 def test_connected_components_of_a_path_a_star_and_pairs(cluster):
     path = [(n, n + 1) for n in range(400)]
     star = [(2_000, n) for n in range(1_000, 1_300)]
     pairs = [(n, n + 1) for n in range(3_000, 3_020, 2)]
+    edges = tuples(cluster, "a int, b int", path + star + pairs)
     found = {}
-    for node, component in rows(connected_components(tuples(cluster, "a int, b int", path + star + pairs))):
+    for node, component in rows(connected_components(edges)):
         found.setdefault(component, []).append(node)
     expected = [list(range(401)), [*range(1_000, 1_300), 2_000], *map(list, pairs)]
     assert sorted(map(sorted, found.values())) == expected

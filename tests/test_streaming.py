@@ -32,7 +32,7 @@ def forget_last_batch(checkpoint: Path) -> None:
 
 
 def run_in_parts(spark, command: str, folder: Path) -> None:
-    """Feed odd rows to a stream in two runs, and make the second run repeat the first one's batch."""
+    """Feed odd rows to a stream in two runs, of which the second repeats the first one's batch."""
     tables = OddTables(seed=11).tables()
     streamed = {name: tables.pop(name) for name in ("invitee_events", "webhook_deliveries")}
     for name, table in tables.items():
@@ -80,7 +80,8 @@ def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, tmp_path, output):
     add_file(tmp_path, "webhook_deliveries", [delivery("{}")])
     for table, checkpoint in ((output, "second"), (f"{tmp_path}/other", "first")):
         with pytest.raises(Exception, match="do not belong together"):
-            totals.start_delivery_health(stream, table, f"{tmp_path}/{checkpoint}").awaitTermination()
+            query = totals.start_delivery_health(stream, table, f"{tmp_path}/{checkpoint}")
+            query.awaitTermination()
 
 
 def test_batches_and_a_stream_do_not_share_a_log(spark, tmp_path):
@@ -92,6 +93,7 @@ def test_batches_and_a_stream_do_not_share_a_log(spark, tmp_path):
     with pytest.raises(ValueError, match="would hide"):
         deliveries.start_webhook_ingest(stream, f"{tmp_path}/batch", f"{tmp_path}/unused")
 
-    deliveries.start_webhook_ingest(stream, f"{tmp_path}/live", f"{tmp_path}/state").awaitTermination()
+    query = deliveries.start_webhook_ingest(stream, f"{tmp_path}/live", f"{tmp_path}/state")
+    query.awaitTermination()
     with pytest.raises(ValueError, match="would not see"):
         ingest_webhooks(batch, f"{tmp_path}/live")
