@@ -22,6 +22,7 @@ from callyield.plans.spend_history import update_spend_history
 from callyield.queries import catalog
 from callyield.session import build_session
 from callyield.sources.csv_files import read_csv
+from callyield.sources.event_log import read_logged_events, read_logged_objects
 from callyield.sources.object_store import read_event_folder
 from callyield.sources.parquet import read_stream, read_table
 from callyield.sources.spend_files import read_spend_for_run
@@ -39,6 +40,7 @@ BATCH_JOBS = {
     "publish": exports.publish_facts,
     "reports": reports.report_event_files,
     "dashboard": reports.refresh_dashboard,
+    "dashboard-from-facts": reports.write_dashboard,
     "update-facts": update_facts,
     "update-meetings": update_meetings,
     "update-spend": update_spend_history,
@@ -58,6 +60,7 @@ STREAMING_JOBS = {
     "stream-seats": totals.start_booking_seats,
 }
 
+_LOG_OPTION = {"--log": "JSON event log, as `ingest` and `stream-ingest` write it"}
 _SPEND_OPTIONS = {
     "--snapshots": "Parquet table of spend snapshots",
     "--spend-files": "folder of dated spend files, of which that of the day before the run is read",
@@ -65,12 +68,14 @@ _SPEND_OPTIONS = {
 
 # For each input of a job, the options of which exactly one must name it.
 _INPUT_OPTIONS = {
-    "events": {"--events": "Parquet table of parsed events"},
+    "events": {"--events": "Parquet table of parsed events", **_LOG_OPTION},
+    "facts": {"--facts": "Parquet fact table, as `publish` and `stream-facts` write it"},
     "deliveries": {"--deliveries": "Parquet table of webhook requests"},
     "channel_map": {"--channel-map": "Parquet table of paid event types"},
     "objects": {
         "--objects": "Parquet table of stored files",
         "--store": "folder with one document per file below events/",
+        **_LOG_OPTION,
     },
     "export": {"--csv": "CSV export with a header", "--records": "Parquet table of export records"},
     "snapshots": _SPEND_OPTIONS,
@@ -124,14 +129,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _read_input(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
-    read_source = read_stream if options.command in STREAMING_JOBS else read_table
+    as_stream = options.command in STREAMING_JOBS
+    read_source = read_stream if as_stream else read_table
     match name:
+        case "events" if options.log:
+            return read_logged_events(spark, options.log, as_stream)
         case "events":
             return read_source(spark, options.events, schemas.INVITEE_EVENTS)
         case "deliveries":
             return read_source(spark, options.deliveries, schemas.WEBHOOK_DELIVERIES)
         case "channel_map":
             return read_table(spark, options.channel_map, schemas.CHANNEL_MAP)
+        case "facts":
+            return spark.read.parquet(options.facts)
+        case "objects" if options.log:
+            return read_logged_objects(spark, options.log)
         case "objects" if options.store:
             return read_event_folder(spark, options.store)
         case "objects":

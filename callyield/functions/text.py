@@ -30,7 +30,7 @@ def booker_key(email: Column) -> Column:
 
 def loose_uri(uri: Column) -> Column:
     """A URI without the usual typing slips: capitals and trailing spaces or slashes."""
-    return ascii_lower(F.rtrim(uri, F.lit(" /")))
+    return ascii_lower(F.regexp_replace(uri, r"[ /]+\z", ""))
 
 
 def event_key(received_at: Column, delivery_id: Column) -> Column:

@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.functions.memberships import host_accounts
 from callyield.functions.times import utc_hour
-from callyield.operators.selection import drop_missing
+from callyield.operators.selection import drop_missing, drop_unreadable
 from callyield.operators.timeslots import HOURS
 from callyield.session import materialize, run_together
 
@@ -20,10 +19,12 @@ MAX_ITERATIONS = 500
 
 def hour_profiles(events: DataFrame) -> DataFrame:
     """(user_uri, bookings, profile): the share of an account's calls in each of the 24 hours."""
+    calls = drop_missing(events, "booking_id").withColumns(
+        {"hour": utc_hour("booking_timestamp"), "accounts": F.col("memberships.user_uri")}
+    )
+    hosted = drop_unreadable(calls, "hour").withColumn("user_uri", F.explode("accounts"))
     per_hour = (
-        drop_missing(events, "booking_id", "booking_timestamp")
-        .withColumn("hour", utc_hour("booking_timestamp"))
-        .withColumn("user_uri", F.explode(host_accounts(F.col("memberships"))))
+        drop_missing(hosted, "user_uri")
         .groupBy("user_uri", "hour")
         .agg(F.count_distinct("booking_id").alias("n"))
     )

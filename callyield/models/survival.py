@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callyield.functions.numbers import floor_div
 from callyield.functions.times import MICROS_PER_DAY, micros_between
 from callyield.operators.enrich import label_unmapped
+from callyield.operators.grouping import aggregate_by_id
 from callyield.operators.lifecycle import by_arrival, is_cancellation, is_creation
 from callyield.operators.selection import drop_missing
 
@@ -18,17 +19,13 @@ def cancellation_survival(events: DataFrame) -> DataFrame:
     because those had little time to be canceled. This curve compares channels at equal age.
     """
     creation = by_arrival("channel", "created_timestamp", "booking_timestamp")
-    meetings = (
-        drop_missing(events.where(is_creation() | is_cancellation()), "meeting_id")
-        .select(
-            "meeting_id",
-            F.when(is_creation(), creation).alias("creation"),
-            F.when(is_cancellation(), F.col("created_timestamp")).alias("canceled_at"),
-        )
-        .groupBy("meeting_id")
-        .agg(F.min("creation").alias("creation"), F.min("canceled_at").alias("canceled_at"))
-        .select("creation.*", "canceled_at")
+    signs = drop_missing(events.where(is_creation() | is_cancellation()), "meeting_id").select(
+        "meeting_id",
+        F.when(is_creation(), creation).alias("creation"),
+        F.when(is_cancellation(), F.col("created_timestamp")).alias("canceled_at"),
     )
+    earliest = (F.min(name).alias(name) for name in ("creation", "canceled_at"))
+    meetings = aggregate_by_id(signs, ["meeting_id"], *earliest).select("creation.*", "canceled_at")
     log_end = events.agg(F.max("received_at")).scalar()
     age = micros_between("created_timestamp", "followed_until")
     by_day = Window.partitionBy("channel").orderBy("day")

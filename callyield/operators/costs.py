@@ -12,8 +12,13 @@ from callyield.functions.times import local_date
 from callyield.operators.channels import with_cpb
 from callyield.operators.enrich import join_spend
 from callyield.operators.joins import join_skewed
-from callyield.operators.lifecycle import is_cancellation, new_bookings, new_meetings
-from callyield.operators.selection import drop_missing
+from callyield.operators.lifecycle import (
+    is_cancellation,
+    new_bookings,
+    new_meetings,
+    with_replacements,
+)
+from callyield.operators.selection import drop_missing, drop_unreadable
 from callyield.operators.spend import SPEND_ZONE, channel_spend, daily_spend
 from callyield.schemas import TOTAL_AMOUNT
 from callyield.session import materialize
@@ -56,7 +61,8 @@ def rolling_cost_per_booking(events: DataFrame, spend: DataFrame, days: int = 7)
 
 def spend_reconciliation(events: DataFrame, spend: DataFrame) -> DataFrame:
     """Per channel and day: what the feed says, what the dashboard reports, and what is amiss."""
-    per_day = events.groupBy("channel", "created_date").agg(F.count("*").alias("event_rows"))
+    dated = drop_unreadable(events, "created_date")
+    per_day = dated.groupBy("channel", "created_date").agg(F.count("*").alias("event_rows"))
     event_rows, spend_rows = F.col("event_rows"), F.col("spend_rows")
     feed = F.zeroifnull("spend")
     finding = (
@@ -84,15 +90,11 @@ def spend_reconciliation(events: DataFrame, spend: DataFrame) -> DataFrame:
 
 def net_cost_per_meeting(events: DataFrame, spend: DataFrame) -> DataFrame:
     """Per channel: meetings kept, rescheduled and dropped, and the spend for each one kept."""
-    own_rows = events.select("meeting_id", "event_kind", "received_at", "delivery_id", "channel")
-    mentions = events.select(
-        F.col("payload.old_invitee").alias("meeting_id"), F.lit(True).alias("is_mention")
-    )
     meetings = new_meetings(
-        own_rows.unionByName(mentions, allowMissingColumns=True),
+        with_replacements(events),
         "channel",
         canceled=is_cancellation(),
-        replaced=F.col("is_mention"),
+        replaced=F.col("is_replacement"),
     )
     canceled, replaced = F.col("canceled"), F.col("replaced")
     return (

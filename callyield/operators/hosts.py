@@ -3,28 +3,41 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callyield.functions.memberships import host_names
 from callyield.functions.numbers import floor_div, ratio
 from callyield.functions.times import week_label, week_start
 from callyield.operators.joins import join_skewed
 from callyield.operators.ordered import number_rows
-from callyield.operators.selection import Selection, drop_missing, keep_selected
+from callyield.operators.selection import Selection, drop_missing, drop_unreadable, keep_selected
 from callyield.session import materialize
 
 
+def _with_week_and_names(facts: DataFrame) -> DataFrame:
+    # Taken out of the list before any explode, the names can be read without the accounts.
+    names = F.col("memberships.user_name")
+    return facts.withColumns({"week": week_start("booking_date"), "_names": names})
+
+
 def explode_hosts(facts: DataFrame) -> DataFrame:
     """One row per fact and named host, adding `user_name`, its `place` in the list and `week`."""
     return (
-        facts.withColumn("week", week_start("booking_date"))
-        .select("*", F.posexplode(host_names(F.col("memberships"))).alias("place", "user_name"))
+        _with_week_and_names(facts)
+        .select("*", F.posexplode(F.array_compact("_names")).alias("place", "user_name"))
         .withColumn("place", F.col("place") + 1)
+        .drop("_names")
     )
 
 
+def host_week_rows(facts: DataFrame, hosts: Selection = None) -> DataFrame:
+    """Like `explode_hosts`, for the selected hosts of calls with a start, and without `place`."""
+    dated = drop_unreadable(_with_week_and_names(facts), "week")
+    named = dated.withColumn("user_name", F.explode("_names")).drop("_names")
+    return keep_selected(named, "user_name", hosts)
+
+
 def host_weekly_meetings(facts: DataFrame, hosts: Selection = None) -> DataFrame:
     """(user_name, week, week_label, meetings): distinct meetings per selected host and week."""
     return (
-        keep_selected(drop_missing(explode_hosts(facts), "week"), "user_name", hosts)
+        host_week_rows(facts, hosts)
         .groupBy("user_name", "week")
         .agg(
             week_label(F.col("week")).alias("week_label"),
@@ -70,10 +83,9 @@ def host_row_counts(facts: DataFrame) -> DataFrame:
 def top_hosts_by_channel(facts: DataFrame, top: int = 3) -> DataFrame:
     """The `top` busiest hosts of each channel and week, with their share of all its meetings."""
     # Every row also counts for a null host, who ranks first and so carries the group's total.
-    names_and_null = F.array_append(host_names(F.col("memberships")), F.lit(None).cast("string"))
+    names_and_null = F.array_append(F.coalesce("_names", F.array()), F.lit(None).cast("string"))
     loads = (
-        drop_missing(facts, "channel", "booking_date")
-        .withColumn("week", week_start("booking_date"))
+        drop_unreadable(_with_week_and_names(drop_missing(facts, "channel")), "week")
         .withColumn("user_name", F.explode(names_and_null))
         .groupBy("channel", "week", "user_name")
         .agg(F.count_distinct("meeting_id").alias("meetings"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.operators.graphs import trace_roots
+from callyield.operators.grouping import aggregate_by_id
 from callyield.operators.selection import drop_missing
 from callyield.schemas import CANCELED, CREATED
 
@@ -30,15 +31,34 @@ def by_arrival(*columns: Column | str) -> Column:
     return F.struct(*ARRIVAL, *columns)
 
 
+def with_replacements(events: DataFrame) -> DataFrame:
+    """Add, for each event that reschedules a meeting, a row under the replaced `meeting_id`.
+
+    Those rows have `is_replacement` set, and no `event_kind`.
+    """
+    meetings = F.posexplode(F.array("meeting_id", "old_invitee")).alias("_position", "_meeting")
+    is_own = F.col("_position") == 0
+    columns = {
+        "meeting_id": F.col("_meeting"),
+        "event_kind": F.when(is_own, F.col("event_kind")),
+        "is_replacement": ~is_own,
+    }
+    return (
+        events.select("*", "payload.old_invitee")
+        .select("*", meetings)
+        .where(is_own | F.col("_meeting").isNotNull())
+        .withColumns(columns)
+        .drop("_position", "_meeting", "old_invitee")
+    )
+
+
 def new_bookings(events: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `booking_id`, with the arrival and `columns` of its first creation event."""
-    return (
-        drop_missing(events.where(is_creation()), "booking_id")
-        .select("booking_id", by_arrival(*columns).alias("creation"))
-        .groupBy("booking_id")
-        .agg(F.min("creation").alias("creation"))
-        .select("booking_id", "creation.*")
+    creations = drop_missing(events.where(is_creation()), "booking_id").select(
+        "booking_id", by_arrival(*columns).alias("creation")
     )
+    bookings = aggregate_by_id(creations, ["booking_id"], F.min("creation").alias("creation"))
+    return bookings.select("booking_id", "creation.*")
 
 
 def new_meetings(events: DataFrame, *columns: Column | str, **flags: Column) -> DataFrame:
@@ -50,15 +70,16 @@ def new_meetings(events: DataFrame, *columns: Column | str, **flags: Column) ->
     relevant = is_creation()
     for condition in flags.values():
         relevant |= condition
-    meetings = (
-        drop_missing(events.where(relevant), "meeting_id")
-        .select(
-            "meeting_id",
-            F.when(is_creation(), by_arrival(*columns)).alias("creation"),
-            *(condition.eqNullSafe(True).alias(name) for name, condition in flags.items()),
-        )
-        .groupBy("meeting_id")
-        .agg(F.min("creation").alias("creation"), *(F.bool_or(name).alias(name) for name in flags))
+    signs = drop_missing(events.where(relevant), "meeting_id").select(
+        "meeting_id",
+        F.when(is_creation(), by_arrival(*columns)).alias("creation"),
+        *(condition.eqNullSafe(True).alias(name) for name, condition in flags.items()),
+    )
+    meetings = aggregate_by_id(
+        signs,
+        ["meeting_id"],
+        F.min("creation").alias("creation"),
+        *(F.bool_or(name).alias(name) for name in flags),
     )
     return drop_missing(meetings, "creation").select("meeting_id", "creation.*", *flags)
 
@@ -69,15 +90,13 @@ def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     Rows with the same meeting and kind deliver one event. A row without a meeting stands alone.
     """
     alone = F.when(F.col("meeting_id").isNull(), F.col("delivery_id"))
-    return (
-        events.groupBy("meeting_id", "event_kind", alone)
-        .agg(
-            F.min(by_arrival(*columns)).alias("first"),
-            F.count("*").alias("copies"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        .select("first.*", "meeting_id", "event_kind", "copies", "last_received_at")
-    )
+    return aggregate_by_id(
+        events.withColumn("alone", alone),
+        ["meeting_id", "event_kind", "alone"],
+        F.min(by_arrival(*columns)).alias("first"),
+        F.count("*").alias("copies"),
+        F.max("received_at").alias("last_received_at"),
+    ).select("first.*", "meeting_id", "event_kind", "copies", "last_received_at")
 
 
 def reschedule_chains(events: DataFrame) -> DataFrame:
@@ -86,14 +105,10 @@ def reschedule_chains(events: DataFrame) -> DataFrame:
     A meeting's first row names the meeting that it replaced. Meetings whose chain runs into a cycle
     have no root, depth or channel.
     """
-    link = by_arrival(F.col("payload.old_invitee").alias("parent"), F.col("channel").alias("label"))
-    meetings = (
-        drop_missing(events, "meeting_id")
-        .groupBy(F.col("meeting_id").alias("id"))
-        .agg(F.min(link).alias("link"))
-        .select("id", "link.parent", "link.label")
-    )
-    return trace_roots(meetings).select(
+    first = F.min(by_arrival("payload.old_invitee", "channel")).alias("first")
+    meetings = aggregate_by_id(drop_missing(events, "meeting_id"), ["meeting_id"], first)
+    links = meetings.select("meeting_id", "first.old_invitee", "first.channel")
+    return trace_roots(links.toDF("id", "parent", "label")).select(
         F.col("id").alias("meeting_id"),
         F.col("root").alias("root_meeting_id"),
         F.col("depth").cast("int"),

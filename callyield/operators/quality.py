@@ -16,7 +16,12 @@ from callyield.functions.times import (
     utc_date,
 )
 from callyield.operators.enrich import canonical_events
-from callyield.operators.lifecycle import first_deliveries, is_cancellation, is_creation
+from callyield.operators.lifecycle import (
+    first_deliveries,
+    is_cancellation,
+    is_creation,
+    with_replacements,
+)
 from callyield.operators.selection import drop_missing
 
 
@@ -74,21 +79,17 @@ def missing_event_audit(events: DataFrame) -> DataFrame:
     estimates how much of the whole feed is lost.
     """
     created, canceled, replaced = F.col("created"), F.col("canceled"), F.col("replaced")
-    no = F.lit(False)
-    own = (F.col("meeting_id"), is_creation(), is_cancellation(), no)
-    predecessor = (F.col("payload.old_invitee"), no, no, F.lit(True))
-    signs = events.where(is_creation() | is_cancellation()).select(
-        "received_at",
-        F.stack(F.lit(2), *own, *predecessor).alias("meeting", "created", "canceled", "replaced"),
-    )
+    signs = with_replacements(events.where(is_creation() | is_cancellation()))
     lost_creations, lost_cancellations = F.count_if(~created), F.count_if(replaced & ~canceled)
     implied = F.count_if(canceled | replaced) + F.count_if(replaced)
     return (
-        drop_missing(signs, "meeting")
-        .groupBy("meeting")
+        drop_missing(signs, "meeting_id")
+        .groupBy("meeting_id")
         .agg(
             utc_date(F.min("received_at")).alias("ingest_date"),
-            *(F.bool_or(sign).alias(sign) for sign in ("created", "canceled", "replaced")),
+            (F.count_if(is_creation()) > 0).alias("created"),
+            (F.count_if(is_cancellation()) > 0).alias("canceled"),
+            F.bool_or("is_replacement").alias("replaced"),
         )
         .groupBy("ingest_date")
         .agg(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.functions.memberships import host_names
 from callyield.operators.enrich import label_unmapped
-from callyield.operators.selection import drop_missing
+from callyield.operators.grouping import aggregate_by_id
+from callyield.operators.selection import drop_missing, drop_unreadable
 
 ALL = "all"
 
@@ -41,24 +41,25 @@ def booking_rollup(facts: DataFrame) -> DataFrame:
     with the same cells are then counted together into every group that covers one of those cells.
     """
     month = F.substring_index(F.col("booking_date").cast("string"), "-", 2)
-    cells = label_unmapped(drop_missing(facts, "booking_date")).withColumn("start_month", month)
+    described = facts.withColumns({"start_month": month, "names": F.col("memberships.user_name")})
+    cells = label_unmapped(drop_unreadable(described, "start_month"))
     items = F.concat(
         F.array(
             _item("n_rows", F.concat_ws("|", "start_month", "channel")),
             _item("bookings", F.col("booking_id")),
             _item("meetings", F.col("meeting_id")),
         ),
-        F.transform(host_names(F.col("memberships")), lambda name: _item("hosts", name)),
+        F.transform(F.coalesce("names", F.array()), lambda name: _item("hosts", name)),
     )
     occurrences = cells.select(F.struct("start_month", "channel").alias("cell"), F.inline(items))
     weight = F.when(F.col("measure") == "n_rows", F.count("*")).otherwise(1)
-    counted = (
-        drop_missing(occurrences, "id")
-        .groupBy("measure", "id")
-        .agg(F.sort_array(F.collect_set("cell")).alias("cells"), weight.alias("n"))
-        .groupBy("measure", "cells")
-        .agg(F.sum("n").alias("n"))
+    identifiers = aggregate_by_id(
+        drop_missing(occurrences, "id"),
+        ["measure", "id"],
+        F.sort_array(F.collect_set("cell")).alias("cells"),
+        weight.alias("n"),
     )
+    counted = identifiers.groupBy("measure", "cells").agg(F.sum("n").alias("n"))
     groups = F.array_distinct(F.flatten(F.transform("cells", _groups_of)))
     grand_total = facts.sparkSession.range(1).select(F.inline(F.array(_group("total"))))
     sums = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callyield.functions.memberships import host_accounts
 from callyield.functions.numbers import ratio
 from callyield.functions.times import MICROS_PER_MINUTE, parse_timestamp, utc_date
+from callyield.operators.grouping import aggregate_by_id
 from callyield.operators.joins import join_skewed
 from callyield.operators.lifecycle import by_arrival, is_cancellation, is_creation
 from callyield.operators.ordered import running_totals
@@ -31,10 +32,9 @@ def host_calls(events: DataFrame) -> DataFrame:
     creations = drop_missing(events.where(is_creation()), "meeting_id", "booking_id").select(
         "meeting_id", "booking_id", call.alias("call")
     )
+    standing = join_skewed(creations, canceled, "meeting_id", "left_anti")
     return (
-        join_skewed(creations, canceled, "meeting_id", "left_anti")
-        .groupBy("booking_id")
-        .agg(F.max("call").alias("call"))
+        aggregate_by_id(standing, ["booking_id"], F.max("call").alias("call"))
         .where(F.col("call.start_time") < F.col("call.end_time"))
         .select(
             F.explode("call.accounts").alias("user_uri"),

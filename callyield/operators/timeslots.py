@@ -6,32 +6,35 @@ shares are all drawn from those.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.numbers import floor_div
 from callyield.functions.times import WEEKDAYS, day_name, day_number, utc_date, utc_hour
-from callyield.operators.selection import drop_missing
+from callyield.operators.selection import drop_missing, drop_unreadable
 
 HOURS = range(24)
 
 
+def _by_slot(rows: DataFrame, clock: str) -> GroupedData:
+    return drop_unreadable(rows, clock).groupBy(
+        day_number(utc_date(clock)).alias("day_no"), utc_hour(clock).alias("hour")
+    )
+
+
+def _day_of_week() -> Column:
+    return day_name(F.col("day_no")).alias("day_of_week")
+
+
 def time_slots(facts: DataFrame) -> DataFrame:
     """Distinct `bookings` and `n_rows` for each weekday and hour in which a call starts."""
     return (
-        drop_missing(facts, "booking_timestamp")
-        .groupBy(
-            day_number("booking_date").alias("day_no"), utc_hour("booking_timestamp").alias("hour")
-        )
+        _by_slot(facts, "booking_timestamp")
         .agg(F.count_distinct("booking_id").alias("bookings"), F.count("*").alias("n_rows"))
         .select(_day_of_week(), "hour", "day_no", "bookings", "n_rows")
     )
 
 
-def _day_of_week() -> Column:
-    return day_name(F.col("day_no")).alias("day_of_week")
-
-
 def _with_every_weekday(slots: DataFrame) -> DataFrame:
     week = slots.sparkSession.range(1, len(WEEKDAYS) + 1, numPartitions=1)
     empty_days = week.select(F.col("id").cast("int").alias("day_no"))
@@ -123,8 +126,7 @@ def local_time_demand(events: DataFrame) -> DataFrame:
     clock = F.when(_is_region(zone), F.from_utc_timestamp("booking_timestamp", zone))
     local = events.select("meeting_id", zone.alias("zone"), clock.alias("clock"))
     return (
-        drop_missing(local, "clock")
-        .groupBy(day_number(utc_date("clock")).alias("day_no"), utc_hour("clock").alias("hour"))
+        _by_slot(local, "clock")
         .agg(
             F.count_distinct("meeting_id").alias("meetings"),
             F.count_distinct("zone").alias("zones"),

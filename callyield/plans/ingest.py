@@ -31,6 +31,6 @@ def webhooks_to_leaderboard(
     append_to_log(log_records(deliveries), f"{output}/log")
     events = canonical_events(read_logged_events(deliveries.sparkSession, f"{output}/log"))
     priced = price_events(attribute_channels(events, channel_map), spend)
-    facts = publish(priced.select("object_key", *FACT_COLUMNS, "spend_rows"), f"{output}/facts")
+    facts = publish(priced.select("delivery_id", *FACT_COLUMNS, "spend_rows"), f"{output}/facts")
     costs = cost_per_booking(facts, F.count("*").alias("deliveries"))
     return publish(channel_leaderboard(costs), f"{output}/leaderboard")

@@ -1,43 +1,72 @@
 """The append-only event log: JSON Lines, one folder per day of arrival, many documents per file.
 
-Each line holds a delivery's `object_key`, its `outcome` and its `document` as JSON text.
+Each line describes one delivery and holds its `document` as JSON text. The log can be read back as
+it is, as stored objects or as parsed events, and so can feed every job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, TimestampType
 
 from callyield.operators.documents import WRAPPED, with_event_fields
-from callyield.schemas import TEXT, record
+from callyield.schemas import EVENT_OBJECTS, TEXT, record
 from callyield.sources.filesystem import Location
-from callyield.sources.partitions import append_partitioned, in_partitions, partitions_of
+from callyield.sources.parquet import FILE_STREAM_OPTIONS
+from callyield.sources.partitions import (
+    append_partitioned,
+    in_partitions,
+    partitions_of,
+    sized_for_writing,
+)
 
-LOG_RECORD = record(object_key=TEXT, outcome=TEXT, document=TEXT, ingest_date=DateType())
+_LINE = record(
+    object_key=TEXT,
+    delivery_id=TEXT,
+    received_at=TimestampType(),
+    outcome=TEXT,
+    document=TEXT,
+    ingest_date=DateType(),
+)
 
-_LONGEST_DOCUMENT = 2**31 - 1
+_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
-def is_written_by_stream(spark: SparkSession, path: str) -> bool:
+def _is_written_by_stream(spark: SparkSession, path: str) -> bool:
     """Whether a stream keeps this log. Readers then see only the files that the stream lists."""
     return Location(spark, f"{path}/_spark_metadata").exists()
 
 
+def _lines(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if as_stream else spark.read
+    return reader.schema(_LINE).options(**_READ_OPTIONS).json(path)
+
+
 def append_to_log(records: DataFrame, path: str) -> None:
     """Add the `log_records` whose key the log does not hold yet. Stored files are never changed."""
     spark = records.sparkSession
-    if is_written_by_stream(spark, path):
+    if _is_written_by_stream(spark, path):
         raise ValueError(f"A stream keeps the log at {path}; readers would not see a batch in it")
     if Location(spark, path).exists():
         same_days = in_partitions("ingest_date", partitions_of(records, "ingest_date"))
-        records = records.join(read_log(spark, path).where(same_days), "object_key", "left_anti")
-    append_partitioned(records, path, "ingest_date", "json")
+        records = records.join(_lines(spark, path).where(same_days), "object_key", "left_anti")
+    append_partitioned(records, path, "ingest_date", "json", **_WRITE_OPTIONS)
+
+
+def log_stream_writer(records: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends a stream of `log_records` to the log."""
+    spark = records.sparkSession
+    if not _is_written_by_stream(spark, path) and Location(spark, path).find("ingest_date=*"):
+        raise ValueError(f"Batches wrote the log at {path}; a stream would hide their files")
+    writer = sized_for_writing(records, "ingest_date").writeStream.partitionBy("ingest_date")
+    return writer.format("json").options(path=path, **_WRITE_OPTIONS)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log's records, with the `raw_body` of those that had to be wrapped."""
-    lines = spark.read.schema(LOG_RECORD).option("maxStringLen", _LONGEST_DOCUMENT)
+    """The log's documents by key, with the `raw_body` of those that had to be wrapped."""
     body = F.from_json("document", "raw_body string")["raw_body"]
-    return lines.json(path, mode="FAILFAST").select(
+    return _lines(spark, path).select(
         "object_key",
         "ingest_date",
         "outcome",
@@ -46,7 +75,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_logged_events(spark: SparkSession, path: str) -> DataFrame:
-    """The log's documents as nested events with their `object_key`."""
-    documents = read_log(spark, path).select("object_key", "document")
+def read_logged_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The log with the columns of the `event_objects` table."""
+    objects = _lines(spark, path).select("object_key", "received_at", "document")
+    return objects.toDF(*EVENT_OBJECTS.names)
+
+
+def read_logged_events(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    """The log with the columns of the `invitee_events` table."""
+    documents = _lines(spark, path, as_stream).select("delivery_id", "received_at", "document")
     return with_event_fields(documents, F.col("document")).drop("document")

@@ -18,6 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

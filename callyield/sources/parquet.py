@@ -6,8 +6,12 @@ from pyspark.sql.types import StructType
 
 from callyield.sources.filesystem import Location
 
-# A stream works off a backlog in steps of about this size, and a failure repeats only one step.
-MICRO_BATCH_BYTES = 256 * 1024**3
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in steps of about this size, and a failure repeats only one step.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default a file that is moved in with a date a week behind the newest one is ignored.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -15,14 +19,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MICRO_BATCH_BYTES
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet folder or file as a stream."""
-    # Given as a glob, the path may be a file. Given plainly, it would have to be a folder.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Location(spark, path).is_file():
+        # A stream takes a single file only in the form of a glob.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -28,7 +28,10 @@ def sized_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
-def append_partitioned(rows: DataFrame, path: str, partition: str, file_format: str) -> None:
+def append_partitioned(
+    rows: DataFrame, path: str, partition: str, file_format: str, **options: str
+) -> None:
     """Add rows to a partitioned table in few, full files. Stored files are not touched."""
     with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
-        sized_for_writing(rows, partition).write.save(path, file_format, "append", partition)
+        writer = sized_for_writing(rows, partition).write.options(**options)
+        writer.save(path, file_format, mode="append", partitionBy=partition)

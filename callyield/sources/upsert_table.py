@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callyield.operators.grouping import aggregate_by_id
 from callyield.session import default_settings
 from callyield.sources.filesystem import Location
 from callyield.sources.parquet import empty_table
@@ -95,13 +96,10 @@ class UpsertTable:
 
         merged = {name: F.max_by(name, _IS_CHANGE) for name in self.schema.names}
         merged |= {self.partition: F.min_by(self.partition, _IS_CHANGE), **(combine or {})}
-        self.replace_partitions(
-            rows.withColumn(_IS_CHANGE, F.lit(False))
-            .union(changes.select(*self.schema.names, F.lit(True)))
-            .groupBy(*keys)
-            .agg(*(merged[name].alias(name) for name in self.schema.names if name not in keys)),
-            progress,
-        )
+        values = (merged[name].alias(name) for name in self.schema.names if name not in keys)
+        stored = rows.withColumn(_IS_CHANGE, F.lit(False))
+        both = stored.union(changes.select(*self.schema.names, F.lit(True)))
+        self.replace_partitions(aggregate_by_id(both, keys, *values), progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole content of the partitions that they fall into."""

@@ -5,9 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callyield.operators.documents import log_records, parse_documents
 from callyield.operators.enrich import FACT_COLUMNS, booking_facts
-from callyield.sources.event_log import is_written_by_stream
-from callyield.sources.filesystem import Location
-from callyield.sources.partitions import sized_for_writing
+from callyield.sources.event_log import log_stream_writer
 from callyield.streaming.runtime import start, start_appending
 
 
@@ -15,12 +13,8 @@ def start_webhook_ingest(
     deliveries: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each delivery of a stream to the JSON event log exactly once."""
-    spark = deliveries.sparkSession
-    if not is_written_by_stream(spark, output) and Location(spark, output).find("ingest_date=*"):
-        raise ValueError(f"Batches wrote the log at {output}; a stream would hide their files")
-    records = sized_for_writing(log_records(deliveries), "ingest_date")
-    writer = records.writeStream.format("json").partitionBy("ingest_date").option("path", output)
-    return start(spark, writer, checkpoint, every)
+    writer = log_stream_writer(log_records(deliveries), output)
+    return start(deliveries.sparkSession, writer, checkpoint, every)
 
 
 def start_booking_facts(

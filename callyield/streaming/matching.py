@@ -10,7 +10,7 @@ from callyield.functions.numbers import floor_div
 from callyield.functions.times import MICROS_PER_MINUTE, micros_between
 from callyield.operators.enrich import canonical_events
 from callyield.operators.lifecycle import is_cancellation, is_creation
-from callyield.operators.selection import drop_missing
+from callyield.operators.selection import drop_missing, drop_unreadable
 from callyield.streaming.runtime import start_appending
 
 # Over how many tasks the copies of one event are spread.
@@ -53,7 +53,8 @@ def start_quick_cancellations(
     compared only with its meeting's cancellations in the same period and the next.
     """
     limit = within // timedelta(microseconds=1)
-    timed = drop_missing(canonical_events(events), "meeting_id", "created_timestamp")
+    meetings = drop_missing(canonical_events(events), "meeting_id")
+    timed = drop_unreadable(meetings, "created_timestamp")
 
     def moments(kind: Column, name: str) -> DataFrame:
         rows = timed.where(kind).select("delivery_id", "meeting_id", "created_timestamp")

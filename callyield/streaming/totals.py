@@ -18,9 +18,9 @@ from callyield.functions.times import month_start, utc_date, week_label, week_st
 from callyield.operators.channels import channel_leaderboard, with_cpb
 from callyield.operators.documents import delivery_health
 from callyield.operators.enrich import attribute_channels, canonical_events, price_events
-from callyield.operators.hosts import explode_hosts
+from callyield.operators.hosts import host_week_rows
 from callyield.operators.lifecycle import is_cancellation, is_creation
-from callyield.operators.selection import drop_missing
+from callyield.operators.selection import drop_missing, drop_unreadable
 from callyield.schemas import TEXT, TOTAL_AMOUNT, record
 from callyield.sources.parquet import publish, read_if_present
 from callyield.sources.upsert_table import UpsertTable
@@ -44,8 +44,7 @@ def _first_time(condition: Column) -> Column:
 def _newly_seen(stream: DataFrame, group: list[str], identifier: str, name: str) -> DataFrame:
     """Each micro-batch's identifiers by group, with 1 in `name` for those not seen there before."""
     is_new = _first_time(F.col(identifier).isNotNull())
-    rows = _stamped(drop_missing(stream, *group))
-    return rows.groupBy(*group, identifier).agg(is_new.alias(name))
+    return _stamped(stream).groupBy(*group, identifier).agg(is_new.alias(name))
 
 
 def _sums(*names: str) -> dict[str, Column]:
@@ -73,7 +72,8 @@ def start_daily_bookings(
         )
 
     facts = attribute_channels(canonical_events(events), channel_map)
-    seen = _newly_seen(facts, ["booking_date", "channel"], "booking_id", "bookings")
+    dated = drop_unreadable(drop_missing(facts, "channel"), "booking_date")
+    seen = _newly_seen(dated, ["booking_date", "channel"], "booking_id", "bookings")
     table = daily_bookings_table(events.sparkSession, output)
     sink = RunningTotals(table, ["month", "booking_date", "source"], _sums("bookings"), summarize)
     return start_updating(seen, sink, checkpoint, every)
@@ -99,7 +99,7 @@ def start_host_weekly_meetings(
             month_start("week").alias("month"),
         )
 
-    host_facts = explode_hosts(canonical_events(events))
+    host_facts = host_week_rows(canonical_events(events))
     seen = _newly_seen(host_facts, ["user_name", "week"], "meeting_id", "meetings")
     table = host_weekly_table(events.sparkSession, output)
     keys = ["month", "week", "week_label", "user_name"]

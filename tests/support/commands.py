@@ -16,6 +16,7 @@ def command_line(command: str, data: Path | str, work: Path) -> list[str]:
         "channel_map": f"--channel-map={data}/channel_map.parquet",
         "snapshots": f"--snapshots={data}/spend_snapshots.parquet",
         "spend": f"--snapshots={data}/spend_snapshots.parquet",
+        "facts": f"--facts={work}/facts/output",
         "output": f"--output={work}/output",
         "checkpoint": f"--checkpoint={work}/checkpoint",
     }

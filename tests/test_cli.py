@@ -29,6 +29,8 @@ def test_a_query_is_printed_or_saved(spark, odd_dir, output, capsys):
 def test_a_batch_job_writes_where_it_is_told(spark, odd_dir, tmp_path, command):
     if command == "reattribute":
         cli.main(command_line("attribute", odd_dir, tmp_path), spark)
+    if command == "dashboard-from-facts":
+        cli.main(command_line("publish", odd_dir, tmp_path / "facts"), spark)
     cli.main(command_line(command, odd_dir, tmp_path), spark)
     assert data_files(tmp_path / "output")
 
@@ -58,6 +60,16 @@ def test_the_daily_run_from_plain_files_to_the_dashboard(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tabs}/host_load_kpis"), "user_name") == [("Ben",)]
 
 
+def test_a_streamed_log_feeds_batch_and_streaming_jobs(spark, odd_dir, tmp_path):
+    cli.main(command_line("stream-ingest", odd_dir, tmp_path), spark)
+    expected = run_sql(expected_sql("webhook_to_leaderboard"), odd_dir).drop_columns("deliveries")
+    readers = {"reports": "channel_leaderboard", "stream-leaderboard": "leaderboard"}
+    for command, result in readers.items():
+        _, _, *other_options = command_line(command, odd_dir, tmp_path / command)
+        cli.main([command, f"--log={tmp_path}/output", *other_options], spark)
+        assert_rows(spark.read.parquet(f"{tmp_path}/{command}/output/{result}"), rows(expected))
+
+
 def test_a_missing_input_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["load", "--output", "anywhere"])

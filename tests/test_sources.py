@@ -9,11 +9,14 @@ import pytest
 
 from callyield.operators.spend import snapshot_date_for
 from callyield.plans.ingest import ingest_webhooks
+from callyield.schemas import EVENT_DOCUMENT
 from callyield.sources.csv_files import read_csv, write_csv
+from callyield.sources.event_log import read_logged_events
 from callyield.sources.object_store import read_event_folder
 from callyield.sources.spend_files import read_spend_file, read_spend_for_run, write_spend_files
 from tests.support.builders import delivery, frame, instant, spend_row, tuples
 from tests.support.compare import assert_rows, data_files, rows
+from tests.support.odd_tables import OddTables
 
 
 def test_the_log_keeps_json_and_wraps_everything_else(spark, output):
@@ -28,6 +31,16 @@ def test_the_log_keeps_json_and_wraps_everything_else(spark, output):
     ]
 
 
+def test_events_come_back_from_the_log_as_they_were_sent(spark, output):
+    events = OddTables(seed=3).invitee_events(size=90)
+    sent = [
+        {**row, "body": json.dumps({name: row[name] for name in EVENT_DOCUMENT.names})}
+        for row in events
+    ]
+    ingest_webhooks(frame(spark, "webhook_deliveries", sent), output)
+    assert_rows(read_logged_events(spark, output), frame(spark, "invitee_events", events))
+
+
 def test_the_log_only_grows_and_takes_each_delivery_once(spark, output):
     first = [delivery("{}"), delivery("{}")]
     second = [first[1], delivery("{}"), delivery("[]", "2024-01-02T00:00:00")]

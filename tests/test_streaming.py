@@ -1,5 +1,6 @@
 """Streams fed in shuffled parts, with restarts and a replayed batch, end like the batch queries."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -73,6 +74,24 @@ def test_each_event_is_passed_on_once_and_whole(spark, tmp_path):
     assert passed.exceptAll(events).isEmpty()
 
 
+def test_a_running_stream_takes_up_a_file_with_an_old_date(spark, tmp_path, output):
+    add_file(tmp_path, "webhook_deliveries", [delivery("{}")])
+    add_file(tmp_path / "archive", "webhook_deliveries", [delivery(None)])
+    (old_file,) = (tmp_path / "archive" / "webhook_deliveries.parquet").iterdir()
+    os.utime(old_file, (10**9, 10**9))
+
+    stream = Tables(spark, str(tmp_path)).stream("webhook_deliveries")
+    query = totals.start_delivery_health(stream, output, f"{tmp_path}/state", "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        old_file.rename(tmp_path / "webhook_deliveries.parquet" / old_file.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    health = totals.delivery_health_table(spark, output).read()
+    assert rows(health, "deliveries", "n_missing") == [(2, 1)]
+
+
 def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, tmp_path, output):
     add_file(tmp_path, "webhook_deliveries", [delivery("{}")])
     stream = Tables(spark, str(tmp_path)).stream("webhook_deliveries")
