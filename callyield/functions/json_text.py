@@ -8,10 +8,20 @@ no text can end the list early with a seal of its own, because it would have to
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from callyield.schemas import MEMBERSHIP, TEXT, event_document
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+
+def read_json(text: Column, schema: DataType | str) -> Column:
+    """`from_json` without its extensions to the format and its limit on the length of a string."""
+    return F.from_json(text, schema, _OPTIONS)
 
 
 def _seal(text: Column) -> Column:
@@ -24,14 +34,14 @@ def _sealed(text: Column, before: str = "", after: str = "") -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether text is exactly one RFC 8259 value, white space aside. False for null."""
-    values = F.from_json(_sealed(text), "array<string>", _STRICT)
+    values = read_json(_sealed(text), "array<string>")
     return F.get(values, 1).eqNullSafe(_seal(text))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one JSON object. Cheaper than `is_json`: nothing is copied."""
     sealed = _sealed(text, '{"__seal__":', "}")
-    objects = F.from_json(sealed, "array<struct<__seal__: string>>", _STRICT)
+    objects = read_json(sealed, "array<struct<__seal__: string>>")
     return F.get(objects, 1)["__seal__"].eqNullSafe(_seal(text)) & text.rlike(r"\A\s*\{")
 
 
@@ -41,14 +51,14 @@ def parse_event(document: Column) -> Column:
     A field of the wrong type is null and leaves the others alone, except that any value where text
     is expected gives its JSON text. Pass the payload on to `parse_hosts`.
     """
-    return F.from_json(document, event_document(membership=TEXT))
+    return read_json(document, event_document(membership=TEXT))
 
 
 def parse_hosts(payload: Column) -> Column:
     """Type the hosts of a parsed payload one by one, so a stray entry does not void the list."""
     hosts = F.transform(
         payload["scheduled_event"]["event_memberships"],
-        lambda entry: F.from_json(entry, MEMBERSHIP),
+        lambda entry: read_json(entry, MEMBERSHIP),
     )
     return payload.withField("scheduled_event.event_memberships", hosts)
 
@@ -56,5 +66,5 @@ def parse_hosts(payload: Column) -> Column:
 def member_count(document: Column) -> Column:
     """The length of the host list in a valid JSON document, null if there is no list."""
     schema = "payload struct<scheduled_event: struct<event_memberships: array<string>>>"
-    payload = F.from_json(document, schema)["payload"]
+    payload = read_json(document, schema)["payload"]
     return F.array_size(payload["scheduled_event"]["event_memberships"])

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callyield.functions.json_text import is_json
+from callyield.functions.json_text import is_json, read_json
 
 
 def host_names(memberships: Column) -> Column:
@@ -36,7 +36,7 @@ def host_names_from_text(text: Column) -> Column:
 
     swapped = F.replace(text, F.lit("'"), F.lit('"'))
     is_list = swapped.rlike(r"\A\s*\[") & is_json(swapped)
-    entries = F.from_json(F.when(is_list, swapped), "array<struct<user_name: variant>>")
+    entries = read_json(F.when(is_list, swapped), "array<struct<user_name: variant>>")
     return F.coalesce(F.flatten(F.transform(entries, name_if_any)), F.array())
 
 

@@ -23,9 +23,10 @@ _RFC_3339 = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|{_OFFSET})\z"
 def parse_timestamp(text: Column) -> Column:
     """The instant that RFC 3339 text names. Null for any other text and for impossible dates."""
     # A cast stops at offsets of 18 hours, whereas the format allows up to 23:59.
-    clock = F.regexp_replace(text, rf"{_OFFSET}\z", "Z").try_cast("timestamp")
+    clock = F.regexp_replace(text, rf"{_OFFSET}\z", "Z").try_cast("timestamp_ltz")
     offset = text.substr(-6, 6).try_cast("interval hour to minute")
-    return F.when(text.rlike(_RFC_3339), F.coalesce(text.try_cast("timestamp"), clock - offset))
+    instant = F.coalesce(text.try_cast("timestamp_ltz"), clock - offset)
+    return F.when(text.rlike(_RFC_3339), instant)
 
 
 def parse_date(text: Column) -> Column:

@@ -7,11 +7,13 @@ recent spend, in which each day weighs less than the one after it, relative to i
 whole fit is aggregates and windows over one row per channel and day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.operators.spend import spend_days
-from callyield.operators.trends import fill_days
+
+# How far back a channel's history is taken to say anything about its future.
+TRAINING_DAYS = 26 * 7
 
 # The part of a day's spend that still works on the next day, and for how many days it is followed.
 CARRY_OVER = 0.5
@@ -21,65 +23,86 @@ CARRY_DAYS = 7
 SPIKE_LIMIT = 3.0
 
 
+def _every_day(daily: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """(channel, created_date, actual) for each day of a span, from a channel's first booking."""
+    booked_on = F.col("created_date")
+    next_booking = F.lead(booked_on).over(Window.partitionBy("channel").orderBy(booked_on))
+    return (
+        daily.withColumn("since", F.greatest(booked_on, first_day))
+        .withColumn("until", F.least(F.date_sub(next_booking, 1), last_day))
+        .where(last_day.isNotNull() & (F.col("since") <= F.col("until")))
+        .withColumn("day", F.explode(F.sequence("since", "until")))
+        .select(
+            "channel",
+            F.col("day").alias("created_date"),
+            F.when(F.col("day") == booked_on, F.col("bookings")).otherwise(0).alias("actual"),
+        )
+    )
+
+
 def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int) -> DataFrame:
-    """Each day from a channel's first booking to the snapshot's date, with `actual` and spend."""
+    """The days of each channel that has training days, with `actual`, `is_training` and `spend`."""
     keys = ["channel", "created_date"]
-    day, last_day = F.col("created_date"), snapshot.agg(F.max("snapshot_date")).scalar()
+    last_day = snapshot.agg(F.max("snapshot_date")).scalar()
+    # A refund says nothing about how much advertising ran that day.
+    paid = spend_days(snapshot.where(F.col("spend") >= 0)).select(
+        "channel", F.col("spend_date").alias("created_date"), F.col("spend").cast("double")
+    )
     return (
-        fill_days(daily, last_day)
-        .where(day <= last_day)
-        .withColumn("is_training", day <= F.date_sub(last_day, horizon))
+        _every_day(daily, F.date_sub(last_day, horizon + TRAINING_DAYS), last_day)
+        .withColumn("is_training", F.col("created_date") <= F.date_sub(last_day, horizon))
         .withColumn("has_history", F.bool_or("is_training").over(Window.partitionBy("channel")))
         .where("has_history")
-        .join(spend_days(snapshot).withColumnRenamed("spend_date", "created_date"), keys, "left")
-        .select(
-            *keys,
-            "is_training",
-            F.col("bookings").alias("actual"),
-            # A refund says nothing about how much advertising ran that day.
-            F.when(F.col("spend") >= 0, F.col("spend").cast("double")).alias("spend"),
-        )
+        .join(paid, keys, "left")
     )
 
 
-def bookings_forecast(daily: DataFrame, snapshot: DataFrame, horizon: int = 28) -> DataFrame:
-    """(channel, created_date, actual, forecast) for the `horizon` days up to a snapshot's date.
-
-    `daily` is `daily_new_bookings`. Its counts on those days are reported but never used.
-    """
-    channel, weekday = Window.partitionBy("channel"), Window.partitionBy(F.weekday("created_date"))
-    usual_spend = F.avg("spend").over(channel)
-    excess_spend = F.zeroifnull(F.try_divide("spend", usual_spend) - 1)
-    pressure = sum(
-        CARRY_OVER**lag * F.lag("excess_spend", lag, 0.0).over(channel.orderBy("created_date"))
+def _with_spend_pressure(days: DataFrame) -> DataFrame:
+    """Add `pressure`: 0 at the usual spend, 1 at twice that. A day without an amount is usual."""
+    channel = Window.partitionBy("channel")
+    excess = F.zeroifnull(F.try_divide("spend", F.avg("spend").over(channel)) - 1)
+    carried = sum(
+        CARRY_OVER**lag * F.lag("excess", lag, 0.0).over(channel.orderBy("created_date"))
         for lag in range(CARRY_DAYS)
     )
+    return days.withColumn("excess", excess).withColumn("pressure", (1 - CARRY_OVER) * carried)
 
-    seen = F.when(F.col("is_training"), F.col("actual"))
-    ceiling = F.avg(seen).over(channel) + SPIKE_LIMIT * F.stddev_pop(seen).over(channel)
-    y, x = F.col("y"), F.col("pressure")
-    channel_mean = F.when(y.isNotNull(), F.avg(y).over(channel))
+
+def _with_weekday_factor(days: DataFrame) -> DataFrame:
+    """Add the weekday's `factor` and, on training days only, the count `adjusted` for it."""
+    channel, weekday = Window.partitionBy("channel"), Window.partitionBy(F.weekday("created_date"))
+    count, capped = F.when(F.col("is_training"), F.col("actual")), F.col("capped")
+    cap = F.avg(count).over(channel) + SPIKE_LIMIT * F.stddev_pop(count).over(channel)
     # One booking is added on both sides, so a weekday without history gets the factor 1.
-    factor = (F.sum(F.zeroifnull(y)).over(weekday) + 1) / (
-        F.sum(F.zeroifnull("channel_mean")).over(weekday) + 1
+    seen, expected = (F.sum(F.zeroifnull(name)).over(weekday) + 1 for name in ("capped", "mean"))
+    return (
+        days.withColumn("capped", F.when(count > cap, cap).otherwise(count))
+        .withColumn("mean", F.when(F.col("is_training"), F.avg(capped).over(channel)))
+        .withColumn("factor", seen / expected)
+        .withColumn("adjusted", capped / F.col("factor"))
     )
 
-    adjusted = y / F.col("factor")
-    explained = F.regr_r2(adjusted, x).over(channel)
+
+def _level() -> Column:
+    """The line through a channel's adjusted counts against pressure, at this day's pressure."""
+    channel, y, x = Window.partitionBy("channel"), F.col("adjusted"), F.col("pressure")
+    usual, explained = F.avg(y).over(channel), F.regr_r2(y, x).over(channel)
     freedom = F.greatest(F.count(y).over(channel) - 2, F.lit(0))
     # t² / (1 + t²) for the slope's t statistic: a slope that may be noise is mostly ignored.
     trust = F.try_divide(explained * freedom, explained * freedom + 1 - explained)
-    response = F.greatest(trust * F.regr_slope(adjusted, x).over(channel), F.lit(0.0))
-    level = F.avg(adjusted).over(channel) + response * (x - F.regr_avgx(adjusted, x).over(channel))
+    # More spend brings no fewer bookings, and at most proportionally more.
+    slope = F.least(F.greatest(trust * F.regr_slope(y, x).over(channel), F.lit(0.0)), usual)
+    return usual + slope * (x - F.regr_avgx(y, x).over(channel))
+
 
+def bookings_forecast(daily: DataFrame, snapshot: DataFrame, horizon: int = 28) -> DataFrame:
+    """(channel, created_date, actual, forecast) for the `horizon` days up to a snapshot's date.
+
+    `daily` is `daily_new_bookings`. Its counts on those days are reported but never used.
+    """
+    days = _with_weekday_factor(_with_spend_pressure(_calendar(daily, snapshot, horizon)))
     return (
-        _calendar(daily, snapshot, horizon)
-        .withColumns(
-            {"excess_spend": excess_spend, "y": F.when(seen > ceiling, ceiling).otherwise(seen)}
-        )
-        .withColumns({"pressure": pressure, "channel_mean": channel_mean})
-        .withColumn("factor", factor)
-        .withColumn("forecast", F.greatest(F.col("factor") * level, F.lit(0.0)))
+        days.withColumn("forecast", F.greatest(F.col("factor") * _level(), F.lit(0.0)))
         .where(~F.col("is_training"))
         .select("channel", "created_date", "actual", "forecast")
     )

@@ -28,9 +28,9 @@ def snapshot_dates(snapshots: DataFrame) -> list[date]:
     return sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())
 
 
-def snapshot_on(snapshots: DataFrame, day: date | None) -> DataFrame:
-    """The rows of the snapshot dated `day`. None, or a day without a snapshot, gives no rows."""
-    return snapshots.where(F.col("snapshot_date") == F.lit(day))
+def snapshot_on(snapshots: DataFrame, day: date) -> DataFrame:
+    """The rows of the snapshot dated `day`, if there is one."""
+    return snapshots.where(F.col("snapshot_date") == F.lit(day.isoformat()).cast("date"))
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

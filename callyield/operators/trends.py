@@ -21,38 +21,38 @@ def daily_new_bookings(events: DataFrame) -> DataFrame:
     )
 
 
-def fill_days(daily: DataFrame, last_day: Column | None = None) -> DataFrame:
-    """`daily_new_bookings` with 0 for missing days after a channel's first, up to `last_day`."""
-    day = F.col("created_date")
-    next_day = F.lead(day).over(Window.partitionBy("channel").orderBy(day))
-    until = F.coalesce(F.date_sub(next_day, 1), F.greatest(day, F.lit(last_day)))
-    return (
-        daily.withColumn("until", until)
-        .select("*", F.explode(F.sequence(day, "until")).alias("filled_day"))
-        .select(
-            "channel",
-            F.col("filled_day").alias("created_date"),
-            F.when(F.col("filled_day") == day, F.col("bookings")).otherwise(0).alias("bookings"),
-        )
-    )
-
-
 def booking_anomalies(daily: DataFrame, factor: float = 2.0, margin: float = 5.0) -> DataFrame:
     """The days of `daily_new_bookings` that spike or drop against the same weekday of recent weeks.
 
     `expected` is the median of those weeks. A day is flagged when it or `expected` exceeds `factor`
     times the other plus `margin`. Days without bookings count as 0 within a channel's series.
+
+    Each count is sent to the days whose baseline it is part of. A day that receives nothing cannot
+    be unusual, so no calendar is filled in, and a stray date centuries away costs nothing.
     """
-    day, bookings, expected = F.col("created_date"), F.col("bookings"), F.col("expected")
-    recent_weeks = (
-        Window.partitionBy("channel", F.weekday(day)).orderBy(day).rowsBetween(-BASELINE_WEEKS, -1)
-    )
-    has_baseline = F.count("*").over(recent_weeks) == BASELINE_WEEKS
+    day, weeks_ago = F.col("created_date"), F.col("weeks_ago")
+    bookings, expected = F.col("bookings"), F.col("expected")
+    series = Window.partitionBy("channel")
+    judged_span = {
+        "first": F.date_add(F.min(day).over(series), 7 * BASELINE_WEEKS),
+        "last": F.max(day).over(series),
+    }
+    # Weeks without bookings are absent from the list, and would come last in it.
+    baseline = F.sort_array(F.collect_list(F.when(weeks_ago > 0, bookings)), asc=False)
+    middle = ((BASELINE_WEEKS - 1) // 2, BASELINE_WEEKS // 2)
     direction = F.when(bookings > factor * expected + margin, "spike").when(
         expected > factor * bookings + margin, "drop"
     )
-    compared = fill_days(daily).withColumn(
-        "expected", F.when(has_baseline, F.percentile(bookings, 0.5).over(recent_weeks))
+    compared = (
+        daily.withColumns(judged_span)
+        .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))))
+        .withColumn("created_date", F.date_add(day, 7 * weeks_ago))
+        .where(day.between(F.col("first"), F.col("last")))
+        .groupBy("channel", "created_date")
+        .agg(
+            F.max(F.when(weeks_ago == 0, bookings).otherwise(0)).alias("bookings"),
+            (sum(F.zeroifnull(F.get(baseline, index)) for index in middle) / 2).alias("expected"),
+        )
     )
     return drop_missing(compared.withColumn("direction", direction), "direction")
 

@@ -14,6 +14,9 @@ from callyield.schemas import TEXT, TOTAL_AMOUNT, record
 from callyield.sources.partitions import in_partitions, partitions_of
 from callyield.sources.upsert_table import UpsertTable
 
+# The snapshot date of a run from before the first snapshot. It prices nothing.
+NO_SNAPSHOT = date.min
+
 _SCHEMA = record(
     delivery_id=TEXT,
     booking_id=TEXT,
@@ -33,6 +36,10 @@ def fact_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _SCHEMA, "ingest_week")
 
 
+def _priced_by(table: UpsertTable) -> date:
+    return date.fromisoformat(table.progress().get("snapshot_date", NO_SNAPSHOT.isoformat()))
+
+
 def _mispriced(stored: DataFrame, spend: DataFrame) -> DataFrame:
     was = stored.select(*_UNPRICED, F.struct(*_PRICE).alias("was"))
     return price_events(was, spend).where(F.col("was") != F.struct(*_PRICE)).select(*_UNPRICED)
@@ -43,21 +50,22 @@ def load_batch(
     batch: Batch,
     channel_map: DataFrame,
     snapshots: DataFrame,
-    snapshot_date: date | None,
+    snapshot_date: date,
 ) -> None:
     """One run: upsert a batch of events, and price the whole table by one snapshot.
 
     Only the weeks that gain rows, or hold a price that was restated or withdrawn, are rewritten.
-    Prices never go back to an older snapshot, so replaying an earlier run changes nothing.
+    Replaying an earlier run changes nothing, and prices never go back to an older snapshot.
     """
-    recorded, loaded = table.progress(), loaded_until(table)
-    priced_by = max(recorded.get("snapshot_date", ""), str(snapshot_date or ""))
-    is_new = loaded is None or batch.received_until > loaded
-    progress = {**(batch.progress() if is_new else recorded), "snapshot_date": priced_by}
-    if progress == recorded:
+    loaded, priced_by = loaded_until(table), _priced_by(table)
+    has_new_events = loaded is None or batch.received_until > loaded
+    if not has_new_events and snapshot_date <= priced_by:
         return
+    if snapshot_date < priced_by:
+        raise ValueError(f"{table.path} needs the spend snapshot of {priced_by} or a newer one")
 
-    spend = snapshot_on(snapshots, date.fromisoformat(priced_by) if priced_by else None)
+    progress = batch.progress() if has_new_events else table.progress()
+    spend = snapshot_on(snapshots, snapshot_date)
     rows = (
         attribute_channels(canonical_events(batch.events), channel_map)
         .withColumn("ingest_week", week_start(utc_date("received_at")))
@@ -68,7 +76,9 @@ def load_batch(
         weeks = partitions_of(rows.union(_mispriced(stored, spend)), "ingest_week")
         neighbours = stored.where(in_partitions("ingest_week", weeks)).select(*_UNPRICED)
         rows = rows.union(neighbours.join(batch.events, "delivery_id", "left_anti"))
-    table.replace_partitions(price_events(rows, spend), progress)
+    table.replace_partitions(
+        price_events(rows, spend), {**progress, "snapshot_date": snapshot_date.isoformat()}
+    )
 
 
 def update_facts(
@@ -85,7 +95,7 @@ def update_facts(
     if not runs and (loaded := loaded_until(table)):
         runs = [Batch(events.limit(0), loaded)]
     for batch in runs:
-        horizon = date.max if batch is runs[-1] else snapshot_date_for(batch.received_until)
-        newest = max((day for day in days if day <= horizon), default=None)
-        load_batch(table, batch, channel_map, snapshots, newest)
+        horizon = max(snapshot_date_for(batch.received_until), _priced_by(table))
+        known = [day for day in days if day <= horizon or batch is runs[-1]]
+        load_batch(table, batch, channel_map, snapshots, max(known, default=NO_SNAPSHOT))
     return table.read().drop("ingest_week")

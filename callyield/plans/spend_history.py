@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from callyield.functions.times import month_start
-from callyield.operators.spend import daily_spend, snapshot_dates
+from callyield.operators.spend import daily_spend
 from callyield.schemas import SPEND_SNAPSHOTS, TEXT, TOTAL_AMOUNT, record
 from callyield.sources.parquet import read_if_present
-from callyield.sources.partitions import in_partitions
+from callyield.sources.partitions import in_partitions, partitions_of
 from callyield.sources.upsert_table import Progress, UpsertTable
 
 _SCHEMA = record(
@@ -67,9 +67,9 @@ def update_spend_history(snapshots: DataFrame, output: str, batches: int = 1) ->
     """Merge the snapshots not merged yet, late ones too, into the spend history and return it."""
     table = history_table(snapshots.sparkSession, output)
     merged = list(table.progress().get("merged", []))
-    waiting = [day for day in snapshot_dates(snapshots) if day.isoformat() not in merged]
+    waiting = [day for day in partitions_of(snapshots, "snapshot_date") if day not in merged]
     for days in batched(waiting, max(1, math.ceil(len(waiting) / batches))):
-        merged += [day.isoformat() for day in days]
+        merged += days
         batch = snapshots.where(in_partitions("snapshot_date", days))
         merge_snapshots(batch, output, {"merged": merged})
     return table.read().drop("spend_month")

@@ -12,9 +12,8 @@ WITH series AS (
 SELECT *, if(bookings > expected, 'spike', 'drop') AS direction
 FROM (
     SELECT s.channel, s.created_date, s.bookings, median(earlier.bookings) AS expected
-    FROM series s
-    JOIN series earlier
-        ON earlier.channel = s.channel AND s.created_date - earlier.created_date IN (7, 14, 21, 28)
+    FROM (SELECT *, created_date - unnest([7, 14, 21, 28]) AS earlier_date FROM series) s
+    JOIN series earlier ON earlier.channel = s.channel AND earlier.created_date = earlier_date
     GROUP BY ALL
     HAVING count(*) = 4
 )

@@ -4,7 +4,7 @@ SELECT created_date, count(*) AS n_events, sum(copies - 1)::BIGINT AS redeliveri
        max(received_at) AS complete_at
 FROM (
     SELECT *, count(*) OVER same_event AS copies,
-           (epoch_us(received_at) - epoch_us(created_ts)) / 1e6 AS delay
+           (epoch_us(received_at) - epoch_us(created_ts))::DECIMAL(20, 0) * 0.000001 AS delay
     FROM logged
     WHERE meeting_id IS NOT NULL
     WINDOW same_event AS (PARTITION BY meeting_id, event_kind)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, TimestampType
 
+from callyield.functions.json_text import read_json
 from callyield.operators.documents import WRAPPED, with_event_fields
 from callyield.schemas import EVENT_OBJECTS, TEXT, record
 from callyield.sources.filesystem import Location
@@ -65,7 +66,7 @@ def log_stream_writer(records: DataFrame, path: str) -> DataStreamWriter:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The log's documents by key, with the `raw_body` of those that had to be wrapped."""
-    body = F.from_json("document", "raw_body string")["raw_body"]
+    body = read_json(F.col("document"), "raw_body string")["raw_body"]
     return _lines(spark, path).select(
         "object_key",
         "ingest_date",

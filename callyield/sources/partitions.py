@@ -1,7 +1,6 @@
 """Reading and writing only those partitions of a date-partitioned table that a batch concerns."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +11,19 @@ from callyield.session import default_settings
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def partitions_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates in a partition column, which is never null. The calendar bounds them."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The distinct dates in a partition column, which is never null. The calendar bounds them.
 
+    They come as text, because a placeholder time such as the last second of 9999 can, with its
+    offset, fall outside the years that Python's dates cover.
+    """
+    days = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return sorted(day for (day,) in days.collect())
 
-def in_partitions(column: str, days: Collection[date]) -> Column:
+
+def in_partitions(column: str, days: Collection[str]) -> Column:
     """A filter on literal dates, by which Spark skips all other partitions unread."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    literals = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 
 

@@ -40,7 +40,8 @@ def write_spend_files(snapshots: DataFrame, folder: str) -> None:
     )
     staging = f"_staging/{uuid.uuid4().hex}"
     with default_settings(snapshots.sparkSession, SPREAD_SMALL_WRITES):
-        lines.write.partitionBy("snapshot_date").text(f"{folder}/{staging}")
+        whole_files = lines.write.option("maxRecordsPerFile", 0).partitionBy("snapshot_date")
+        whole_files.text(f"{folder}/{staging}")
 
     feed = Location(snapshots.sparkSession, folder)
     published = set(feed.find("*.json"))

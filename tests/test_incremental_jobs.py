@@ -56,6 +56,15 @@ def test_replaying_an_old_run_changes_nothing(spark, output):
     assert loaded_until(table) == instant("2024-01-15T10:00:00")
 
 
+def test_a_missing_snapshot_does_not_wipe_the_stored_prices(spark, output):
+    update_facts(spark, WEEKLY_EVENTS[:1], FIRST_SNAPSHOT, output)
+    before = data_files(output)
+    with pytest.raises(ValueError, match="snapshot of 2024-01-15"):
+        update_facts(spark, WEEKLY_EVENTS, [], output)
+    assert data_files(output) == before
+    assert update_facts(spark, WEEKLY_EVENTS, FIRST_SNAPSHOT, output, batches=2) == [(1, 10)] * 3
+
+
 @pytest.mark.parametrize("step", ["_commit", "_write_rows"])
 def test_loading_facts_resumes_after_a_stop_within_a_run(spark, output, step):
     update_facts(spark, WEEKLY_EVENTS[:1], [], output)

@@ -73,6 +73,14 @@ def test_too_many_fields_keep_the_whole_document(spark):
     assert_rows(flat.select("common", "whole_document"), [("1", text) for text in texts])
 
 
+def test_one_absurd_document_does_not_break_the_export(spark, inputs, output):
+    absurd = '{"line\\rbreak": 1, "a":' + '{"a":' * 40 + "1" + "}" * 41
+    objects = inputs[0].union(frame(spark, "event_objects", [stored_file(absurd)]))
+    export = exports.export_bookings(objects, *inputs[1:], RUN_TIME, output)
+    assert rows(export, "well_formed") == [(True,)] * 4
+    assert ("1", absurd) in rows(export, "line?break", "whole_document")
+
+
 def test_the_last_of_a_repeated_key_is_profiled(spark):
     files = frame(spark, "event_objects", [stored_file('{"a": 1, "a": {"b": [], "b": "x"}}')])
     profile = field_profile(shape_fields(files))

@@ -16,7 +16,7 @@ from callyield.models.markov import markov_attribution
 from callyield.models.spend_response import spend_response_fit
 from callyield.models.survival import cancellation_survival
 from callyield.operators.lifecycle import is_creation
-from callyield.operators.trends import daily_new_bookings
+from callyield.operators.trends import booking_anomalies, daily_new_bookings
 from callyield.queries import catalog
 from callyield.queries.predictions import CANCELLATION_CUTOFF, CHANNEL_CUTOFF
 from callyield.queries.sql import with_shared_views
@@ -137,6 +137,16 @@ def test_one_training_day_is_enough_for_a_forecast(spark):
     assert_rows(forecasts, [("old", 4.0)] * 28)
 
 
+def test_placeholder_dates_only_widen_a_series(spark):
+    days = {date.min: 1, date(2024, 1, 3): 20, date(2024, 1, 10): 20, date.max: 1}
+    daily = tuples(spark, DAILY, [("ads", day, n) for day, n in days.items()])
+    snapshot = frame(spark, "spend_snapshots", [spend_row("2024-01-03", "ads", 5, "2024-01-31")])
+    assert bookings_forecast(daily, snapshot).where("forecast >= 0").count() == 28
+    flagged = [(3, "spike"), (10, "spike"), (17, "drop"), (24, "drop"), (31, "drop")]
+    anomalies = booking_anomalies(daily).select("created_date", "direction")
+    assert_rows(anomalies, [(date(2024, 1, day), direction) for day, direction in flagged])
+
+
 def test_cancellation_risk_ranks_new_meetings_without_seeing_their_fate(spark, sample_dir, output):
     events = Tables(spark, sample_dir).attributed_events()
     blind = events.where(is_creation() | (F.col("received_at") < CANCELLATION_CUTOFF))

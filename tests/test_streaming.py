@@ -11,7 +11,7 @@ from callyield.queries.sql import expected_sql
 from callyield.sources.event_log import read_log
 from callyield.sources.tables import Tables
 from callyield.streaming import deliveries, totals
-from tests.support.builders import add_file, delivery
+from tests.support.builders import add_file, delivery, event
 from tests.support.commands import command_line
 from tests.support.compare import assert_rows, rows, run_sql
 from tests.support.odd_tables import OddTables
@@ -92,6 +92,15 @@ def test_a_running_stream_takes_up_a_file_with_an_old_date(spark, tmp_path, outp
     assert rows(health, "deliveries", "n_missing") == [(2, 1)]
 
 
+def test_placeholder_times_do_not_stop_a_stream(spark, tmp_path, output):
+    for meeting in ("m1", "m2"):
+        starts = ("0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00")
+        add_file(tmp_path, "invitee_events", [event(meeting, start=start) for start in starts])
+        stream = Tables(spark, str(tmp_path)).stream("invitee_events")
+        totals.start_host_weekly_meetings(stream, output, f"{tmp_path}/state").awaitTermination()
+    assert rows(totals.host_weekly_table(spark, output).read(), "meetings") == [(2,), (2,)]
+
+
 def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, tmp_path, output):
     add_file(tmp_path, "webhook_deliveries", [delivery("{}")])
     stream = Tables(spark, str(tmp_path)).stream("webhook_deliveries")
