@@ -2,7 +2,7 @@
 
 Rows are cut by range into slices of about equal size. Each slice is handled alone, and one summary
 row per slice carries the state across the cuts. Cuts may fall inside a key, so hot keys are split
-like everything else. `order` must tell all rows apart.
+like everything else. Only rows that tie in the whole `order` stay together, in any order.
 """
 
 from collections.abc import Mapping, Sequence

@@ -87,8 +87,10 @@ def busy_time(calls: DataFrame) -> DataFrame:
     signed = F.when(is_start, -micros).otherwise(micros)
     bounds_busy_spell = running == is_start.cast("int")
     minute = F.lit(MICROS_PER_MINUTE)
+    # Here the booking only spreads equal instants over tasks, for which a short hash will do.
+    slim = {"booking_date": utc_date("start_time"), "booking_id": F.xxhash64("booking_id")}
     return (
-        _sweep(calls.withColumn("booking_date", utc_date("start_time")), "user_uri", "booking_date")
+        _sweep(calls.withColumns(slim), "user_uri", "booking_date")
         .groupBy("user_uri", "booking_date")
         .agg(
             F.count_if(is_start).alias("bookings"),

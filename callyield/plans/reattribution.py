@@ -10,6 +10,7 @@ from callyield.functions.times import utc_date, week_start
 from callyield.operators.enrich import attribute_channels
 from callyield.schemas import INVITEE_EVENTS, TEXT, record
 from callyield.session import materialize
+from callyield.sources.parquet import publish
 from callyield.sources.partitions import in_partitions, partitions_of
 from callyield.sources.upsert_table import UpsertTable
 
@@ -39,23 +40,24 @@ def reattribute(channel_map: DataFrame, output: str) -> DataFrame:
     """Give every stored row the channel of a new map, rewriting only the weeks that change.
 
     Returns, per day of arrival, the rows, those mapped before and after, and the bookings changed.
+    If anything changes, that report is also kept in `<output>/last_change`.
     """
     table = attributed_table(channel_map.sparkSession, output)
     stored = table.read_for_update().withColumnRenamed("channel", "old_channel")
     compared = _attributed(stored, channel_map)
     changed = ~F.col("channel").eqNullSafe(F.col("old_channel"))
     changed_booking = F.when(changed, F.col("payload.scheduled_event.uri"))
-    # Stored first, because the update below removes what it compares with.
-    report = materialize(
-        compared.groupBy("ingest_week", utc_date("received_at").alias("ingest_date")).agg(
-            F.count("*").alias("n_rows"),
-            F.count("old_channel").alias("mapped_before"),
-            F.count("channel").alias("mapped_after"),
-            F.count_distinct(changed_booking).alias("bookings_changed"),
-            F.bool_or(changed).alias("is_stale"),
-        )
+    days = compared.groupBy("ingest_week", utc_date("received_at").alias("ingest_date")).agg(
+        F.count("*").alias("n_rows"),
+        F.count("old_channel").alias("mapped_before"),
+        F.count("channel").alias("mapped_after"),
+        F.count_distinct(changed_booking).alias("bookings_changed"),
+        F.bool_or(changed).alias("is_stale"),
     )
+    # Stored first, because the update below removes what it compares with.
+    report = materialize(days)
     if weeks := partitions_of(report.where("is_stale"), "ingest_week"):
+        publish(report, f"{output}/last_change")
         table.replace_partitions(compared.where(in_partitions("ingest_week", weeks)))
     log.info("Channels changed in %d weeks", len(weeks))
     return report.drop("ingest_week", "is_stale")

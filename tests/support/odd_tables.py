@@ -28,7 +28,7 @@ BAD_TIMES = (
     "2025-01-05T10:00:00.1234567Z",
 )
 # The last two sort one way by code point and the other way by UTF-16 unit.
-NAMES = ("Ana", "ana", "Ana ", "", "Intake Desk", "D'Arcy", 'Lee, "J"', "Zoë", "Zoë", "Ａ", "😀")
+NAMES = ("Al", "al", "Al ", "", "Intake Desk", "D'Arcy", 'Lee, "J"', "\xeb", "e\u0308", "Ａ", "😀")
 TYPES = ("type/social", "type/video", "type/clip", "type/all", "TYPE/Social/ ", "type/é", "", None)
 CHANNELS = ("social_ads", "video_ads", "clip_ads", "print_ads", "Social_Ads", None)
 TEXTS = (None, "", " a ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "#1", "予約")
