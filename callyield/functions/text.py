@@ -9,10 +9,10 @@ EVENT_PREFIX = "events/"
 EVENT_SUFFIX = ".json"
 
 
-def flat_column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+def exact_column(*names: str) -> Column:
+    """The column, and then the fields in it, with exactly these names, even if they hold dots."""
+    escaped = (name.replace("`", "``") for name in names)
+    return F.col(".".join(f"`{name}`" for name in escaped))
 
 
 def ascii_lower(text: Column) -> Column:

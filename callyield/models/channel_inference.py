@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.operators.joins import join_skewed
+from callyield.operators.joins import join_dimension, join_skewed
 from callyield.operators.lifecycle import new_meetings
 from callyield.operators.selection import drop_missing
-from callyield.session import materialize
+from callyield.session import materialize, materialize_table
 
 # How many meetings' worth of evidence a prior is.
 PRIOR_WEIGHT = 20.0
@@ -74,12 +74,13 @@ def infer_channels(events: DataFrame, trained_until: datetime) -> DataFrame:
     # Wrapped in an array, a missing tag joins like any other value.
     tags = (F.array(f"payload.tracking.{tag}").alias(tag) for tag in _TAGS)
     label = F.when(F.col("received_at") < trained_until, F.col("channel"))
-    meetings = materialize(
+    meetings = materialize_table(
         new_meetings(events, "channel", *tags).select(
             "meeting_id", F.col("channel").alias("mapped_channel"), label.alias("label"), *_TAGS
         )
     )
-    predictions = _predict_tags(materialize(meetings.groupBy(*_TAGS, "label").count()))
-    return join_skewed(meetings.where(F.col("label").isNull()), predictions, _TAGS).select(
+    tally = materialize(meetings.groupBy(*_TAGS, "label").count())
+    predictions = materialize_table(_predict_tags(tally))
+    return join_dimension(meetings.where(F.col("label").isNull()), predictions, _TAGS).select(
         "meeting_id", "mapped_channel", "predicted_channel", "confidence"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.functions.times import utc_hour
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 from callyield.operators.timeslots import HOURS
 from callyield.session import materialize, run_together
 
@@ -22,7 +22,7 @@ def hour_profiles(events: DataFrame) -> DataFrame:
     calls = drop_missing(events, "booking_id").withColumns(
         {"hour": utc_hour("booking_timestamp"), "accounts": F.col("memberships.user_uri")}
     )
-    hosted = drop_unreadable(calls, "hour").withColumn("user_uri", F.explode("accounts"))
+    hosted = drop_null_result(calls, "hour").withColumn("user_uri", F.explode("accounts"))
     per_hour = (
         drop_missing(hosted, "user_uri")
         .groupBy("user_uri", "hour")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from callyield.functions.numbers import ratio, total_amount
 from callyield.functions.times import week_start
-from callyield.operators.selection import Selection, drop_missing, drop_unreadable, keep_selected
+from callyield.operators.selection import Selection, drop_missing, drop_null_result, keep_selected
 from callyield.operators.spend import channel_spend
 
 
 def daily_bookings(facts: DataFrame, channels: Selection = None) -> DataFrame:
     """(booking_date, source, bookings): distinct calls per start date and selected channel."""
     return (
-        keep_selected(drop_unreadable(facts, "booking_date"), "channel", channels)
+        keep_selected(drop_null_result(facts, "booking_date"), "channel", channels)
         .groupBy("booking_date", F.col("channel").alias("source"))
         .agg(F.count_distinct("booking_id").alias("bookings"))
     )
@@ -86,7 +86,7 @@ def channel_leaderboard(costs: DataFrame) -> DataFrame:
 def weekly_channel_ranks(facts: DataFrame) -> DataFrame:
     """Each week's leaderboard, with a channel's share and its change from the week before."""
     weekly = (
-        drop_unreadable(drop_missing(facts, "channel"), "booking_date")
+        drop_null_result(drop_missing(facts, "channel"), "booking_date")
         .groupBy(week_start("booking_date").alias("week"), "channel")
         .agg(F.count_distinct("booking_id").alias("bookings"))
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from callyield.functions.memberships import host_accounts
 from callyield.functions.numbers import ratio
 from callyield.operators.graphs import connected_components
-from callyield.operators.joins import join_skewed
-from callyield.operators.selection import drop_missing
-from callyield.session import materialize
+from callyield.operators.joins import join_dimension, join_skewed
+from callyield.operators.selection import drop_missing, drop_null_result
+from callyield.session import materialize, materialize_table
 
 HOSTS_PER_BLOCK = 256
 
@@ -66,15 +66,15 @@ def cohost_teams(events: DataFrame) -> DataFrame:
     rosters = events.select("meeting_id", host_accounts(F.col("memberships")).alias("accounts"))
     lead = F.array_min("accounts")
     links = materialize(rosters.select(lead, F.explode("accounts")).toDF("a", "b").distinct())
-    members = materialize(
+    members = materialize_table(
         links.select(F.col("b").alias("id"))
         .distinct()
         .join(connected_components(links), "id", "left")
         .select(F.col("id").alias("user_uri"), F.coalesce("component", "id").alias("component"))
     )
-    led_meetings = drop_missing(rosters.withColumn("user_uri", lead), "user_uri")
+    led_meetings = drop_null_result(rosters.withColumn("user_uri", lead), "user_uri")
     loads = (
-        join_skewed(led_meetings, members, "user_uri")
+        join_dimension(led_meetings, members, "user_uri", "inner")
         .groupBy("component")
         .agg(F.count_distinct("meeting_id").alias("team_meetings"))
     )

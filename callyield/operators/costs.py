@@ -18,7 +18,7 @@ from callyield.operators.lifecycle import (
     new_meetings,
     with_replacements,
 )
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 from callyield.operators.spend import SPEND_ZONE, channel_spend, daily_spend
 from callyield.schemas import TOTAL_AMOUNT
 from callyield.session import materialize
@@ -61,7 +61,7 @@ def rolling_cost_per_booking(events: DataFrame, spend: DataFrame, days: int = 7)
 
 def spend_reconciliation(events: DataFrame, spend: DataFrame) -> DataFrame:
     """Per channel and day: what the feed says, what the dashboard reports, and what is amiss."""
-    dated = drop_unreadable(events, "created_date")
+    dated = drop_null_result(events, "created_date")
     per_day = dated.groupBy("channel", "created_date").agg(F.count("*").alias("event_rows"))
     event_rows, spend_rows = F.col("event_rows"), F.col("spend_rows")
     feed = F.zeroifnull("spend")

@@ -12,7 +12,7 @@ from callyield.functions.times import utc_date
 from callyield.operators.enrich import label_unmapped
 from callyield.operators.joins import join_dimension
 from callyield.operators.lifecycle import is_creation
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 
 # A sketch keeps 2**14 hashes: 128 KiB at most, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -36,7 +36,7 @@ def _sketch_by(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
 
 def approx_daily_bookings(facts: DataFrame) -> DataFrame:
     """(booking_date, source, approx_bookings). Only sketches are shuffled, not identifiers."""
-    dated = drop_unreadable(drop_missing(facts, "channel"), "booking_date")
+    dated = drop_null_result(drop_missing(facts, "channel"), "booking_date")
     return _sketch_by(dated, ["booking_date", "channel"], "booking_id").select(
         "booking_date",
         F.col("channel").alias("source"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callyield.functions.csv_text import field_value, split_record
 from callyield.functions.memberships import host_names_from_literal, host_names_from_text
-from callyield.functions.text import flat_column
+from callyield.functions.text import exact_column
 from callyield.functions.times import parse_date, parse_timestamp, utc_date
 from callyield.operators.enrich import attribute_channels, join_spend
 from callyield.operators.flatten import flatten_documents
@@ -24,8 +24,8 @@ def export_rows(files: DataFrame, channel_map: DataFrame, spend: DataFrame) -> D
     added = ("event_type", "created_date", "channel", "spend_date", "date", "spend", "well_formed")
     flat = flatten_documents(files, reserved=added).withColumns(
         {
-            _HOSTS: F.replace(flat_column(_HOSTS), F.lit("'"), F.lit(r"\u0027")),
-            "event_type": flat_column(f"{_CALL}.event_type"),
+            _HOSTS: F.replace(exact_column(_HOSTS), F.lit("'"), F.lit(r"\u0027")),
+            "event_type": exact_column(f"{_CALL}.event_type"),
             "created_date": utc_date(parse_timestamp(F.col("created_at"))),
         }
     )
@@ -51,15 +51,15 @@ def export_facts(export: DataFrame, *carried: str) -> DataFrame:
     """Typed, canonical facts from the text fields of an export, next to the `carried` columns."""
     # Older exports have no created_date. They cut created_at to the date instead.
     created = "created_date" if "created_date" in export.columns else "created_at"
-    names = host_names_from_text(flat_column(_HOSTS))
+    names = host_names_from_text(exact_column(_HOSTS))
     return export.select(
         *carried,
-        flat_column(f"{_CALL}.uri").alias("booking_id"),
-        flat_column("payload.uri").alias("meeting_id"),
+        exact_column(f"{_CALL}.uri").alias("booking_id"),
+        exact_column("payload.uri").alias("meeting_id"),
         F.col("created_by").alias("employee_id"),
         "channel",
         parse_date(F.col(created)).alias("created_date"),
-        parse_timestamp(flat_column(f"{_CALL}.start_time")).alias("booking_timestamp"),
+        parse_timestamp(exact_column(f"{_CALL}.start_time")).alias("booking_timestamp"),
         F.transform(names, lambda name: F.struct(name.alias("user_name"))).alias("memberships"),
         F.col("spend").try_cast(AMOUNT).alias("spend"),
         "raw_body",
@@ -71,7 +71,7 @@ def host_recovery(export: DataFrame) -> DataFrame:
 
     The same lists recur on many rows, so each distinct list is read only once.
     """
-    lists = export.groupBy(flat_column(_HOSTS).alias("text")).agg(F.count("*").alias("n"))
+    lists = export.groupBy(exact_column(_HOSTS).alias("text")).agg(F.count("*").alias("n"))
     text, n, none = F.col("text"), F.col("n"), F.lit(0).cast("bigint")
     readings = F.stack(
         F.lit(2), host_names_from_literal(text), n, none, host_names_from_text(text), none, n

@@ -7,7 +7,7 @@ from callyield.functions.numbers import floor_div, ratio
 from callyield.functions.times import week_label, week_start
 from callyield.operators.joins import join_skewed
 from callyield.operators.ordered import number_rows
-from callyield.operators.selection import Selection, drop_missing, drop_unreadable, keep_selected
+from callyield.operators.selection import Selection, drop_missing, drop_null_result, keep_selected
 from callyield.session import materialize
 
 
@@ -29,7 +29,7 @@ def explode_hosts(facts: DataFrame) -> DataFrame:
 
 def host_week_rows(facts: DataFrame, hosts: Selection = None) -> DataFrame:
     """Like `explode_hosts`, for the selected hosts of calls with a start, and without `place`."""
-    dated = drop_unreadable(_with_week_and_names(facts), "week")
+    dated = drop_null_result(_with_week_and_names(facts), "week")
     named = dated.withColumn("user_name", F.explode("_names")).drop("_names")
     return keep_selected(named, "user_name", hosts)
 
@@ -85,7 +85,7 @@ def top_hosts_by_channel(facts: DataFrame, top: int = 3) -> DataFrame:
     # Every row also counts for a null host, who ranks first and so carries the group's total.
     names_and_null = F.array_append(F.coalesce("_names", F.array()), F.lit(None).cast("string"))
     loads = (
-        drop_unreadable(_with_week_and_names(drop_missing(facts, "channel")), "week")
+        drop_null_result(_with_week_and_names(drop_missing(facts, "channel")), "week")
         .withColumn("user_name", F.explode(names_and_null))
         .groupBy("channel", "week", "user_name")
         .agg(F.count_distinct("meeting_id").alias("meetings"))

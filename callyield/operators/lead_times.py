@@ -12,11 +12,11 @@ from callyield.functions.times import (
     utc_date,
 )
 from callyield.operators.enrich import label_unmapped
-from callyield.operators.joins import join_skewed
+from callyield.operators.joins import join_dimension
 from callyield.operators.lifecycle import new_bookings
 from callyield.operators.ordered import running_totals
 from callyield.operators.selection import drop_missing
-from callyield.session import materialize
+from callyield.session import materialize, materialize_table
 
 # An estimated quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 1_000
@@ -74,7 +74,7 @@ def lead_time_summary(leads: DataFrame) -> DataFrame:
     )
     ranked = running_totals(tally, ["channel", "lead"], {"end": F.col("n")})
     return (
-        join_skewed(ranked, channels, "channel")
+        join_dimension(ranked, materialize_table(channels), "channel")
         .withColumn("end", F.col("end") - F.col("in_earlier_channels"))
         .groupBy("channel", "bookings", "mean_hours")
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callyield.operators.enrich import label_unmapped
 from callyield.operators.grouping import aggregate_by_id
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 
 ALL = "all"
 
@@ -42,7 +42,7 @@ def booking_rollup(facts: DataFrame) -> DataFrame:
     """
     month = F.substring_index(F.col("booking_date").cast("string"), "-", 2)
     described = facts.withColumns({"start_month": month, "names": F.col("memberships.user_name")})
-    cells = label_unmapped(drop_unreadable(described, "start_month"))
+    cells = label_unmapped(drop_null_result(described, "start_month"))
     items = F.concat(
         F.array(
             _item("n_rows", F.concat_ws("|", "start_month", "channel")),

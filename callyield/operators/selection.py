@@ -17,7 +17,7 @@ def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def drop_unreadable(rows: DataFrame, column: str) -> DataFrame:
+def drop_null_result(rows: DataFrame, column: str) -> DataFrame:
     """`drop_missing` for a column that is costly to compute, such as a parsed time."""
     # A plain filter is pushed towards the scan with its own copy of the column's expression, which
     # then runs twice for every row. A filter on a generated column stays where it is.

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from callyield.functions.numbers import floor_div
 from callyield.functions.times import WEEKDAYS, day_name, day_number, utc_date, utc_hour
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 
 HOURS = range(24)
 
 
 def _by_slot(rows: DataFrame, clock: str) -> GroupedData:
-    return drop_unreadable(rows, clock).groupBy(
+    return drop_null_result(rows, clock).groupBy(
         day_number(utc_date(clock)).alias("day_no"), utc_hour(clock).alias("hour")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.operators.lifecycle import is_creation
-from callyield.operators.selection import distinct_values, drop_missing, drop_unreadable
+from callyield.operators.selection import distinct_values, drop_missing, drop_null_result
 from callyield.operators.spend import spend_days
 
 # A day is compared with the same weekday in this many earlier weeks.
@@ -15,7 +15,7 @@ def daily_new_bookings(events: DataFrame) -> DataFrame:
     """(channel, created_date, bookings): distinct bookings with a creation event on each day."""
     creations = drop_missing(events.where(is_creation()), "channel", "booking_id")
     return (
-        drop_unreadable(creations, "created_date")
+        drop_null_result(creations, "created_date")
         .groupBy("channel", "created_date")
         .agg(F.count_distinct("booking_id").alias("bookings"))
     )

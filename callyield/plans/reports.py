@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callyield.operators import channels, hosts, timeslots
 from callyield.operators.documents import event_files, parse_documents
 from callyield.operators.enrich import FACT_COLUMNS, booking_facts
-from callyield.operators.selection import Selection, keep_selected
+from callyield.operators.selection import Selection, filter_options, keep_selected
 from callyield.plans.exports import import_export
 from callyield.schemas import TOTAL_AMOUNT
 from callyield.session import run_together
@@ -55,6 +55,7 @@ def write_dashboard(
     base = _write_together(
         facts.sparkSession,
         output,
+        filter_options=lambda: filter_options(facts),
         booking_trend=lambda: channels.daily_bookings(facts),
         cost_per_booking=lambda: channels.cost_per_booking(facts),
         time_slots=lambda: timeslots.time_slots(facts),

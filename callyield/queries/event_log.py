@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callyield.functions.text import flat_column
+from callyield.functions.text import exact_column
 from callyield.operators import documents, event_types, fields, flatten, quality, selection
 from callyield.plans.cleaning import quarantine_events, remove_redeliveries
 from callyield.plans.event_files import compact_event_files, load_event_files
@@ -30,10 +30,10 @@ def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "readable",
         "created_at",
         "created_by",
-        flat_column("payload.uri").alias("meeting_id"),
-        flat_column("payload.scheduled_event.uri").alias("booking_id"),
-        flat_column("payload.scheduled_event.event_type").alias("event_type"),
-        flat_column("payload.scheduled_event.start_time").alias("start_time"),
+        exact_column("payload.uri").alias("meeting_id"),
+        exact_column("payload.scheduled_event.uri").alias("booking_id"),
+        exact_column("payload.scheduled_event.event_type").alias("event_type"),
+        exact_column("payload.scheduled_event.start_time").alias("start_time"),
         "n_members",
         "raw_body",
     )

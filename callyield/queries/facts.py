@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.functions.text import flat_column
+from callyield.functions.text import exact_column
 from callyield.operators.exports import export_facts, host_recovery, split_records
 from callyield.operators.hosts import explode_hosts
 from callyield.plans import exports, reports
@@ -69,9 +69,9 @@ def booking_csv_export(
     return export.select(
         "object_key",
         F.col("created_date").cast("date"),
-        flat_column("payload.uri").alias("meeting_id"),
-        flat_column("payload.scheduled_event.uri").alias("booking_id"),
-        flat_column("payload.scheduled_event.start_time").alias("start_time"),
+        exact_column("payload.uri").alias("meeting_id"),
+        exact_column("payload.scheduled_event.uri").alias("booking_id"),
+        exact_column("payload.scheduled_event.start_time").alias("start_time"),
         "raw_body",
         "channel",
         F.col("date").cast("date").alias("spend_date"),

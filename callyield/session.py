@@ -75,8 +75,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_table(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size the planner can see.
 
-    Loops need this. A checkpoint inherits its plan's size estimate, and every join multiplies those
-    estimates, until after a dozen passes planning is stuck on numbers with millions of digits.
+    A checkpoint inherits its plan's size estimate instead. A small result of a large input would so
+    fail the size check for a broadcast. And in a loop every join multiplies the estimates, until
+    after a dozen passes planning is stuck on numbers with millions of digits.
     """
     path = new_work_folder(frame.sparkSession, "step")
     frame.write.parquet(path)

@@ -10,7 +10,7 @@ from callyield.functions.numbers import floor_div
 from callyield.functions.times import MICROS_PER_MINUTE, micros_between
 from callyield.operators.enrich import canonical_events
 from callyield.operators.lifecycle import is_cancellation, is_creation
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 from callyield.streaming.runtime import start_appending
 
 # Over how many tasks the copies of one event are spread.
@@ -54,7 +54,7 @@ def start_quick_cancellations(
     """
     limit = within // timedelta(microseconds=1)
     meetings = drop_missing(canonical_events(events), "meeting_id")
-    timed = drop_unreadable(meetings, "created_timestamp")
+    timed = drop_null_result(meetings, "created_timestamp")
 
     def moments(kind: Column, name: str) -> DataFrame:
         rows = timed.where(kind).select("delivery_id", "meeting_id", "created_timestamp")

@@ -20,7 +20,7 @@ from callyield.operators.documents import delivery_health
 from callyield.operators.enrich import attribute_channels, canonical_events, price_events
 from callyield.operators.hosts import host_week_rows
 from callyield.operators.lifecycle import is_cancellation, is_creation
-from callyield.operators.selection import drop_missing, drop_unreadable
+from callyield.operators.selection import drop_missing, drop_null_result
 from callyield.schemas import TEXT, TOTAL_AMOUNT, record
 from callyield.sources.parquet import publish, read_if_present
 from callyield.sources.upsert_table import UpsertTable
@@ -72,7 +72,7 @@ def start_daily_bookings(
         )
 
     facts = attribute_channels(canonical_events(events), channel_map)
-    dated = drop_unreadable(drop_missing(facts, "channel"), "booking_date")
+    dated = drop_null_result(drop_missing(facts, "channel"), "booking_date")
     seen = _newly_seen(dated, ["booking_date", "channel"], "booking_id", "bookings")
     table = daily_bookings_table(events.sparkSession, output)
     sink = RunningTotals(table, ["month", "booking_date", "source"], _sums("bookings"), summarize)

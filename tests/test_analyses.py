@@ -1,6 +1,7 @@
 """Boundary cases of the further analyses, with results worked out by hand."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from callyield.operators import costs, lead_times, quality, schedules
 from callyield.operators.rollup import booking_rollup
@@ -89,3 +90,13 @@ def test_a_gap_must_be_strictly_longer_than_an_hour(spark):
     events = attributed(spark, [event(received=f"2024-01-01T{clock}") for clock in arrivals])
     gap = (datetime(2024, 1, 1, 11, 30), datetime(2024, 1, 1, 12, 30, 3), 60.05)
     assert_rows(quality.delivery_gaps(events), [gap])
+
+
+def test_money_keeps_its_cents_beyond_the_precision_of_a_double(spark):
+    amount = Decimal("9999999999999999.99")
+    events = attributed(spark, [event()] * 3)
+    spend = frame(spark, "spend_snapshots", [spend_row("2024-01-01", "social_ads", amount)])
+    reconciled = costs.spend_reconciliation(events, spend)
+    assert rows(reconciled, "reported_spend", "overcount") == [(3 * amount, 2 * amount)]
+    assert rows(costs.rolling_cost_per_booking(events, spend), "spend_7d") == [(amount,)]
+    assert rows(costs.cost_report_history(events, spend), "total_spend") == [(3 * amount,)]

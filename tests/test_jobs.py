@@ -133,6 +133,7 @@ def test_each_selection_limits_only_its_own_tab(inputs, tmp_path):
     assert rows(tabs["daily_bookings"], "source") == [("video_ads",)]
     assert rows(tabs["host_load_kpis"], "user_name") == [("Ana",)]
     assert tabs["booking_trend"].count() == tabs["channel_leaderboard"].count() == 2
+    assert {("host", "Ben"), ("channel", "social_ads")} < set(rows(tabs["filter_options"]))
     for unfiltered in ("cumulative_bookings", "time_slots"):
         assert rows(tabs[unfiltered], "bookings") == [(2,)]
 
