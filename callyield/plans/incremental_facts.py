@@ -11,7 +11,7 @@ from callyield.operators.enrich import attribute_channels, canonical_events, pri
 from callyield.operators.spend import snapshot_date_for, snapshot_dates, snapshot_on
 from callyield.plans.batches import Batch, loaded_until, pending_batches
 from callyield.schemas import TEXT, TOTAL_AMOUNT, record
-from callyield.sources.partitions import in_partitions, partitions_of
+from callyield.sources.partitions import in_partitions, partitions_of, sized_for_writing
 from callyield.sources.upsert_table import UpsertTable
 
 # The snapshot date of a run from before the first snapshot. It prices nothing.
@@ -42,7 +42,20 @@ def _priced_by(table: UpsertTable) -> date:
 
 def _mispriced(stored: DataFrame, spend: DataFrame) -> DataFrame:
     was = stored.select(*_UNPRICED, F.struct(*_PRICE).alias("was"))
-    return price_events(was, spend).where(F.col("was") != F.struct(*_PRICE)).select(*_UNPRICED)
+    return price_events(was, spend).where(F.col("was") != F.struct(*_PRICE))
+
+
+def _rows_to_write(table: UpsertTable, arrivals: DataFrame, spend: DataFrame) -> DataFrame:
+    """All rows, without prices, of the weeks that gain `arrivals` or hold an outdated price."""
+    if not table.exists():
+        return sized_for_writing(arrivals, "ingest_week")
+    stored = table.read_for_update()
+    grows = in_partitions("ingest_week", partitions_of(arrivals, "ingest_week"))
+    kept = stored.where(grows).select(*_UNPRICED).join(arrivals, "delivery_id", "left_anti")
+    # Weeks that only change in price are copied file by file, without a shuffle.
+    stale_weeks = partitions_of(_mispriced(stored.where(~grows), spend), "ingest_week")
+    stale = stored.where(in_partitions("ingest_week", stale_weeks)).select(*_UNPRICED)
+    return sized_for_writing(arrivals.union(kept), "ingest_week").union(stale)
 
 
 def load_batch(
@@ -66,19 +79,13 @@ def load_batch(
 
     progress = batch.progress() if has_new_events else table.progress()
     spend = snapshot_on(snapshots, snapshot_date)
-    rows = (
+    arrivals = (
         attribute_channels(canonical_events(batch.events), channel_map)
         .withColumn("ingest_week", week_start(utc_date("received_at")))
         .select(*_UNPRICED)
     )
-    if table.exists():
-        stored = table.read_for_update()
-        weeks = partitions_of(rows.union(_mispriced(stored, spend)), "ingest_week")
-        neighbours = stored.where(in_partitions("ingest_week", weeks)).select(*_UNPRICED)
-        rows = rows.union(neighbours.join(batch.events, "delivery_id", "left_anti"))
-    table.replace_partitions(
-        price_events(rows, spend), {**progress, "snapshot_date": snapshot_date.isoformat()}
-    )
+    rows = price_events(_rows_to_write(table, arrivals, spend), spend)
+    table.replace_partitions(rows, {**progress, "snapshot_date": snapshot_date.isoformat()})
 
 
 def update_facts(

@@ -11,7 +11,7 @@ from callyield.operators.enrich import attribute_channels
 from callyield.schemas import INVITEE_EVENTS, TEXT, record
 from callyield.session import materialize
 from callyield.sources.parquet import publish
-from callyield.sources.partitions import in_partitions, partitions_of
+from callyield.sources.partitions import in_partitions, partitions_of, sized_for_writing
 from callyield.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def store_attributed(events: DataFrame, channel_map: DataFrame, output: str) ->
     """Store whole weeks of events with their channel, replacing what those weeks held."""
     dated = events.withColumn("ingest_week", week_start(utc_date("received_at")))
     table = attributed_table(events.sparkSession, output)
-    table.replace_partitions(_attributed(dated, channel_map))
+    table.replace_partitions(sized_for_writing(_attributed(dated, channel_map), "ingest_week"))
 
 
 def reattribute(channel_map: DataFrame, output: str) -> DataFrame:

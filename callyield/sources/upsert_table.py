@@ -99,13 +99,18 @@ class UpsertTable:
         values = (merged[name].alias(name) for name in self.schema.names if name not in keys)
         stored = rows.withColumn(_IS_CHANGE, F.lit(False))
         both = stored.union(changes.select(*self.schema.names, F.lit(True)))
-        self.replace_partitions(aggregate_by_id(both, keys, *values), progress)
+        current = aggregate_by_id(both, keys, *values)
+        self.replace_partitions(sized_for_writing(current, self.partition), progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Make `rows` the whole content of the partitions that they fall into."""
+        """Make `rows` the whole content of the partitions that they fall into.
+
+        This does not shuffle them. Rows that do not come straight from the table's own files should
+        pass through `sized_for_writing` first.
+        """
         self._finish_swap()
         progress = self.progress() if progress is None else progress
-        rows = sized_for_writing(rows.to(self.schema), self.partition)
+        rows = rows.to(self.schema)
         with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
             if self.exists():
                 rows.write.parquet(f"{self.path}/journal", "overwrite")
