@@ -1,10 +1,57 @@
 """Named queries over the corpus tables. Each takes a session and the folder that holds them."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callyield.llm.corpus import read_corpus_table
+from callyield.llm.corpus import in_fold, read_corpus_table
+from callyield.llm.decontamination import benchmark_overlap
 from callyield.llm.line_dedup import line_dedup_report
 from callyield.llm.near_duplicates import near_duplicate_groups
+from callyield.llm.packing import pack_documents
+from callyield.llm.quality import fit_quality_rules, score_quality
+from callyield.llm.rule_ensemble import RuleEnsemble
+from callyield.llm.url_filter import judge_urls
+
+VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
+
+# Rules as (host, path, verdict).
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+# Documents that a model must not learn from, as (fold, number of folds).
+QUALITY_HELD_OUT = (0, 5)
+
+
+def vocabulary_path() -> str:
+    """The vocabulary for packing, in the folder that the variable `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """Quality rules, learned from the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HELD_OUT))
+    return fit_quality_rules(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether its label was held out of training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(*QUALITY_HELD_OUT).alias("held_out")
+    scores = score_quality(documents, quality_model(spark, data_dir))
+    return scores.select("doc_id", held_out, "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack_documents(documents, vocabulary_path(), END_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +60,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(documents, shingle_words=4, percent=80)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which of `URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line, exactly or nearly."""
     return line_dedup_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word passages of benchmark items, and of which."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    overlap = benchmark_overlap(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return overlap.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )

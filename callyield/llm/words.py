@@ -83,13 +83,16 @@ def slabs(
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    added: str,
+    slab_bytes: int = _SLAB_BYTES,
 ) -> DataFrame:
     """Replace the column `text` by those declared in `added`, which `compute` makes per slab."""
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
+        for slab in slabs(batches, slab_bytes):
             columns = [*slab.drop_columns("text").columns, *compute(slab["text"])]
             yield pa.record_batch(columns, schema.names)
 
