@@ -5,8 +5,11 @@ shingles, lines that agree in a band of it are verified by their exact Jaccard s
 union-find turns the links into components, of which only the first line stays.
 """
 
+import math
 import random
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,17 @@ from callyield.operators.joins import join_dimension
 _DIGEST = ["digest_high", "digest_low"]
 _WHITE_SPACE = " \t\v\f\r"
 _31_BITS = 2**31 - 1
+_BINS = 4
+
+
+def _trimmed(line: Column) -> Column:
+    """Few lines need it, and trimming a set of characters costs a pass over the whole line."""
+    padded = (line.startswith(blank) | line.endswith(blank) for blank in _WHITE_SPACE)
+    return F.when(reduce(or_, padded), F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
+
+
+def _low_bits(number: Column) -> Column:
+    return number.bitwiseAND(_31_BITS)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -27,8 +41,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     trimmed = split.select(
-        F.struct("doc", "line_no").alias("place"),
-        F.btrim("line", F.lit(_WHITE_SPACE)).alias("line"),
+        F.struct("doc", "line_no").alias("place"), _trimmed(F.col("line")).alias("line")
     )
     halves = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
     return trimmed.where(F.col("line") != "").withColumns(halves)
@@ -57,18 +70,26 @@ def _shingle_set(line: Column, size: int) -> Column:
 def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """Each distinct line's digest, with a `sketch` of one key per band.
 
-    The minima are grouped by the digest that the lines are already partitioned by, so shingles go
-    from the generator straight into the aggregate and are never shuffled.
+    A shingle's hash deals it to one of a few bins, and each bin has its share of the bands. That
+    divides the work per shingle, and a band agrees no less often for seeing only a part of the set.
+    The lines are already partitioned by their digest, so shingles go from the generator straight
+    into the aggregate and are never shuffled.
     """
-    wide = F.col("wide")
-    distinct = lines.groupBy(_DIGEST).agg(_fixed_width(F.any_value("line")).alias("wide"))
-    shingles = distinct.withColumn("start", F.explode(_shingle_starts(wide, shingle_chars))).select(
-        *_DIGEST, _shingle(wide, F.col("start"), shingle_chars).bitwiseAND(_31_BITS).alias("hash")
+    wide, hashed, bin_no = F.col("wide"), F.col("hash"), F.col("bin")
+    shingles = (
+        lines.groupBy(_DIGEST)
+        .agg(_fixed_width(F.any_value("line")).alias("wide"))
+        .withColumn("start", F.explode(_shingle_starts(wide, shingle_chars)))
+        .select(*_DIGEST, _shingle(wide, F.col("start"), shingle_chars).alias("hash"))
+        .withColumns({"bin": F.shiftrightunsigned(hashed, 32) % _BINS, "hash": _low_bits(hashed)})
     )
-    multipliers = random.Random(0).sample(range(1, _31_BITS, 2), bands * band_rows)
-    minima = (F.min((F.col("hash") * odd).bitwiseAND(_31_BITS)) for odd in multipliers)
-    keys = (F.xxhash64(F.lit(n), *band) for n, band in enumerate(batched(minima, band_rows)))
-    return shingles.groupBy(_DIGEST).agg(F.array(*keys).alias("sketch"))
+    n_minima = math.ceil(bands / _BINS) * band_rows
+    multipliers = random.Random(0).sample(range(1, _31_BITS, 2), n_minima)
+    minima = batched((F.min(_low_bits(hashed * odd)) for odd in multipliers), band_rows)
+    keys = {f"key_{n}": F.xxhash64(bin_no, F.lit(n), *band) for n, band in enumerate(minima)}
+    by_bin = shingles.groupBy(*_DIGEST, "bin").agg(*(key.alias(name) for name, key in keys.items()))
+    sketch = (F.max(F.when(bin_no == n, F.col(name))) for n in range(_BINS) for name in keys)
+    return by_bin.groupBy(_DIGEST).agg(F.array_compact(F.array(*sketch)).alias("sketch"))
 
 
 def _later_occurrences(
@@ -93,8 +114,8 @@ def repeated_lines(
     documents: DataFrame,
     percent: int = 80,
     shingle_chars: int = 8,
-    bands: int = 16,
-    band_rows: int = 5,
+    bands: int = 12,
+    band_rows: int = 4,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """The lines to remove, as (doc, line_no, kept_doc_id, kept_line_no). Lines count from 0.
@@ -102,7 +123,7 @@ def repeated_lines(
     Lines end at line feeds and are compared without outer white space. Two are linked if their
     sets of `shingle_chars`-character shingles have a Jaccard similarity of `percent` or more; a
     shorter line is one shingle. The default bands find 99.8% of the pairs at exactly 80%, and all
-    but one in a million at 90%. Each component keeps its first line by `doc_id`, nulls first, and
+    but three in a million at 90%. Each component keeps its first line by `doc_id`, nulls first, and
     then by position. Blank lines are never removed.
     """
     lines = _lines(documents)
@@ -161,6 +182,6 @@ def drop_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
     A document that this leaves blank goes. One that was null or blank before stays as it is.
     """
     rows = _without_lines(documents, repeated_lines(documents, **options))
-    filled = F.filter("lines", lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != "")
+    filled = F.filter("lines", lambda line: _trimmed(line) != "")
     n_removed = F.array_size("removed_lines")
     return rows.where((n_removed == 0) | (n_removed < F.array_size(filled))).select("row.*")

@@ -15,12 +15,11 @@ def fit_logistic(
     counts: np.ndarray,
     lasso: float = 0.0,
     ridge: float = 0.0,
-    offsets: np.ndarray | float = 0.0,
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights of least mean log loss, by accelerated proximal gradient steps.
 
-    Row `i` stands for `counts[i]` cases, of which the share `targets[i]` is positive. `offsets` are
-    added to the rows' logits. The intercept is not penalised.
+    Row `i` stands for `counts[i]` cases, of which the share `targets[i]` is positive.
+    The intercept is not penalised.
     """
     shares = counts / counts.sum()
     means = shares @ features
@@ -29,7 +28,7 @@ def fit_logistic(
     step = 1 / (np.linalg.eigvalsh(design.T * shares @ design)[-1] / 4 + ridge)
     weights = ahead = np.zeros(design.shape[1])
     for n in range(_STEPS):
-        errors = shares * (sigmoid(design @ ahead + offsets) - targets)
+        errors = shares * (sigmoid(design @ ahead) - targets)
         moved = ahead - step * (errors @ design + ridge * penalised * ahead)
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * lasso * penalised, 0)
         weights, ahead = shrunk, shrunk + n / (n + 3) * (shrunk - weights)

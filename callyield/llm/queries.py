@@ -2,14 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.llm.corpus import in_fold, read_corpus_table
 from callyield.llm.decontamination import benchmark_overlap
+from callyield.llm.embedding_duplicates import embedding_duplicate_groups
+from callyield.llm.language_model import score_documents, train_language_model
 from callyield.llm.line_dedup import line_dedup_report
 from callyield.llm.near_duplicates import near_duplicate_groups
 from callyield.llm.packing import pack_documents
+from callyield.llm.personal_data import find_personal_data
+from callyield.llm.personal_data_kinds import BASE_KINDS
 from callyield.llm.quality import fit_quality_rules, score_quality
 from callyield.llm.rule_ensemble import RuleEnsemble
 from callyield.llm.url_filter import judge_urls
@@ -26,6 +30,7 @@ URL_RULES = (
 
 # Documents that a model must not learn from, as (fold, number of folds).
 QUALITY_HELD_OUT = (0, 5)
+LANGUAGE_MODEL_HELD_OUT = (2, 7)
 
 
 def vocabulary_path() -> str:
@@ -66,6 +71,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group of near copies, at a cosine of 0.9 or more."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_duplicate_groups(embeddings, threshold=0.9)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a checksum of the rule-based spans."""
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line, exactly or nearly."""
     return line_dedup_report(read_corpus_table(spark, data_dir, "documents"))
@@ -84,3 +113,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models of the documents that are not held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    model = train_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
