@@ -1,14 +1,21 @@
 """The Spark session, and the shared storage that jobs use for intermediate results."""
 
+import io
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from callyield.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # These only affect speed, disk use and display. No result depends on them.
@@ -19,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_contexts_with_library = WeakSet()
+_shipping = Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Master and sizing come from spark-submit."""
@@ -64,6 +74,23 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package where it is not installed. It is sent only once."""
+    package = Path(__file__).parent
+    with _shipping:
+        # If it is no folder, it came as an archive through --py-files and is already everywhere.
+        if spark.sparkContext in _contexts_with_library or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        shipped = Location(spark, f"{new_work_folder(spark, package.name)}.zip")
+        shipped.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(shipped.uri())
+        _contexts_with_library.add(spark.sparkContext)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and keep it in the shared folder, where it outlives lost executors."""
     context = frame.sparkSession.sparkContext

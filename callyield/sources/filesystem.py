@@ -1,8 +1,30 @@
 """The few file operations that jobs need, on any storage that Spark can reach."""
 
+import re
+from functools import lru_cache
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+@lru_cache
+def _arrow_root(scheme: str, authority: str) -> tuple[FileSystem, str]:
+    if scheme == "file":
+        return LocalFileSystem(), ""
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}/")
+
+
+def open_in_task(full_path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and the path in it for a `str(Location)`.
+
+    Python tasks have no access to Hadoop's file systems. Arrow reaches local and mounted folders,
+    HDFS and the common object stores.
+    """
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):((?://[^/]*)?)(.*)", full_path).groups()
+    system, root = _arrow_root(scheme, authority)
+    return system, root.rstrip("/") + path
+
+
 class Location:
     """A file or folder, accessed through the Hadoop file system that its path names."""
 
@@ -15,6 +37,10 @@ class Location:
         """The full path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The full path, with its special characters escaped."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -29,9 +55,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
