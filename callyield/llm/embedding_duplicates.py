@@ -17,6 +17,7 @@ from callyield.llm.scratch import Scratch, store_result
 from callyield.llm.union_find import smallest_in_component, union
 from callyield.llm.words import list_column, offsets_of
 from callyield.operators.joins import join_dimension
+from callyield.session import ship_library
 
 _LINKED = "item bigint, n_links bigint, partner bigint"
 
@@ -118,6 +119,7 @@ def embedding_duplicate_groups(
     those of different lengths not with each other. Repeated rows are linked with each other. A null
     id is kept only in a component without any other id.
     """
+    ship_library(embeddings.sparkSession)
     embedding = F.col("embedding")
     halves = (F.xxhash64(F.lit(half), embedding).alias(half) for half in ("high", "low"))
     digest = F.when(_has_direction(embedding), F.struct(*halves)).alias("digest")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from callyield.llm.log_bilinear import LogBilinear, preceding
 from callyield.llm.scratch import Scratch, store_result
 from callyield.llm.words import Words, list_column, map_texts, slabs
-from callyield.operators.joins import join_dimension
+from callyield.operators.joins import join_skewed
+from callyield.session import ship_library
 
 _END_TOKEN, _RARE_ID = 0, 0
 _COUNTING_SLAB_BYTES = 4 * 1024 * 1024
@@ -130,6 +131,7 @@ def train_language_model(
     `vocabulary_size` tokens and sees `context` tokens back. Replicas are first averaged after a
     small share of the documents, so that they agree on what the dimensions mean.
     """
+    ship_library(documents.sparkSession)
     texts = documents.select("text")
     counts = store_result(
         texts.mapInArrow(_count_tokens, "token bigint, count bigint")
@@ -167,7 +169,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
         tail_tokens = rows.select("item", F.explode("tail").alias("token"))
         tails = (
-            join_dimension(tail_tokens, model.counts, "token", "inner")
+            join_skewed(tail_tokens, model.counts, "token")
             .groupBy("item")
             .agg(
                 F.count("*").alias("tail_known"),

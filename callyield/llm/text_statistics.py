@@ -4,10 +4,11 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from callyield.llm.words import Words, gram_hashes, slab_bounds
+from callyield.session import ship_library
 
 _BYTE_CLASSES = {
     "upper_share": string.ascii_uppercase.encode(),
@@ -68,6 +69,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
 
 def text_statistics(text: Column) -> Column:
     """A struct of the `STATISTICS`, as doubles. Lengths are in bytes. Null counts as empty."""
+    ship_library(SparkSession.active())
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def measure(texts: pa.Array) -> pa.Array:

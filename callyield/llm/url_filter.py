@@ -14,20 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callyield.functions.text import ascii_lower
 from callyield.llm.bloom import BloomFilter, Cascade, level_hashes
 from callyield.llm.scratch import store_result
 from callyield.llm.words import list_column, offsets_of
+from callyield.session import ship_library
 
 VERDICTS = ("allow", "block")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FIT = "struct<length: int, host_length: int, rule: string, blocks: boolean>"
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, _CAPITALS, _CAPITALS.lower())
-
-
 def _digest(key: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(half), key["host"], key["path"]) for half in range(2)))
 
@@ -38,7 +35,7 @@ def _as_rows(digests: pa.Array) -> np.ndarray:
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     usable = rules.where(F.col("verdict").isin(*VERDICTS) & (F.col("host") != ""))
-    key = _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
+    key = ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     return usable.groupBy(*key).agg(F.bool_or(F.col("verdict") == "block").alias("blocks"))
 
 
@@ -118,10 +115,11 @@ def judge_urls(
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
+    ship_library(pages.sparkSession)
     url = F.coalesce("url", F.lit(""))
     judged = pages.select(
         "page_id",
-        _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         F.lit(None).cast(_FIT).alias("fit"),
     )

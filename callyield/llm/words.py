@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from callyield.session import ship_library
+
 _SPACE = 0x20
 _SLAB_BYTES = 512 * 1024
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -89,6 +91,7 @@ def map_texts(
     slab_bytes: int = _SLAB_BYTES,
 ) -> DataFrame:
     """Replace the column `text` by those declared in `added`, which `compute` makes per slab."""
+    ship_library(rows.sparkSession)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
