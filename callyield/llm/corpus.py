@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callyield.operators.joins import estimated_bytes, join_skewed
+
+# Of the lookup's compressed files. It is generous, because the alternative shuffles every text.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table in `<folder>/<name>.parquet`."""
@@ -19,6 +24,13 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def join_texts(texts: DataFrame, lookup: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join rows that hold whole texts to a narrow stored table, in place while that is small."""
+    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+        return texts.join(F.broadcast(lookup), on, how)
+    return join_skewed(texts, lookup, on, how)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves this remainder. False for null."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

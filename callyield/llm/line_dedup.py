@@ -14,10 +14,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.llm.corpus import document_key, keyed_rows
+from callyield.llm.corpus import document_key, join_texts, keyed_rows
 from callyield.llm.linking import TILE_SHINGLES, Similarity, link_similar
 from callyield.llm.scratch import Scratch, store_result
-from callyield.operators.joins import join_dimension
+from callyield.operators.joins import join_dimension, join_skewed
 
 _DIGEST = ["digest_high", "digest_low"]
 _WHITE_SPACE = " \t\v\f\r"
@@ -99,15 +99,15 @@ def _later_occurrences(
     digest = F.struct(*_DIGEST)
     merged = join_dimension(items.select("item", *_DIGEST), roots, "item", "inner")
     heads = items.select(F.col("item").alias("root"), digest.alias("component"))
-    merged = scratch.store(join_dimension(merged, heads, "root", "inner").drop("item", "root"))
+    merged = scratch.store(join_skewed(merged, heads, "root").drop("item", "root"))
     places = scratch.store(
-        join_dimension(lines.drop("line"), merged, _DIGEST).select(
+        join_skewed(lines.drop("line"), merged, _DIGEST, "left").select(
             "place", F.coalesce("component", digest).alias("component")
         )
     )
     firsts = places.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     repeated = scratch.store(firsts.where("n > 1").drop("n"))
-    return join_dimension(places, repeated, "component", "inner").where("place <> first")
+    return join_skewed(places, repeated, "component").where("place <> first")
 
 
 def repeated_lines(
@@ -129,7 +129,7 @@ def repeated_lines(
     lines = _lines(documents)
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        found = join_dimension(lines.drop("place"), wanted.select(_DIGEST), _DIGEST, "left_semi")
+        found = join_texts(lines, scratch.store(wanted.select(_DIGEST)), _DIGEST, "left_semi")
         texts = found.groupBy(_DIGEST).agg(F.any_value("line").alias("content"))
         return texts.join(wanted, _DIGEST).withColumn("size", F.length("content"))
 
@@ -150,7 +150,7 @@ def _without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("line_no")).alias("removed_lines"),
         F.sort_array(F.collect_set("kept_doc_id")).alias("repeats_doc_ids"),
     )
-    rows = join_dimension(keyed_rows(documents), removals, "doc").select(
+    rows = join_texts(keyed_rows(documents), store_result(removals), "doc", "left").select(
         "row",
         F.split("row.text", "\n").alias("lines"),
         *(F.coalesce(name, F.array()).alias(name) for name in removals.columns[1:]),

@@ -54,17 +54,17 @@ def _spokes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.store(entries.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("item")).alias("centrality")
     members = scratch.store(
-        join_dimension(entries, shared, "bucket", "inner").select("bucket", "item", centrality)
+        join_skewed(entries, shared, "bucket").select("bucket", "item", centrality)
     )
     elected = F.max(F.struct("centrality", "item"))["item"].alias("pivot")
     around = join_skewed(members, members.groupBy("bucket").agg(elected), "bucket")
-    return scratch.store(around.select("pivot", "item").distinct())
+    return scratch.store_small(around.select("pivot", "item").distinct(), members)
 
 
 def _links_to_pivots(spokes: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     items = contents.select("item", "sketch", "content")
     pivots = items.toDF("pivot", "pivot_sketch", "pivot_content")
-    pairs = join_dimension(join_dimension(spokes, items, "item", "inner"), pivots, "pivot", "inner")
+    pairs = join_skewed(spokes.join(items, "item"), pivots, "pivot")
     # As the argument of a lambda, each set is built once however often the test names it.
     sets = F.array(*(similarity.shingles(F.col(name)) for name in ("content", "pivot_content")))
     similar = F.exists(F.array(sets), lambda both: similarity.reached(both[0], both[1]))
@@ -91,7 +91,7 @@ def _unsettled(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _links_across(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each member outside the main component with the members of all other components."""
     sets = contents.select("item", "sketch", "content")
-    members = join_dimension(members, sets, "item", "inner").withColumn(
+    members = members.join(sets, "item").withColumn(
         "shingles", similarity.shingles(F.col("content"))
     )
 
@@ -130,12 +130,12 @@ def link_similar(
     `similarity.shingles` makes the set, and that set's approximate `size`.
     """
     spokes = _spokes(items.select("item", F.explode(buckets).alias("bucket")), scratch)
-    involved = spokes.select("item").distinct()
-    wanted = scratch.store(join_dimension(items, involved, "item", "left_semi"))
+    wanted = scratch.store(join_dimension(items, spokes.select("item"), "item", "left_semi"))
     contents = scratch.store(fetch(wanted).select("item", "sketch", "content", "size"))
     spokes = spokes.where("pivot <> item")
-    roots = union(_links_to_pivots(spokes, contents, similarity), scratch)
+    roots = union(scratch.store(_links_to_pivots(spokes, contents, similarity)), scratch)
 
-    members = join_dimension(find(spokes, roots), contents.select("item", "size"), "item", "inner")
-    unsettled = scratch.store(_unsettled(scratch.store(members), tile_shingles))
+    members = find(spokes, roots).join(contents.select("item", "size"), "item")
+    members = scratch.store_small(members, spokes)
+    unsettled = scratch.store_small(_unsettled(members, tile_shingles), members)
     return union(scratch.store(_links_across(unsettled, contents, similarity)), scratch, roots)

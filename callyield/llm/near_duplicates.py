@@ -18,12 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callyield.llm.corpus import document_key, keyed_rows
+from callyield.llm.corpus import document_key, join_texts, keyed_rows
 from callyield.llm.linking import TILE_SHINGLES, Similarity, link_similar
 from callyield.llm.scratch import Scratch, store_result
 from callyield.llm.union_find import smallest_in_component
 from callyield.llm.words import Words, gram_hashes, list_column, map_texts, mix, offsets_of
-from callyield.operators.joins import join_dimension
+from callyield.operators.joins import join_skewed
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 24, 6, 10
 _SYMBOLS = CHUNKS * CHUNK_SYMBOLS
@@ -119,7 +119,7 @@ def _components(
     similarity = Similarity(percent, lambda a, b: signature_distance(a, b) <= limit)
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        found = join_dimension(texts, wanted.select("doc"), "doc", "left_semi")
+        found = join_texts(texts, scratch.store(wanted.select("doc")), "doc", "left_semi")
         once = found.dropDuplicates(["doc"]).join(wanted, "doc")
         return map_texts(once, partial(_full_sets, size=shingle_words), "content array<bigint>")
 
@@ -140,7 +140,7 @@ def _components(
         labels = smallest_in_component(sets.select("item", "digest", "first_id"), roots, "first_id")
         component_id = F.coalesce("component_id", "doc.doc_id")
         return store_result(
-            join_dimension(rows, labels, "digest").select(
+            join_skewed(rows, labels, "digest", "left").select(
                 "doc",
                 F.col("size").alias("n_shingles"),
                 component_id.alias("component_id"),
@@ -180,8 +180,8 @@ def drop_near_duplicates(
     exceptions = groups.groupBy("doc", "kept").count().where("NOT kept OR count > 1")
     exceptions = store_result(exceptions.drop("count"))
     rows = keyed_rows(documents)
-    stay = join_dimension(rows, exceptions, "doc", "left_anti")
+    stay = join_texts(rows, exceptions, "doc", "left_anti")
     if not (repeated := exceptions.where("kept")).isEmpty():
-        copies = join_dimension(rows, repeated, "doc", "left_semi")
+        copies = join_texts(rows, repeated, "doc", "left_semi")
         stay = stay.unionByName(copies.dropDuplicates(["doc"]))
     return stay.select("row.*")

@@ -6,12 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callyield.operators.joins import estimated_bytes
 from callyield.session import default_settings, new_work_folder
 
 # Once a step is stored nothing reads its shuffle files again, so Spark may free them at once.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows may be whole documents. Small row groups bound a writer's memory and keep files splittable.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024 * 1024}
+_LEAST_BYTES_PER_TASK = 1024 * 1024
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
@@ -45,6 +47,14 @@ class Scratch:
         """Compute `rows` now. The table can be read until the block ends."""
         return _write(rows, f"{self._folder}/{next(self._steps)}")
 
+    def store_small(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Store `rows` that are about as few as those of the stored table `source`.
+
+        Shuffles are sized for the corpus, and would cut such a table into many tiny files.
+        """
+        tasks = min(estimated_bytes(source) // _LEAST_BYTES_PER_TASK, 2**31 - 1)
+        return self.store(rows.coalesce(max(tasks, self._spark.sparkContext.defaultParallelism)))
+
     def store_items(self, rows: DataFrame) -> DataFrame:
         """Store `rows` with a unique bigint `item`, which no later retry can then change."""
         return self.store(rows.withColumn("item", F.monotonically_increasing_id()))

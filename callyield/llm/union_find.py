@@ -10,37 +10,33 @@ from callyield.operators.joins import join_dimension
 def find(rows: DataFrame, roots: DataFrame, column: str = "item", into: str = "root") -> DataFrame:
     """Set `into` to the root of the item in `column`. An item without an entry is its own root."""
     lookup = roots.select("item", "root").toDF(column, "_root")
-    return join_dimension(rows, lookup, column).withColumn(into, F.coalesce("_root", column)).drop(
-        "_root"
-    )
+    found = join_dimension(rows, lookup, column)
+    return found.withColumn(into, F.coalesce("_root", column)).drop("_root")
 
 
 def _compress_paths(parents: DataFrame, scratch: Scratch) -> DataFrame:
-    """Point every item of a forest straight at its root. Each pass halves all paths."""
-    parents = scratch.store(parents)
-    while not join_dimension(
-        parents, parents.select(F.col("item").alias("root")), "root", "left_semi"
-    ).isEmpty():
-        parents = scratch.store(find(parents, parents, "root"))
+    """Point every item of a stored forest straight at its root. Each pass halves all paths."""
+    while not find(parents, parents, "root", "above").where("above <> root").isEmpty():
+        parents = scratch.store_small(find(parents, parents, "root"), parents)
     return parents
 
 
 def union(links: DataFrame, scratch: Scratch, roots: DataFrame | None = None) -> DataFrame:
-    """Merge the ends of all (a, b) `links`, on top of an earlier result `roots` if there is one.
+    """Merge the ends of all stored (a, b) `links`, on top of an earlier result `roots` if given.
 
     Returns (item, root) for each item that is not the smallest of its component. In every pass each
     root hooks itself under its smallest neighbour, so two passes at least halve the linked roots.
     """
     while True:
-        if roots is not None:
-            links = find(find(links, roots, "a", "a"), roots, "b", "b")
-        ordered = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        links = scratch.store(ordered.distinct())
+        ends = links if roots is None else find(find(links, roots, "a", "a"), roots, "b", "b")
+        ordered = ends.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        links = scratch.store_small(ordered.distinct(), links)
         if links.isEmpty():
             return links.toDF("item", "root") if roots is None else roots
-        hooked = _compress_paths(links.groupBy("a").agg(F.min("b")).toDF("item", "root"), scratch)
+        parents = links.groupBy("a").agg(F.min("b")).toDF("item", "root")
+        hooked = _compress_paths(scratch.store_small(parents, links), scratch)
         if roots is not None:
-            hooked = scratch.store(find(roots, hooked, "root").unionByName(hooked))
+            hooked = scratch.store_small(find(roots, hooked, "root").unionByName(hooked), roots)
         roots = hooked
 
 
