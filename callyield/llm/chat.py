@@ -40,7 +40,7 @@ def _call_key(call_id: Column | str) -> Column:
 
 
 def _topological_order(calls: Column) -> Column:
-    """A message's calls as (ordered, waiting), by Kahn's algorithm. Those left waiting have a cycle.
+    """A message's calls as (ordered, waiting), by Kahn's algorithm. A cycle leaves calls waiting.
 
     Each step releases, in their listed order, all calls that depend on no call still waiting.
     """
@@ -66,9 +66,10 @@ def _topological_order(calls: Column) -> Column:
 def _calls(messages: DataFrame) -> DataFrame:
     """One row per call, with the odd `step` that it takes within its turn."""
     listed = F.concat("order.ordered", "order.waiting")
+    n_ordered = F.size("order.ordered").alias("n_ordered")
     return (
         messages.withColumn("order", _topological_order(F.col("tool_calls")))
-        .select("conv_id", "turn", F.size("order.ordered").alias("n_ordered"), listed.alias("calls"))
+        .select("conv_id", "turn", n_ordered, listed.alias("calls"))
         .select("*", F.posexplode_outer("calls").alias("rank", "call"))
         .where(F.col("call").isNotNull())
         .select(
@@ -80,7 +81,7 @@ def _calls(messages: DataFrame) -> DataFrame:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One narrow row per call id: its first call, its numbers of calls and results, and its needs."""
+    """One narrow row per call id: its first call, and its numbers of calls, results and gaps."""
     made = calls.groupBy("key").agg(
         F.min(F.struct("turn", "step", "name")).alias("first"), F.count("*").alias("n_calls")
     )
@@ -144,13 +145,13 @@ def _result_entries(results: DataFrame) -> DataFrame:
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """(conv_id, turn, step, entry, problems): a canonical JSON entry per message, call and result.
 
-    In the order of (turn, step), a message is followed by its calls, each after those it depends on,
-    and each call directly by its result. `tools` has the JSON Schema of each tool's arguments.
+    In the order of (turn, step), a message is followed by its calls, each after those it depends
+    on, and each call directly by its result. `tools` has the JSON Schema of each tool's arguments.
 
-    Nothing is dropped: `problems` names what is wrong with an entry. Calls in or behind a cycle come
-    last in their turn. A result without a call keeps its own turn, and results of a repeated id go
-    to its first call. Null fields are left out of the JSON, null turns come first, and all rows with
-    a null `conv_id` form one conversation. Repeated rows give repeated entries.
+    Nothing is dropped: `problems` names what is wrong with an entry. Calls in or behind a cycle
+    come last in their turn. A result without a call keeps its own turn, and results of a repeated
+    id go to its first call. Null fields are left out of the JSON, null turns come first, and all
+    rows with a null `conv_id` form one conversation. Repeated rows give repeated entries.
     """
     absent = {
         name: F.lit(None).cast(data_type)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.bloom import BloomFilter
-from callyield.llm.corpus import document_key, keyed_rows
+from callyield.llm.corpus import document_key, join_texts, keyed_rows
 from callyield.llm.scratch import Scratch, store_result
 from callyield.llm.words import (
     LETTERS_AND_DIGITS,
@@ -148,7 +148,8 @@ def _contamination(
 ) -> DataFrame:
     with Scratch(documents.sparkSession) as scratch:
         lengths = list(range(1, window + 1))
-        items = map_texts(benchmark.select("item_id", "text"), lambda t: _seeds(t, lengths), _WINNOWED)
+        items = benchmark.select("item_id", "text")
+        items = map_texts(items, lambda slab: _seeds(slab, lengths), _WINNOWED)
         item_seeds = scratch.store(
             items.select("item_id", F.inline("seeds")).drop("start", "end").distinct()
         )
@@ -197,4 +198,4 @@ def drop_contaminated(
     """The rows that `benchmark_overlap` does not call contaminated, with all their columns."""
     found = _contamination(documents, benchmark, window, percent)
     contaminated = store_result(found.where("contaminated").select("doc").distinct())
-    return join_dimension(keyed_rows(documents), contaminated, "doc", "left_anti").select("row.*")
+    return join_texts(keyed_rows(documents), contaminated, "doc", "left_anti").select("row.*")

@@ -69,7 +69,8 @@ def violations(value: Column, schema: Mapping | bool, path: str = "$") -> Column
         broken[f"{path}.{name}: required"] = ~F.map_contains_key(members, name)
     own = (F.when(value.isNotNull() & test, message) for message, test in broken.items())
     found = [F.array_compact(F.array(*own).cast("array<string>"))]
-    found += [violations(members[name], part, f"{path}.{name}") for name, part in properties.items()]
+    for name, part in properties.items():
+        found.append(violations(members[name], part, f"{path}.{name}"))
 
     def in_each(values: Column, part: Mapping | bool, inner: str) -> Column:
         nested = F.flatten(F.transform(values, lambda each: violations(each, part, inner)))

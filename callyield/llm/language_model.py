@@ -114,7 +114,8 @@ def _trained_on(texts: DataFrame, model: _TaskModel) -> _TaskModel:
         n_replicas = math.ceil(n_replicas / _REPLICAS_PER_TASK)
         replicas = replicas.repartitionById(n_replicas, "replica").mapInArrow(_average, _REPLICA)
     for row in replicas.collect():
-        model = replace(model, weights=np.frombuffer(row.weights, "f4").reshape(model.weights.shape))
+        weights = np.frombuffer(row.weights, "f4").reshape(model.weights.shape)
+        model = replace(model, weights=weights)
     return model
 
 

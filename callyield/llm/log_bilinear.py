@@ -6,7 +6,6 @@ its class and then the word in the class, so that exact normalisation takes two
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 
@@ -39,7 +38,7 @@ def _sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray
 
 
 def _log_ratio(
-    predicted: np.ndarray, vectors: np.ndarray, shares: np.ndarray, chosen: np.ndarray
+    predicted: np.ndarray, vectors: np.ndarray, shares: np.ndarray, chosen: np.ndarray | int
 ) -> np.ndarray:
     """The log of each chosen outcome's normalised probability over its unigram share."""
     # The bounds are part of the model. They keep every exponential within single precision.
@@ -78,7 +77,11 @@ class LogBilinear:
         return weights
 
     def _gradient(
-        self, weights: np.ndarray, contexts: np.ndarray, ids: np.ndarray, random: np.random.Generator
+        self,
+        weights: np.ndarray,
+        contexts: np.ndarray,
+        ids: np.ndarray,
+        random: np.random.Generator,
     ) -> np.ndarray:
         """Of the likelihood of telling each true class and word from unigram noise.
 
@@ -122,7 +125,8 @@ class LogBilinear:
         for contexts, ids in examples:
             order = random.permutation(len(ids))
             for batch in _batches(len(ids)):
-                gradient = self._gradient(weights, contexts[order[batch]], ids[order[batch]], random)
+                tokens = order[batch]
+                gradient = self._gradient(weights, contexts[tokens], ids[tokens], random)
                 squares += gradient**2
                 weights += _LEARNING_RATE * gradient / np.sqrt(squares)
             n_tokens += len(ids)
@@ -131,16 +135,15 @@ class LogBilinear:
     def log_gains(self, weights: np.ndarray, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The natural log of each token's normalised probability over its unigram probability."""
         inputs, word_vectors, class_vectors, linear_map = self._parts(weights)
-        order = (ids // CLASS_SIZE).astype(np.int16).argsort(kind="stable")
-        classes, places = np.divmod(ids[order], CLASS_SIZE)
-        bounds = classes.searchsorted(np.arange(len(class_vectors) + 1))
+        classes, places = np.divmod(ids, CLASS_SIZE)
+        order = classes.astype(np.min_scalar_type(len(class_vectors))).argsort(kind="stable")
         gains = np.empty(len(ids))
-        for number, (start, end) in enumerate(pairwise(bounds)):
+        for number, of_class in enumerate(np.split(order, np.bincount(classes).cumsum()[:-1])):
             members = word_vectors[number * CLASS_SIZE : (number + 1) * CLASS_SIZE]
-            for batch in _batches(end - start):
-                tokens = order[start:end][batch]
-                predicted = inputs.take(contexts[tokens], axis=0).reshape(len(tokens), -1) @ linear_map
-                gains[tokens] = _log_ratio(
-                    predicted, class_vectors, self._class_shares, classes[start:end][batch]
-                ) + _log_ratio(predicted, members, self._word_shares[number], places[start:end][batch])
+            for tokens in (of_class[batch] for batch in _batches(len(of_class))):
+                joined = inputs.take(contexts[tokens], axis=0).reshape(len(tokens), -1)
+                predicted = joined @ linear_map
+                for_class = _log_ratio(predicted, class_vectors, self._class_shares, number)
+                for_word = _log_ratio(predicted, members, self._word_shares[number], places[tokens])
+                gains[tokens] = for_class + for_word
         return gains

@@ -92,7 +92,8 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     filled = sizes > 0
     values, starts = shingles.astype(np.uint32), offsets_of(sizes)[:-1][filled]
     minima = np.zeros((len(sizes), _SYMBOLS), np.uint64)
-    minima[filled] = np.stack([np.minimum.reduceat(values * odd, starts) for odd in _MULTIPLIERS], 1)
+    for symbol, odd in enumerate(_MULTIPLIERS):
+        minima[filled, symbol] = np.minimum.reduceat(values * odd, starts)
     symbols = (mix(minima) & _SYMBOL_MASK).reshape(-1, CHUNKS, CHUNK_SYMBOLS)
     return (symbols << np.array(_SHIFTS, np.uint64)).sum(axis=2)
 

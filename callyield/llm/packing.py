@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callyield.llm.corpus import document_key
+from callyield.llm.corpus import document_key, join_texts
 from callyield.llm.cutting_stock import Pattern, cutting_patterns
 from callyield.llm.scratch import store_result
 from callyield.llm.tokens import ID_BYTES, tokenize
-from callyield.operators.joins import join_dimension
 from callyield.operators.ordered import number_rows
 
 _SLOT_COLUMNS = ("size", "first_place", "last_place", "per_sequence", "first_sequence")
@@ -45,12 +44,13 @@ def _placements(lengths: DataFrame, capacity: int, size_classes: int) -> DataFra
     histogram = dict(pieces.groupBy("size").count().collect())
     # There are a few patterns for each class, whatever the number of pieces.
     slots = F.broadcast(_slots(lengths.sparkSession, cutting_patterns(histogram, classes)))
+    sequences_before = F.expr("(place - first_place) DIV per_sequence")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("place"))
     return (
         number_rows(pieces, ["size", "doc", "start", "item"])
         .join(slots, "size")
         .where("place BETWEEN first_place AND last_place")
-        .withColumn("sequence_id", F.expr("first_sequence + (place - first_place) DIV per_sequence"))
+        .withColumn("sequence_id", F.col("first_sequence") + sequences_before)
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select("item", "start", "length", "sequence_id", "offset")
     )
@@ -78,7 +78,7 @@ def pack_documents(
     placements = store_result(_placements(tokens.drop("ids"), capacity, size_classes))
     first, size = F.col("start") * ID_BYTES + 1, F.col("length") * ID_BYTES
     ids = F.substring("ids", first.cast("int"), size.cast("int")).alias("ids")
-    return join_dimension(tokens, placements, "item", "inner").select(
+    return join_texts(tokens, placements, "item", "inner").select(
         "doc.doc_id", "start", "length", ids, "doc_tokens", "sequence_id", "offset"
     )
 

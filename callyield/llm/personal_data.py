@@ -32,6 +32,7 @@ _SHORTEST_CANDIDATE = 5
 # A candidate that no labeler speaks for is more likely not personal.
 _PRIOR_LOG_ODDS = math.log(0.3 / 0.7)
 _RIDGE = 1e-4
+_PIECE = "struct<gap: string, value: string, next: string>"
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
         .where(F.array_size("values") > 0)
         .withColumn("gaps", by_kind(lambda kind: F.split(text, kind.pattern)))
         .select("doc", "kind_no", F.posexplode(pieces).alias("match_no", "piece"))
-        .withColumn("piece", F.col("piece").cast("struct<gap: string, value: string, next: string>"))
+        .withColumn("piece", F.col("piece").cast(_PIECE))
         .where(F.col("piece.value").isNotNull())
         .select(
             *("doc", "kind_no", "match_no", "piece.value"),
@@ -110,8 +111,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     international phone numbers; they stay whatever their confidence, and may overlap across kinds.
     The classifier adds spans of the other kinds.
 
-    Null and empty texts have no spans. Null ids are passed on, and repeated rows get the same result
-    but count once in training.
+    Null and empty texts have no spans. Null ids are passed on, and repeated rows get the same
+    result but count once in training.
     """
     votes, features = labeler_votes(), span_features()
     with Scratch(documents.sparkSession) as scratch:

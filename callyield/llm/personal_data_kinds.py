@@ -79,7 +79,7 @@ class Kind:
 TRIGGERS: dict[str, Callable[[Column], Column]] = {
     "at_sign": lambda text: text.contains("@"),
     "digit": lambda text: text.rlike("[0-9]"),
-    "spelled_at": lambda text: text.contains("[at]") | text.contains("(at)") | text.contains(" dot "),
+    "spelled_at": lambda text: text.contains("at]") | text.contains("at)") | text.contains(" dot "),
     "space": lambda text: text.contains(" "),
 }
 
