@@ -43,7 +43,7 @@ def _log_ratio(
     """The log of each chosen outcome's normalised probability over its unigram share."""
     # The bounds are part of the model. They keep every exponential within single precision.
     logits = np.clip(predicted @ vectors.T, -30, 30)
-    return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits, out=logits) @ shares)
+    return logits[np.arange(len(logits)), chosen] - np.log(np.exp(logits, out=logits) @ shares)
 
 
 class LogBilinear:

@@ -37,7 +37,7 @@ def union(links: DataFrame, scratch: Scratch, roots: DataFrame | None = None) ->
         hooked = _compress_paths(scratch.store_small(parents, links), scratch)
         if roots is not None:
             hooked = scratch.store_small(find(roots, hooked, "root").unionByName(hooked), roots)
-        roots = hooked
+        roots = hooked.select("item", "root")
 
 
 def smallest_in_component(items: DataFrame, roots: DataFrame, column: str) -> DataFrame:
