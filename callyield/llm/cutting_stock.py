@@ -10,9 +10,10 @@ from collections.abc import Mapping
 
 import numpy as np
 
-_GAP = 1e-4
+_GAP = 1e-6
 _EPSILON = 1e-7
 _PIVOTS_PER_PRICING = 32
+_STEADINESS = 0.98
 # Every basis is a valid packing, so this guard against cycling can only cost some padding.
 _PRICINGS_PER_SIZE = 20
 
@@ -33,22 +34,47 @@ def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np
     return filling[capacity - sizes][:, sizes] * (prices > 0) + np.eye(len(sizes))
 
 
+def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
+    pattern = np.zeros_like(sizes)
+    while len(fitting := np.flatnonzero((left > pattern) & (sizes <= capacity))):
+        n = fitting[-1]
+        pattern[n] = min(left[n], capacity // sizes[n])
+        capacity -= pattern[n] * sizes[n]
+    return pattern
+
+
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A feasible start. Each pattern uses up one size, which keeps the patterns independent."""
+    basis, left, available = [], demand.astype(float), np.full(len(sizes), capacity)
+    for _ in sizes:
+        basis.append(pattern := _largest_first(sizes, available, capacity))
+        held = np.flatnonzero(pattern)
+        spent = held[(left[held] / pattern[held]).argmin()]
+        left -= pattern * (left[spent] / pattern[spent])
+        available[spent] = 0
+    return np.array(basis)
+
+
 def relaxed_packing(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, as rows, and their fractional uses in a packing within 0.01% of the fewest bins.
+    """Patterns, as rows, and their fractional uses in a packing with the fewest bins.
 
-    This is the revised simplex method, started from one pattern of equal pieces for each size.
+    This is the revised simplex method, started from a greedy packing.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    uses, prices = inverse @ demand, inverse.sum(axis=0)
+    basis = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
+    uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
     fewest = sizes @ demand / capacity
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
         patterns = _priced_patterns(sizes, prices, capacity)
         fewest = max(fewest, uses.sum() / (patterns @ prices).max())
         if uses.sum() <= fewest * (1 + _GAP):
             break
+        # Prices swing widely between steps. Drawn towards the sizes, they find lasting patterns.
+        steady = _STEADINESS * sizes / capacity + (1 - _STEADINESS) * prices
+        if ((fuller := _priced_patterns(sizes, steady, capacity)) @ prices).max() > 1 + _GAP:
+            patterns = fuller
         lengths = np.linalg.norm(patterns, axis=1)
         for _ in range(_PIVOTS_PER_PRICING):
             savings = patterns @ prices - 1
@@ -67,15 +93,6 @@ def relaxed_packing(
     return basis, uses
 
 
-def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    pattern = np.zeros_like(left)
-    while len(fitting := np.flatnonzero((left > pattern) & (sizes <= capacity))):
-        n = fitting[-1]
-        pattern[n] = min(left[n], capacity // sizes[n])
-        capacity -= pattern[n] * sizes[n]
-    return pattern
-
-
 def cutting_patterns(histogram: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
     """How many bins to fill with each pattern of (size, pieces), to hold exactly `histogram`.
 
@@ -95,7 +112,7 @@ def cutting_patterns(histogram: Mapping[int, int], capacity: int) -> dict[Patter
             bins[tuple(zip(sizes[held].tolist(), pattern[held].tolist()))] += n_bins
 
     for pattern, amount in zip(patterns, uses):
-        use(pattern, int(amount))
+        use(pattern, int(amount + _EPSILON))
     for pattern in patterns[np.argsort(-(uses % 1))[: np.count_nonzero(uses % 1 > _GAP)]]:
         use(pattern, 1)
     while left.any():
