@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -10,51 +10,62 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from callyield.llm.words import map_texts
+from callyield.llm.words import AS_WRITTEN, Words, map_texts, offsets_of, runs
 
 ID_BYTES = 4
 _ID_TYPE = "<u4"
-_REMEMBERED_BYTES = 96 * 1024 * 1024
-_BYTES_PER_ENTRY = 130
+_REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 2048
-_SLAB_BYTES = 4 * 1024 * 1024
 _PROBE = " It's  2 o'clock,\tAnn.\r\n\nStill\vtime\ffor tea "
 
 
 class _Encoder:
-    """Encodes texts. If the vocabulary ignores white space, each word is only encoded once."""
+    """Encodes texts. If the vocabulary ignores white space, each word is only encoded once.
+
+    Known words are kept as sorted hashes, each with the place of its ids in one growing buffer.
+    """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._ids, self._hashes = bytearray(), np.empty(0, np.uint64)
+        self._starts = self._sizes = np.empty(0, np.int32)
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, _ID_TYPE).tobytes()
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-        bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
+    def _learn(self, hashes: np.ndarray, spellings: list[str]) -> None:
+        first, sizes = len(self._ids) // ID_BYTES, []
+        for some in batched(spellings, _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            self._ids += np.array(encoding.ids, _ID_TYPE).tobytes()
+            sizes += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        places = self._hashes.searchsorted(hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._starts = np.insert(self._starts, places, first + offsets_of(sizes)[:-1])
+        self._sizes = np.insert(self._sizes, places, sizes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
             return pa.array(map(self._whole, texts.to_pylist()), pa.binary())
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._learn(new)
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+        if len(self._ids) + 2 * self._hashes.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        words = Words(texts, AS_WRITTEN)
+        distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        new = self._hashes.searchsorted(distinct) == self._hashes.searchsorted(distinct, "right")
+        self._learn(distinct[new], words.spellings(first[new]))
+
+        known = self._hashes.searchsorted(distinct)
+        starts, sizes = self._starts[known][which], self._sizes[known][which]
+        ids = np.frombuffer(self._ids, _ID_TYPE)[runs(starts, sizes)]
+        per_text = np.split(ids, offsets_of(sizes)[words.offsets[1:-1]])
+        return pa.array((each.tobytes() for each in per_text), pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -77,4 +88,4 @@ def tokenize(rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         ids = pc.binary_join_element_wise(ids, end, b"")
         return [ids, pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES]
 
-    return map_texts(rows, encode, "ids binary, doc_tokens bigint", _SLAB_BYTES)
+    return map_texts(rows, encode, "ids binary, doc_tokens bigint")

@@ -21,12 +21,13 @@ _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _alphabet(separators: bytes) -> bytes:
-    """A byte translation that lower-cases A-Z and turns every separator into a space."""
-    return bytes(_SPACE if byte in separators else byte for byte in range(256)).lower()
+    """A byte translation that turns every separator into a space."""
+    return bytes(_SPACE if byte in separators else byte for byte in range(256))
 
 
-BETWEEN_SPACES = _alphabet(b" \t\n\v\f\r")
-LETTERS_AND_DIGITS = _alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+AS_WRITTEN = _alphabet(b" \t\n\v\f\r")
+BETWEEN_SPACES = AS_WRITTEN.lower()
+LETTERS_AND_DIGITS = _alphabet(bytes(n for n in range(128) if not chr(n).isalnum())).lower()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -84,18 +85,13 @@ def slabs(
             yield from (batch[rows] for rows in slab_bounds(batch["text"], slab_bytes))
 
 
-def map_texts(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], Sequence],
-    added: str,
-    slab_bytes: int = _SLAB_BYTES,
-) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
     """Replace the column `text` by those declared in `added`, which `compute` makes per slab."""
     ship_library(rows.sparkSession)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, slab_bytes):
+        for slab in slabs(batches):
             columns = [*slab.drop_columns("text").columns, *compute(slab["text"])]
             yield pa.record_batch(columns, schema.names)
 
@@ -122,6 +118,11 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def spellings(self, numbers: np.ndarray) -> list[str]:
+        """The words with these numbers, as they are written."""
+        bounds = zip(self.starts[numbers].tolist(), self.lengths[numbers].tolist())
+        return [self.raw[start : start + size].decode(errors="replace") for start, size in bounds]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         cells = np.ndarray(len(self._folded) - 7, "<u8", self._folded, strides=(1,))
