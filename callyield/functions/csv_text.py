@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+OPEN_FIELD = r'"(?:[^"]++|"")*+'
+FIELD = rf'{OPEN_FIELD}"|[^",\r\n]*+'
 
 
 def split_record(text: Column, width: int) -> Column:
@@ -12,8 +13,8 @@ def split_record(text: Column, width: int) -> Column:
 
     `from_csv` is no substitute: it repairs stray and unclosed quotes without a trace.
     """
-    well_formed = text.rlike(rf"\A(?:(?:{_FIELD}),){{{width - 1}}}(?:{_FIELD})\z")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    well_formed = text.rlike(rf"\A(?:(?:{FIELD}),){{{width - 1}}}+(?:{FIELD})\z")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.when(well_formed, fields)
 
 

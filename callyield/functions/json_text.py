@@ -6,22 +6,31 @@ of the text. The seal comes out as the second element only if the text is exactl
 no text can end the list early with a seal of its own, because it would have to hold its own hash.
 """
 
+import json
+import re
+from contextlib import suppress
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from callyield.schemas import MEMBERSHIP, TEXT, event_document
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
+_BEFORE_OBJECT = re.compile(r"[ \t\n\r]*(?=\{)")
 
 
 def read_json(text: Column, schema: DataType | str) -> Column:
-    """`from_json` without its extensions to the format and its limit on the length of a string."""
-    return F.from_json(text, schema, _OPTIONS)
+    """`from_json` without its extensions to the format and its limits on sizes."""
+    # Spark fills the field of this name with broken input, so it must be none of the schema's.
+    names = schema.names if isinstance(schema, StructType) else []
+    unused_name = "_" * (1 + max(map(len, names), default=0))
+    return F.from_json(text, schema, {**_OPTIONS, "columnNameOfCorruptRecord": unused_name})
 
 
 def _seal(text: Column) -> Column:
@@ -35,7 +44,12 @@ def _sealed(text: Column, before: str = "", after: str = "") -> Column:
 def is_json(text: Column) -> Column:
     """Whether text is exactly one RFC 8259 value, white space aside. False for null."""
     values = read_json(_sealed(text), "array<string>")
-    return F.get(values, 1).eqNullSafe(_seal(text))
+    # Copying a value fails beyond 1,000 levels, but skipping it does not. Only a single value can
+    # stand both as the member of an object and as the content of a list.
+    is_deep_value = F.octet_length(text) > 1_000
+    for opening, closing in (('{"a":', "}"), ('{"a":[', "]}")):
+        is_deep_value &= is_json_object(F.concat(F.lit(opening), text, F.lit(closing)))
+    return F.get(values, 1).eqNullSafe(_seal(text)) | is_deep_value.eqNullSafe(True)
 
 
 def is_json_object(text: Column) -> Column:
@@ -45,6 +59,45 @@ def is_json_object(text: Column) -> Column:
     return F.get(objects, 1)["__seal__"].eqNullSafe(_seal(text)) & text.rlike(r"\A\s*\{")
 
 
+def object_shape(text: Column) -> Column:
+    """The `schema_of_variant` of text that is exactly one JSON object, else null. One parse."""
+
+    def shape(sealed: Column) -> Column:
+        is_one_value = F.try_variant_get(sealed, "$[1]", "string") == _seal(text)
+        return F.when(is_one_value, F.schema_of_variant(F.variant_get(sealed, "$[0]", "variant")))
+
+    parsed = F.try_parse_json(F.when(text.rlike(r"\A\s*\{"), _sealed(text)))
+    return F.transform(F.array(parsed), shape)[0]
+
+
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _leading_objects(text: str) -> list[str]:
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject)
+    objects, end = [], 0
+    with suppress(ValueError, RecursionError):
+        while gap := _BEFORE_OBJECT.match(text, end):
+            _, end = decoder.raw_decode(text, gap.end())
+            objects.append(text[gap.end() : end])
+    return objects
+
+
+def leading_objects(text: Column) -> Column:
+    """The complete JSON objects with which text begins, up to the first thing that is none.
+
+    No built-in function tells where a value ends, so this runs in Python. Use it on few rows.
+    """
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        objects = map(_leading_objects, texts.fill_null("").to_pylist())
+        return pa.array(objects, pa.list_(pa.string()))
+
+    return split(text)
+
+
 def parse_event(document: Column) -> Column:
     """The declared fields of a valid JSON document, with its host list still as JSON texts.
 
@@ -63,8 +116,10 @@ def parse_hosts(payload: Column) -> Column:
     return payload.withField("scheduled_event.event_memberships", hosts)
 
 
-def member_count(document: Column) -> Column:
-    """The length of the host list in a valid JSON document, null if there is no list."""
+def member_count(document: Column, hosts: Column) -> Column:
+    """The length of a valid document's host list, whose text is `hosts`. Null if it is no list."""
     schema = "payload struct<scheduled_event: struct<event_memberships: array<string>>>"
-    payload = read_json(document, schema)["payload"]
-    return F.array_size(payload["scheduled_event"]["event_memberships"])
+    parsed = read_json(document, schema)["payload"]["scheduled_event"]["event_memberships"]
+    # As text, a list looks like a string that spells one. Only such documents are parsed again.
+    may_be_a_string = document.rlike(r':\s*"[\[ \\]')
+    return F.when(may_be_a_string, F.array_size(parsed)).otherwise(F.json_array_length(hosts))

@@ -21,19 +21,19 @@ def export_rows(files: DataFrame, channel_map: DataFrame, spend: DataFrame) -> D
     There is one row per event and matching spend row. Apostrophes in the host list are written as
     JSON escapes, so that the dashboard's reading of the list loses no host.
     """
-    added = ("event_type", "created_date", "channel", "spend_date", "date", "spend", "well_formed")
-    flat = flatten_documents(files, reserved=added).withColumns(
-        {
-            _HOSTS: F.replace(exact_column(_HOSTS), F.lit("'"), F.lit(r"\u0027")),
-            "event_type": exact_column(f"{_CALL}.event_type"),
-            "created_date": utc_date(parse_timestamp(F.col("created_at"))),
-        }
+    added = ("created_date", "channel", "date", "spend")
+    flat = (
+        flatten_documents(files, reserved=[*added, "well_formed"])
+        .withColumn(_HOSTS, F.replace(exact_column(_HOSTS), F.lit("'"), F.lit(r"\u0027")))
+        .drop("last_modified", "object_text", "readable")
     )
-    return (
-        join_spend(attribute_channels(flat, channel_map), spend)
-        .drop("last_modified", "object_text", "readable", "event_type")
-        .withColumnRenamed("spend_date", "date")
+    events = flat.select(
+        F.struct("*").alias("fields"),
+        exact_column(f"{_CALL}.event_type").alias("event_type"),
+        utc_date(parse_timestamp(F.col("created_at"))).alias("created_date"),
     )
+    priced = join_spend(attribute_channels(events, channel_map), spend)
+    return priced.withColumnRenamed("spend_date", "date").select("fields.*", *added)
 
 
 def split_records(records: DataFrame) -> DataFrame:

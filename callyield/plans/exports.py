@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callyield.operators.documents import event_files
 from callyield.operators.enrich import FACT_COLUMNS, booking_facts
 from callyield.operators.exports import export_facts, export_rows
+from callyield.operators.fields import last_key_wins
 from callyield.operators.spend import snapshot_date_for, snapshot_on
 from callyield.sources.csv_files import read_csv, write_csv
 from callyield.sources.parquet import publish
@@ -33,7 +34,8 @@ def export_bookings(
     spend = snapshot_on(snapshots, day)
     if spend.isEmpty():
         log.warning("The spend snapshot of %s is missing; exporting without spend", day)
-    write_csv(export_rows(event_files(objects), channel_map, spend), output)
+    with last_key_wins(objects.sparkSession):
+        write_csv(export_rows(event_files(objects), channel_map, spend), output)
     return read_csv(objects.sparkSession, output)
 
 

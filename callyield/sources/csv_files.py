@@ -1,9 +1,25 @@
-"""RFC 4180 CSV files with a header, in which any text survives a round trip."""
+"""RFC 4180 CSV files with a header, in which any text survives a round trip.
 
+Spark's CSV reader cannot split a file whose values span lines, and lets an unclosed quote swallow
+the records after it. So tasks cut byte ranges into records here, and `split_record` judges those by
+the same grammar as records that come from a table.
+"""
+
+import csv
+import io
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched, pairwise
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.schemas import TEXT
+from callyield.functions.csv_text import FIELD, OPEN_FIELD, field_value, split_record
+from callyield.session import ship_library
+from callyield.sources.filesystem import Location, open_in_task
 
 _DIALECT = {
     "header": True,
@@ -14,8 +30,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_MALFORMED = "_malformed_record"
-_UNNAMED_ROW_INDEX = "_c0"
+_RECORDS_PER_BATCH = 1024
+_CLOSED_FIELD = re.compile(f"(?:{FIELD}),".encode())
+_LAST_FIELD = re.compile(rf"(?:{FIELD})(?:\r?\n)?|(?P<open>{OPEN_FIELD})".encode())
+
+
+class _Range(NamedTuple):
+    """The records of a file that begin from `start`, which is the start of a line, up to `end`."""
+
+    path: str
+    start: int
+    end: int
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -23,16 +48,133 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _open(path: str) -> io.BufferedReader:
+    system, inner_path = open_in_task(path)
+    return io.BufferedReader(system.open_input_file(inner_path), 1024 * 1024)
+
+
+def _closes_well(line: bytes, file: io.BufferedReader, width: int) -> bool:
+    """Read on to the end of the record that `line` begins. Whether it has `width` sound fields."""
+    n_fields = 1
+    while True:
+        at = 0
+        while closed := _CLOSED_FIELD.match(line, at):
+            n_fields, at = n_fields + 1, closed.end()
+        last = _LAST_FIELD.fullmatch(line, at)
+        if not last or not last["open"] or n_fields > width:
+            return bool(last) and n_fields == width
+        if (line := b'"' + file.readline()) == b'"':
+            return False
+
+
+def _records(part: _Range, width: int) -> Iterator[bytes]:
+    """A range's records with their line ends. A malformed one ends with its first line."""
+    with _open(part.path) as file:
+        position = file.seek(part.start)
+        while position < part.end and (record := file.readline()):
+            if record.count(b'"') % 2:
+                is_sound = _closes_well(record, file, width)
+                length = file.tell() - position if is_sound else len(record)
+                file.seek(position)
+                record = file.read(length)
+            position += len(record)
+            yield record
+
+
+def _guessed_bounds(part: _Range, width: int) -> dict:
+    """Where the first line of a rough range begins, and where the records from there on end."""
+    with _open(part.path) as file:
+        start = part.start and file.seek(part.start - 1) + len(file.readline())
+    end = start + sum(map(len, _records(part._replace(start=start), width)))
+    return {"start": start, "end": end}
+
+
+def _one_task_each(spark: SparkSession, ranges: list[_Range]) -> DataFrame:
+    table = pa.Table.from_pylist([part._asdict() | {"n": n} for n, part in enumerate(ranges)])
+    return spark.createDataFrame(table).repartitionById(len(ranges), F.col("n").cast("int"))
+
+
+def _in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Range]]:
+    return ((row.pop("n"), _Range(**row)) for batch in batches for row in batch.to_pylist())
+
+
+def _aligned(spark: SparkSession, ranges: list[_Range], width: int) -> list[_Range]:
+    """Move the start of each range to where the last record of the range before it ends.
+
+    All ranges are scanned at once, guessing that a record begins with their first line. Only those
+    for which that proves wrong, because the cut fell inside a value, are scanned again.
+    """
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for n, part in _in_task(batches):
+            yield pa.RecordBatch.from_pylist([{"n": n} | _guessed_bounds(part, width)])
+
+    ranges = list(ranges)
+    followed = {n for n, (a, b) in enumerate(pairwise(ranges)) if a.path == b.path}
+    unsure = sorted(followed)
+    while unsure:
+        tasks = _one_task_each(spark, [ranges[n] for n in unsure])
+        found = sorted(tasks.mapInArrow(scan, "n bigint, start bigint, end bigint").collect())
+        for n, bounds in zip(unsure, found):
+            ranges[n] = ranges[n]._replace(start=bounds.start)
+        moved = {n + 1: b.end for n, b in zip(unsure, found) if ranges[n + 1].start != b.end}
+        for n, start in moved.items():
+            ranges[n] = ranges[n]._replace(start=start)
+        unsure = sorted(followed & moved.keys())
+    return ranges
+
+
+def _file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The file at `path`, or the data files in that folder, unless they are empty."""
+    full_path = str(Location(spark, path))
+    system, inner_path = open_in_task(full_path)
+    found = [system.get_file_info(inner_path)]
+    if not found[0].is_file:
+        listed = system.get_file_info(FileSelector(inner_path))
+        found = [info for info in listed if not info.base_name.startswith(("_", "."))]
+    sizes = {full_path + info.path[len(inner_path) :]: info.size for info in found if info.size}
+    if not sizes:
+        raise FileNotFoundError(f"There is no CSV file with a header at {path}")
+    return dict(sorted(sizes.items()))
+
+
+def _header(line: bytes) -> list[str]:
+    return next(csv.reader([line.decode("utf-8-sig", "replace")]))
+
+
+def read_csv(spark: SparkSession, path: str, bytes_per_task: int = 128 * 1024 * 1024) -> DataFrame:
     """The header's columns as text, and `well_formed`: whether a record has just those fields.
 
-    Empty fields are null, and a leading column without a name is dropped. Values may span lines, so
-    each file is read by one task: keep a large export in many files, as `write_csv` does.
+    `path` is an uncompressed file, or a folder of such files with equal headers. Empty fields and
+    all fields of a malformed record are null, and a leading column without a name is dropped. After
+    a malformed record, reading resumes at the next line. Empty lines are no records.
     """
-    options = {**_DIALECT, "multiLine": True, "columnNameOfCorruptRecord": _MALFORMED}
-    schema = spark.read.csv(path, **options).schema.add(_MALFORMED, TEXT)
+    ship_library(spark)
+    ranges = [
+        _Range(file, start, start + bytes_per_task)
+        for file, size in _file_sizes(spark, path).items()
+        for start in range(0, size, bytes_per_task)
+    ]
+    with _open(ranges[0].path) as first:
+        names = _header(first.readline())
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in _in_task(batches):
+            records = _records(part, len(names))
+            if part.start == 0 and _header(next(records)) != names:
+                raise ValueError(f"{part.path} has another header than the files next to it")
+            for some in batched(records, _RECORDS_PER_BATCH):
+                bare = (record.removesuffix(b"\n").removesuffix(b"\r") for record in some)
+                texts = [record.decode(errors="replace") for record in bare if record]
+                yield pa.record_batch({"text": pa.array(texts, pa.string())})
+
+    records = _one_task_each(spark, _aligned(spark, ranges, len(names))).mapInArrow(
+        read, "text string"
+    )
+    fields, kept = F.col("fields"), range(0 if names[0] else 1, len(names))
     return (
-        spark.read.csv(path, schema=schema, **options)
-        .withColumn("well_formed", F.col(_MALFORMED).isNull())
-        .drop(_MALFORMED, _UNNAMED_ROW_INDEX)
+        records.select(split_record(F.col("text"), len(names)).alias("fields"))
+        .select(F.transform(fields, field_value).alias("fields"))
+        .selectExpr(*(f"fields[{n}]" for n in kept), "fields IS NOT NULL")
+        .toDF(*(names[n] for n in kept), "well_formed")
     )

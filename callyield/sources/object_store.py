@@ -1,27 +1,82 @@
-"""A folder with one file for each stored object, as a per-request webhook handler leaves it."""
+"""A folder with one file for each stored object, as a per-request webhook handler leaves it.
 
+Spark's own file scan would list every file on the submitting machine, and pass over empty files and
+names that start with `_` or `.`. Here tasks do the listing, and it keeps every file.
+"""
+
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.functions.text import EVENT_PREFIX, EVENT_SUFFIX
-from callyield.sources.filesystem import Location
+from callyield.functions.text import EVENT_PREFIX, is_event_key
+from callyield.session import materialize_table, ship_library
+from callyield.sources.filesystem import Location, open_in_task
+
+# The folders of this many levels are dealt out anew. Below them, a task lists its whole subtree.
+_SPREAD_LEVELS = 3
+_FILES_PER_TASK = 10_000
+_PARALLEL_READS = 16
+_ENTRY = "object_key string, n_bytes bigint, last_modified timestamp, is_folder boolean"
+
+
+def _entries(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    system, base = open_in_task(root)
+    for folder in (key for batch in batches for key in batch["object_key"].to_pylist()):
+        found = system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), False, recursive))
+        usable = (info for info in found if info.is_file or info.type == FileType.Directory)
+        for infos in batched(usable, _FILES_PER_TASK):
+            yield pa.record_batch(
+                {
+                    "object_key": [info.path[len(base) + 1 :] for info in infos],
+                    "n_bytes": [info.size or 0 for info in infos],
+                    "last_modified": [info.mtime for info in infos],
+                    "is_folder": [not info.is_file for info in infos],
+                }
+            )
+
+
+def list_objects(spark: SparkSession, store: str, subfolder: str = "") -> DataFrame:
+    """(object_key, n_bytes, last_modified) for all files below a folder. No file is opened.
+
+    Keys are relative to `store`, also if only its `subfolder` is listed.
+    """
+    ship_library(spark)
+    root = str(Location(spark, store)).rstrip("/")
+    folders = spark.range(1, numPartitions=1).select(F.lit(subfolder).alias("object_key"))
+    levels = []
+    while len(levels) <= _SPREAD_LEVELS and not folders.isEmpty():
+        list_folders = partial(_entries, root, len(levels) == _SPREAD_LEVELS)
+        levels.append(materialize_table(folders.mapInArrow(list_folders, _ENTRY)))
+        folders = levels[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
 def read_event_folder(spark: SparkSession, store: str) -> DataFrame:
     """(object_key, last_modified, object_text) for the `*.json` files below `<store>/events/`.
 
-    Each file is read whole as UTF-8, so pretty-printed documents stay in one piece. Spark's file
-    scan passes over files of zero bytes and names that start with `_` or `.`.
+    Each file is read whole as UTF-8, so pretty-printed documents stay in one piece. A file is only
+    opened if a query gets as far as using its text.
     """
     root = str(Location(spark, store)).rstrip("/")
-    files = spark.read.load(
-        f"{root}/{EVENT_PREFIX}",
-        format="binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{EVENT_SUFFIX}",
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        F.col("modificationTime").alias("last_modified"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("object_text"),
+    files = list_objects(spark, store, EVENT_PREFIX).where(is_event_key(F.col("object_key")))
+
+    def read(key: str) -> str:
+        system, base = open_in_task(root)
+        with system.open_input_file(f"{base}/{key}") as file:
+            return file.read().decode(errors="replace")
+
+    @F.arrow_udf("string")
+    def texts(keys: pa.Array) -> pa.Array:
+        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+            return pa.array(pool.map(read, keys.to_pylist()), pa.string())
+
+    tasks = max(files.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return files.repartition(tasks, "object_key").select(
+        "object_key", "last_modified", texts("object_key").alias("object_text")
     )
