@@ -1,12 +1,21 @@
-"""Cutting a backlog of events into batches by time of arrival."""
+"""Finding the events that a table has not loaded yet, and cutting them into batches.
 
-from dataclasses import dataclass
+A table remembers the parts of the input that it holds, not a time, so an event is loaded however
+late it turns up. A part is an input file. For rows that are not simply whole files, it is a day of
+arrival with exactly its deliveries. A part that changes is loaded again, which does no harm.
+"""
+
+import hashlib
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callyield.functions.times import utc_date
+from callyield.sources.commits import Progress
+from callyield.sources.merged_table import MergedTable
 from callyield.sources.upsert_table import UpsertTable
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -14,34 +23,65 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class Batch:
-    """The events that arrived after the batch before, up to and including `received_until`."""
+    """Events that arrived up to `received_until`, and what a table records once it holds them."""
 
     events: DataFrame
     received_until: datetime
-
-    def progress(self) -> dict[str, str]:
-        """What a table records once it holds this batch."""
-        return {"received_until": self.received_until.isoformat()}
+    progress: Progress = field(default_factory=dict)
 
 
-def loaded_until(table: UpsertTable) -> datetime | None:
-    """The time of arrival up to which a table has been loaded. None before its first batch."""
+def loaded_until(table: UpsertTable | MergedTable) -> datetime | None:
+    """The latest arrival that a table holds. None before its first batch."""
     recorded = table.progress().get("received_until")
     return datetime.fromisoformat(recorded) if recorded else None
 
 
-def pending_batches(events: DataFrame, table: UpsertTable, batches: int) -> list[Batch]:
-    """The events that `table` has not loaded yet, in up to `batches` equal spans of time."""
-    arrived = F.col("received_at")
-    if since := loaded_until(table):
-        events = events.where(arrived > since)
-    span = events.agg(F.unix_micros(F.min(arrived)), F.unix_micros(F.max(arrived))).first()
-    if span[0] is None:
+def _is_whole_files(events: DataFrame) -> bool:
+    plan = events._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and not plan.metadataOutput().isEmpty()
+
+
+def _parts(events: DataFrame) -> tuple[Column, Column]:
+    """The part that a row belongs to, and an aggregate that tells a part's versions apart."""
+    if _is_whole_files(events):
+        # This reads no column, and as a filter it drops files before they are opened.
+        details = ("file_path", "file_size", "file_modification_time")
+        return F.xxhash64(*(f"_metadata.{name}" for name in details)), F.lit(0)
+    return F.unix_date(utc_date("received_at")), F.bit_xor(F.xxhash64("delivery_id"))
+
+
+def pending_batches(
+    events: DataFrame, table: UpsertTable | MergedTable, batches: int
+) -> list[Batch]:
+    """The events of the parts that `table` lacks, in up to `batches` equal spans of arrival."""
+    recorded, arrived = table.progress(), F.col("received_at")
+    loaded = set(recorded.get("parts", ()))
+    part, version = _parts(events)
+    found = events.groupBy(part.alias("part")).agg(version).collect()
+    new = {f"{key}:{mark}": key for key, mark in found if f"{key}:{mark}" not in loaded}
+    if not new:
         return []
+    events = events.where(part.isin(list(new.values())))
+    backlog = hashlib.sha256(" ".join(sorted(new)).encode()).hexdigest()
+    if recorded.get("backlog") == backlog:
+        events = events.where(arrived > datetime.fromisoformat(recorded["backlog_until"]))
+
+    span = events.agg(F.unix_micros(F.min(arrived)), F.unix_micros(F.max(arrived))).first()
     first, last = (_EPOCH + timedelta(microseconds=micros) for micros in span)
-    start = first - timedelta(microseconds=1)
+    start, latest = first - timedelta(microseconds=1), loaded_until(table) or first
     cuts = sorted({start + (last - start) * step // batches for step in range(batches + 1)})
+
+    def progress(until: datetime) -> Progress:
+        return {
+            "parts": sorted(loaded | new.keys() if until == last else loaded),
+            "backlog": backlog,
+            "backlog_until": until.isoformat(),
+            "received_until": max(until, latest).isoformat(),
+        }
+
     return [
-        Batch(events.where((arrived > after) & (arrived <= until)), until)
+        Batch(events.where((arrived > after) & (arrived <= until)), until, progress(until))
         for after, until in pairwise(cuts)
     ]

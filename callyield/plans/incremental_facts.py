@@ -11,6 +11,7 @@ from callyield.operators.enrich import attribute_channels, canonical_events, pri
 from callyield.operators.spend import snapshot_date_for, snapshot_dates, snapshot_on
 from callyield.plans.batches import Batch, loaded_until, pending_batches
 from callyield.schemas import TEXT, TOTAL_AMOUNT, record
+from callyield.sources.parquet import publish
 from callyield.sources.partitions import in_partitions, partitions_of, sized_for_writing
 from callyield.sources.upsert_table import UpsertTable
 
@@ -27,6 +28,7 @@ _SCHEMA = record(
     spend=TOTAL_AMOUNT,
     ingest_week=DateType(),
 )
+_PRICE_KEY = ("ingest_week", "channel", "created_date")
 _PRICE = ("spend_rows", "spend")
 _UNPRICED = [name for name in _SCHEMA.names if name not in _PRICE]
 
@@ -40,22 +42,42 @@ def _priced_by(table: UpsertTable) -> date:
     return date.fromisoformat(table.progress().get("snapshot_date", NO_SNAPSHOT.isoformat()))
 
 
-def _mispriced(stored: DataFrame, spend: DataFrame) -> DataFrame:
-    was = stored.select(*_UNPRICED, F.struct(*_PRICE).alias("was"))
-    return price_events(was, spend).where(F.col("was") != F.struct(*_PRICE))
+def _stored_prices(table: UpsertTable) -> DataFrame:
+    """The price that each week's rows hold per channel and day. The calendar bounds its size."""
+    if folder := table.progress().get("prices"):
+        return table.spark.read.parquet(f"{table.path}/{folder}").select(*_PRICE_KEY, *_PRICE)
+    return table.read_for_update().select(*_PRICE_KEY, *_PRICE).distinct()
 
 
-def _rows_to_write(table: UpsertTable, arrivals: DataFrame, spend: DataFrame) -> DataFrame:
+def _new_prices(table: UpsertTable, arrivals: DataFrame, spend: DataFrame) -> DataFrame:
+    """`_stored_prices` as they will be, marking the keys that gain rows and those that change."""
+    stored = _stored_prices(table).select(*_PRICE_KEY, F.struct(*_PRICE).alias("was"))
+    keys = (
+        stored.unionByName(arrivals.select(*_PRICE_KEY).distinct(), allowMissingColumns=True)
+        .groupBy(*_PRICE_KEY)
+        .agg(F.max("was").alias("was"), F.bool_or(F.col("was").isNull()).alias("grows"))
+    )
+    return price_events(keys, spend).withColumn("changes", F.col("was") != F.struct(*_PRICE))
+
+
+def _rows_to_write(table: UpsertTable, arrivals: DataFrame, prices: DataFrame) -> DataFrame:
     """All rows, without prices, of the weeks that gain `arrivals` or hold an outdated price."""
     if not table.exists():
         return sized_for_writing(arrivals, "ingest_week")
-    stored = table.read_for_update()
-    grows = in_partitions("ingest_week", partitions_of(arrivals, "ingest_week"))
-    kept = stored.where(grows).select(*_UNPRICED).join(arrivals, "delivery_id", "left_anti")
+    stored = table.read_for_update().select(*_UNPRICED)
+    grows, changes = (
+        in_partitions("ingest_week", partitions_of(prices.where(mark), "ingest_week"))
+        for mark in ("grows", "changes")
+    )
+    kept = stored.where(grows).join(arrivals, "delivery_id", "left_anti")
     # Weeks that only change in price are copied file by file, without a shuffle.
-    stale_weeks = partitions_of(_mispriced(stored.where(~grows), spend), "ingest_week")
-    stale = stored.where(in_partitions("ingest_week", stale_weeks)).select(*_UNPRICED)
-    return sized_for_writing(arrivals.union(kept), "ingest_week").union(stale)
+    repriced = stored.where(changes & ~grows)
+    return sized_for_writing(arrivals.union(kept), "ingest_week").union(repriced)
+
+
+def _holds_all(table: UpsertTable, arrivals: DataFrame) -> bool:
+    weeks = in_partitions("ingest_week", partitions_of(arrivals, "ingest_week"))
+    return arrivals.join(table.read().where(weeks), "delivery_id", "left_anti").isEmpty()
 
 
 def load_batch(
@@ -67,25 +89,27 @@ def load_batch(
 ) -> None:
     """One run: upsert a batch of events, and price the whole table by one snapshot.
 
-    Only the weeks that gain rows, or hold a price that was restated or withdrawn, are rewritten.
-    Replaying an earlier run changes nothing, and prices never go back to an older snapshot.
+    Only the weeks that gain rows, or hold a price that was restated or withdrawn, are read and
+    rewritten. Replaying an earlier run changes nothing, and prices never go back to an older
+    snapshot.
     """
-    loaded, priced_by = loaded_until(table), _priced_by(table)
-    has_new_events = loaded is None or batch.received_until > loaded
-    if not has_new_events and snapshot_date <= priced_by:
-        return
-    if snapshot_date < priced_by:
-        raise ValueError(f"{table.path} needs the spend snapshot of {priced_by} or a newer one")
-
-    progress = batch.progress() if has_new_events else table.progress()
-    spend = snapshot_on(snapshots, snapshot_date)
     arrivals = (
         attribute_channels(canonical_events(batch.events), channel_map)
         .withColumn("ingest_week", week_start(utc_date("received_at")))
         .select(*_UNPRICED)
     )
-    rows = price_events(_rows_to_write(table, arrivals, spend), spend)
-    table.replace_partitions(rows, {**progress, "snapshot_date": snapshot_date.isoformat()})
+    if snapshot_date < (priced_by := _priced_by(table)):
+        if _holds_all(table, arrivals):
+            return
+        raise ValueError(f"{table.path} needs the spend snapshot of {priced_by} or a newer one")
+
+    spend, recorded = snapshot_on(snapshots, snapshot_date), table.progress()
+    # The commit names one of two folders, so that prices and rows change in one step.
+    folder = "prices/b" if recorded.get("prices") == "prices/a" else "prices/a"
+    prices = publish(_new_prices(table, arrivals, spend), f"{table.path}/{folder}")
+    priced = {"snapshot_date": snapshot_date.isoformat(), "prices": folder}
+    rows = price_events(_rows_to_write(table, arrivals, prices), spend)
+    table.replace_partitions(rows, {**recorded, **batch.progress, **priced})
 
 
 def update_facts(

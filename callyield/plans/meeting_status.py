@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
+from pyspark.sql.types import TimestampType
 
-from callyield.functions.times import utc_date, week_start
 from callyield.operators.enrich import attribute_channels, canonical_events
+from callyield.operators.grouping import aggregate_by_id
 from callyield.operators.lifecycle import is_cancellation, is_creation
 from callyield.operators.selection import drop_missing
 from callyield.plans.batches import pending_batches
 from callyield.schemas import TEXT, record
-from callyield.sources.upsert_table import Progress, UpsertTable
+from callyield.sources.commits import Progress
+from callyield.sources.merged_table import MergedTable
 
 _SCHEMA = record(
     meeting_id=TEXT,
@@ -21,18 +22,24 @@ _SCHEMA = record(
     channel=TEXT,
     first_received_at=TimestampType(),
     received_at=TimestampType(),
-    stored_week=DateType(),
 )
 _FROM_WINNER = ("received_at", "delivery_id", "status", "booking_id", "start_time", "channel")
 
 
-def meeting_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of meetings, partitioned by the week in which each was first heard of."""
-    return UpsertTable(spark, path, _SCHEMA, "stored_week")
+def _winners(rows: DataFrame) -> DataFrame:
+    winner = F.max(F.struct(F.col("status") == "canceled", *_FROM_WINNER))
+    first = F.min("first_received_at").alias("first_received_at")
+    values = (winner[name].alias(name) for name in _FROM_WINNER)
+    return aggregate_by_id(rows, ["meeting_id"], first, *values).select(*_SCHEMA.names)
+
+
+def meeting_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of meetings. A batch is added to it without reading what it holds."""
+    return MergedTable(spark, path, _SCHEMA, _winners)
 
 
 def upsert_meetings(
-    table: UpsertTable, events: DataFrame, channel_map: DataFrame, progress: Progress | None = None
+    table: MergedTable, events: DataFrame, channel_map: DataFrame, progress: Progress | None = None
 ) -> None:
     """Merge any batch of events into the table.
 
@@ -45,13 +52,9 @@ def upsert_meetings(
             "status": F.when(is_cancellation(), "canceled").otherwise("active"),
             "start_time": F.col("booking_timestamp"),
             "first_received_at": F.col("received_at"),
-            "stored_week": week_start(utc_date("received_at")),
         }
     )
-    winner = F.max(F.struct(F.col("status") == "canceled", *_FROM_WINNER))
-    combine = {name: winner[name] for name in _FROM_WINNER}
-    combine["first_received_at"] = F.min("first_received_at")
-    table.upsert(changes, ["meeting_id"], combine, progress)
+    table.append(changes, progress)
 
 
 def update_meetings(
@@ -60,5 +63,5 @@ def update_meetings(
     """Merge the events that are new since the last run into the meeting table, and return it."""
     table = meeting_table(events.sparkSession, output)
     for batch in pending_batches(events, table, batches):
-        upsert_meetings(table, batch.events, channel_map, batch.progress())
-    return table.read().drop("received_at", "stored_week")
+        upsert_meetings(table, batch.events, channel_map, batch.progress)
+    return table.read().drop("received_at")

@@ -30,10 +30,13 @@ def _attributed(events: DataFrame, channel_map: DataFrame) -> DataFrame:
 
 
 def store_attributed(events: DataFrame, channel_map: DataFrame, output: str) -> None:
-    """Store whole weeks of events with their channel, replacing what those weeks held."""
+    """Store events with their channel. One that is stored already is replaced, by `delivery_id`."""
     dated = events.withColumn("ingest_week", week_start(utc_date("received_at")))
-    table = attributed_table(events.sparkSession, output)
-    table.replace_partitions(sized_for_writing(_attributed(dated, channel_map), "ingest_week"))
+    table, rows = attributed_table(events.sparkSession, output), _attributed(dated, channel_map)
+    if table.exists():
+        table.upsert(rows, ["ingest_week", "delivery_id"])
+    else:
+        table.replace_partitions(sized_for_writing(rows, "ingest_week"))
 
 
 def reattribute(channel_map: DataFrame, output: str) -> DataFrame:

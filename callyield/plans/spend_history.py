@@ -10,9 +10,10 @@ from pyspark.sql.types import DateType
 from callyield.functions.times import month_start
 from callyield.operators.spend import daily_spend
 from callyield.schemas import SPEND_SNAPSHOTS, TEXT, TOTAL_AMOUNT, record
+from callyield.sources.commits import Progress
 from callyield.sources.parquet import read_if_present
 from callyield.sources.partitions import in_partitions, partitions_of
-from callyield.sources.upsert_table import Progress, UpsertTable
+from callyield.sources.upsert_table import UpsertTable
 
 _SCHEMA = record(
     channel=TEXT,

@@ -96,4 +96,4 @@ def stream_booking_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     events = Tables(spark, data_dir).stream("invitee_events")
     path, checkpoint = _locations(spark, "live-booking-seats")
     totals.start_booking_seats(events, path, checkpoint).awaitTermination()
-    return totals.booking_seats_table(spark, path).read().drop("stored_week")
+    return totals.booking_seats_table(spark, path).read()

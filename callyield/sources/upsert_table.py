@@ -1,11 +1,8 @@
 """A Parquet table that takes upserts, rewrites only what they touch, and survives a stop."""
 
-import json
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from callyield.operators.grouping import aggregate_by_id
 from callyield.session import default_settings
-from callyield.sources.filesystem import Location
+from callyield.sources.commits import Commits, Progress
 from callyield.sources.parquet import empty_table
 from callyield.sources.partitions import (
     SPREAD_SMALL_WRITES,
@@ -22,18 +19,9 @@ from callyield.sources.partitions import (
     sized_for_writing,
 )
 
-# Any JSON values with which a job notes how far it has come.
-Progress = Mapping[str, Any]
-
 _IS_CHANGE = "_is_change"
 
 
-class _Commit(NamedTuple):
-    number: int
-    progress: Progress
-    in_journal: bool
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """Rows in `<path>/rows`, partitioned by a date column that is never null. One writer at a time.
@@ -51,15 +39,15 @@ class UpsertTable:
 
     def exists(self) -> bool:
         """Whether a write has ever succeeded."""
-        return self._last_commit().number > 0
+        return self._commits.last().number > 0
 
     def progress(self) -> Progress:
         """What the last successful write recorded. Empty for a new table."""
-        return self._last_commit().progress
+        return self._commits.last().progress
 
     def read(self) -> DataFrame:
         """The rows as of the last successful write."""
-        commit = self._last_commit()
+        commit = self._commits.last()
         if commit.number == 0:
             return empty_table(self.spark, self.schema)
         if not commit.in_journal:
@@ -84,7 +72,8 @@ class UpsertTable:
 
         `combine` gives columns an aggregate over a key's stored and changed rows. Other columns
         take the changed value. A key stays in the partition where it was first stored; unless the
-        partition is one of `keys`, finding it there takes a scan of the stored keys.
+        partition is one of `keys`, finding it there takes a scan of the stored keys. A large table
+        with such keys is better kept as a `MergedTable`.
         """
         rows = self.read_for_update()
         if self.exists():
@@ -130,23 +119,14 @@ class UpsertTable:
         writer.parquet(f"{self.path}/rows", "overwrite", self.partition)
 
     def _finish_swap(self) -> None:
-        commit = self._last_commit()
+        commit = self._commits.last()
         if commit.in_journal:
             self._write_rows(self._scan("journal"), "dynamic")
             self._commit(commit.progress, in_journal=False)
 
     @cached_property
-    def _commit_files(self) -> list[Location]:
-        # Commits alternate between two files, so a torn write leaves the one before intact.
-        return [Location(self.spark, f"{self.path}/commits/{slot}.json") for slot in range(2)]
-
-    def _last_commit(self) -> _Commit:
-        commits = [_Commit(number=0, progress={}, in_journal=False)]
-        for file in filter(Location.exists, self._commit_files):
-            with suppress(json.JSONDecodeError):
-                commits.append(_Commit(**json.loads(file.read_text())))
-        return max(commits, key=lambda commit: commit.number)
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.path)
 
     def _commit(self, progress: Progress, in_journal: bool) -> None:
-        commit = _Commit(self._last_commit().number + 1, dict(progress), in_journal)
-        self._commit_files[commit.number % 2].write_text(json.dumps(commit._asdict()))
+        self._commits.add(progress, in_journal)

@@ -1,12 +1,14 @@
 """What the streaming jobs share: starting them, and writing their results exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callyield.session import default_settings, is_single_machine
+from callyield.sources.commits import Progress
+from callyield.sources.merged_table import MergedTable
 from callyield.sources.partitions import SPREAD_SMALL_WRITES
 from callyield.sources.upsert_table import UpsertTable
 
@@ -59,15 +61,13 @@ def start_updating(
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A sink that adds each micro-batch's `summarize`d figures to a table, exactly once.
+    """A sink that lets `add` write each micro-batch to a table exactly once.
 
     The table commits the stream's position together with the rows, and so recognizes a replay.
     """
 
-    table: UpsertTable
-    keys: Sequence[str]
-    combine: Mapping[str, Column]
-    summarize: Callable[[DataFrame], DataFrame]
+    table: UpsertTable | MergedTable
+    add: Callable[[DataFrame, Progress], None]
 
     def __call__(self, batch: DataFrame, number: int) -> None:
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -82,8 +82,4 @@ class RunningTotals:
                 f"{self.table.path} is at {stored} but the stream is at {position}: "
                 "the table and the checkpoint do not belong together"
             )
-        changes = self.summarize(batch).persist()
-        try:
-            self.table.upsert(changes, self.keys, self.combine, position)
-        finally:
-            changes.unpersist()
+        self.add(batch, position)

@@ -3,18 +3,21 @@
 Spark cannot count distinct values on a stream. These jobs keep one row of state for each thing that
 is counted, and add to the table those that a micro-batch sees for the first time. The state is an
 aggregation rather than `dropDuplicates`, because only an aggregation merges the copies of a hot key
-before the shuffle.
+before the shuffle. It counts a key's rows, and a key is new if the batch itself has all of them. No
+clock is involved.
 
 Every job takes a stream, the path of its table, its checkpoint folder and a trigger interval.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, TimestampType
 
 from callyield.functions.numbers import total_amount
-from callyield.functions.times import month_start, utc_date, week_label, week_start
+from callyield.functions.times import month_start, utc_date, week_label
 from callyield.operators.channels import channel_leaderboard, with_cpb
 from callyield.operators.documents import delivery_health
 from callyield.operators.enrich import attribute_channels, canonical_events, price_events
@@ -22,6 +25,8 @@ from callyield.operators.hosts import host_week_rows
 from callyield.operators.lifecycle import is_cancellation, is_creation
 from callyield.operators.selection import drop_missing, drop_null_result
 from callyield.schemas import TEXT, TOTAL_AMOUNT, record
+from callyield.sources.commits import Progress
+from callyield.sources.merged_table import MergedTable
 from callyield.sources.parquet import publish, read_if_present
 from callyield.sources.upsert_table import UpsertTable
 from callyield.streaming.runtime import RunningTotals, start_updating
@@ -30,25 +35,36 @@ _HEALTH_COUNTS = ("deliveries", "n_missing", "n_invalid", "n_events", "n_other",
 _SEAT_COUNTS = ("seats", "canceled_seats", "active_seats")
 
 
-def _stamped(stream: DataFrame) -> DataFrame:
-    """Add `batch_time`: the start of the micro-batch. A replay of it gets the same value."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+def _tallied(stream: DataFrame, keys: list[str], *carried: str, **conditions: Column) -> DataFrame:
+    """A micro-batch's rows with 1 for each condition met, and its keys with their totals so far."""
+    marks = (condition.cast("bigint").alias(name) for name, condition in conditions.items())
+    rows = stream.select(*keys, *carried, *marks)
+    totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(f"{name}_ever") for name in conditions))
+    return totals.unionByName(rows, allowMissingColumns=True)
 
 
-def _first_time(condition: Column) -> Column:
-    """Aggregate: 1 in the first micro-batch where a row of the group meets `condition`, else 0."""
-    batch_time = F.col("batch_time")
-    return F.min(F.when(condition, batch_time)).eqNullSafe(F.max(batch_time)).cast("bigint")
+def _first_time(name: str) -> Column:
+    """Aggregate over a `_tallied` key: 1 if this batch is the first to meet a condition, else 0."""
+    is_first = (F.sum(name) > 0) & (F.sum(name) == F.max(f"{name}_ever"))
+    return is_first.cast("bigint").alias(name)
 
 
-def _newly_seen(stream: DataFrame, group: list[str], identifier: str, name: str) -> DataFrame:
-    """Each micro-batch's identifiers by group, with 1 in `name` for those not seen there before."""
-    is_new = _first_time(F.col(identifier).isNotNull())
-    return _stamped(stream).groupBy(*group, identifier).agg(is_new.alias(name))
+def _adding_up(
+    table: UpsertTable,
+    keys: list[str],
+    amounts: Iterable[str],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> RunningTotals:
+    """A sink that adds the `amounts` of each summarized micro-batch to the table's rows."""
 
+    def add(batch: DataFrame, position: Progress) -> None:
+        changes = summarize(batch).persist()
+        try:
+            table.upsert(changes, keys, {name: F.sum(name) for name in amounts}, position)
+        finally:
+            changes.unpersist()
 
-def _sums(*names: str) -> dict[str, Column]:
-    return {name: F.sum(name) for name in names}
+    return RunningTotals(table, add)
 
 
 def daily_bookings_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -65,17 +81,19 @@ def start_daily_bookings(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the distinct bookings per start date and channel."""
+    counted = ["booking_date", "channel", "booking_id"]
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("booking_date", F.col("channel").alias("source")).agg(
+        new = batch.groupBy(*counted).agg(_first_time("bookings"))
+        return new.groupBy("booking_date", F.col("channel").alias("source")).agg(
             F.sum("bookings").alias("bookings"), month_start("booking_date").alias("month")
         )
 
     facts = attribute_channels(canonical_events(events), channel_map)
     dated = drop_null_result(drop_missing(facts, "channel"), "booking_date")
-    seen = _newly_seen(dated, ["booking_date", "channel"], "booking_id", "bookings")
+    seen = _tallied(dated, counted, bookings=F.col("booking_id").isNotNull())
     table = daily_bookings_table(events.sparkSession, output)
-    sink = RunningTotals(table, ["month", "booking_date", "source"], _sums("bookings"), summarize)
+    sink = _adding_up(table, ["month", "booking_date", "source"], ["bookings"], summarize)
     return start_updating(seen, sink, checkpoint, every)
 
 
@@ -91,19 +109,21 @@ def start_host_weekly_meetings(
     events: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the distinct meetings per host name and week."""
+    counted = ["user_name", "week", "meeting_id"]
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("user_name", "week").agg(
+        new = batch.groupBy(*counted).agg(_first_time("meetings"))
+        return new.groupBy("user_name", "week").agg(
             F.sum("meetings").alias("meetings"),
             week_label(F.col("week")).alias("week_label"),
             month_start("week").alias("month"),
         )
 
     host_facts = host_week_rows(canonical_events(events))
-    seen = _newly_seen(host_facts, ["user_name", "week"], "meeting_id", "meetings")
+    seen = _tallied(host_facts, counted, meetings=F.col("meeting_id").isNotNull())
     table = host_weekly_table(events.sparkSession, output)
     keys = ["month", "week", "week_label", "user_name"]
-    sink = RunningTotals(table, keys, _sums("meetings"), summarize)
+    sink = _adding_up(table, keys, ["meetings"], summarize)
     return start_updating(seen, sink, checkpoint, every)
 
 
@@ -128,9 +148,15 @@ def start_channel_leaderboard(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each channel's sums in `<output>/totals`, and rank them in `<output>/leaderboard`."""
+    counted = ["channel", "booking_id"]
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("channel").agg(
+        bookings = batch.groupBy(*counted).agg(
+            _first_time("is_new"),
+            F.sum("spend").alias("spend"),
+            F.min("received_at").alias("received_at"),
+        )
+        return bookings.groupBy("channel").agg(
             F.sum("is_new").alias("total_bookings"),
             total_amount("spend").alias("total_spend"),
             F.min(utc_date("received_at")).alias("since"),
@@ -140,18 +166,16 @@ def start_channel_leaderboard(
         channel=TEXT, total_bookings=LongType(), total_spend=TOTAL_AMOUNT, since=DateType()
     )
     totals = UpsertTable(events.sparkSession, f"{output}/totals", schema, "since")
-    add = RunningTotals(totals, ["channel"], _sums("total_bookings", "total_spend"), summarize)
+    add = _adding_up(totals, ["channel"], ["total_bookings", "total_spend"], summarize)
 
     def add_and_rank(batch: DataFrame, number: int) -> None:
         add(batch, number)
         publish(channel_leaderboard(with_cpb(totals.read().drop("since"))), f"{output}/leaderboard")
 
     facts = drop_missing(attribute_channels(canonical_events(events), channel_map), "channel")
-    # Every row adds its day's spend, so that half of the stream needs no state.
-    spent = price_events(facts, spend).select("channel", "spend", "received_at")
-    seen = _newly_seen(facts, ["channel"], "booking_id", "is_new")
-    both = seen.unionByName(spent, allowMissingColumns=True)
-    return start_updating(both, add_and_rank, checkpoint, every)
+    is_booking = F.col("booking_id").isNotNull()
+    seen = _tallied(price_events(facts, spend), counted, "spend", "received_at", is_new=is_booking)
+    return start_updating(seen, add_and_rank, checkpoint, every)
 
 
 def delivery_health_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -170,43 +194,39 @@ def start_delivery_health(
         return delivery_health(batch).withColumn("month", month_start(utc_date("window_start")))
 
     table = delivery_health_table(deliveries.sparkSession, output)
-    sink = RunningTotals(table, ["month", "window_start"], _sums(*_HEALTH_COUNTS), summarize)
+    sink = _adding_up(table, ["month", "window_start"], _HEALTH_COUNTS, summarize)
     return start_updating(deliveries, sink, checkpoint, every)
 
 
-def booking_seats_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that `start_booking_seats` keeps."""
+def _seat_totals(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _SEAT_COUNTS)
+    last = F.max("last_received_at").alias("last_received_at")
+    return rows.groupBy("booking_id").agg(*sums, last)
+
+
+def booking_seats_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that `start_booking_seats` keeps. Each micro-batch adds its bookings' changes."""
     counts = dict.fromkeys(_SEAT_COUNTS, LongType())
-    schema = record(
-        booking_id=TEXT, **counts, last_received_at=TimestampType(), stored_week=DateType()
-    )
-    return UpsertTable(spark, path, schema, "stored_week")
+    schema = record(booking_id=TEXT, **counts, last_received_at=TimestampType())
+    return MergedTable(spark, path, schema, _seat_totals)
 
 
 def start_booking_seats(
     events: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each booking's seats. A cancellation is final, even if it comes first or alone."""
-    combine = {**_sums(*_SEAT_COUNTS), "last_received_at": F.max("last_received_at")}
+    seat, table = ["booking_id", "meeting_id"], booking_seats_table(events.sparkSession, output)
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return (
-            batch.withColumn("active_seats", F.col("seats") - F.col("canceled_seats"))
-            .groupBy("booking_id")
-            .agg(*(total.alias(name) for name, total in combine.items()))
-            .withColumn("stored_week", week_start(utc_date("last_received_at")))
+    def add(batch: DataFrame, position: Progress) -> None:
+        changes = batch.groupBy(*seat).agg(
+            _first_time("seats"),
+            _first_time("canceled_seats"),
+            F.max("received_at").alias("last_received_at"),
         )
+        active = F.col("seats") - F.col("canceled_seats")
+        table.append(changes.withColumn("active_seats", active), position)
 
     relevant = canonical_events(events.where(is_creation() | is_cancellation()))
-    seats = (
-        _stamped(drop_missing(relevant, "booking_id", "meeting_id"))
-        .groupBy("booking_id", "meeting_id")
-        .agg(
-            _first_time(F.lit(True)).alias("seats"),
-            _first_time(is_cancellation()).alias("canceled_seats"),
-            F.max("received_at").alias("last_received_at"),
-        )
-    )
-    table = booking_seats_table(events.sparkSession, output)
-    sink = RunningTotals(table, ["booking_id"], combine, summarize)
-    return start_updating(seats, sink, checkpoint, every)
+    marks = {"seats": F.lit(True), "canceled_seats": is_cancellation()}
+    seats = _tallied(drop_missing(relevant, *seat), seat, "received_at", **marks)
+    return start_updating(seats, RunningTotals(table, add), checkpoint, every)
