@@ -15,6 +15,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+# Records further apart than this are separated by a break, such as a placeholder date makes.
+LONGEST_PAUSE_DAYS = 366
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|{_OFFSET})\z"

@@ -10,11 +10,9 @@ whole fit is aggregates and windows over one row per channel and day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callyield.functions.times import LONGEST_PAUSE_DAYS
 from callyield.operators.spend import spend_days
 
-# How far back a channel's history is taken to say anything about its future.
-TRAINING_DAYS = 26 * 7
-
 # The part of a day's spend that still works on the next day, and for how many days it is followed.
 CARRY_OVER = 0.5
 CARRY_DAYS = 7
@@ -23,15 +21,23 @@ CARRY_DAYS = 7
 SPIKE_LIMIT = 3.0
 
 
-def _every_day(daily: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """(channel, created_date, actual) for each day of a span, from a channel's first booking."""
-    booked_on = F.col("created_date")
+def _every_day(daily: DataFrame, last_day: Column, horizon: int, pause: int) -> DataFrame:
+    """(channel, created_date, actual) from a channel's first booking to `last_day`, less breaks."""
+    booked_on, until = F.col("created_date"), F.col("until")
     next_booking = F.lead(booked_on).over(Window.partitionBy("channel").orderBy(booked_on))
+    # A silence that lasts into the forecast does count, as a sign that the channel has stopped.
+    empty_days = (
+        F.when(F.datediff(until, booked_on) <= pause, F.datediff(until, booked_on))
+        .when(F.datediff(last_day, until) <= horizon, pause + horizon - F.datediff(last_day, until))
+        .otherwise(0)
+    )
+    n_empty = F.least(empty_days, F.datediff(until, booked_on))
+    after = F.slice(F.sequence(F.date_sub(until, n_empty), until), 2, n_empty)
     return (
-        daily.withColumn("since", F.greatest(booked_on, first_day))
+        daily.where(booked_on <= last_day)
         .withColumn("until", F.least(F.date_sub(next_booking, 1), last_day))
-        .where(last_day.isNotNull() & (F.col("since") <= F.col("until")))
-        .withColumn("day", F.explode(F.sequence("since", "until")))
+        .withColumn("days", F.array_prepend(after, booked_on))
+        .withColumn("day", F.explode("days"))
         .select(
             "channel",
             F.col("day").alias("created_date"),
@@ -40,7 +46,7 @@ def _every_day(daily: DataFrame, first_day: Column, last_day: Column) -> DataFra
     )
 
 
-def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int) -> DataFrame:
+def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int, pause: int) -> DataFrame:
     """The days of each channel that has training days, with `actual`, `is_training` and `spend`."""
     keys = ["channel", "created_date"]
     last_day = snapshot.agg(F.max("snapshot_date")).scalar()
@@ -49,7 +55,7 @@ def _calendar(daily: DataFrame, snapshot: DataFrame, horizon: int) -> DataFrame:
         "channel", F.col("spend_date").alias("created_date"), F.col("spend").cast("double")
     )
     return (
-        _every_day(daily, F.date_sub(last_day, horizon + TRAINING_DAYS), last_day)
+        _every_day(daily, last_day, horizon, pause)
         .withColumn("is_training", F.col("created_date") <= F.date_sub(last_day, horizon))
         .withColumn("has_history", F.bool_or("is_training").over(Window.partitionBy("channel")))
         .where("has_history")
@@ -95,12 +101,20 @@ def _level() -> Column:
     return usual + slope * (x - F.regr_avgx(y, x).over(channel))
 
 
-def bookings_forecast(daily: DataFrame, snapshot: DataFrame, horizon: int = 28) -> DataFrame:
+def bookings_forecast(
+    daily: DataFrame,
+    snapshot: DataFrame,
+    horizon: int = 28,
+    longest_pause: int = LONGEST_PAUSE_DAYS,
+) -> DataFrame:
     """(channel, created_date, actual, forecast) for the `horizon` days up to a snapshot's date.
 
-    `daily` is `daily_new_bookings`. Its counts on those days are reported but never used.
+    `daily` is `daily_new_bookings`. Its counts on those days are reported but never used. Every
+    earlier count is used, however old, and so are the empty days in between. Only a silence of more
+    than `longest_pause` days is read as a break in the records rather than as days without demand.
     """
-    days = _with_weekday_factor(_with_spend_pressure(_calendar(daily, snapshot, horizon)))
+    calendar = _calendar(daily, snapshot, horizon, longest_pause)
+    days = _with_weekday_factor(_with_spend_pressure(calendar))
     return (
         days.withColumn("forecast", F.greatest(F.col("factor") * _level(), F.lit(0.0)))
         .where(~F.col("is_training"))

@@ -11,27 +11,22 @@ to randomly reweighted weeks. The fits' spread shows the uncertainty, and their
 decide the budget.
 """
 
-import sys
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callyield.functions.text import ascii_lower
+from callyield.functions.times import LONGEST_PAUSE_DAYS
 from callyield.operators.lifecycle import new_bookings
 from callyield.operators.spend import spend_days
-from callyield.session import materialize
-
-# Executors run `_fit` without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from callyield.session import materialize, ship_library
 
 # The curve shapes tried: daily carry-over, and half saturation as a multiple of the mean spend.
 SHAPES = tuple(product((0.0, 0.2, 0.4, 0.6, 0.8), (0.5, 1.0, 2.0, 4.0)))
 SWEEPS = 25
-HISTORY_DAYS = 730
 
 # A channel that reports on this share of days is always on: its gaps are lost reports, not pauses.
 ALWAYS_ON = 0.75
@@ -56,10 +51,11 @@ def _saturated(spend: pd.Series) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def _daily_table(rows: pd.DataFrame) -> tuple[pd.Series, pd.DataFrame]:
-    """The bookings, and one column of spend per paying channel, for every day without gaps."""
-    rows = rows.assign(day=pd.to_datetime(rows["day"]))
-    calendar = pd.date_range(rows["day"].min(), rows["day"].max())
+def _daily_table(rows: pd.DataFrame, longest_pause: int) -> tuple[pd.Series, pd.DataFrame]:
+    """The bookings, and a column of spend per paying channel, for each day that the feed covers."""
+    reported = np.unique(rows.dropna(subset="channel")["day"])
+    spans = (np.arange(a, b) for a, b in pairwise(reported) if b - a <= longest_pause)
+    calendar = np.unique(np.concatenate([reported, *spans]))
     bookings = rows.groupby("day")["bookings"].sum().reindex(calendar, fill_value=0)
     spend = rows.dropna(subset="channel").pivot(index="day", columns="channel", values="spend")
     spend = spend.reindex(calendar)
@@ -88,12 +84,12 @@ def _backfit(target: np.ndarray, candidates: dict, prior_ceilings: dict) -> tupl
     return chosen, 1 - (residual @ residual) / (target @ target)
 
 
-def _fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def _fit(key: tuple, rows: pd.DataFrame, longest_pause: int) -> pd.DataFrame:
     """The curves of the replicate whose number is in `key`."""
-    bookings, spend = _daily_table(rows)
+    bookings, spend = _daily_table(rows, longest_pause)
     week = np.arange(len(bookings)) // 7
     root_weight = np.sqrt(np.random.default_rng(key[0]).exponential(size=week[-1] + 1))[week, None]
-    weekdays, _ = np.linalg.qr(pd.get_dummies(bookings.index.weekday).to_numpy() * root_weight)
+    weekdays, _ = np.linalg.qr(pd.get_dummies(bookings.index % 7).to_numpy() * root_weight)
 
     def beyond_weekday(columns: np.ndarray) -> np.ndarray:
         weighted = columns * root_weight
@@ -113,14 +109,20 @@ def _fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def response_curves(events: DataFrame, spend: DataFrame, replicates: int = 32) -> DataFrame:
-    """One fitted curve per replicate and channel, over the last days of a spend snapshot.
+def response_curves(
+    events: DataFrame,
+    spend: DataFrame,
+    replicates: int = 32,
+    longest_pause: int = LONGEST_PAUSE_DAYS,
+) -> DataFrame:
+    """One fitted curve per replicate and channel, over all the days of a spend snapshot.
 
+    Where the whole feed is silent for more than `longest_pause` days, spend is unknown, not zero.
     Channel labels are matched without regard to case and outer spaces, and refunds are ignored.
     `r_squared` is the part of the variation beyond the weekday pattern that spend explains.
     """
-    is_recent = F.datediff("snapshot_date", "spend_date").between(0, HISTORY_DAYS)
-    usable = spend.where(is_recent & (F.col("spend") >= 0))
+    ship_library(events.sparkSession)
+    usable = spend.where("spend_date <= snapshot_date AND spend >= 0")
     tidy = usable.withColumn("channel", ascii_lower(F.trim("channel")))
     paid = spend_days(tidy).selectExpr("spend_date AS day", "channel", "double(spend) AS spend")
     first_day, last_day = (paid.agg(edge("day")).scalar() for edge in (F.min, F.max))
@@ -132,9 +134,10 @@ def response_curves(events: DataFrame, spend: DataFrame, replicates: int = 32) -
     )
     return (
         paid.unionByName(booked, allowMissingColumns=True)
+        .withColumn("day", F.unix_date("day"))
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
         .groupBy("replicate")
-        .applyInPandas(_fit, _CURVE)
+        .applyInPandas(lambda key, rows: _fit(key, rows, longest_pause), _CURVE)
     )
 
 

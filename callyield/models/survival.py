@@ -17,28 +17,41 @@ def cancellation_survival(events: DataFrame) -> DataFrame:
     A meeting is followed from its creation until it is canceled, its call starts or the log ends.
     A plain cancellation rate flatters channels whose calls are recent or booked at short notice,
     because those had little time to be canceled. This curve compares channels at equal age.
+
+    An event whose time is unreadable counts at its arrival. `left_out` is the channel's number of
+    meetings without an age: those that end before they are created, or were never seen created.
     """
-    creation = by_arrival("channel", "created_timestamp", "booking_timestamp")
+    happened = F.coalesce("created_timestamp", "received_at")
+    creation = by_arrival("channel", happened.alias("created"), "booking_timestamp")
     signs = drop_missing(events.where(is_creation() | is_cancellation()), "meeting_id").select(
         "meeting_id",
         F.when(is_creation(), creation).alias("creation"),
-        F.when(is_cancellation(), F.col("created_timestamp")).alias("canceled_at"),
+        F.when(is_cancellation(), happened).alias("canceled_at"),
+        F.col("channel").alias("any_channel"),
     )
-    earliest = (F.min(name).alias(name) for name in ("creation", "canceled_at"))
-    meetings = aggregate_by_id(signs, ["meeting_id"], *earliest).select("creation.*", "canceled_at")
+    earliest = (F.min(name).alias(name) for name in signs.columns[1:])
+    channel = F.nvl2("creation", "creation.channel", "any_channel")
+    meetings = aggregate_by_id(signs, ["meeting_id"], *earliest).withColumn("channel", channel)
     log_end = events.agg(F.max("received_at")).scalar()
-    age = micros_between("created_timestamp", "followed_until")
+    age = micros_between("creation.created", "followed_until")
+    has_age = (age >= 0).eqNullSafe(True)
+    day = F.when(has_age, floor_div(age, MICROS_PER_DAY)).otherwise(0).cast("int").alias("day")
     by_day = Window.partitionBy("channel").orderBy("day")
     at_risk = F.sum("leaving").over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    staying = 1 - F.zeroifnull(F.try_divide("canceled", "at_risk"))
     return (
         label_unmapped(meetings)
-        .withColumn("followed_until", F.least("canceled_at", "booking_timestamp", log_end))
-        .where(age >= 0)
-        .groupBy("channel", floor_div(age, MICROS_PER_DAY).cast("int").alias("day"))
+        .withColumn("followed_until", F.least("canceled_at", "creation.booking_timestamp", log_end))
+        .groupBy("channel", day)
         .agg(
-            F.count("*").alias("leaving"),
-            F.count_if(F.col("canceled_at") == F.col("followed_until")).alias("canceled"),
+            F.count_if(has_age).alias("leaving"),
+            F.count_if(has_age & F.expr("canceled_at = followed_until")).alias("canceled"),
+            F.count_if(~has_age).alias("ageless"),
+        )
+        .withColumn("at_risk", at_risk)
+        .select(
+            *("channel", "day", "at_risk", "canceled"),
+            F.product(staying).over(by_day).alias("still_booked"),
+            F.sum("ageless").over(Window.partitionBy("channel")).alias("left_out"),
         )
-        .select("channel", "day", at_risk.alias("at_risk"), "canceled")
-        .withColumn("still_booked", F.product(F.expr("1 - canceled / at_risk")).over(by_day))
     )

@@ -7,7 +7,7 @@ only after the touches are reduced to one row per channel or month.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callyield.functions.numbers import ratio, total_amount
+from callyield.functions.numbers import ratio
 from callyield.functions.text import booker_key
 from callyield.functions.times import month_start, utc_date
 from callyield.operators.enrich import label_unmapped
@@ -79,20 +79,24 @@ def booker_cohorts(events: DataFrame) -> DataFrame:
 def cost_per_new_booker(events: DataFrame, spend: DataFrame) -> DataFrame:
     """Per channel and month: the people whose very first meeting it brought, and the spend on each.
 
-    Unlike cost per booking, this gives no credit for people who were already customers.
+    Unlike cost per booking, this gives no credit for people who were already customers. A person
+    counts in the month in which they booked, like the spend; in that of arrival only if the time is
+    unreadable. Where no amount was reported, spend and cost are null rather than 0.
     """
     keys = ["channel", "month"]
+    booked_at = F.coalesce("created_timestamp", "received_at").alias("booked_at")
     acquired = (
-        touches(events)
+        touches(events, booked_at)
         .groupBy("booker")
-        .agg(F.min(by_arrival("channel")).alias("first"))
-        .groupBy("first.channel", month_start(utc_date("first.received_at")).alias("month"))
+        .agg(F.min(F.struct("booked_at", by_arrival(), "channel")).alias("first"))
+        .groupBy("first.channel", month_start(utc_date("first.booked_at")).alias("month"))
         .agg(F.count("*").alias("new_bookers"))
     )
     paid = (
         drop_missing(spend.withColumn("month", month_start("spend_date")), *keys)
         .groupBy(*keys)
-        .agg(total_amount("spend").alias("spend"))
+        .agg(F.sum("spend").alias("spend"))
     )
     cost = ratio(F.col("spend"), F.col("new_bookers"))
-    return acquired.join(paid, keys, "full").fillna(0).withColumn("cost_per_new_booker", cost)
+    months = acquired.join(paid, keys, "full").fillna(0, "new_bookers")
+    return months.withColumn("cost_per_new_booker", cost)

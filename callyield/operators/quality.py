@@ -22,6 +22,7 @@ from callyield.operators.lifecycle import (
     is_creation,
     with_replacements,
 )
+from callyield.operators.ordered import with_next
 from callyield.operators.selection import drop_missing
 
 
@@ -109,10 +110,13 @@ def delivery_gaps(deliveries: DataFrame, longer_than: timedelta = timedelta(hour
     """
     limit = longer_than // timedelta(microseconds=1)
     silence = micros_between("silent_from", "silent_until")
+    period = floor_div(F.unix_micros("received_at"), limit).alias("period")
+    periods = deliveries.groupBy(period).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("silent_from")
+    )
     return (
-        deliveries.groupBy(floor_div(F.unix_micros("received_at"), limit).alias("period"))
-        .agg(F.min("received_at").alias("silent_until"), F.max("received_at").alias("last"))
-        .select(F.lag("last").over(Window.orderBy("period")).alias("silent_from"), "silent_until")
+        with_next(periods, ["period"], ["first"])
+        .select("silent_from", F.col("next.first").alias("silent_until"))
         .where(silence > limit)
         .withColumn("minutes", silence / MICROS_PER_MINUTE)
     )

@@ -45,13 +45,8 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
 
 def filter_options(facts: DataFrame) -> DataFrame:
     """(filter_name, choice): every channel with events, and every host of a call with a start."""
-    hosts = drop_missing(facts, "booking_timestamp").select(
-        F.explode(host_names(F.col("memberships"))).alias("host")
-    )
-    channel_choices, host_choices = (
-        distinct_values(rows, name).select(
-            F.lit(name).alias("filter_name"), F.col(name).alias("choice")
-        )
-        for rows, name in ((facts, "channel"), (hosts, "host"))
-    )
-    return channel_choices.unionByName(host_choices)
+    hosts = F.when(F.col("booking_timestamp").isNotNull(), host_names(F.col("memberships")))
+    choices = F.array_prepend(F.coalesce(hosts, F.array()), F.col("channel"))
+    filter_name = F.when(F.col("place") == 0, "channel").otherwise("host").alias("filter_name")
+    listed = facts.select(F.posexplode_outer(choices).alias("place", "choice"))
+    return drop_missing(listed, "choice").select(filter_name, "choice").distinct()
