@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callyield import schemas
+from callyield.functions.text import EVENT_PREFIX, EVENT_SUFFIX
 from callyield.operators.exports import split_records
-from callyield.operators.spend import latest_snapshot
+from callyield.operators.series import SERIES_KINDS
+from callyield.operators.spend import latest_snapshot, snapshot_date_for, snapshots_until
 from callyield.plans import cleaning, event_files, exports, ingest, reattribution, reports
+from callyield.plans.booking_history import update_booking_history
+from callyield.plans.erasure import erase_lapsed_bookers
 from callyield.plans.incremental_facts import update_facts
 from callyield.plans.meeting_status import update_meetings
 from callyield.plans.spend_history import update_spend_history
@@ -25,13 +29,16 @@ from callyield.sources.csv_files import read_csv
 from callyield.sources.event_log import read_logged_events, read_logged_objects
 from callyield.sources.object_store import read_event_folder
 from callyield.sources.parquet import read_stream, read_table
-from callyield.sources.spend_files import read_spend_for_run
+from callyield.sources.spend_files import read_spend_file, read_spend_files
 from callyield.streaming import deliveries, matching, totals
 
 BATCH_JOBS = {
     "ingest": ingest.ingest_webhooks,
     "end-to-end": ingest.webhooks_to_leaderboard,
+    "replay": ingest.replay_wrapped_bodies,
+    "inventory": event_files.take_inventory,
     "load": event_files.load_event_files,
+    "load-typed": event_files.publish_typed_events,
     "compact": event_files.compact_event_files,
     "quarantine": cleaning.quarantine_events,
     "dedup": cleaning.remove_redeliveries,
@@ -41,11 +48,14 @@ BATCH_JOBS = {
     "reports": reports.report_event_files,
     "dashboard": reports.refresh_dashboard,
     "dashboard-from-facts": reports.write_dashboard,
+    "series": reports.write_series,
     "update-facts": update_facts,
     "update-meetings": update_meetings,
     "update-spend": update_spend_history,
+    "update-history": update_booking_history,
     "attribute": reattribution.store_attributed,
     "reattribute": reattribution.reattribute,
+    "erase": erase_lapsed_bookers,
 }
 
 STREAMING_JOBS = {
@@ -63,7 +73,7 @@ STREAMING_JOBS = {
 _LOG_OPTION = {"--log": "JSON event log, as `ingest` and `stream-ingest` write it"}
 _SPEND_OPTIONS = {
     "--snapshots": "Parquet table of spend snapshots",
-    "--spend-files": "folder of dated spend files, of which that of the day before the run is read",
+    "--spend-files": "folder of dated spend files",
 }
 
 # For each input of a job, the options of which exactly one must name it.
@@ -90,6 +100,13 @@ _PLAIN_OPTIONS = {
     "batches": {"type": int, "default": 1, "help": "in how many steps to load a backlog"},
     "selected_channels": {"nargs": "*", "help": "channels for the daily tab (default: all)"},
     "selected_hosts": {"nargs": "*", "help": "hosts for the meeting load tab (default: all)"},
+    "observed_hours": {"action": "store_true", "help": "leave empty hours out of the heatmap"},
+    "series_kind": {"required": True, "choices": SERIES_KINDS},
+    "series_name": {"required": True, "help": "the exact name of the channel or host"},
+    "folder": {"required": True, "help": "the folder to list"},
+    "prefix": {"default": EVENT_PREFIX, "help": "how the keys of event files begin"},
+    "suffix": {"default": EVENT_SUFFIX, "help": "how the keys of event files end"},
+    "cutoff": {"required": True, "type": datetime.fromisoformat, "help": "a time with its zone"},
 }
 
 
@@ -110,7 +127,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 "--run-time",
                 type=datetime.fromisoformat,
                 default=datetime.now(UTC),
-                help="such as 2025-04-02T03:30:00Z (default: now)",
+                help="such as 2025-04-02T03:30:00Z; later snapshots are ignored (default: now)",
             )
 
 
@@ -128,6 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_snapshots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The snapshots that exist at the run time. Of files, only the history needs more than one."""
+    day = snapshot_date_for(options.run_time)
+    if options.snapshots:
+        return snapshots_until(read_table(spark, options.snapshots, schemas.SPEND_SNAPSHOTS), day)
+    read_files = read_spend_files if options.command == "update-spend" else read_spend_file
+    return read_files(spark, options.spend_files, day)
+
+
 def _read_input(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
     as_stream = options.command in STREAMING_JOBS
     read_source = read_stream if as_stream else read_table
@@ -152,19 +178,18 @@ def _read_input(spark: SparkSession, name: str, options: argparse.Namespace) ->
             return read_csv(spark, options.csv)
         case "export":
             return split_records(read_table(spark, options.records, schemas.EXPORT_RECORDS))
-        case "snapshots" if options.spend_files:
-            return read_spend_for_run(spark, options.spend_files, options.run_time)
         case "snapshots":
-            return read_table(spark, options.snapshots, schemas.SPEND_SNAPSHOTS)
+            return _read_snapshots(spark, options)
         case "spend":
-            return latest_snapshot(_read_input(spark, "snapshots", options))
+            return latest_snapshot(_read_snapshots(spark, options))
     raise ValueError(f"Unknown input {name}")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = (BATCH_JOBS | STREAMING_JOBS)[options.command]
     parameters = inspect.signature(job).parameters
-    given = {name: value for name, value in vars(options).items() if name in parameters}
+    available = {"spark": spark, **vars(options)}
+    given = {name: value for name, value in available.items() if name in parameters}
     inputs = {
         name: _read_input(spark, name, options) for name in parameters if name in _INPUT_OPTIONS
     }

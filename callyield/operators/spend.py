@@ -33,6 +33,11 @@ def snapshot_on(snapshots: DataFrame, day: date) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == F.lit(day.isoformat()).cast("date"))
 
 
+def snapshots_until(snapshots: DataFrame, day: date) -> DataFrame:
+    """The rows of the snapshots dated `day` or earlier."""
+    return snapshots.where(F.col("snapshot_date") <= F.lit(day.isoformat()).cast("date"))
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rows of the newest snapshot."""
     newest = snapshots.agg(F.max("snapshot_date")).scalar()

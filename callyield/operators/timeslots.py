@@ -59,6 +59,20 @@ def weekday_hour_heatmap(slots: DataFrame, hours: Sequence[int] | None = HOURS)
     )
 
 
+def heatmap_cells(heatmap: DataFrame) -> DataFrame:
+    """A `weekday_hour_heatmap` as one row per cell, with its `column_no` counted from 1."""
+    headings = heatmap.columns[2:]
+    hours = F.lit([int(heading.removeprefix("h")) for heading in headings]).cast("array<int>")
+    cells = F.posexplode(F.array(*headings).cast("array<bigint>")).alias("n", "bookings")
+    return heatmap.select("day_of_week", "day_no", cells).select(
+        "day_of_week",
+        hours[F.col("n")].alias("hour"),
+        "day_no",
+        (F.col("n") + 1).alias("column_no"),
+        "bookings",
+    )
+
+
 def hour_histogram(slots: DataFrame, bins: int = 24) -> DataFrame:
     """(bin, lower_edge, upper_edge, n): rows by start hour, in equal bins over the observed range.
 

@@ -11,6 +11,7 @@ from callyield.operators.enrich import (
     canonical_events,
     price_events,
 )
+from callyield.operators.recovery import recover_events
 from callyield.sources.event_log import append_to_log, read_log, read_logged_events
 from callyield.sources.parquet import publish
 
@@ -21,6 +22,22 @@ def ingest_webhooks(deliveries: DataFrame, output: str) -> DataFrame:
     return read_log(deliveries.sparkSession, output)
 
 
+def replay_wrapped_bodies(deliveries: DataFrame, output: str) -> DataFrame:
+    """Append the events that only occur inside wrapped bodies to the log, each once.
+
+    A replayed event keeps its time of arrival, and gets an id made of its delivery and its place in
+    the body, so a second run appends nothing. Returns what `recover_events` found.
+    """
+    found = recover_events(deliveries)
+    replayed = found.where(F.col("outcome") == "replayed").select(
+        F.md5(F.concat_ws("#", "delivery_id", "place")).alias("delivery_id"),
+        "received_at",
+        F.col("document").alias("body"),
+    )
+    append_to_log(log_records(replayed), output)
+    return found
+
+
 def webhooks_to_leaderboard(
     deliveries: DataFrame, channel_map: DataFrame, spend: DataFrame, output: str
 ) -> DataFrame:

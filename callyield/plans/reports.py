@@ -14,6 +14,7 @@ from callyield.operators import channels, hosts, timeslots
 from callyield.operators.documents import event_files, parse_documents
 from callyield.operators.enrich import FACT_COLUMNS, booking_facts
 from callyield.operators.selection import Selection, filter_options, keep_selected
+from callyield.operators.series import series
 from callyield.plans.exports import import_export
 from callyield.schemas import TOTAL_AMOUNT
 from callyield.session import run_together
@@ -47,11 +48,14 @@ def write_dashboard(
     output: str,
     selected_channels: Selection = None,
     selected_hosts: Selection = None,
+    observed_hours: bool = False,
 ) -> Reports:
     """Write each report of the dashboard to `<output>/<name>`, and return them as read back.
 
     The channel selection limits only `daily_bookings`; the host selection, only the host reports.
+    The heatmap has all 24 hours, or with `observed_hours` only those at which calls start.
     """
+    hours = None if observed_hours else timeslots.HOURS
     base = _write_together(
         facts.sparkSession,
         output,
@@ -68,7 +72,7 @@ def write_dashboard(
         cumulative_bookings=lambda: channels.cumulative_bookings(base["booking_trend"]),
         channel_leaderboard=lambda: channels.channel_leaderboard(base["cost_per_booking"]),
         overall_kpis=lambda: channels.overall_kpis(base["cost_per_booking"]),
-        weekday_hour_heatmap=lambda: timeslots.weekday_hour_heatmap(base["time_slots"]),
+        weekday_hour_heatmap=lambda: timeslots.weekday_hour_heatmap(base["time_slots"], hours),
         hour_histogram=lambda: timeslots.hour_histogram(base["time_slots"]),
         weekday_share=lambda: timeslots.weekday_share(base["time_slots"]),
         host_load_kpis=lambda: hosts.host_load_kpis(base["host_weekly_meetings"]),
@@ -80,10 +84,11 @@ def refresh_dashboard(
     output: str,
     selected_channels: Selection = None,
     selected_hosts: Selection = None,
+    observed_hours: bool = False,
 ) -> Reports:
     """Parse a CSV export into `<output>/facts`, and write the dashboard from that."""
     facts = import_export(export, f"{output}/facts").facts
-    return write_dashboard(facts, output, selected_channels, selected_hosts)
+    return write_dashboard(facts, output, selected_channels, selected_hosts, observed_hours)
 
 
 def report_event_files(
@@ -103,6 +108,11 @@ def report_event_files(
     return {**dashboard, "host_row_counts": row_counts}
 
 
+def write_series(facts: DataFrame, series_kind: str, series_name: str, output: str) -> DataFrame:
+    """Write one channel's daily bookings, or one host's weekly meetings, and nothing else."""
+    return publish(series(facts, series_kind, series_name), output)
+
+
 def headline_figures(reports: Reports) -> DataFrame:
     """The observed groups of `reports` as one table (report, label, amount), to compare runs by."""
     sections = (

@@ -1,14 +1,21 @@
 """Queries on booking volume and on when calls take place."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callyield.operators import channels, estimates, lead_times, rollup, timeslots, trends
 from callyield.operators.selection import Selection
+from callyield.operators.series import series
 from callyield.sources.tables import Tables
 
 # The saved channel filter of the daily tab.
 WATCHED_CHANNELS = ("social_ads", "clip_ads", "print_ads")
 
+# The series that the trend charts open with, as (kind, name).
+OPENING_SERIES = (("channel", "video_ads"), ("host", "Intake Desk"))
+
 
 def daily_bookings(spark: SparkSession, data_dir: str, selection: Selection = None) -> DataFrame:
     """Distinct calls per start date and ad channel."""
@@ -20,6 +27,14 @@ def daily_bookings_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_bookings(spark, data_dir, WATCHED_CHANNELS)
 
 
+def series_on_demand(
+    spark: SparkSession, data_dir: str, requests: Sequence[tuple[str, str]] = OPENING_SERIES
+) -> DataFrame:
+    """The daily series of each requested channel, and the weekly one of each requested host."""
+    events = Tables(spark, data_dir).attributed_events()
+    return reduce(DataFrame.union, (series(events, kind, name) for kind, name in requests))
+
+
 def cumulative_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bookings over all channels, and their running total."""
     return channels.cumulative_bookings(daily_bookings(spark, data_dir))

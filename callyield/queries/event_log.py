@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from callyield.functions.text import exact_column
 from callyield.operators import documents, event_types, fields, flatten, quality, selection
 from callyield.plans.cleaning import quarantine_events, remove_redeliveries
-from callyield.plans.event_files import compact_event_files, load_event_files
-from callyield.plans.ingest import ingest_webhooks
+from callyield.plans.event_files import compact_event_files, load_event_files, publish_typed_events
+from callyield.plans.ingest import ingest_webhooks, replay_wrapped_bodies
 from callyield.session import new_work_folder
 from callyield.sources.tables import Tables
 
@@ -17,6 +17,14 @@ def webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_webhooks(deliveries, new_work_folder(spark, "event-log"))
 
 
+def wrapped_body_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events found inside bodies that are not valid JSON, and which of them were replayed."""
+    deliveries = Tables(spark, data_dir).read("webhook_deliveries")
+    return replay_wrapped_bodies(deliveries, new_work_folder(spark, "event-log")).select(
+        "delivery_id", "place", "outcome", "meeting_id", "event_kind", "booking_id"
+    )
+
+
 def event_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON files under the event log's prefix, and their number."""
     return documents.file_listing(Tables(spark, data_dir).read("event_objects"))
@@ -39,6 +47,13 @@ def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def typed_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type, values and total of each column of a flat event table that keeps all types."""
+    objects = Tables(spark, data_dir).read("event_objects")
+    table = publish_typed_events(objects, new_work_folder(spark, "typed-events"))
+    return flatten.column_totals(table)
+
+
 def event_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily manifest of one table into which the many small event files are packed."""
     objects = Tables(spark, data_dir).read("event_objects")

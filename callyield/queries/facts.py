@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from callyield.functions.text import exact_column
 from callyield.operators.exports import export_facts, host_recovery, split_records
 from callyield.operators.hosts import explode_hosts
+from callyield.operators.timeslots import heatmap_cells, time_slots, weekday_hour_heatmap
 from callyield.plans import exports, reports
 from callyield.plans.incremental_facts import update_facts
 from callyield.plans.ingest import webhooks_to_leaderboard
 from callyield.schemas import AMOUNT
-from callyield.session import new_work_folder
+from callyield.session import materialize, new_work_folder
+from callyield.sources.parquet import publish
 from callyield.sources.tables import Tables
 
 # The daily run that `booking_csv_export` replays, unless the caller names another.
@@ -117,6 +119,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.headline_figures(tabs)
 
 
+def observed_hours_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the CSV export's heatmap: seven weekdays by the hours at which calls start."""
+    slots = materialize(time_slots(export_facts(_export(spark, data_dir))))
+    heatmap = weekday_hour_heatmap(slots, hours=None)
+    return heatmap_cells(publish(heatmap, new_work_folder(spark, "heatmap")))
+
+
 def event_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of all report families, written in one job from the stored event files."""
     tables = Tables(spark, data_dir)

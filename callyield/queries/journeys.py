@@ -1,14 +1,24 @@
 """Queries that follow people and meetings over time."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callyield.models.markov import markov_attribution
 from callyield.operators import estimates, journeys, lifecycle
+from callyield.plans.booking_history import update_booking_history
+from callyield.plans.erasure import erase_lapsed_bookers
 from callyield.plans.meeting_status import update_meetings
+from callyield.plans.reattribution import store_attributed
+from callyield.schemas import CHANNEL_MAP
 from callyield.session import new_work_folder
-from callyield.sources.parquet import publish
+from callyield.sources.parquet import empty_table, publish
 from callyield.sources.tables import Tables
 
+# People who have not been heard of since then count as lapsed, unless the caller names a time.
+ERASURE_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 def touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch, last-touch and equal credit for each channel."""
@@ -47,3 +57,27 @@ def meeting_status_upsert(spark: SparkSession, data_dir: str, batches: int = 3)
     tables = Tables(spark, data_dir)
     path = new_work_folder(spark, "meetings")
     return update_meetings(tables.read("invitee_events"), tables.read("channel_map"), path, batches)
+
+
+def booking_change_history(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Every version of each booking's start time and channel, built batch by batch."""
+    tables = Tables(spark, data_dir)
+    events, path = tables.read("invitee_events"), new_work_folder(spark, "booking-history")
+    return update_booking_history(events, tables.read("channel_map"), path, batches)
+
+
+def booker_data_erasure(
+    spark: SparkSession, data_dir: str, cutoff: datetime = ERASURE_CUTOFF
+) -> DataFrame:
+    """What is left of each event's personal data in a copy where lapsed bookers are erased."""
+    path = new_work_folder(spark, "erased-events")
+    events = Tables(spark, data_dir).read("invitee_events")
+    store_attributed(events, empty_table(spark, CHANNEL_MAP), path)
+    return erase_lapsed_bookers(spark, path, cutoff).select(
+        "delivery_id",
+        "erased",
+        F.col("payload.uri").alias("meeting_id"),
+        "payload.email",
+        F.array_size("payload.form_entries").alias("n_form_entries"),
+        "raw_body",
+    )

@@ -15,12 +15,14 @@ documents AS NOT MATERIALIZED (
 -- Every value in the event files with its dotted path, objects included.
 document_values AS (
     WITH RECURSIVE walk AS (
-        SELECT object_key, received_at, NULL::VARCHAR AS path, doc::JSON AS value
+        SELECT object_key, received_at, NULL::VARCHAR AS path, doc::JSON AS value,
+               []::BIGINT[] AS place
         FROM documents
         WHERE origin = 'file' AND doc IS NOT NULL
         UNION ALL
         SELECT object_key, received_at, concat_ws('.', path, member.key),
-               coalesce(member.value, 'null'::JSON)
+               coalesce(member.value, 'null'::JSON),
+               list_append(place, list_position(json_keys(value), member.key))
         FROM (
             SELECT *, unnest(map_entries(value::MAP(VARCHAR, JSON))) AS member
             FROM walk

@@ -4,7 +4,7 @@ import logging
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callyield.operators.spend import SPEND_ZONE, snapshot_date_for
@@ -51,16 +51,29 @@ def write_spend_files(snapshots: DataFrame, folder: str) -> None:
             feed.move(staged, spend_file_name(day))
 
 
+def _read(spark: SparkSession, paths: list[str], day: Column) -> DataFrame:
+    records = spark.read.schema(SPEND_FILE).json(paths, multiLine=True, mode="FAILFAST")
+    return records.select(
+        day.alias("snapshot_date"), F.col("date").alias("spend_date"), "channel", "spend"
+    )
+
+
 def read_spend_file(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """One day's snapshot. A missing file is logged and gives no rows; a broken one is an error."""
     path = f"{folder}/{spend_file_name(day)}"
     if not Location(spark, path).exists():
         log.warning("The spend file %s is missing", path)
         return empty_table(spark, SPEND_SNAPSHOTS)
-    records = spark.read.schema(SPEND_FILE).json(path, multiLine=True, mode="FAILFAST")
-    return records.select(
-        F.lit(day).alias("snapshot_date"), F.col("date").alias("spend_date"), "channel", "spend"
-    )
+    return _read(spark, [path], F.lit(day))
+
+
+def read_spend_files(spark: SparkSession, folder: str, until: date) -> DataFrame:
+    """All snapshots in a folder up to a day, so that a job can catch up on days that it missed."""
+    names = Location(spark, folder).find("spend_data_????-??-??.json")
+    paths = [f"{folder}/{name}" for name in names if name <= spend_file_name(until)]
+    if not paths:
+        return empty_table(spark, SPEND_SNAPSHOTS)
+    return _read(spark, paths, F.regexp_extract("_metadata.file_name", "[0-9-]+", 0).cast("date"))
 
 
 def read_spend_for_run(
