@@ -17,6 +17,10 @@ def command_line(command: str, data: Path | str, work: Path) -> list[str]:
         "snapshots": f"--snapshots={data}/spend_snapshots.parquet",
         "spend": f"--snapshots={data}/spend_snapshots.parquet",
         "facts": f"--facts={work}/facts/output",
+        "folder": f"--folder={data}",
+        "series_kind": "--series-kind=channel",
+        "series_name": "--series-name=social_ads",
+        "cutoff": "--cutoff=2025-01-01T00:00:00Z",
         "output": f"--output={work}/output",
         "checkpoint": f"--checkpoint={work}/checkpoint",
     }

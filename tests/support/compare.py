@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -85,3 +87,23 @@ def run_sql(statement: str, folder: Path | str) -> pa.Table:
 def data_files(folder: Path | str) -> dict[Path, bytes]:
     """The content of each data file below a folder, to tell which files a job has rewritten."""
     return {file: file.read_bytes() for file in Path(folder).rglob("part-*")}
+
+
+def _rewrite(file: Path, content: bytes) -> None:
+    before = file.stat()
+    file.write_bytes(content)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@contextmanager
+def unreadable(folder: Path | str) -> Iterator[None]:
+    """Corrupt the data files below a folder for a while, so that any job that opens them fails."""
+    originals = data_files(folder)
+    assert originals
+    for file, content in originals.items():
+        _rewrite(file, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in originals.items():
+            _rewrite(file, content)

@@ -1,13 +1,15 @@
 """The command line. The streaming commands are run by the streaming tests."""
 
 import json
+from datetime import date
 
 import pytest
 
 from callyield import cli
+from callyield.plans.spend_history import history_table
 from callyield.queries import catalog
 from callyield.queries.sql import expected_sql
-from tests.support.builders import CHANNEL_MAP, add_file, event
+from tests.support.builders import CHANNEL_MAP, add_file, event, spend_row
 from tests.support.commands import command_line
 from tests.support.compare import assert_rows, data_files, rows, run_sql
 
@@ -27,9 +29,9 @@ def test_a_query_is_printed_or_saved(spark, odd_dir, output, capsys):
 
 @pytest.mark.parametrize("command", cli.BATCH_JOBS)
 def test_a_batch_job_writes_where_it_is_told(spark, odd_dir, tmp_path, command):
-    if command == "reattribute":
+    if command in ("reattribute", "erase"):
         cli.main(command_line("attribute", odd_dir, tmp_path), spark)
-    if command == "dashboard-from-facts":
+    if command in ("dashboard-from-facts", "series"):
         cli.main(command_line("publish", odd_dir, tmp_path / "facts"), spark)
     cli.main(command_line(command, odd_dir, tmp_path), spark)
     assert data_files(tmp_path / "output")
@@ -70,6 +72,29 @@ def test_a_streamed_log_feeds_batch_and_streaming_jobs(spark, odd_dir, tmp_path)
         assert_rows(spark.read.parquet(f"{tmp_path}/{command}/output/{result}"), rows(expected))
 
 
+def test_the_spend_history_catches_up_on_missed_days(spark, tmp_path, output):
+    for day in (1, 2, 3, 4):
+        spend = [{"date": f"2024-01-0{day}", "channel": "social_ads", "spend": day}]
+        (tmp_path / f"spend_data_2024-01-0{day}.json").write_text(json.dumps(spend))
+    update = ["update-spend", f"--spend-files={tmp_path}", f"--output={output}"]
+    cli.main([*update, "--run-time=2024-01-04T12:00:00Z"], spark)
+    assert sorted(rows(history_table(spark, output).read(), "spend")) == [(1,), (2,), (3,)]
+
+
+def test_a_run_time_hides_later_snapshots_and_one_series_is_drawn_on_request(spark, tmp_path):
+    add_file(tmp_path, "invitee_events", [event(hosts=["Ana", "Ben"])])
+    add_file(tmp_path, "channel_map", CHANNEL_MAP)
+    snapshots = [spend_row("2024-01-01", "social_ads", day, f"2024-01-0{day}") for day in (1, 5)]
+    add_file(tmp_path, "spend_snapshots", snapshots)
+    cli.main([*command_line("publish", tmp_path, tmp_path), "--run-time=2024-01-03T12:00Z"], spark)
+    assert rows(spark.read.parquet(f"{tmp_path}/output"), "spend") == [(1,)]
+
+    request = ["--series-kind=host", "--series-name=Ben", f"--output={tmp_path}/series"]
+    cli.main(["series", f"--facts={tmp_path}/output", *request], spark)
+    series = spark.read.parquet(f"{tmp_path}/series")
+    assert rows(series) == [("host", "Ben", date(2024, 1, 1), 1, 1)]
+
+
 def test_a_missing_input_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["load", "--output", "anywhere"])

@@ -1,6 +1,6 @@
 """Jobs that update stored tables: batch order, replays and stops must not change the outcome."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from callyield.plans import incremental_facts, meeting_status, reattribution, spend_history
 from callyield.plans.batches import Batch, loaded_until
+from callyield.plans.booking_history import (
+    history_table,
+    merge_into_history,
+    update_booking_history,
+)
+from callyield.plans.erasure import erase_lapsed_bookers
 from callyield.queries.sql import expected_sql
+from callyield.schemas import CANCELED
 from callyield.sources.tables import Tables
 from callyield.sources.upsert_table import UpsertTable
-from tests.support.builders import CHANNEL_MAP, event, frame, instant, spend_row
-from tests.support.compare import assert_rows, data_files, rows, run_sql
+from tests.support.builders import CHANNEL_MAP, add_file, event, frame, instant, spend_row
+from tests.support.compare import assert_rows, data_files, rows, run_sql, unreadable
 
 DAYS = ("2024-01-01", "2024-01-08", "2024-01-15")
 WEEKLY_EVENTS = [event(created=f"{day}T10:00:00Z", received=f"{day}T10:00:00") for day in DAYS]
@@ -90,6 +97,104 @@ def test_a_meeting_update_without_new_events_writes_nothing(spark, output):
     assert data_files(output) == before
 
 
+def update(spark, job: str, events, output: str, batches: int = 1):
+    channel_map = frame(spark, "channel_map", CHANNEL_MAP)
+    if job == "facts":
+        snapshots = frame(spark, "spend_snapshots", FIRST_SNAPSHOT)
+        return incremental_facts.update_facts(events, channel_map, snapshots, output, batches)
+    jobs = {"meetings": meeting_status.update_meetings, "history": update_booking_history}
+    return jobs[job](events, channel_map, output, batches)
+
+
+@pytest.mark.parametrize("source", ["files", "filtered files"])
+@pytest.mark.parametrize("job", ["facts", "meetings"])
+def test_a_later_run_takes_rows_from_before_and_at_the_last_arrival(spark, tmp_path, job, source):
+    late = event(kind=CANCELED, received="2024-01-02T00:00:00")
+    tied = event("tied", received=f"{DAYS[2]}T10:00:00")
+    tables, output = Tables(spark, str(tmp_path)), f"{tmp_path}/output"
+    if source == "files":
+        add_file(tmp_path, "invitee_events", WEEKLY_EVENTS)
+        update(spark, job, tables.read("invitee_events"), output)
+        add_file(tmp_path, "invitee_events", [late, tied])
+        events = tables.read("invitee_events")
+    else:
+        add_file(tmp_path, "invitee_events", [*WEEKLY_EVENTS, late, tied])
+        events = tables.read("invitee_events").where("delivery_id IS NOT NULL")
+        update(spark, job, events.where(F.col("delivery_id") < late["delivery_id"]), output)
+    rebuilt = update(spark, job, events, f"{tmp_path}/rebuilt")
+    assert rebuilt.count() == {"facts": 5, "meetings": 2}[job]
+    assert_rows(update(spark, job, events, output), rebuilt)
+
+
+@pytest.mark.parametrize(
+    ("job", "untouched"), [("facts", f"rows/ingest_week={DAYS[0]}"), ("meetings", "batches")]
+)
+def test_a_small_batch_opens_no_rows_that_it_does_not_touch(spark, tmp_path, job, untouched):
+    tables, output = Tables(spark, str(tmp_path)), f"{tmp_path}/output"
+    add_file(tmp_path, "invitee_events", WEEKLY_EVENTS)
+    update(spark, job, tables.read("invitee_events"), output)
+    add_file(tmp_path, "invitee_events", [event("new", received=f"{DAYS[2]}T11:00:00")])
+    with unreadable(Path(output, untouched)):
+        updated = update(spark, job, tables.read("invitee_events"), output)
+    assert updated.count() == {"facts": 4, "meetings": 2}[job]
+
+
+def test_an_unchanged_snapshot_reprices_nothing(spark, output):
+    events = frame(spark, "invitee_events", WEEKLY_EVENTS)
+    update(spark, "facts", events, output)
+    before = data_files(Path(output, "rows"))
+    with unreadable(Path(output, "rows")):
+        update(spark, "facts", events, output)
+    assert data_files(Path(output, "rows")) == before
+
+
+def test_a_late_row_splits_a_stored_version_and_a_replay_changes_nothing(spark, output):
+    moved = event(created="2024-01-05T00:00:00Z", start="2024-02-01T00:00:00Z")
+    stored = update(spark, "history", frame(spark, "invitee_events", WEEKLY_EVENTS), output)
+    assert rows(stored, "version", "valid_to", "n_rows") == [(1, None, 3)]
+    for batch in ([moved], [moved, WEEKLY_EVENTS[0]]):
+        inputs = frame(spark, "invitee_events", batch), frame(spark, "channel_map", CHANNEL_MAP)
+        merge_into_history(*inputs, output)
+        stored = history_table(spark, output).read()
+        assert sorted(rows(stored, "version", "valid_to", "n_rows")) == [
+            (1, datetime(2024, 1, 5), 1),
+            (2, datetime(2024, 1, 8, 10), 1),
+            (3, None, 2),
+        ]
+
+
+def test_erasure_leaves_no_trace_in_any_file_and_spares_active_bookers(spark, output):
+    form, recent = [{"question": "Why?", "reply": "private"}], "2024-01-15T00:00:00"
+    due = [event(email="gone@example.org", form_entries=form), event(email=" ", form_entries=form)]
+    due.append(event() | {"payload": None, "raw_body": "private"})
+    spared = [event(email=" Back@example.org"), event(email="back@example.org", received=recent)]
+    events = frame(spark, "invitee_events", due + spared)
+    for _ in range(2):
+        reattribution.store_attributed(events, frame(spark, "channel_map", CHANNEL_MAP), output)
+
+    result = erase_lapsed_bookers(spark, output, instant(recent))
+    blank = {"email": None, "form_entries": None}
+    erased = [row | {"payload": row["payload"] | blank} for row in due[:2]]
+    erased.append(due[2] | {"raw_body": None})
+    assert_rows(result.select(*events.columns), frame(spark, "invitee_events", erased + spared))
+    assert result.where("erased").count() == len(due)
+    after = data_files(output)
+    everything = str(rows(spark.read.parquet(*map(str, after))))
+    assert "gone@" not in everything and "private" not in everything
+    erase_lapsed_bookers(spark, output, instant(recent))
+    assert data_files(output) == after
+
+
+def test_attributing_one_day_keeps_the_rest_of_its_week(spark, output):
+    monday, tuesday = event(), event(received="2024-01-02T10:00:00")
+    for batch in ([monday], [tuesday], [tuesday]):
+        inputs = frame(spark, "invitee_events", batch), frame(spark, "channel_map", CHANNEL_MAP)
+        reattribution.store_attributed(*inputs, output)
+    expected = frame(spark, "invitee_events", [monday, tuesday])
+    stored = reattribution.attributed_table(spark, output).read()
+    assert_rows(stored.select(*expected.columns), expected)
+
+
 def test_spend_history_takes_late_and_replayed_snapshots(spark, odd_dir, output):
     snapshots = Tables(spark, odd_dir).read("spend_snapshots")
     is_recent = F.col("snapshot_date") > date(2025, 1, 1)

@@ -9,18 +9,29 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from callyield.operators import channels
+from callyield.functions.text import exact_column
+from callyield.operators import channels, fields
 from callyield.operators.fields import field_profile, shape_fields
-from callyield.operators.flatten import flatten_documents
+from callyield.operators.flatten import column_totals, flatten_documents, leaf_paths
 from callyield.operators.hosts import host_weekly_meetings
 from callyield.plans import cleaning, event_files, exports, ingest, reports
 from callyield.queries import catalog
 from callyield.queries.sql import expected_sql, with_shared_views
 from callyield.schemas import EVENT_DOCUMENT, EXPORT_FIELDS
 from callyield.sources.csv_files import read_csv
+from callyield.sources.event_log import read_log
 from callyield.sources.tables import Tables
-from tests.support.builders import CHANNEL_MAP, event, frame, instant, spend_row, stored_file
+from tests.support.builders import (
+    CHANNEL_MAP,
+    delivery,
+    event,
+    frame,
+    instant,
+    spend_row,
+    stored_file,
+)
 from tests.support.compare import assert_rows, data_files, rows, run_sql
 
 RUN_TIME = instant("2024-02-01T12:00:00")
@@ -66,19 +77,69 @@ def test_fields_with_clashing_names_or_types_each_keep_a_column(spark):
     )
 
 
-def test_too_many_fields_keep_the_whole_document(spark):
-    texts = [json.dumps({"common": 1, f"rare{n}": n}) for n in range(5)]
+def test_every_path_gets_a_column_however_many_or_deep(spark, output):
+    wide = json.dumps({f"key{n}": n for n in range(2_100)})
+    deep = [f'{{"{key}":' * depth + "7" + "}" * depth for key, depth in (("a", 40), ("b", 400))]
+    files = [stored_file(text) for text in (wide, wide, *deep, '{"rare": true}')]
+    table = event_files.load_event_files(frame(spark, "event_objects", files), output).table
+    declared = len(list(leaf_paths(EVENT_DOCUMENT)))
+    assert len(table.columns) == 4 + declared + 2_103
+    names = ("key2099", ".".join("a" * 40), ".".join("b" * 400), "rare")
+    found = table.select(F.coalesce(*map(exact_column, names)).alias("value"))
+    assert_rows(found, [("2099",), ("2099",), ("7",), ("7",), ("true",)])
+
+
+def test_no_key_of_a_document_can_break_the_load_or_the_export(spark, inputs, tmp_path):
+    keys = [*("_type_uri", "_paid_channel", "_malformed_record", "_c0", "_fields", "_variant"), "_"]
+    keys += ["event_type", "spend_date", "fields", "_metadata", "*", "`a`, \"b\": <c>"]
+    document = dict.fromkeys(keys, 1) | {"_corrupt_record": {"a": 1}, "ſpend": 1, "line\rbreak": 1}
+    objects = inputs[0].union(frame(spark, "event_objects", [stored_file(json.dumps(document))]))
+    names = [*keys, "_corrupt_record.a", "line?break"]
+    table = event_files.load_event_files(objects, f"{tmp_path}/flat").table
+    assert ("1",) * (len(names) + 1) in rows(table, *names, "ſpend")
+    export = exports.export_bookings(objects, *inputs[1:], RUN_TIME, f"{tmp_path}/export")
+    assert ("1",) * (len(names) + 1) in rows(export, *names, "ſpend#2")
+    assert rows(export, "well_formed") == [(True,)] * 4
+
+
+def test_fields_are_discovered_without_a_sort(inputs):
+    with patch.object(fields, "materialize", side_effect=lambda shapes: shapes):
+        plan = shape_fields(inputs[0])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_a_string_that_spells_a_list_has_no_members(spark, output):
+    hosts = ([1, 2], "[1, 2]", " []", {"a": [1]}, None)
+    texts = (json.dumps({"payload": {"scheduled_event": {"event_memberships": h}}}) for h in hosts)
     files = frame(spark, "event_objects", [stored_file(text) for text in texts])
-    flat = flatten_documents(files, max_columns=1)
-    assert_rows(flat.select("common", "whole_document"), [("1", text) for text in texts])
+    table = event_files.load_event_files(files, output).table.orderBy("object_key")
+    assert rows(table, "n_members") == [(2,), *[(None,)] * 4]
 
 
-def test_one_absurd_document_does_not_break_the_export(spark, inputs, output):
-    absurd = '{"line\\rbreak": 1, "a":' + '{"a":' * 40 + "1" + "}" * 41
-    objects = inputs[0].union(frame(spark, "event_objects", [stored_file(absurd)]))
-    export = exports.export_bookings(objects, *inputs[1:], RUN_TIME, output)
-    assert rows(export, "well_formed") == [(True,)] * 4
-    assert ("1", absurd) in rows(export, "line?break", "whole_document")
+def test_typed_columns_take_the_narrowest_type_that_fits(spark, output):
+    texts = [
+        '{"n": 1, "N": 1, "big": 9223372036854775808, "ok": true, "tags": [1, "a"], "v": 1}',
+        '{"n": 5, "n": 2, "N": 1e0, "ok": false, "tags": [], "v": {"w": null},'
+        ' "p": {"q": 1}, "p.q": 2}',
+        '{"n": null, "v": [true], "p.q": 3, "p": {"q": 4}}',
+        "[1]",
+    ]
+    files = frame(spark, "event_objects", [stored_file(text) for text in texts])
+    table = event_files.publish_typed_events(files, output)
+    assert rows(table.orderBy("object_key"), "n#2", "ok", "tags", "v", "p.q") == [
+        (1, True, ["1", '"a"'], "1", None),
+        (2, False, [], None, 2),
+        (None, None, None, "[true]", 4),
+        (None,) * 5,
+    ]
+    assert_rows(
+        column_totals(table),
+        [
+            *(("N", "double", 2, 2.0), ("big", "double", 1, 2.0**63), ("n", "integer", 2, 3.0)),
+            *(("ok", "boolean", 2, 1.0), ("p.q", "integer", 2, 6.0), ("tags", "list", 2, 2.0)),
+            *(("v", "string", 2, None), ("v.w", "string", 0, None)),
+        ],
+    )
 
 
 def test_the_last_of_a_repeated_key_is_profiled(spark):
@@ -99,6 +160,15 @@ def test_compaction_adds_only_new_objects(spark, output):
     assert len(before) == 1 and before.items() < data_files(output).items()
 
 
+def test_compaction_hashes_the_texts_of_grown_days_only(spark, output):
+    files = [stored_file("old"), stored_file("new", modified="2024-01-02T00:00:00")]
+    event_files.compact_event_files(frame(spark, "event_objects", files[:1]), output)
+    with patch.object(event_files, "daily_manifest", wraps=event_files.daily_manifest) as measured:
+        manifest = event_files.compact_event_files(frame(spark, "event_objects", files), output)
+    assert rows(measured.call_args.args[0], "object_text") == [("new",)]
+    assert rows(manifest, "n_texts") == [(1,), (1,)]
+
+
 def test_compaction_fails_if_objects_are_not_stored(inputs, output):
     lost_write = patch.object(event_files, "append_partitioned")
     with lost_write, pytest.raises(RuntimeError, match="3 listed"):
@@ -138,6 +208,13 @@ def test_each_selection_limits_only_its_own_tab(inputs, tmp_path):
         assert rows(tabs[unfiltered], "bookings") == [(2,)]
 
 
+def test_the_dashboard_can_leave_empty_hours_out_of_its_heatmap(inputs, tmp_path):
+    export = exports.export_bookings(*inputs, RUN_TIME, f"{tmp_path}/export")
+    tabs = reports.refresh_dashboard(export, f"{tmp_path}/tabs", observed_hours=True)
+    assert tabs["weekday_hour_heatmap"].columns == ["day_of_week", "day_no", "h09"]
+    assert ("Wednesday", 3, 2) in rows(tabs["weekday_hour_heatmap"])
+
+
 def test_an_older_export_file_is_imported_and_its_malformed_records_counted(spark, tmp_path):
     header = ",".join(("", *EXPORT_FIELDS[1:]))
     record = "0,kind,2024-01-01,owner,m1,[],b1,type,2024-01-03T09:00:00Z,[],,social_ads,,12.345"
@@ -168,6 +245,37 @@ def test_the_whole_chain_can_be_run_again_after_a_stop(spark, odd_dir, output):
     assert_rows(leaderboard, rows(run_sql(expected_sql("webhook_to_leaderboard"), odd_dir)))
 
 
+def test_events_inside_wrapped_bodies_are_replayed_once(spark, output):
+    known, lost, other = (
+        json.dumps({"event_kind": kind, "payload": {"uri": meeting}, "note": "} {"})
+        for meeting, kind in (("m1", "made"), ("m1", None), ("m2", "made"))
+    )
+    bodies = {
+        f"{lost} trailing {other}": [(1, "repeat", "m1")],
+        f'{known}{{}}\n{lost}{lost}{other[:-1]}': [
+            *((1, "known", "m1"), (2, "replayed", "m1"), (3, "repeat", "m1"))
+        ],
+        f'{{"n": NaN}}{other}': [(0, "unrecoverable", None)],
+        "": [(0, "unrecoverable", None)],
+        known: [],
+        f"[{other}]": [],
+        None: [],
+    }
+    sent = [delivery(body) for body in bodies]
+    sent[0]["received_at"] = instant("2024-01-02T00:00:00")
+    deliveries = frame(spark, "webhook_deliveries", sent)
+    ingest.ingest_webhooks(deliveries, output)
+    before, logged = data_files(output), rows(read_log(spark, output), "document")
+
+    found = ingest.replay_wrapped_bodies(deliveries, output)
+    expected = [(row["delivery_id"], *each) for row in sent for each in bodies[row["body"]]]
+    assert_rows(found.select("delivery_id", "place", "outcome", "meeting_id"), expected)
+    assert_rows(rows(read_log(spark, output), "document"), [*logged, (lost,)])
+    after = data_files(output)
+    ingest.replay_wrapped_bodies(deliveries, output)
+    assert before.items() < after.items() and data_files(output) == after
+
+
 def test_accepted_and_rejected_rows_are_exactly_the_input(spark, output):
     good = event()
     bad = [event(meeting=None, hosts=[]), event(start="TBD", hosts=[])]

@@ -147,6 +147,28 @@ def test_placeholder_dates_only_widen_a_series(spark):
     assert_rows(anomalies, [(date(2024, 1, day), direction) for day, direction in flagged])
 
 
+THREE_YEARS = [date(2021, 2, 1) + timedelta(days) for days in range(3 * 365)]
+
+
+def test_the_forecast_uses_the_first_of_three_years_but_is_not_misled_by_a_placeholder(spark):
+    def level(counts: dict) -> float:
+        daily = tuples(spark, DAILY, [("ads", day, n) for day, n in counts.items()])
+        snapshot = frame(spark, "spend_snapshots", [spend_row("2024-01-03", "ads", 5)])
+        return bookings_forecast(daily, snapshot).agg(F.avg("forecast")).first()[0]
+
+    steady = dict.fromkeys(THREE_YEARS, 10)
+    assert level(steady | dict.fromkeys(THREE_YEARS[:365], 40)) > 15
+    assert level(steady | {date.min: 1}) == pytest.approx(10, rel=0.01)
+
+
+def test_the_mix_model_uses_the_first_of_three_years_but_is_not_misled_by_a_placeholder(spark):
+    amounts = dict.fromkeys(THREE_YEARS, 10) | dict.fromkeys(THREE_YEARS[:365], 40)
+    spend = [spend_row(str(day), "ads", n) for day, n in (amounts | {date.min: 20}).items()]
+    events = attributed(spark, [event()])
+    curves = marketing_mix.response_curves(events, frame(spark, "spend_snapshots", spend), 1)
+    assert_rows(curves.select("daily_spend"), [(20.0,)])
+
+
 def test_cancellation_risk_ranks_new_meetings_without_seeing_their_fate(spark, sample_dir, output):
     events = Tables(spark, sample_dir).attributed_events()
     blind = events.where(is_creation() | (F.col("received_at") < CANCELLATION_CUTOFF))
@@ -176,7 +198,18 @@ def test_survival_stops_following_a_meeting_once_its_call_starts(spark):
         event("gone", kind=CANCELED, created="2024-01-03T11:00:00Z"),
     ]
     curve = cancellation_survival(attributed(spark, events)).drop("channel")
-    assert_rows(curve, [(0, 3, 0, 1.0), (2, 2, 1, 0.5), (4, 1, 0, 0.5)])
+    assert_rows(curve, [(0, 3, 0, 1.0, 0), (2, 2, 1, 0.5, 0), (4, 1, 0, 0.5, 0)])
+
+
+def test_survival_dates_an_unreadable_cancellation_by_arrival_and_counts_what_it_omits(spark):
+    events = [
+        *(event(meeting) for meeting in ("kept", "gone", "backwards")),
+        event("gone", kind=CANCELED, created="TBD", received="2024-01-02T11:00:00"),
+        event("backwards", kind=CANCELED, created="2023-12-31T00:00:00Z"),
+        event("never created", kind=CANCELED, received="2024-01-09T00:00:00"),
+    ]
+    curve = cancellation_survival(attributed(spark, events)).drop("channel")
+    assert_rows(curve, [(0, 2, 0, 1.0, 2), (1, 2, 1, 0.5, 2)])
 
 
 def test_channel_inference_is_at_least_as_good_as_the_source_alone(spark, data_root):

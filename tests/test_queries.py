@@ -32,6 +32,7 @@ WITHOUT_SQL = (
     "spend_response_fit",
     "stream_redelivery_dedup",
     "unmapped_channel_inference",
+    "wrapped_body_replay",
 )
 WITH_SQL = [name for name in catalog() if name not in WITHOUT_SQL]
 

@@ -7,9 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from callyield.operators.exports import split_records
 from callyield.operators.spend import snapshot_date_for
+from callyield.plans import event_files
+from callyield.plans.exports import import_export
 from callyield.plans.ingest import ingest_webhooks
-from callyield.schemas import EVENT_DOCUMENT
+from callyield.schemas import EVENT_DOCUMENT, EXPORT_FIELDS
 from callyield.sources.csv_files import read_csv, write_csv
 from callyield.sources.event_log import read_logged_events
 from callyield.sources.object_store import read_event_folder
@@ -31,6 +34,15 @@ def test_the_log_keeps_json_and_wraps_everything_else(spark, output):
     ]
 
 
+def test_valid_json_is_not_wrapped_for_being_deep_or_having_a_long_number(spark, output):
+    deep, number = "[" * 3_000 + "]" * 3_000, "9" * 3_000
+    valid = [deep, number, f'{{"a": {deep}, "b": {number}}}']
+    broken = [deep + "]", f"{deep},{deep}", f'{deep},"b":1', f'{deep}],"b":[1']
+    sent = frame(spark, "webhook_deliveries", [delivery(body) for body in valid + broken])
+    outcomes = ingest_webhooks(sent, output).orderBy("object_key").select("outcome")
+    assert rows(outcomes) == [("json",)] * 3 + [("wrapped",)] * 4
+
+
 def test_events_come_back_from_the_log_as_they_were_sent(spark, output):
     events = OddTables(seed=3).invitee_events(size=90)
     sent = [
@@ -66,11 +78,36 @@ def test_csv_reading_drops_the_row_index_and_flags_records_of_the_wrong_width(sp
     (tmp_path / "export.csv").write_bytes(b',a,b.c\r\n0,x,"y,z"\r\n1,short\r\n2,long,y,z\r\n')
     table = read_csv(spark, str(tmp_path / "export.csv"))
     assert table.columns == ["a", "b.c", "well_formed"]
-    assert_rows(table.select("a", "well_formed"), [("x", True), ("short", False), ("long", False)])
+    assert_rows(table, [("x", "y,z", True), (None, None, False), (None, None, False)])
+
+
+@pytest.mark.parametrize("bytes_per_task", [10**6, 211])
+def test_a_csv_file_is_judged_like_a_table_of_its_records(spark, tmp_path, bytes_per_task):
+    def record(n: int, owner: str = "owner", body: str = "") -> str:
+        return f'{n},kind,2024-01-01,{owner},m{n},"[1, 2]",b{n},type,,[],{body},social_ads,,1.5'
+
+    # A value that holds whole records misleads any task that starts reading inside it.
+    smuggled = "\n".join(record(n).replace('"[1, 2]"', "[]") for n in range(90, 99))
+    records = [
+        *(record(0), '1,kind,2024-01-01,owner,m1,"[1, ', record(2), record(3, 'ow"ner'), record(4)),
+        *(record(5, body=f'"x\n{smuggled}\n"'), "6,short"),
+        *(record(7, body='"a\r\n\r\n""b"""'), '8,"'),
+    ]
+    header = ",".join(("", *EXPORT_FIELDS[1:]))
+    (tmp_path / "old.csv").write_bytes("\r\n".join([header, *records]).encode("utf-8-sig"))
+    table = frame(spark, "export_records", [{"csv_text": text} for text in records])
+    expected = import_export(split_records(table), f"{tmp_path}/from table")
+    export = read_csv(spark, f"{tmp_path}/old.csv", bytes_per_task)
+    found = import_export(export, f"{tmp_path}/from file")
+    assert found.malformed == expected.malformed == 4
+    assert_rows(found.facts, expected.facts)
+    assert (export.rdd.getNumPartitions() > 1) == (bytes_per_task < 1_000)
 
 
 def test_an_event_folder_is_read_file_by_file(spark, tmp_path):
     wanted = {"events/a.json": '{\n "a": "é"\n}', "events/sub dir/b%20.json": "{}"}
+    wanted |= {f"events/{name}.json": "[]" for name in ("_b", ".c", "_sub/d", "1/2/3/4/5/x:*")}
+    wanted["events/empty.json"] = ""
     others = {"events/c.txt": "{}", "events/d.JSON": "{}", "events_old/e.json": "{}"}
     store = tmp_path / "my store"
     for key, text in (wanted | others).items():
@@ -78,6 +115,23 @@ def test_an_event_folder_is_read_file_by_file(spark, tmp_path):
         (store / key).write_text(text, encoding="utf-8")
     objects = read_event_folder(spark, str(store))
     assert dict(rows(objects, "object_key", "object_text")) == wanted
+    assert event_files.load_event_files(objects, f"{tmp_path}/flat").files_read == len(wanted)
+    manifest = event_files.compact_event_files(objects, f"{tmp_path}/compact")
+    assert sum(n for (n,) in rows(manifest, "n_objects")) == len(wanted)
+    keys_only = objects.select("object_key")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in keys_only
+
+    inventory = event_files.take_inventory(spark, str(store), f"{tmp_path}/listing")
+    assert inventory.event_files == len(wanted)
+    assert_rows(
+        inventory.summary.where("folder IN ('events/', 'events_old/')").drop("last_key"),
+        [
+            ("events/", "event", 3, 18, "events/.c.json"),
+            ("events/", "empty", 1, 0, "events/empty.json"),
+            ("events/", "other_suffix", 2, 4, "events/c.txt"),
+            ("events_old/", "other_prefix", 1, 2, "events_old/e.json"),
+        ],
+    )
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,10 @@
 """Streams fed in shuffled parts, with restarts and a replayed batch, end like the batch queries."""
 
+import json
 import os
+from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +14,7 @@ from callyield.queries.sql import expected_sql
 from callyield.sources.event_log import read_log
 from callyield.sources.tables import Tables
 from callyield.streaming import deliveries, totals
+from callyield.streaming.runtime import RunningTotals
 from tests.support.builders import add_file, delivery, event
 from tests.support.commands import command_line
 from tests.support.compare import assert_rows, rows, run_sql
@@ -32,8 +36,8 @@ def forget_last_batch(checkpoint: Path) -> None:
         (checkpoint / "commits" / name).unlink()
 
 
-def run_in_parts(spark, command: str, folder: Path) -> None:
-    """Feed odd rows to a stream in two runs, of which the second repeats the first one's batch."""
+def feed_in_parts(folder: Path) -> Iterator[None]:
+    """Add odd rows to the streamed tables in two steps."""
     tables = OddTables(seed=11).tables()
     streamed = {name: tables.pop(name) for name in ("invitee_events", "webhook_deliveries")}
     for name, table in tables.items():
@@ -41,6 +45,12 @@ def run_in_parts(spark, command: str, folder: Path) -> None:
     for part in range(2):
         for name, table in streamed.items():
             add_file(folder, name, table[part::2])
+        yield
+
+
+def run_in_parts(spark, command: str, folder: Path) -> None:
+    """Run a stream after each part. The second run repeats the first one's batch."""
+    for _ in feed_in_parts(folder):
         cli.main(command_line(command, folder, folder), spark)
         forget_last_batch(folder / "checkpoint")
 
@@ -65,6 +75,39 @@ def test_a_restarted_stream_neither_loses_nor_repeats(spark, tmp_path, command,
     assert_rows(read(spark, f"{tmp_path}/output").select(*expected.column_names), rows(expected))
 
 
+def set_clock_back(checkpoint: Path, millis: int) -> None:
+    """Stamp the planned second batch this long before the first."""
+    first, second = ((checkpoint / "offsets" / n).read_text().split("\n") for n in "01")
+    stamp = {"batchTimestampMs": json.loads(first[1])["batchTimestampMs"] - millis}
+    second[1] = json.dumps(json.loads(second[1]) | stamp)
+    (checkpoint / "offsets" / "1").write_text("\n".join(second))
+    (checkpoint / "offsets" / ".1.crc").unlink()
+
+
+@pytest.mark.parametrize("millis", [0, 1_000])
+@pytest.mark.parametrize(
+    ("command", "read", "statement"),
+    [
+        ("stream-daily-bookings", read_table(totals.daily_bookings_table), "daily_bookings"),
+        ("stream-leaderboard", totals.read_leaderboard, "channel_leaderboard"),
+        ("stream-host-weeks", read_table(totals.host_weekly_table), "host_weekly_meetings"),
+        ("stream-seats", read_table(totals.booking_seats_table), "stream_booking_seats"),
+    ],
+)
+def test_the_clock_may_stand_still_or_go_back(spark, tmp_path, command, read, statement, millis):
+    parts, arguments = feed_in_parts(tmp_path), command_line(command, tmp_path, tmp_path)
+    next(parts)
+    cli.main(arguments, spark)
+    next(parts)
+    with patch.object(RunningTotals, "__call__", side_effect=OSError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            cli.main(arguments, spark)
+    set_clock_back(tmp_path / "checkpoint", millis)
+    cli.main(arguments, spark)
+    expected = run_sql(expected_sql(statement), tmp_path)
+    assert_rows(read(spark, f"{tmp_path}/output").select(*expected.column_names), rows(expected))
+
+
 def test_each_event_is_passed_on_once_and_whole(spark, tmp_path):
     run_in_parts(spark, "stream-dedup", tmp_path)
     events = Tables(spark, str(tmp_path)).read("invitee_events")

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callyield.sources.commits import Commits
+from callyield.sources.merged_table import MergedTable
 from callyield.sources.upsert_table import UpsertTable
 from tests.support.builders import tuples
 from tests.support.compare import assert_rows, data_files
@@ -86,3 +88,17 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table, tmp_path):
     assert_rows(table.read(), AFTER)
     add(table, [("e", TUESDAY, 1)], step=3)
     assert_rows(table.read(), [*AFTER, ("e", TUESDAY, 1)])
+
+
+def test_a_merged_table_compacts_as_it_grows_and_ignores_stopped_writes(spark, output):
+    def merge(rows):
+        return rows.groupBy("key", "day").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, output, StructType.fromDDL(SCHEMA), merge, fan_in=2)
+    for step in range(1, 7):
+        with patch.object(Commits, "add", side_effect=Stopped), pytest.raises(Stopped):
+            table.append(tuples(spark, SCHEMA, CHANGES))
+        table.append(tuples(spark, SCHEMA, BEFORE), {"step": step})
+        assert_rows(table.read(), [(key, day, step) for key, day, _ in BEFORE])
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == step.bit_count()
+    assert table.progress() == {"step": 6}
