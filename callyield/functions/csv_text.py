@@ -13,9 +13,14 @@ def split_record(text: Column, width: int) -> Column:
 
     `from_csv` is no substitute: it repairs stray and unclosed quotes without a trace.
     """
-    well_formed = text.rlike(rf"\A(?:(?:{FIELD}),){{{width - 1}}}+(?:{FIELD})\z")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(well_formed, fields)
+
+    def if_complete(fields: Column) -> Column:
+        covers_text = F.octet_length(F.array_join(fields, ",")) == F.octet_length(text)
+        return F.when((F.array_size(fields) == width) & covers_text, fields)
+
+    # Each match starts where the last one ended, so matching stops at the first flaw.
+    sound = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+    return F.transform(F.array(sound), if_complete)[0]
 
 
 def field_value(field: Column) -> Column:

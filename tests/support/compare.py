@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callyield.sources.tables import TABLE_SCHEMAS
 from tests.support.builders import tuples
 
 
@@ -77,10 +76,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in `folder`."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 

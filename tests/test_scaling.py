@@ -16,6 +16,7 @@ from callyield.queries.sql import expected_sql
 from callyield.session import default_settings, materialize_table, new_work_folder, shared_folder
 from tests.support.builders import attributed, event, tuples
 from tests.support.compare import assert_rows, rows, run_sql
+from tests.support.failures import lose_executor_data
 
 
 @pytest.fixture
@@ -147,15 +148,6 @@ def test_splitting_a_large_booking_into_blocks_loses_no_pair(spark):
     assert_rows(pairs, [(f"user/{a}", f"user/{b}", 1, 1.0) for a, b in combinations(names, 2)])
 
 
-def lose_executor_data(spark) -> None:
-    """Discard what only executors hold: shuffle output and cached blocks."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd, True)
-
-
 @pytest.mark.parametrize("name", ["host_double_bookings", "reschedule_chains", "cohost_teams"])
 def test_intermediate_results_outlive_the_executors(spark, odd_dir, name):
     result = catalog()[name](spark, odd_dir)
