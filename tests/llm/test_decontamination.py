@@ -9,8 +9,9 @@ import pytest
 
 from callyield.llm import bloom, queries
 from callyield.llm.decontamination import benchmark_overlap, drop_contaminated
+from callyield.llm.statements import BENCHMARK_CONTAMINATION_SQL
 from tests.llm.support import corpus, lower_ascii, prose, table_rows
-from tests.support.compare import assert_rows, rows
+from tests.support.compare import assert_rows, assert_same_table, rows, run_sql
 
 
 def words(text: str | None) -> tuple[str, ...]:
@@ -48,7 +49,9 @@ def test_the_query_agrees_with_every_window(spark, sample_dir):
         contaminated = bool(hit) and 20 * len(hit) >= n_words
         expected.append((doc_id, n_words, len(hit), len(found), checksum, contaminated))
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_contamination(spark, sample_dir), expected)
+    result = queries.benchmark_contamination(spark, sample_dir).toArrow()
+    assert_rows(rows(result), expected)
+    assert_same_table(result, run_sql(BENCHMARK_CONTAMINATION_SQL, sample_dir))
 
 
 def test_texts_of_two_words_are_full_of_ties_and_near_misses(without_broadcasts):

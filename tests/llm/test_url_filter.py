@@ -8,10 +8,11 @@ import pytest
 
 from callyield.llm import queries
 from callyield.llm.bloom import Cascade
+from callyield.llm.statements import URL_VERDICTS_SQL
 from callyield.llm.url_filter import judge_urls
 from tests.llm.support import lower_ascii, table_rows, with_clashing_columns
 from tests.support.builders import tuples
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_same_table, run_sql
 
 
 def judged(spark, pages, rules, **options):
@@ -39,6 +40,7 @@ def test_the_query_agrees_with_every_rule_and_joins_nothing(spark, sample_dir):
     result = queries.url_verdicts(spark, sample_dir)
     pages = table_rows(sample_dir, "pages", "page_id", "url")
     assert_rows(result, by_every_rule(pages, queries.URL_RULES))
+    assert_same_table(result.toArrow(), run_sql(URL_VERDICTS_SQL, sample_dir))
     assert not re.search("Join|Exchange", result._jdf.queryExecution().executedPlan().toString())
 
 
