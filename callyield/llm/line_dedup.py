@@ -6,9 +6,7 @@ union-find turns the links into components, of which only the first line stays.
 """
 
 import math
-import random
 from functools import reduce
-from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +16,13 @@ from callyield.llm.corpus import document_key, join_texts, keyed_rows
 from callyield.llm.linking import TILE_SHINGLES, Similarity, link_similar
 from callyield.llm.scratch import Scratch, store_result
 from callyield.operators.joins import join_dimension, join_skewed
+from callyield.session import default_settings
 
 _DIGEST = ["digest_high", "digest_low"]
 _WHITE_SPACE = " \t\v\f\r"
-_31_BITS = 2**31 - 1
 _BINS = 4
+# Every shingle looks up its line and bin. By default most of those miss the aggregate's fast map.
+_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 def _trimmed(line: Column) -> Column:
@@ -31,10 +31,6 @@ def _trimmed(line: Column) -> Column:
     return F.when(reduce(or_, padded), F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
 
 
-def _low_bits(number: Column) -> Column:
-    return number.bitwiseAND(_31_BITS)
-
-
 def _lines(documents: DataFrame) -> DataFrame:
     """Each line that is not blank, trimmed, with its `place` and a 128-bit digest."""
     split = documents.select(
@@ -67,6 +63,15 @@ def _shingle_set(line: Column, size: int) -> Column:
     return F.array_distinct(F.transform(F.array(_fixed_width(line)), shingles)[0])
 
 
+def _minima(hashes: str, n_minima: int) -> list[Column]:
+    """Aggregates: the least hash under several rotations, each of which is led by other bits."""
+    shifts = (64 * n // n_minima for n in range(n_minima))
+    return [
+        F.min(F.shiftleft(hashes, shift).bitwiseOR(F.shiftrightunsigned(hashes, -shift % 64)))
+        for shift in shifts
+    ]
+
+
 def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """Each distinct line's digest, with a `sketch` of one key per band.
 
@@ -76,19 +81,18 @@ def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     into the aggregate and are never shuffled.
     """
     wide, hashed, bin_no = F.col("wide"), F.col("hash"), F.col("bin")
-    shingles = (
+    bands_per_bin = math.ceil(bands / _BINS)
+    band_hashes = {f"band_{n}": F.xxhash64(F.lit(n), hashed) for n in range(bands_per_bin)}
+    by_bin = (
         lines.groupBy(_DIGEST)
         .agg(_fixed_width(F.any_value("line")).alias("wide"))
         .withColumn("start", F.explode(_shingle_starts(wide, shingle_chars)))
         .select(*_DIGEST, _shingle(wide, F.col("start"), shingle_chars).alias("hash"))
-        .withColumns({"bin": F.shiftrightunsigned(hashed, 32) % _BINS, "hash": _low_bits(hashed)})
+        .withColumns({"bin": hashed.bitwiseAND(_BINS - 1), **band_hashes})
+        .groupBy(*_DIGEST, "bin")
+        .agg(*(F.xxhash64(*_minima(band, band_rows)).alias(band) for band in band_hashes))
     )
-    n_minima = math.ceil(bands / _BINS) * band_rows
-    multipliers = random.Random(0).sample(range(1, _31_BITS, 2), n_minima)
-    minima = batched((F.min(_low_bits(hashed * odd)) for odd in multipliers), band_rows)
-    keys = {f"key_{n}": F.xxhash64(bin_no, F.lit(n), *band) for n, band in enumerate(minima)}
-    by_bin = shingles.groupBy(*_DIGEST, "bin").agg(*(key.alias(name) for name, key in keys.items()))
-    sketch = (F.max(F.when(bin_no == n, F.col(name))) for n in range(_BINS) for name in keys)
+    sketch = (F.max(F.when(bin_no == n, F.col(band))) for n in range(_BINS) for band in band_hashes)
     return by_bin.groupBy(_DIGEST).agg(F.array_compact(F.array(*sketch)).alias("sketch"))
 
 
@@ -137,7 +141,8 @@ def repeated_lines(
         percent, F.arrays_overlap, lambda line: _shingle_set(line, shingle_chars)
     )
     with Scratch(documents.sparkSession) as scratch:
-        items = scratch.store_items(_band_keys(lines, shingle_chars, bands, band_rows))
+        with default_settings(documents.sparkSession, _LARGE_FAST_MAP):
+            items = scratch.store_items(_band_keys(lines, shingle_chars, bands, band_rows))
         roots = link_similar(items, F.col("sketch"), fetch, similarity, scratch, tile_shingles)
         later = _later_occurrences(lines, items, roots, scratch)
         kept = "first.doc.doc_id AS kept_doc_id", "first.line_no AS kept_line_no"
@@ -156,7 +161,8 @@ def _without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
         *(F.coalesce(name, F.array()).alias(name) for name in removals.columns[1:]),
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
-    text = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+    text = F.when(F.array_size("removed_lines") > 0, shortened).otherwise(F.col("row.text"))
     return rows.withColumn("row", F.col("row").withField("text", text))
 
 

@@ -65,11 +65,16 @@ def _links_to_pivots(spokes: DataFrame, contents: DataFrame, similarity: Similar
     items = contents.select("item", "sketch", "content")
     pivots = items.toDF("pivot", "pivot_sketch", "pivot_content")
     pairs = join_skewed(spokes.join(items, "item"), pivots, "pivot")
-    # As the argument of a lambda, each set is built once however often the test names it.
-    sets = F.array(*(similarity.shingles(F.col(name)) for name in ("content", "pivot_content")))
-    similar = F.exists(F.array(sets), lambda both: similarity.reached(both[0], both[1]))
-    close = similarity.close(F.col("sketch"), F.col("pivot_sketch"))
-    return pairs.where(close & similar).select("pivot", "item").toDF("a", "b")
+    sets = (similarity.shingles(F.col(name)) for name in ("content", "pivot_content"))
+    shingles = F.col("ours"), F.col("theirs")
+    return (
+        pairs.where(similarity.close(F.col("sketch"), F.col("pivot_sketch")))
+        # Coming out of a generator, each set is built once however often the test names it.
+        .select("pivot", "item", F.inline(F.array(F.struct(*sets))).alias("ours", "theirs"))
+        .where(similarity.sizes_allow(*shingles) & similarity.reached(*shingles))
+        .select("pivot", "item")
+        .toDF("a", "b")
+    )
 
 
 def _unsettled(members: DataFrame, tile_shingles: int) -> DataFrame:

@@ -61,3 +61,11 @@ def test_dropping_keeps_other_columns_and_handles_null_and_repeated_ids(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(line_dedup_report(corpus(spark, []))) == []
+
+
+def test_the_bands_find_nearly_all_pairs_at_exactly_the_threshold(spark):
+    # Of 200 distinct shingles, the shorter line has 160.
+    lines = [prose(n, 60)[:206] + "." for n in range(2_000)]
+    documents = [(n, f"{line}\n{line[40:]}") for n, line in enumerate(lines) if line[40] != " "]
+    removed = rows(line_dedup_report(corpus(spark, documents)), "n_removed")
+    assert removed.count((1,)) >= 0.994 * len(documents)
