@@ -137,7 +137,10 @@ def _components(
             )
         )
         buckets = index_keys(F.col("sketch"), limit)
-        roots = link_similar(sets, buckets, fetch, similarity, scratch, tile_shingles)
+        # Each small row turns into over a hundred keys, far too many for one task per file split.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = sets.repartition(tasks, "item")
+        roots = link_similar(spread, buckets, fetch, similarity, scratch, tile_shingles)
         labels = smallest_in_component(sets.select("item", "digest", "first_id"), roots, "first_id")
         component_id = F.coalesce("component_id", "doc.doc_id")
         return store_result(
