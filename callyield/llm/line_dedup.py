@@ -20,7 +20,7 @@ from callyield.session import default_settings
 
 _DIGEST = ["digest_high", "digest_low"]
 _WHITE_SPACE = " \t\v\f\r"
-_BINS = 4
+_BINS = 6
 # Every shingle looks up its line and bin. By default most of those miss the aggregate's fast map.
 _LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
@@ -43,24 +43,17 @@ def _lines(documents: DataFrame) -> DataFrame:
     return trimmed.where(F.col("line") != "").withColumns(halves)
 
 
-def _fixed_width(line: Column) -> Column:
-    """Four bytes a character. Slicing UTF-8 would walk the line from its start every time."""
-    return F.encode(line, "UTF-32")
+def _shingle_starts(wide: Column, n_bytes: int, width: int) -> Column:
+    """Where shingles begin in a line of `width` bytes a character. UTF-8 would need a walk."""
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - n_bytes + 1, F.lit(1)), F.lit(width))
 
 
-def _shingle_starts(wide: Column, size: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - 4 * size + 1, F.lit(1)), F.lit(4))
+def _shingles(line: Column, size: int) -> Column:
+    def hashes(wide: Column) -> Column:
+        starts = _shingle_starts(wide, 4 * size, width=4)
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * size)))
 
-
-def _shingle(wide: Column, start: Column, size: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, 4 * size))
-
-
-def _shingle_set(line: Column, size: int) -> Column:
-    def shingles(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, size), lambda start: _shingle(wide, start, size))
-
-    return F.array_distinct(F.transform(F.array(_fixed_width(line)), shingles)[0])
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def _minima(hashes: str, n_minima: int) -> list[Column]:
@@ -78,17 +71,18 @@ def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     A shingle's hash deals it to one of a few bins, and each bin has its share of the bands. That
     divides the work per shingle, and a band agrees no less often for seeing only a part of the set.
     The lines are already partitioned by their digest, so shingles go from the generator straight
-    into the aggregate and are never shuffled.
+    into the aggregate and are never shuffled. Here, but not in verification, the rare characters
+    beyond 16 bits count as two.
     """
     wide, hashed, bin_no = F.col("wide"), F.col("hash"), F.col("bin")
     bands_per_bin = math.ceil(bands / _BINS)
     band_hashes = {f"band_{n}": F.xxhash64(F.lit(n), hashed) for n in range(bands_per_bin)}
     by_bin = (
         lines.groupBy(_DIGEST)
-        .agg(_fixed_width(F.any_value("line")).alias("wide"))
-        .withColumn("start", F.explode(_shingle_starts(wide, shingle_chars)))
-        .select(*_DIGEST, _shingle(wide, F.col("start"), shingle_chars).alias("hash"))
-        .withColumns({"bin": hashed.bitwiseAND(_BINS - 1), **band_hashes})
+        .agg(F.encode(F.any_value("line"), "UTF-16BE").alias("wide"))
+        .withColumn("start", F.explode(_shingle_starts(wide, 2 * shingle_chars, width=2)))
+        .select(*_DIGEST, F.xxhash64(F.substring(wide, "start", 2 * shingle_chars)).alias("hash"))
+        .withColumns({"bin": F.pmod(hashed, F.lit(_BINS)), **band_hashes})
         .groupBy(*_DIGEST, "bin")
         .agg(*(F.xxhash64(*_minima(band, band_rows)).alias(band) for band in band_hashes))
     )
@@ -100,18 +94,18 @@ def _later_occurrences(
     lines: DataFrame, items: DataFrame, roots: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """(place, first) for all lines but the first of their component."""
-    digest = F.struct(*_DIGEST)
-    merged = join_dimension(items.select("item", *_DIGEST), roots, "item", "inner")
-    heads = items.select(F.col("item").alias("root"), digest.alias("component"))
-    merged = scratch.store(join_skewed(merged, heads, "root").drop("item", "root"))
-    places = scratch.store(
-        join_skewed(lines.drop("line"), merged, _DIGEST, "left").select(
-            "place", F.coalesce("component", digest).alias("component")
-        )
+    heads = roots.selectExpr("root AS item", "root").distinct()
+    members = scratch.store_small(roots.union(heads), roots)
+    linked = join_dimension(items.drop("sketch"), members, "item", "inner").drop("item")
+    places = scratch.store(lines.drop("line"))
+    distinct = places.groupBy(_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    distinct = distinct.join(linked, _DIGEST, "left")
+    repeated = scratch.store(distinct.where("n > 1 OR root IS NOT NULL"))
+    earliest = repeated.dropna(subset="root").groupBy("root").agg(F.min("first").alias("earliest"))
+    firsts = join_skewed(repeated, earliest, "root", "left").select(
+        *_DIGEST, F.coalesce("earliest", "first").alias("first")
     )
-    firsts = places.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = scratch.store(firsts.where("n > 1").drop("n"))
-    return join_skewed(places, repeated, "component").where("place <> first")
+    return join_skewed(places, firsts.hint("shuffle_hash"), _DIGEST).where("place <> first")
 
 
 def repeated_lines(
@@ -137,9 +131,7 @@ def repeated_lines(
         texts = found.groupBy(_DIGEST).agg(F.any_value("line").alias("content"))
         return texts.join(wanted, _DIGEST).withColumn("size", F.length("content"))
 
-    similarity = Similarity(
-        percent, F.arrays_overlap, lambda line: _shingle_set(line, shingle_chars)
-    )
+    similarity = Similarity(percent, F.arrays_overlap, lambda line: _shingles(line, shingle_chars))
     with Scratch(documents.sparkSession) as scratch:
         with default_settings(documents.sparkSession, _LARGE_FAST_MAP):
             items = scratch.store_items(_band_keys(lines, shingle_chars, bands, band_rows))

@@ -44,7 +44,7 @@ class Similarity:
 
     def reached(self, first: Column, second: Column) -> Column:
         """Whether the Jaccard similarity is `percent` or more, decided in whole numbers."""
-        shared = F.size(F.array_intersect(first, second)).cast("bigint")
+        shared = F.size(first).cast("bigint") - F.size(F.array_except(first, second))
         both = F.size(first).cast("bigint") + F.size(second)
         return (100 + self.percent) * shared >= self.percent * both
 
@@ -53,9 +53,8 @@ def _spokes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct (pivot, item) of all buckets with several items, (pivot, pivot) included."""
     shared = scratch.store(entries.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("item")).alias("centrality")
-    members = scratch.store(
-        join_skewed(entries, shared, "bucket").select("bucket", "item", centrality)
-    )
+    entered = join_skewed(entries, shared.hint("shuffle_hash"), "bucket")
+    members = scratch.store(entered.select("bucket", "item", centrality))
     elected = F.max(F.struct("centrality", "item"))["item"].alias("pivot")
     around = join_skewed(members, members.groupBy("bucket").agg(elected), "bucket")
     return scratch.store_small(around.select("pivot", "item").distinct(), members)
@@ -65,12 +64,14 @@ def _links_to_pivots(spokes: DataFrame, contents: DataFrame, similarity: Similar
     items = contents.select("item", "sketch", "content")
     pivots = items.toDF("pivot", "pivot_sketch", "pivot_content")
     pairs = join_skewed(spokes.join(items, "item"), pivots, "pivot")
-    sets = (similarity.shingles(F.col(name)) for name in ("content", "pivot_content"))
+    listed = (similarity.shingles(F.col(name)) for name in ("content", "pivot_content"))
     shingles = F.col("ours"), F.col("theirs")
+    # Coming out of a generator, each set is built once however often the test names it.
+    sets = F.inline(F.array(F.struct(*map(F.array_distinct, shingles))))
     return (
         pairs.where(similarity.close(F.col("sketch"), F.col("pivot_sketch")))
-        # Coming out of a generator, each set is built once however often the test names it.
-        .select("pivot", "item", F.inline(F.array(F.struct(*sets))).alias("ours", "theirs"))
+        .withColumns(dict(zip(("ours", "theirs"), listed)))
+        .select("pivot", "item", sets.alias("ours", "theirs"))
         .where(similarity.sizes_allow(*shingles) & similarity.reached(*shingles))
         .select("pivot", "item")
         .toDF("a", "b")
@@ -97,7 +98,7 @@ def _links_across(members: DataFrame, contents: DataFrame, similarity: Similarit
     """Compare each member outside the main component with the members of all other components."""
     sets = contents.select("item", "sketch", "content")
     members = members.join(sets, "item").withColumn(
-        "shingles", similarity.shingles(F.col("content"))
+        "shingles", F.array_distinct(similarity.shingles(F.col("content")))
     )
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
@@ -131,8 +132,8 @@ def link_similar(
     """(item, root) of the components that links between items of one bucket form.
 
     `items` has a unique `item` and a small `sketch`, and `buckets` gives each row's bucket keys.
-    Only rows that share a bucket are passed to `fetch`. It adds their `content`, from which
-    `similarity.shingles` makes the set, and that set's approximate `size`.
+    Only rows that share a bucket are passed to `fetch`. It adds their `content`, of which
+    `similarity.shingles` lists the shingles, and their approximate number `size`.
     """
     spokes = _spokes(items.select("item", F.explode(buckets).alias("bucket")), scratch)
     wanted = scratch.store(join_dimension(items, spokes.select("item"), "item", "left_semi"))
