@@ -49,7 +49,8 @@ def _parts(events: DataFrame) -> tuple[Column, Column]:
         # This reads no column, and as a filter it drops files before they are opened.
         details = ("file_path", "file_size", "file_modification_time")
         return F.xxhash64(*(f"_metadata.{name}" for name in details)), F.lit(0)
-    return F.unix_date(utc_date("received_at")), F.bit_xor(F.xxhash64("delivery_id"))
+    checksum = F.sum(F.xxhash64("delivery_id").cast("decimal(28, 0)"))
+    return F.unix_date(utc_date("received_at")), checksum
 
 
 def pending_batches(
