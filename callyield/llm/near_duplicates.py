@@ -37,7 +37,7 @@ def distance_threshold(percent: int) -> int:
     """The greatest signature distance that is searched for sets of this similarity.
 
     It is all that the fewest sufficient chunk errors can guarantee. For 80% that is 47, which one
-    pair in 10,000 exceeds at exactly 80%, and one in 30 million at 85%.
+    pair in 8,000 exceeds at exactly 80%, and one in 30 million at 85%.
     """
     differs = 1 - percent / 100
     chances = [

@@ -2,9 +2,9 @@
 
 import corpus_pipeline
 from callyield.llm.scratch import store_result
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import corpus, prose, with_clashing_columns
 from tests.support.builders import tuples
-from tests.support.compare import rows
+from tests.support.compare import assert_rows, rows
 from tests.support.failures import lose_executor_data
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -49,6 +49,17 @@ def test_each_stage_removes_its_own_case_and_leaves_clean_documents_alone(spark,
     assert sorted(doc_id for (doc_id,) in rows(pieces, "doc_id")) == sorted(survivors)
 
 
+def test_null_empty_and_repeated_rows_pass_through_all_stages(spark, tmp_path):
+    write_tables(spark, tmp_path, {}, [], [(None, None)])
+    distinct = [(None, prose(1, 30)), (1, None), (2, ""), (3, prose(2, 9_000)), (3, prose(3, 30))]
+    docs, (*filters, (_, pack)) = corpus(spark, distinct * 2), corpus_pipeline.STAGES
+    for _, stage in filters:
+        docs = store_result(stage(spark, docs, str(tmp_path)))
+    assert_rows(docs, corpus(spark, distinct))
+    first_pieces = pack(spark, docs, str(tmp_path)).where("start = 0")
+    assert_rows(first_pieces.select("doc_id"), [(doc_id,) for doc_id, _ in distinct])
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, {}, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
