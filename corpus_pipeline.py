@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the folder
 with the tables `documents`, `labels` and `benchmark`. All but the last return documents again.
+
+Further columns pass through unchanged, whatever their names, and no documents give no rows. A null
+text counts as empty: only the quality stage can drop it, and it is packed as the end id alone. Null
+ids are ordinary documents. Rows that repeat both id and text share their fate until the near-copy
+stage keeps one of them. Ties go to the smaller id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, and drop the documents that have none left."""
+    """Keep one of each group of similar lines, drop emptied documents, and recount `n_chars`."""
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept
