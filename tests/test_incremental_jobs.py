@@ -164,6 +164,7 @@ def test_a_late_row_splits_a_stored_version_and_a_replay_changes_nothing(spark,
 
 
 def test_erasure_leaves_no_trace_in_any_file_and_spares_active_bookers(spark, output):
+    # The addresses and the reply are made up.
     form, recent = [{"question": "Why?", "reply": "private"}], "2024-01-15T00:00:00"
     due = [event(email="gone@example.org", form_entries=form), event(email=" ", form_entries=form)]
     due.append(event() | {"payload": None, "raw_body": "private"})
