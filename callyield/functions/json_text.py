@@ -120,6 +120,7 @@ def member_count(document: Column, hosts: Column) -> Column:
     """The length of a valid document's host list, whose text is `hosts`. Null if it is no list."""
     schema = "payload struct<scheduled_event: struct<event_memberships: array<string>>>"
     parsed = read_json(document, schema)["payload"]["scheduled_event"]["event_memberships"]
-    # As text, a list looks like a string that spells one. Only such documents are parsed again.
-    may_be_a_string = document.rlike(r':\s*"[\[ \\]')
+    # As text, a list looks like a string that spells one. Only a document in which some string may
+    # begin like that is parsed again.
+    may_be_a_string = document.contains('"[') | document.contains('" ') | document.contains('"\\')
     return F.when(may_be_a_string, F.array_size(parsed)).otherwise(F.json_array_length(hosts))
