@@ -33,9 +33,9 @@ def _trimmed(line: Column) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Each line that is not blank, trimmed, with its `place` and a 128-bit digest."""
-    split = documents.select(
-        document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
+    # Selected next to the generator, the key would hash the whole text again for each line.
+    keyed = documents.select(document_key(), "text")
+    split = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = split.select(
         F.struct("doc", "line_no").alias("place"), _trimmed(F.col("line")).alias("line")
     )
