@@ -1,11 +1,10 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in the corpus. No Python runs in tasks.
+"""Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Equal lines are merged first. Each distinct line gets a MinHash signature of its character
 shingles, lines that agree in a band of it are verified by their exact Jaccard similarity, and
 union-find turns the links into components, of which only the first line stays.
 """
 
-import math
 from functools import reduce
 from operator import or_
 
@@ -13,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callyield.llm.corpus import document_key, join_texts, keyed_rows
-from callyield.llm.linking import TILE_SHINGLES, Similarity, link_similar
+from callyield.llm.line_sketches import (
+    DIGEST,
+    LARGE_FAST_MAP,
+    numpy_similarity,
+    numpy_sketches,
+    sql_similarity,
+    sql_sketches,
+)
+from callyield.llm.linking import TILE_SHINGLES, link_similar
 from callyield.llm.scratch import Scratch, store_result
 from callyield.operators.joins import join_dimension, join_skewed
 from callyield.session import default_settings
 
-_DIGEST = ["digest_high", "digest_low"]
 _WHITE_SPACE = " \t\v\f\r"
-_BINS = 6
-# Every shingle looks up its line and bin. By default most of those miss the aggregate's fast map.
-_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 def _trimmed(line: Column) -> Column:
@@ -39,57 +42,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     trimmed = split.select(
         F.struct("doc", "line_no").alias("place"), _trimmed(F.col("line")).alias("line")
     )
-    halves = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
+    halves = {name: F.xxhash64(F.lit(name), "line") for name in DIGEST}
     return trimmed.where(F.col("line") != "").withColumns(halves)
 
 
-def _shingle_starts(wide: Column, n_bytes: int, width: int) -> Column:
-    """Where shingles begin in a line of `width` bytes a character. UTF-8 would need a walk."""
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - n_bytes + 1, F.lit(1)), F.lit(width))
-
-
-def _shingles(line: Column, size: int) -> Column:
-    def hashes(wide: Column) -> Column:
-        starts = _shingle_starts(wide, 4 * size, width=4)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * size)))
-
-    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
-
-
-def _minima(hashes: str, n_minima: int) -> list[Column]:
-    """Aggregates: the least hash under several rotations, each of which is led by other bits."""
-    shifts = (64 * n // n_minima for n in range(n_minima))
-    return [
-        F.min(F.shiftleft(hashes, shift).bitwiseOR(F.shiftrightunsigned(hashes, -shift % 64)))
-        for shift in shifts
-    ]
-
-
-def _band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
-    """Each distinct line's digest, with a `sketch` of one key per band.
-
-    A shingle's hash deals it to one of a few bins, and each bin has its share of the bands. That
-    divides the work per shingle, and a band agrees no less often for seeing only a part of the set.
-    The lines are already partitioned by their digest, so shingles go from the generator straight
-    into the aggregate and are never shuffled. Here, but not in verification, the rare characters
-    beyond 16 bits count as two.
-    """
-    wide, hashed, bin_no = F.col("wide"), F.col("hash"), F.col("bin")
-    bands_per_bin = math.ceil(bands / _BINS)
-    band_hashes = {f"band_{n}": F.xxhash64(F.lit(n), hashed) for n in range(bands_per_bin)}
-    by_bin = (
-        lines.groupBy(_DIGEST)
-        .agg(F.encode(F.any_value("line"), "UTF-16BE").alias("wide"))
-        .withColumn("start", F.explode(_shingle_starts(wide, 2 * shingle_chars, width=2)))
-        .select(*_DIGEST, F.xxhash64(F.substring(wide, "start", 2 * shingle_chars)).alias("hash"))
-        .withColumns({"bin": F.pmod(hashed, F.lit(_BINS)), **band_hashes})
-        .groupBy(*_DIGEST, "bin")
-        .agg(*(F.xxhash64(*_minima(band, band_rows)).alias(band) for band in band_hashes))
-    )
-    sketch = (F.max(F.when(bin_no == n, F.col(band))) for n in range(_BINS) for band in band_hashes)
-    return by_bin.groupBy(_DIGEST).agg(F.array_compact(F.array(*sketch)).alias("sketch"))
-
-
 def _later_occurrences(
     lines: DataFrame, items: DataFrame, roots: DataFrame, scratch: Scratch
 ) -> DataFrame:
@@ -98,14 +54,14 @@ def _later_occurrences(
     members = scratch.store_small(roots.union(heads), roots)
     linked = join_dimension(items.drop("sketch"), members, "item", "inner").drop("item")
     places = scratch.store(lines.drop("line"))
-    distinct = places.groupBy(_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    distinct = distinct.join(linked, _DIGEST, "left")
+    distinct = places.groupBy(DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    distinct = distinct.join(linked, DIGEST, "left")
     repeated = scratch.store(distinct.where("n > 1 OR root IS NOT NULL"))
     earliest = repeated.dropna(subset="root").groupBy("root").agg(F.min("first").alias("earliest"))
     firsts = join_skewed(repeated, earliest, "root", "left").select(
-        *_DIGEST, F.coalesce("earliest", "first").alias("first")
+        *DIGEST, F.coalesce("earliest", "first").alias("first")
     )
-    return join_skewed(places, firsts.hint("shuffle_hash"), _DIGEST).where("place <> first")
+    return join_skewed(places, firsts.hint("shuffle_hash"), DIGEST).where("place <> first")
 
 
 def repeated_lines(
@@ -115,6 +71,7 @@ def repeated_lines(
     bands: int = 12,
     band_rows: int = 4,
     tile_shingles: int = TILE_SHINGLES,
+    sql_only: bool = False,
 ) -> DataFrame:
     """The lines to remove, as (doc, line_no, kept_doc_id, kept_line_no). Lines count from 0.
 
@@ -123,18 +80,22 @@ def repeated_lines(
     shorter line is one shingle. The default bands find 99.8% of the pairs at exactly 80%, and all
     but three in a million at 90%. Each component keeps its first line by `doc_id`, nulls first, and
     then by position. Blank lines are never removed.
+
+    With `sql_only`, no Python runs in tasks. That takes more CPU time. It hashes differently,
+    so the rare pairs that the bands miss are not the same ones.
     """
     lines = _lines(documents)
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        found = join_texts(lines, scratch.store(wanted.select(_DIGEST)), _DIGEST, "left_semi")
-        texts = found.groupBy(_DIGEST).agg(F.any_value("line").alias("content"))
-        return texts.join(wanted, _DIGEST).withColumn("size", F.length("content"))
+        found = join_texts(lines, scratch.store(wanted.select(DIGEST)), DIGEST, "left_semi")
+        texts = found.groupBy(DIGEST).agg(F.any_value("line").alias("content"))
+        return texts.join(wanted, DIGEST).withColumn("size", F.length("content"))
 
-    similarity = Similarity(percent, F.arrays_overlap, lambda line: _shingles(line, shingle_chars))
+    sketches = sql_sketches if sql_only else numpy_sketches
+    similarity = (sql_similarity if sql_only else numpy_similarity)(percent, shingle_chars)
     with Scratch(documents.sparkSession) as scratch:
-        with default_settings(documents.sparkSession, _LARGE_FAST_MAP):
-            items = scratch.store_items(_band_keys(lines, shingle_chars, bands, band_rows))
+        with default_settings(documents.sparkSession, LARGE_FAST_MAP):
+            items = scratch.store_items(sketches(lines, shingle_chars, bands, band_rows))
         roots = link_similar(items, F.col("sketch"), fetch, similarity, scratch, tile_shingles)
         later = _later_occurrences(lines, items, roots, scratch)
         kept = "first.doc.doc_id AS kept_doc_id", "first.line_no AS kept_line_no"

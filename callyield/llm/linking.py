@@ -21,6 +21,7 @@ from callyield.llm.scratch import Scratch
 from callyield.llm.union_find import find, union
 from callyield.operators.joins import join_dimension, join_skewed
 
+TILE = ["pivot", "row", "column"]
 TILE_SHINGLES = 128 * 1024
 # What a set weighs in a tile besides its shingles. It bounds the number of tiny sets there.
 _SET_OVERHEAD = 64
@@ -48,6 +49,18 @@ class Similarity:
         both = F.size(first).cast("bigint") + F.size(second)
         return (100 + self.percent) * shared >= self.percent * both
 
+    def links_in_tiles(self, strays: DataFrame, others: DataFrame) -> DataFrame:
+        """The roots (a, b) of a stray and a linked member of its tile in another component."""
+        shingles = F.col("a.shingles"), F.col("b.shingles")
+        linked = (
+            F.expr("b.root = b.main OR a.root < b.root")
+            & self.sizes_allow(*shingles)
+            & self.close(F.col("a.sketch"), F.col("b.sketch"))
+            & self.reached(*shingles)
+        )
+        tiles = strays.alias("a").join(others.alias("b"), TILE)
+        return tiles.where(linked).select("a.root", "b.root").toDF("a", "b")
+
 
 def _spokes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct (pivot, item) of all buckets with several items, (pivot, pivot) included."""
@@ -67,7 +80,7 @@ def _links_to_pivots(spokes: DataFrame, contents: DataFrame, similarity: Similar
     listed = (similarity.shingles(F.col(name)) for name in ("content", "pivot_content"))
     shingles = F.col("ours"), F.col("theirs")
     # Coming out of a generator, each set is built once however often the test names it.
-    sets = F.inline(F.array(F.struct(*map(F.array_distinct, shingles))))
+    sets = F.inline(F.array(F.struct(*shingles)))
     return (
         pairs.where(similarity.close(F.col("sketch"), F.col("pivot_sketch")))
         .withColumns(dict(zip(("ours", "theirs"), listed)))
@@ -98,7 +111,7 @@ def _links_across(members: DataFrame, contents: DataFrame, similarity: Similarit
     """Compare each member outside the main component with the members of all other components."""
     sets = contents.select("item", "sketch", "content")
     members = members.join(sets, "item").withColumn(
-        "shingles", F.array_distinct(similarity.shingles(F.col("content")))
+        "shingles", similarity.shingles(F.col("content"))
     )
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
@@ -108,17 +121,8 @@ def _links_across(members: DataFrame, contents: DataFrame, similarity: Similarit
             F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
         )
 
-    strays = tiled(members.where("root <> main"), "row", "column").alias("a")
-    others = tiled(members, "column", "row").alias("b")
-    shingles = F.col("a.shingles"), F.col("b.shingles")
-    linked = (
-        F.expr("b.root = b.main OR a.root < b.root")
-        & similarity.sizes_allow(*shingles)
-        & similarity.close(F.col("a.sketch"), F.col("b.sketch"))
-        & similarity.reached(*shingles)
-    )
-    tiles = strays.join(others, ["pivot", "row", "column"])
-    return tiles.where(linked).select("a.root", "b.root").toDF("a", "b")
+    strays = tiled(members.where("root <> main"), "row", "column")
+    return similarity.links_in_tiles(strays, tiled(members, "column", "row"))
 
 
 def link_similar(
@@ -133,7 +137,7 @@ def link_similar(
 
     `items` has a unique `item` and a small `sketch`, and `buckets` gives each row's bucket keys.
     Only rows that share a bucket are passed to `fetch`. It adds their `content`, of which
-    `similarity.shingles` lists the shingles, and their approximate number `size`.
+    `similarity.shingles` makes the set to compare, and that set's approximate `size`.
     """
     spokes = _spokes(items.select("item", F.explode(buckets).alias("bucket")), scratch)
     wanted = scratch.store(join_dimension(items, spokes.select("item"), "item", "left_semi"))

@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from callyield.llm import queries
+from callyield.llm.corpus import read_corpus_table
 from callyield.llm.line_dedup import drop_repeated_lines, line_dedup_report
 from tests.llm.support import (
     corpus,
@@ -15,6 +18,8 @@ from tests.llm.support import (
 )
 from tests.support.compare import assert_rows, rows
 
+in_both_forms = pytest.mark.parametrize("sql_only", [False, True], ids=["numpy", "sql"])
+
 
 def by_all_pairs(documents: list[tuple]) -> list[tuple]:
     lines = {n: [] if text is None else text.split("\n") for n, text in documents}
@@ -33,22 +38,31 @@ def by_all_pairs(documents: list[tuple]) -> list[tuple]:
     return expected
 
 
-def test_the_query_agrees_with_all_pairs_and_runs_no_python(spark, data_root, stored_plans):
+def test_the_query_agrees_with_all_pairs(spark, data_root, stored_plans):
     folder = str(data_root / "sf0.001")
     expected = by_all_pairs(table_rows(folder, "documents", "doc_id", "text"))
     assert any(row[3] for row in expected)
     assert_rows(queries.deduplicated_lines(spark, folder), expected)
+    assert not re.search("Cartesian|NestedLoop", "".join(stored_plans))
+
+
+def test_the_sql_form_agrees_with_all_pairs_and_runs_no_python(spark, data_root, stored_plans):
+    folder = str(data_root / "sf0.001")
+    found = line_dedup_report(read_corpus_table(spark, folder, "documents"), sql_only=True)
+    assert_rows(found, by_all_pairs(table_rows(folder, "documents", "doc_id", "text")))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(stored_plans))
 
 
-def test_a_crowd_of_similar_lines_and_odd_texts_in_small_tiles(without_broadcasts):
+@in_both_forms
+def test_a_crowd_of_similar_lines_and_odd_texts_in_small_tiles(without_broadcasts, sql_only):
     original, long = prose("original", 40), prose("long", 20_000)
     crowd = [f"Menu\n{edited(original, n, n % 5)}\n\n{prose(n, 8)}" for n in range(80)]
     wide = "".join(map(chr, range(0x1F600, 0x1F640)))
     odd = [None, "", "\n \n", " Menu\r\nmenu\r", "a\na"]
-    odd += [long, f"{long} end", f"{wide}\n{wide[:-2]}"]
+    odd += [long, f"{long} end", f"{wide}\n{wide[:-2]}", "-=" * 5, "-=" * 5_000]
     documents = list(enumerate([*crowd, *odd]))
-    found = line_dedup_report(corpus(without_broadcasts, documents), tile_shingles=4_000)
+    given = corpus(without_broadcasts, documents)
+    found = line_dedup_report(given, tile_shingles=4_000, sql_only=sql_only)
     assert_rows(found, by_all_pairs(documents))
 
 
@@ -59,13 +73,15 @@ def test_dropping_keeps_other_columns_and_handles_null_and_repeated_ids(spark):
     assert_rows(kept, corpus(spark, [(None, "one"), (1, "two"), (1, "two"), (3, None), (4, " ")]))
 
 
-def test_no_documents_give_no_rows(spark):
-    assert rows(line_dedup_report(corpus(spark, []))) == []
+@in_both_forms
+def test_no_documents_give_no_rows(spark, sql_only):
+    assert rows(line_dedup_report(corpus(spark, []), sql_only=sql_only)) == []
 
 
-def test_the_bands_find_nearly_all_pairs_at_exactly_the_threshold(spark):
+@in_both_forms
+def test_the_bands_find_nearly_all_pairs_at_exactly_the_threshold(spark, sql_only):
     # Of 200 distinct shingles, the shorter line has 160.
     lines = [prose(n, 60)[:206] + "." for n in range(2_000)]
     documents = [(n, f"{line}\n{line[40:]}") for n, line in enumerate(lines) if line[40] != " "]
-    removed = rows(line_dedup_report(corpus(spark, documents)), "n_removed")
+    removed = rows(line_dedup_report(corpus(spark, documents), sql_only=sql_only), "n_removed")
     assert removed.count((1,)) >= 0.994 * len(documents)
