@@ -3,20 +3,54 @@
 Rows are cut by range into slices of about equal size. Each slice is handled alone, and one summary
 row per slice carries the state across the cuts. Cuts may fall inside a key, so hot keys are split
 like everything else. Only rows that tie in the whole `order` stay together, in any order.
+
+That shuffles the rows twice and stores them once. A calculation `within` groups needs it only for
+crowded groups. All others share one shuffle by their key, however many calculations follow.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callyield.operators.joins import join_skewed
 from callyield.session import materialize
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
+CROWD_ROWS = 100_000
+_BUCKETS = 4096
 _SLICE = "_slice"
 
 
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Rows by their `key`, and the hash buckets in which a group may be too large for one task."""
+
+    key: str
+    crowded_buckets: tuple[int, ...]
+
+    def apply(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
+        """Pass each whole group to one of two steps, and unite their results."""
+        if not self.crowded_buckets:
+            return ordinary(rows)
+        is_crowded = _bucket(self.key).isin(*self.crowded_buckets)
+        return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+
+
+def find_groups(rows: DataFrame, key: str) -> Groups:
+    """The groups of `rows`, or of any subset. A crowded bucket is `CROWD_ROWS` above the mean."""
+    sizes = dict(rows.groupBy(_bucket(key)).count().collect())
+    most = sum(sizes.values()) / _BUCKETS + CROWD_ROWS
+    return Groups(key, tuple(bucket for bucket, size in sizes.items() if size > most))
+
+
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     # The cuts come from a sample, so they are stored to make both readers see the same ones.
     return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
@@ -29,8 +63,38 @@ def _with_summary(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
     return sliced.repartitionById(slices, _SLICE).join(F.broadcast(summaries), _SLICE)
 
 
-def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name in `amounts`, the sum over this row and all rows before it."""
+def _totals_within(
+    rows: DataFrame, order: Order, amounts: Mapping[str, Column], groups: Groups
+) -> DataFrame:
+    key = groups.key
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+
+    def in_slices(crowd: DataFrame) -> DataFrame:
+        sums = F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        own = {name: F.col("_own")[name] for name in amounts}
+        ends = running_totals(crowd.groupBy(key).agg(sums.alias("_own")), [key], own)
+        before = F.struct(*((F.col(name) - own[name]).alias(name) for name in amounts))
+        starts = ends.select(F.col(key).alias("_key"), before.alias("_before"))
+        overall = running_totals(crowd, [key, *order], amounts)
+        return (
+            join_skewed(overall, starts, F.col(key).eqNullSafe(F.col("_key")))
+            .withColumns({name: F.col(name) - F.col("_before")[name] for name in amounts})
+            .drop("_key", "_before")
+        )
+
+    return groups.apply(rows, lambda part: part.withColumns(totals), in_slices)
+
+
+def running_totals(
+    rows: DataFrame, order: Order, amounts: Mapping[str, Column], within: Groups | None = None
+) -> DataFrame:
+    """Add, under each name in `amounts`, the sum over this row and all rows before it.
+
+    `within` groups, each group's sums start anew.
+    """
+    if within:
+        return _totals_within(rows, order, amounts, within)
     sliced = _sliced(rows, order)
     earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts]
@@ -52,8 +116,30 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame
     return running_totals(rows, order, {name: F.lit(1)})
 
 
-def with_next(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the struct `next` with `columns` of the following row, null for the very last row."""
+def _next_within(
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str], groups: Groups
+) -> DataFrame:
+    key = groups.key
+    following = F.lead(F.struct(*columns)).over(Window.partitionBy(key).orderBy(*order))
+
+    def in_slices(crowd: DataFrame) -> DataFrame:
+        followed = with_next(crowd, [key, *order], list(dict.fromkeys([key, *columns])))
+        values = F.struct(*(F.col("next")[name].alias(name) for name in columns))
+        in_same_group = F.col("next")[key].eqNullSafe(F.col(key))
+        return followed.withColumn("next", F.when(in_same_group, values))
+
+    return groups.apply(rows, lambda part: part.withColumn("next", following), in_slices)
+
+
+def with_next(
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str], within: Groups | None = None
+) -> DataFrame:
+    """Add the struct `next` with `columns` of the following row, null for the very last row.
+
+    `within` groups, it is null for the last row of each group.
+    """
+    if within:
+        return _next_within(rows, order, columns, within)
     sliced = _sliced(rows, order)
     values = F.struct(*columns)
     openers = (

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, TimestampType
 from callyield.operators.enrich import attribute_channels, canonical_events
 from callyield.operators.joins import join_dimension, join_skewed
 from callyield.operators.lifecycle import ARRIVAL
-from callyield.operators.ordered import running_totals, with_next
+from callyield.operators.ordered import Groups, find_groups, running_totals, with_next
 from callyield.operators.selection import drop_missing, drop_null_result
 from callyield.plans.batches import pending_batches
 from callyield.schemas import TEXT, record
@@ -19,8 +19,8 @@ from callyield.session import materialize_table
 from callyield.sources.commits import Progress
 from callyield.sources.merged_table import MergedTable
 
-_STATE = ("booking_id", "start_time", "event_type")
-_ORDER = ("booking_id", "seen_at", *ARRIVAL)
+_STATE = ("start_time", "event_type")
+_ORDER = ("seen_at", *ARRIVAL)
 _TIME = TimestampType()
 _SIGHTINGS = record(
     booking_id=TEXT,
@@ -53,23 +53,38 @@ def history_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/versions", _VERSIONS, _latest_revisions)
 
 
-def _versions(sightings: DataFrame) -> DataFrame:
+def _versions(sightings: DataFrame, bookings: Groups) -> DataFrame:
     """One row for each run of a booking's sightings that agree on its start and event type."""
-    ends_run = F.struct(*(F.col(f"next.{name}") for name in _STATE)) != F.struct(*_STATE)
-    is_replaced = ends_run & (F.col("next.booking_id") == F.col("booking_id"))
-    followed = with_next(sightings, _ORDER, [*_STATE, "seen_at"])
-    runs = (
-        running_totals(followed, _ORDER, {"ended": ends_run.cast("int")})
-        .groupBy(*_STATE, (F.col("ended") - ends_run.cast("int")).alias("run"))
+    differs = F.struct(*(F.col(f"next.{name}") for name in _STATE)) != F.struct(*_STATE)
+    is_replaced = F.col("next").isNotNull() & differs
+    version = (F.col("changes") - is_replaced.cast("int") + 1).cast("int")
+    followed = with_next(sightings, _ORDER, [*_STATE, "seen_at"], within=bookings)
+    return (
+        running_totals(followed, _ORDER, {"changes": is_replaced.cast("int")}, within=bookings)
+        .groupBy("booking_id", *_STATE, version.alias("version"))
         .agg(
             F.min("seen_at").alias("valid_from"),
             F.max(F.when(is_replaced, F.col("next.seen_at"))).alias("valid_to"),
             F.count("*").alias("n_rows"),
         )
     )
-    firsts = runs.groupBy("booking_id").agg(F.min("run").alias("first_run"))
-    version = (F.col("run") - F.col("first_run") + 1).cast("int")
-    return join_skewed(runs, firsts, "booking_id").withColumn("version", version)
+
+
+def _revised_versions(sightings: MergedTable, batch: DataFrame) -> DataFrame:
+    """All versions of the bookings that `batch` mentions."""
+    stored, wanted = sightings.read_unmerged(), batch.select("booking_id").distinct()
+    bookings = find_groups(stored, "booking_id")
+
+    def mentioned(rows: DataFrame) -> DataFrame:
+        return join_dimension(rows, wanted, "booking_id", "left_semi")
+
+    # A merge after the join shares its shuffle, but would keep a crowded booking in one task.
+    touched = bookings.apply(
+        stored,
+        ordinary=lambda rows: sightings.merge(mentioned(rows)),
+        crowded=lambda rows: mentioned(sightings.merge(rows)),
+    )
+    return _versions(touched, bookings)
 
 
 def merge_into_history(
@@ -93,13 +108,12 @@ def merge_into_history(
     sightings.append(batch)
 
     history = history_table(spark, folder)
-    bookings = batch.select("booking_id").distinct()
-    touched = join_dimension(sightings.read(), bookings, "booking_id", "left_semi")
     revision = history.progress().get("revision", 0) + 1
-    versions = attribute_channels(_versions(touched), channel_map)
+    versions = attribute_channels(_revised_versions(sightings, batch), channel_map)
     history.append(
-        materialize_table(versions.withColumn("revision", F.lit(revision))),
+        versions.withColumn("revision", F.lit(revision)),
         {**(progress or history.progress()), "revision": revision},
+        is_merged=True,
     )
 
 

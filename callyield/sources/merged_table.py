@@ -38,14 +38,25 @@ class MergedTable:
         folders = self._folders(Commits(self.spark, self.path).last().number)
         return self.merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
-    def append(self, changes: DataFrame, progress: Progress | None = None) -> None:
-        """Add a batch. Its folder only counts once it is committed, together with `progress`."""
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all batches, for a reader that narrows them down before it calls `merge`."""
+        return self._scan(self._folders(Commits(self.spark, self.path).last().number))
+
+    def append(
+        self, changes: DataFrame, progress: Progress | None = None, is_merged: bool = False
+    ) -> None:
+        """Add a batch. Its folder only counts once it is committed, together with `progress`.
+
+        `is_merged` says that `merge` would leave `changes` as they are.
+        """
         commits = Commits(self.spark, self.path)
         last = commits.last()
         before, after = self._folders(last.number), self._folders(last.number + 1)
         (target,) = after - before
         rows = changes.to(self.schema).union(self._scan(before - after))
-        publish(self.merge(rows).to(self.schema), target)
+        if before - after or not is_merged:
+            rows = self.merge(rows)
+        publish(rows.to(self.schema), target)
         commits.add(last.progress if progress is None else progress)
 
     def _folders(self, n_batches: int) -> set[str]:

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from callyield.operators import ordered
 from callyield.plans import incremental_facts, meeting_status, reattribution, spend_history
 from callyield.plans.batches import Batch, loaded_until
 from callyield.plans.booking_history import (
@@ -163,6 +164,27 @@ def test_a_late_row_splits_a_stored_version_and_a_replay_changes_nothing(spark,
         ]
 
 
+def test_the_history_of_ordinary_bookings_stores_no_sorted_copies(spark, odd_dir, output):
+    inputs = map(Tables(spark, odd_dir).read, ("invitee_events", "channel_map"))
+    with patch.object(ordered, "materialize", wraps=ordered.materialize) as copies:
+        history = update_booking_history(*inputs, output, batches=9)
+    assert copies.call_count == 0
+    assert_rows(history, rows(run_sql(expected_sql("booking_change_history"), odd_dir)))
+
+
+def test_a_crowded_booking_is_sliced_and_gets_the_same_versions(spark, tmp_path):
+    crowd = [event(booking="crowded", start=f"{DAYS[n // 4 % 3]}T09:00:00Z") for n in range(40)]
+    events = frame(spark, "invitee_events", [*WEEKLY_EVENTS, *crowd])
+    expected = update(spark, "history", events, f"{tmp_path}/whole")
+    assert sorted(rows(expected, "version", "n_rows")) == [(1, 3), *((n, 4) for n in range(1, 11))]
+    with (
+        patch.object(ordered, "CROWD_ROWS", 10),
+        patch.object(ordered, "materialize", wraps=ordered.materialize) as copies,
+    ):
+        assert_rows(update(spark, "history", events, f"{tmp_path}/sliced"), expected)
+    assert copies.called
+
+
 def test_erasure_leaves_no_trace_in_any_file_and_spares_active_bookers(spark, output):
     # The addresses and the reply are made up.
     form, recent = [{"question": "Why?", "reply": "private"}], "2024-01-15T00:00:00"

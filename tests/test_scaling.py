@@ -59,6 +59,30 @@ def test_ordered_operators_agree_with_one_sorted_list(cluster):
     assert_rows(following, [(*a, b and {"n": b[1]}) for a, b in zip(data, [*data[1:], None])])
 
 
+@pytest.mark.parametrize(("crowd_rows", "n_crowded"), [(0, 4), (150, 1), (500, 0)])
+def test_ordered_operators_start_anew_in_each_group(cluster, monkeypatch, crowd_rows, n_crowded):
+    monkeypatch.setattr(ordered, "CROWD_ROWS", crowd_rows)
+    dice, keys = random.Random(3), [*"aaabc", None]
+    data = [(dice.choice(keys), n, dice.randrange(-5, 9)) for n in range(500)]
+    table = tuples(cluster, "key string, n int, amount int", dice.sample(data, len(data)))
+    groups = ordered.find_groups(table, "key")
+    assert len(groups.crowded_buckets) == n_crowded
+
+    expected = []
+    for key in set(keys):
+        own = [row for row in data if row[0] == key]
+        sums = accumulate(amount for _, _, amount in own)
+        expected += [(*a, b and {"n": b[1]}, n) for a, b, n in zip(own, [*own[1:], None], sums)]
+    followed = ordered.with_next(table, ["n"], ["n"], groups)
+    assert_rows(ordered.running_totals(followed, ["n"], {"sum": F.col("amount")}, groups), expected)
+
+
+def test_running_totals_within_groups_split_a_hot_key(cluster):
+    table = with_hot_key(cluster, 4 * ordered.CROWD_ROWS)
+    groups = ordered.find_groups(table, "key")
+    assert largest_task_share(ordered.running_totals(table, ["id"], {"n": F.lit(1)}, groups)) < 0.2
+
+
 def test_running_totals_split_a_hot_key(cluster):
     totals = ordered.running_totals(with_hot_key(cluster), ["key", "id"], {"n": F.lit(1)})
     assert largest_task_share(totals) < 0.2
