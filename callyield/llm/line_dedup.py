@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from callyield.llm.corpus import document_key, join_texts, keyed_rows
 from callyield.llm.line_sketches import (
     DIGEST,
-    LARGE_FAST_MAP,
+    INLINE_AGGREGATES,
     numpy_similarity,
     numpy_sketches,
     sql_similarity,
     sql_sketches,
+    with_bitmaps,
 )
 from callyield.llm.linking import TILE_SHINGLES, link_similar
 from callyield.llm.scratch import Scratch, store_result
@@ -89,12 +90,13 @@ def repeated_lines(
     def fetch(wanted: DataFrame) -> DataFrame:
         found = join_texts(lines, scratch.store(wanted.select(DIGEST)), DIGEST, "left_semi")
         texts = found.groupBy(DIGEST).agg(F.any_value("line").alias("content"))
-        return texts.join(wanted, DIGEST).withColumn("size", F.length("content"))
+        fetched = texts.join(wanted, DIGEST).withColumn("size", F.length("content"))
+        return with_bitmaps(fetched, shingle_chars) if sql_only else fetched
 
     sketches = sql_sketches if sql_only else numpy_sketches
     similarity = (sql_similarity if sql_only else numpy_similarity)(percent, shingle_chars)
     with Scratch(documents.sparkSession) as scratch:
-        with default_settings(documents.sparkSession, LARGE_FAST_MAP):
+        with default_settings(documents.sparkSession, INLINE_AGGREGATES):
             items = scratch.store_items(sketches(lines, shingle_chars, bands, band_rows))
         roots = link_similar(items, F.col("sketch"), fetch, similarity, scratch, tile_shingles)
         later = _later_occurrences(lines, items, roots, scratch)

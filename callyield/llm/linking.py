@@ -25,6 +25,9 @@ TILE = ["pivot", "row", "column"]
 TILE_SHINGLES = 128 * 1024
 # What a set weighs in a tile besides its shingles. It bounds the number of tiny sets there.
 _SET_OVERHEAD = 64
+# One item in so many is a probe, and a bucket that holds so many probes counts as crowded.
+_ITEMS_PER_PROBE = 256
+_CROWD_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -62,12 +65,25 @@ class Similarity:
         return tiles.where(linked).select("a.root", "b.root").toDF("a", "b")
 
 
+def _shared_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every entry of a bucket with several items, with a `count` of them, after a single shuffle.
+
+    A crowded bucket would fill one task. As it is known to be shared, all its entries skip the
+    shuffle, and their count is an estimate. Counts only steer the choice of pivots.
+    """
+    probes = entries.where(F.pmod(F.xxhash64("item"), F.lit(_ITEMS_PER_PROBE)) == 0)
+    crowded = probes.groupBy("bucket").count().where(F.col("count") >= _CROWD_PROBES)
+    crowded = scratch.store(crowded.withColumn("count", F.col("count") * _ITEMS_PER_PROBE))
+    others = join_dimension(entries, crowded, "bucket", "left_anti")
+    counted = others.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    in_crowds = join_dimension(entries, crowded, "bucket", "inner")
+    return counted.where("count > 1").unionByName(in_crowds)
+
+
 def _spokes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct (pivot, item) of all buckets with several items, (pivot, pivot) included."""
-    shared = scratch.store(entries.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("item")).alias("centrality")
-    entered = join_skewed(entries, shared.hint("shuffle_hash"), "bucket")
-    members = scratch.store(entered.select("bucket", "item", centrality))
+    members = scratch.store(_shared_entries(entries, scratch).select("bucket", "item", centrality))
     elected = F.max(F.struct("centrality", "item"))["item"].alias("pivot")
     around = join_skewed(members, members.groupBy("bucket").agg(elected), "bucket")
     return scratch.store_small(around.select("pivot", "item").distinct(), members)
@@ -137,7 +153,8 @@ def link_similar(
 
     `items` has a unique `item` and a small `sketch`, and `buckets` gives each row's bucket keys.
     Only rows that share a bucket are passed to `fetch`. It adds their `content`, of which
-    `similarity.shingles` makes the set to compare, and that set's approximate `size`.
+    `similarity.shingles` makes the set to compare, and that set's approximate `size`. It may also
+    extend their `sketch` for `similarity.close`.
     """
     spokes = _spokes(items.select("item", F.explode(buckets).alias("bucket")), scratch)
     wanted = scratch.store(join_dimension(items, spokes.select("item"), "item", "left_semi"))

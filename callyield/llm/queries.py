@@ -97,7 +97,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line, exactly or nearly."""
-    return line_dedup_report(read_corpus_table(spark, data_dir, "documents"))
+    return line_dedup_report(read_corpus_table(spark, data_dir, "documents"), sql_only=True)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

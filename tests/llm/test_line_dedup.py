@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from callyield.llm import queries
+from callyield.llm import linking, queries
 from callyield.llm.corpus import read_corpus_table
 from callyield.llm.line_dedup import drop_repeated_lines, line_dedup_report
 from tests.llm.support import (
@@ -46,6 +46,28 @@ def test_the_query_agrees_with_all_pairs(spark, data_root, stored_plans):
     assert not re.search("Cartesian|NestedLoop", "".join(stored_plans))
 
 
+def test_the_query_runs_no_python_in_tasks(spark, tmp_path, stored_plans):
+    line = prose("line", 60)
+    documents = [(1, line), (2, f"Menu\n{edited(line, 2, 1)}")]
+    corpus(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(queries.deduplicated_lines(spark, str(tmp_path)), by_all_pairs(documents))
+    assert stored_plans and not re.search("Python|Pandas|Arrow", "".join(stored_plans))
+
+
+def test_crowded_buckets_lose_none_of_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_ITEMS_PER_PROBE", 3)
+    documents = [(n, edited(prose("original", 40), n, n % 5)) for n in range(80)]
+    assert_rows(line_dedup_report(corpus(spark, documents), sql_only=True), by_all_pairs(documents))
+
+
+def test_the_sql_form_finds_short_lines_at_exactly_the_threshold(spark):
+    # Of 20 distinct shingles, the shorter line has 16. Most bins of their signatures are empty.
+    lines = [prose(n, 20).replace(" ", "_")[:27] for n in range(2_000)]
+    documents = [(n, f"{line}\n{line[4:]}") for n, line in enumerate(lines)]
+    removed = rows(line_dedup_report(corpus(spark, documents), sql_only=True), "n_removed")
+    assert removed.count((1,)) >= 0.998 * len(documents)
+
+
 def test_the_sql_form_agrees_with_all_pairs_and_runs_no_python(spark, data_root, stored_plans):
     folder = str(data_root / "sf0.001")
     found = line_dedup_report(read_corpus_table(spark, folder, "documents"), sql_only=True)
